@@ -7,9 +7,10 @@ from stayflow.functions.common import contains_ci, to_graph_string
 from stayflow.graph.model import Graph
 from stayflow.operators.joins import lookup
 from stayflow.operators.ranking import DEFAULT_TOP_N, top_k
+from stayflow.scratch import materialize
 
-# An id, its decimal text, or a scalar subquery such as ``busiest_listing``.
-ListingId = int | str | Column
+# An id or its decimal text.
+ListingId = int | str | None
 
 # What an answer says about a listing in a city search, in a recommendation, and when it is asked for itself.
 SEARCH_COLUMNS = ("city", "property_type", "room_type", "price_tag")
@@ -18,9 +19,9 @@ DETAIL_COLUMNS = ("city", "country", "property_type", "room_type", "price_per_ni
 HOST_COLUMNS = ("host_name", "host_tier", "is_superhost", "years_as_host")
 
 
-def listing_key(listing_id: ListingId) -> Column:
-    """A listing id in the type of the stored key; text that is no id matches nothing."""
-    return listing_id if isinstance(listing_id, Column) else F.lit(listing_id).try_cast("long")
+def is_listing(listing_id: ListingId) -> Column:
+    """Whether a row is about this listing, compared in the type of the stored key. What is no id matches nothing."""
+    return F.col("listing_id").eqNullSafe(F.lit(listing_id).try_cast("long"))
 
 
 def with_text_ids(answer: DataFrame) -> DataFrame:
@@ -28,25 +29,26 @@ def with_text_ids(answer: DataFrame) -> DataFrame:
     return answer.withColumns({name: to_graph_string(name) for name in answer.columns if name.endswith("listing_id")})
 
 
-def booking_counts(booked: DataFrame) -> DataFrame:
-    """The ``total_bookings`` of each booked listing."""
-    return booked.groupBy("listing_id").agg(F.count("*").alias("total_bookings"))
+def busiest_listing(graph: Graph) -> int | None:
+    """The id of the listing with the most bookings, the smaller one in a tie; ``None`` in an empty graph."""
+    busiest = graph.listings.orderBy(F.desc("total_bookings"), "listing_id").select("listing_id").first()
+    return busiest and busiest.listing_id
 
 
-def busiest_listing(booked: DataFrame) -> Column:
-    """The id of the listing with the most bookings, as a scalar subquery; ties go to the smaller id."""
-    return booking_counts(booked).orderBy(F.desc("total_bookings"), "listing_id").limit(1).select("listing_id").scalar()
+def shared_guests(booked: DataFrame, listing_id: ListingId) -> DataFrame:
+    """Each other listing's number of guests in common with one listing. The cost is linear in the bookings."""
+    is_target = is_listing(listing_id)
+    links = booked.select("guest_id", "listing_id")
+    audience = materialize(links.where(is_target).select("guest_id").distinct())
+    also_booked = lookup(links.where(~is_target).distinct(), audience, ["guest_id"], "left_semi")
+    return also_booked.groupBy("listing_id").agg(F.count("*").alias("shared_guests"))
 
 
 def recommend(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The other listings that most of this listing's guests also booked. Its cost is linear in the bookings."""
-    target = listing_key(listing_id)
-    links = graph.booked.select("guest_id", "listing_id")
-    audience = links.where(F.col("listing_id") == target).select("guest_id").distinct()
-    also_booked = lookup(links.where(F.col("listing_id") != target), audience, ["guest_id"], "left_semi")
-    counts = also_booked.groupBy("listing_id").agg(F.count_distinct("guest_id").alias("shared_guests"))
-    best = top_k(counts, "shared_guests", top_n, ["listing_id"]).join(graph.listings, "listing_id")
-    return with_text_ids(best.select("rank", "listing_id", *RECOMMENDATION_COLUMNS, "shared_guests")).orderBy("rank")
+    """The other listings that most of this listing's guests also booked."""
+    best = top_k(shared_guests(graph.booked, listing_id), "shared_guests", top_n, ["listing_id"])
+    described = best.join(graph.listings, "listing_id").select("rank", "listing_id", *RECOMMENDATION_COLUMNS, "shared_guests")
+    return with_text_ids(described).orderBy("rank").limit(top_n)
 
 
 def recommend_brief(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -74,12 +76,12 @@ def listing_details_all(graph: Graph, ids: DataFrame | None = None) -> DataFrame
 
 def listing_details(graph: Graph, listing_id: ListingId) -> DataFrame:
     """The detail record of one listing."""
-    return listing_details_all(graph._replace(listings=graph.listings.where(F.col("listing_id") == listing_key(listing_id))))
+    return listing_details_all(graph._replace(listings=graph.listings.where(is_listing(listing_id))))
 
 
 def searchable_listings(graph: Graph) -> DataFrame:
     """Each listing as a city search shows it, by its native id."""
-    return graph.listings.select("listing_id", *SEARCH_COLUMNS).join(booking_counts(graph.booked), "listing_id")
+    return graph.listings.select("listing_id", *SEARCH_COLUMNS, "total_bookings")
 
 
 def top_listings_in_city(graph: Graph, city: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -90,7 +92,7 @@ def top_listings_in_city(graph: Graph, city: str, top_n: int = DEFAULT_TOP_N) ->
 
 def host_totals(graph: Graph, by_host_id: bool = False) -> DataFrame:
     """Bookings and booked listings for each host profile, or with ``by_host_id`` for each host."""
-    listings = booking_counts(graph.booked).join(graph.hosted_by, "listing_id")
+    listings = graph.listings.join(graph.hosted_by, "listing_id")
     hosts = listings.groupBy("host_id").agg(F.sum("total_bookings").alias("bookings"), F.count("*").alias("listings"))
     return (
         hosts.join(_named_hosts(graph), "host_id")

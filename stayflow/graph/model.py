@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import to_graph_string
-from stayflow.scratch import cached
+from stayflow.plans.gold import inventory_of
+from stayflow.scratch import cached, materialize
 from stayflow.session import in_parallel
 from stayflow.sources.tables import Table
 
@@ -21,10 +22,11 @@ class Element(NamedTuple):
     key: tuple[str, ...]
     properties: dict[str, str]
 
-    def project(self, wide: DataFrame) -> DataFrame:
+    def project(self, wide: DataFrame, *extra: str) -> DataFrame:
         """The element's columns of the wide rows that have its whole key."""
         properties = [f"{column} AS {name}" for name, column in self.properties.items()]
-        return wide.selectExpr(*self.key, *properties).where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+        has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
+        return wide.selectExpr(*self.key, *properties, *extra).where(has_key)
 
 
 GUEST = Element("Guest", "guest_vertices", ("guest_id",), {})
@@ -83,7 +85,8 @@ class Graph(NamedTuple):
     """The tables of ``ELEMENTS``. Ids keep their native types, which filters can prune on; answers give them as text.
 
     Only booked listings and their owners are in the graph, bookings of every status count, and repeat stays are
-    parallel edges. A booked listing without a valid record has null properties and no host.
+    parallel edges. A booked listing without a valid record has null properties and no host. Listings also carry
+    their ``total_bookings``, so that rankings need not read the edges.
     """
 
     guests: DataFrame
@@ -96,17 +99,17 @@ class Graph(NamedTuple):
     def from_wide_table(cls, wide: DataFrame) -> "Graph":
         """The graph of the bookings in a wide table."""
         extract = graph_extract(wide)
-        return cls.from_edges(BOOKED.project(extract), extract)
+        return cls.from_edges(BOOKED.project(extract), materialize(inventory_of(extract)))
 
     @classmethod
     def from_edges(cls, booked: DataFrame, inventory: DataFrame) -> "Graph":
-        """The graph around ``booked`` edges, given wide-table rows for their listings."""
+        """The graph around ``booked`` edges, given the ``booked_inventory`` of the same bookings."""
         return cls(
             guests=GUEST.project(booked).distinct(),
-            listings=LISTING.project(inventory).distinct(),
+            listings=LISTING.project(inventory, "total_bookings"),
             hosts=HOST.project(inventory).distinct(),
             booked=booked,
-            hosted_by=HOSTED_BY.project(inventory).distinct(),
+            hosted_by=HOSTED_BY.project(inventory),
         )
 
     def vertices(self) -> DataFrame:

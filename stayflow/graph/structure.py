@@ -7,11 +7,11 @@ are stored, distinct ``(guest_id, listing_id)`` rows.
 from functools import reduce
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import to_graph_string
-from stayflow.graph.lookups import ListingId, listing_key
+from stayflow.graph.lookups import ListingId, is_listing
 from stayflow.graph.model import GUEST, HOST, LISTING, Graph
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import both_directions
@@ -27,17 +27,23 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def _winner(member: str, hub: int | None, seed: int) -> Column:
+    """Aggregate: ``hub`` if it is among the members, otherwise a pseudo-random one. The hash of an id is unique."""
+    return F.min_by(member, F.when(F.col(member) == hub, -(2**63)).otherwise(F.xxhash64(F.lit(seed), member)))
+
+
+def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
     """``(item, label)`` for each end of the ``(item, partner)`` edges, with one label per connected component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex joins the member of its neighbourhood with
-    the least hash, and the graph shrinks by a constant factor at each step, however long its paths are.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex joins the winner of its neighbourhood, and
+    the graph shrinks by a constant factor at each step, however long its paths are. That ``hub`` always wins lets it
+    take in the giant component of a real graph within a few steps.
     """
     steps = []
-    edges = materialize(edges.where("item != partner").distinct())
-    for seed in count():
+    edges = materialize(edges.where("item != partner"))
+    for seed in count(1):
         closed = both_directions(edges).selectExpr("item", "explode(array(item, partner)) AS member")
-        labels = materialize(closed.groupBy("item").agg(F.min_by("member", F.xxhash64(F.lit(seed), "member")).alias("label")))
+        labels = materialize(closed.groupBy("item").agg(_winner("member", hub, seed).alias("label")))
         steps.append(labels)
         contracted = relabel(edges, labels).selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
         edges, remaining = materialize_measured(contracted.where("item != partner").distinct())
@@ -53,9 +59,12 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """Each listing's connected component, named after its smallest listing, with its numbers of listings and guests."""
-    # A guest only ties their listings together, so each is replaced by the smallest of them, their anchor.
-    anchors = materialize(links.groupBy("guest_id").agg(F.min("listing_id").alias("partner")))
-    labels = _component_labels(lookup(links, anchors, ["guest_id"], "inner").selectExpr("listing_id AS item", "partner"))
+    most_guests = links.groupBy("listing_id").count().orderBy(F.desc("count"), "listing_id").first()
+    hub = most_guests and most_guests.listing_id
+    # A guest only ties their listings together, so each is replaced by one of them, their anchor.
+    anchors = materialize(links.groupBy("guest_id").agg(_winner("listing_id", hub, seed=0).alias("partner")))
+    edges = lookup(links, anchors, ["guest_id"], "inner").selectExpr("listing_id AS item", "partner")
+    labels = _component_labels(edges, hub)
 
     anchored = links.selectExpr("listing_id AS item", "0 AS guests").union(anchors.selectExpr("partner", "1"))
     listings = materialize(
@@ -78,7 +87,7 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
         return edges.select("listing_id", key).distinct().select("listing_id", party.alias("party"))
 
     edges = materialize(towards(graph.booked, GUEST.label, "guest_id").union(towards(graph.hosted_by, HOST.label, "host_id")))
-    rings = [materialize(edges.select("listing_id").where(F.col("listing_id") == listing_key(start)).distinct())]
+    rings = [materialize(edges.select("listing_id").where(is_listing(start)).distinct())]
     for here, there in cycle([("listing_id", "party"), ("party", "listing_id")]):
         reached = lookup(edges, rings[-1], [here], "left_semi").select(there).distinct()
         # Edges run between listings and parties only, so a neighbour is either new or in the ring before.

@@ -1,88 +1,56 @@
 """Listing scores from random walks over stored, distinct ``(guest_id, listing_id)`` links."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.graph.lookups import ListingId, listing_key
-from stayflow.graph.structure import SIDES
-from stayflow.operators.joins import each_part, lookup, one_part
-from stayflow.scratch import cached, materialize, materialize_measured
-from stayflow.session import shuffle_partitions
+from stayflow.graph.lookups import ListingId, is_listing, shared_guests
+from stayflow.operators.propagation import EDGES_PER_SLICE, Side, both_sides
+from stayflow.scratch import materialize
 
 STEPS = 20
 DAMPING = 0.85
 
-# The edges of one vertex that one task handles.
-EDGES_PER_SLICE = 4096
-
-_STEPS_BETWEEN_CUTS = 5
-
-# A score for every vertex of one side, given that side's id column.
-SideScore = Callable[[str], Column]
+_STEPS_BETWEEN_CUTS = 4
 
 
-class _Walk:
-    """Power iteration on the bipartite graph.
+def _walk(guests: Side, listings: Side, start: dict[Side, Column], steps: int, damping: float) -> DataFrame:
+    """``listing_id``, ``degree`` and ``score`` after ``steps`` steps that begin at, and restart to, ``start``.
 
     Listing scores depend only on the guests' scores of the step before, and those on the listings', so each step
-    computes one side. Edges are partitioned once, those of a hub in slices, and only scores move afterwards.
+    computes one side.
     """
-
-    def __init__(self, links: DataFrame, edges_per_slice: int) -> None:
-        self._links = links
-        self._slices = F.ceil(F.col("degree") / edges_per_slice)
-        counted = {side: materialize_measured(links.groupBy(side).agg(F.count("*").alias("degree"))) for side in SIDES}
-        self.degrees = {side: rows for side, (rows, _) in counted.items()}
-        self.n_vertices = sum(size for _, size in counted.values())
-
-    def listing_scores(self, start: SideScore, steps: int, damping: float) -> DataFrame:
-        """``listing_id``, ``degree`` and ``score`` after ``steps`` steps that begin at, and restart to, ``start``."""
-        here, there = SIDES if steps % 2 else SIDES[::-1]
-        scores = self.degrees[here].withColumn("score", start(here))
-        with cached(self._edges_from(here)) as outward, cached(self._edges_from(there)) as inward:
-            edges = {here: outward, there: inward}
-            for step in range(1, steps + 1):
-                shares = scores.select(here, each_part(self._slices).alias("slice"), F.expr("score / degree AS share"))
-                score = damping * F.sum("share") + (1 - damping) * start(there)
-                scores = (
-                    edges[here]
-                    .join(shares.hint("merge"), [here, "slice"])
-                    .groupBy(there)
-                    .agg(F.count("*").alias("degree"), score.alias("score"))
-                )
-                if step % _STEPS_BETWEEN_CUTS == 0 or step == steps:
-                    scores = materialize(scores)
-                here, there = there, here
-        return scores
-
-    def _edges_from(self, side: str) -> DataFrame:
-        hubs = self.degrees[side].where(self._slices > 1)
-        part = one_part(F.coalesce(self._slices, F.lit(1)), SIDES)
-        sliced = lookup(self._links, hubs, [side]).select(*SIDES, part.alias("slice"))
-        return sliced.repartition(shuffle_partitions(sliced.sparkSession), side, "slice").sortWithinPartitions(side, "slice")
+    here, there = (guests, listings) if steps % 2 else (listings, guests)
+    share = F.col("score") / F.col("degree")
+    updated = {side: damping * F.col("score") + (1 - damping) * score for side, score in start.items()}
+    scores = here.degrees.withColumn("score", start[here])
+    for step in range(1, steps + 1):
+        scores = here.send(scores.withColumn("score", share)).withColumn("score", updated[there])
+        if step % _STEPS_BETWEEN_CUTS == 0 or step == steps:
+            scores = materialize(scores)
+        here, there = there, here
+    return scores
 
 
 def listing_pagerank(
     links: DataFrame, steps: int = STEPS, damping: float = DAMPING, edges_per_slice: int = EDGES_PER_SLICE
 ) -> DataFrame:
     """Each listing's number of guests and its PageRank; the ranks of guests and listings together add up to 1."""
-    walk = _Walk(links, edges_per_slice)
-    even = F.lit(1 / max(walk.n_vertices, 1))
-    return walk.listing_scores(lambda side: even, steps, damping).withColumnRenamed("degree", "n_guests")
+    with both_sides(links, edges_per_slice) as (guests, listings):
+        even = F.lit(1 / max(guests.size + listings.size, 1))
+        scores = _walk(guests, listings, {guests: even, listings: even}, steps, damping)
+    return scores.withColumnRenamed("degree", "n_guests")
 
 
 def related_by_walk(
-    links: DataFrame, target: ListingId, steps: int = STEPS, damping: float = DAMPING, edges_per_slice: int = EDGES_PER_SLICE
+    links: DataFrame,
+    target: ListingId,
+    steps: int = STEPS,
+    damping: float = DAMPING,
+    edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
     """The other listings that a walk restarting at ``target`` reaches, with its score and the guests they share."""
-    target_id = links.sparkSession.range(1).select(listing_key(target)).first()[0]
-    is_target = F.col("listing_id").eqNullSafe(target_id)
-    scores = _Walk(links, edges_per_slice).listing_scores(
-        lambda side: is_target.cast("double") if side == "listing_id" else F.lit(0.0), steps, damping
-    )
-    audience = links.where(is_target).select("guest_id")
-    shared = lookup(links, audience, ["guest_id"], "left_semi").groupBy("listing_id").agg(F.count("*").alias("shared_guests"))
+    is_target = is_listing(target)
+    with both_sides(links, edges_per_slice) as (guests, listings):
+        scores = _walk(guests, listings, {guests: F.lit(0.0), listings: is_target.cast("double")}, steps, damping)
     reached = scores.where(~is_target & (F.col("score") > 0)).drop("degree")
-    return reached.join(shared, "listing_id", "left").fillna({"shared_guests": 0})
+    return reached.join(shared_guests(links, target), "listing_id", "left").fillna({"shared_guests": 0})

@@ -1,59 +1,52 @@
 """The risk that a booking is cancelled, by logistic regression on what is known when it is made."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CANCELLED, CONFIRMED, has_status
-from stayflow.functions.common import trimmer
 from stayflow.learning.store import load_model, save_model
 
 _QUANTITIES = ("nights_booked", "booking_amount", "price_per_night", "accommodates")
-_CATEGORIES = (
-    "booking_duration_category",
-    "property_type",
-    "room_type",
-    "country",
-    "price_per_night_tag",
-    "host_tier",
-    "response_rate_quality",
-)
-_INPUTS = (*_QUANTITIES, "response_rate", *_CATEGORIES)
+
+# The values of each category that get a weight of their own; the remaining one is the baseline.
+_CATEGORIES = {
+    "booking_duration_category": ("SHORT_STAY", "LONG_STAY"),
+    "price_per_night_tag": ("low", "medium", "high"),
+    "host_tier": ("ELITE", "SUPERHOST", "PROFESSIONAL", "STANDARD"),
+    "response_rate_quality": ("VERY_GOOD", "GOOD", "FAIR", "POOR"),
+}
 
 
 def settled_bookings(wide: DataFrame) -> DataFrame:
     """The dated bookings that are confirmed or cancelled, with ``is_cancelled`` and the model's inputs."""
     settled = wide.where(F.isnotnull("booking_date") & (has_status(CONFIRMED) | has_status(CANCELLED)))
-    return settled.select("booking_id", "booking_date", has_status(CANCELLED).alias("is_cancelled"), *_INPUTS)
+    is_cancelled = has_status(CANCELLED).alias("is_cancelled")
+    return settled.select("booking_id", "booking_date", is_cancelled, *_QUANTITIES, *_CATEGORIES)
 
 
-def _features() -> dict:
-    """Quantities on a log scale, with a flag where one is unknown, and categories in their canonical spelling."""
-    return {
-        **{f"log_{name}": F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _QUANTITIES},
-        **{f"unknown_{name}": F.isnull(name).cast("double") for name in (*_QUANTITIES, "response_rate")},
-        "unanswered_share": 1 - F.greatest(F.least("response_rate", F.lit(100)), F.lit(0)) / 100,
-        **{f"label_{name}": F.coalesce(trimmer(name), F.lit("")) for name in _CATEGORIES},
-    }
+def _features() -> Column:
+    """Quantities on a log scale, with a flag where one is unknown, and a flag for each category value."""
+    terms = [f"log1p(greatest({name}, 0)), double({name} IS NULL)" for name in _QUANTITIES]
+    terms += [f"double({name} <=> '{value}')" for name, values in _CATEGORIES.items() for value in values]
+    return array_to_vector(F.expr(f"array({', '.join(terms)})"))
 
 
 def fit_cancellation_model(training: DataFrame, path: str) -> None:
-    """Fit on ``settled_bookings`` rows and store the model. Features are hashed, so unseen values need no care."""
-    features = _features()
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12),
-            LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4),
-        ]
-    )
-    labelled = training.withColumns({**features, "label": F.col("is_cancelled").cast("double")})
-    save_model(training.sparkSession, pipeline.fit(labelled), path)
+    """Fit on ``settled_bookings`` rows and store the model.
+
+    One blank booking of each outcome serves as a prior, which keeps the fit defined when an outcome never occurs.
+    """
+    spark = training.sparkSession
+    prior = spark.sql("VALUES (true), (false) AS outcomes(is_cancelled)")
+    rows = training.unionByName(prior, allowMissingColumns=True)
+    labelled = rows.select(_features().alias("features"), F.col("is_cancelled").cast("double").alias("label"))
+    save_model(spark, LogisticRegression(regParam=0.005, maxIter=30, tol=1e-3).fit(labelled), path)
 
 
 def score_cancellations(bookings: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``cancel_probability`` to wide-table rows."""
-    scored = load_model(bookings.sparkSession, path).transform(bookings.withColumns(_features()))
+    model = load_model(bookings.sparkSession, LogisticRegressionModel, path)
+    scored = model.transform(bookings.withColumn("features", _features()))
     return scored.select(*bookings.columns, vector_to_array(F.col("probability"))[1].alias("cancel_probability"))

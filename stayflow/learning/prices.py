@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import trimmer
@@ -13,11 +13,14 @@ from stayflow.learning.store import load_model, save_model
 
 _SIZES = ("accommodates", "bedrooms", "bathrooms")
 
+# The price of one blank listing that is added to the training rows, so that there is a model even without any.
+_PRIOR_PRICE = 100
+
 # The logarithms of the least and the greatest price that a listing can have.
 _LOG_PRICE_RANGE = math.log(0.01), math.log(1e10)
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     labels = {name: F.coalesce(trimmer(name), F.lit("")) for name in ("country", "city", "property_type", "room_type")}
     return {
         **{f"label_{name}": label for name, label in labels.items()},
@@ -26,14 +29,16 @@ def _features() -> dict:
     }
 
 
-def _clamp(value, low: float, high: float):
+def _clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
 def fit_price_model(training: DataFrame, path: str) -> None:
     """Fit on silver listings and store the model. The outermost prices are pulled in, so typing errors weigh little."""
     features = _features()
-    priced = training.withColumns({**features, "label": F.log("price_per_night")})
+    prior = training.sparkSession.sql(f"SELECT {_PRIOR_PRICE} AS price_per_night")
+    rows = training.unionByName(prior, allowMissingColumns=True)
+    priced = rows.withColumns({**features, "label": F.log("price_per_night")})
     low, high = priced.approxQuantile("label", [0.005, 0.995], 0.001)
     pipeline = Pipeline(
         stages=[
@@ -46,5 +51,5 @@ def fit_price_model(training: DataFrame, path: str) -> None:
 
 def predict_prices(listings: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``predicted_price`` to listings. Their own price is not looked at."""
-    scored = load_model(listings.sparkSession, path).transform(listings.withColumns(_features()))
+    scored = load_model(listings.sparkSession, PipelineModel, path).transform(listings.withColumns(_features()))
     return scored.select(*listings.columns, F.exp(_clamp(F.col("prediction"), *_LOG_PRICE_RANGE)).alias("predicted_price"))

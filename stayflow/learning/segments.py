@@ -1,8 +1,8 @@
 """Listing segments learned from price and size, by k-means on standardised values."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,23 @@ def _points(listings: DataFrame) -> DataFrame:
 
 
 def fit_segments(listings: DataFrame, path: str, n_segments: int = 8, seed: int = 0) -> None:
-    """Fit on the silver listings whose size is fully known, and store the scaling and the centres."""
-    pipeline = Pipeline(
-        stages=[
+    """Fit on the silver listings whose size is fully known, and store the scaling and the centres.
+
+    Without any such listing there is a single segment.
+    """
+    points = _points(listings)
+    if points.isEmpty():
+        stages = [SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")]
+    else:
+        stages = [
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
             KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment"),
         ]
-    )
-    save_model(listings.sparkSession, pipeline.fit(_points(listings)), path)
+    save_model(listings.sparkSession, Pipeline(stages=stages).fit(points), path)
 
 
 def assign_segments(listings: DataFrame, path: str) -> DataFrame:
     """Each listing's nearest stored ``segment``; null unless its size ``is_complete``."""
-    assigned = load_model(listings.sparkSession, path).transform(_points(listings))
+    assigned = load_model(listings.sparkSession, PipelineModel, path).transform(_points(listings))
     incomplete = listings.where(f"NOT ({_IS_COMPLETE})").selectExpr("listing_id", "false", "NULL")
     return assigned.selectExpr("listing_id", "true AS is_complete", "segment").union(incomplete)

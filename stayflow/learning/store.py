@@ -1,22 +1,24 @@
-"""Keeping fitted pipelines, without ever writing over an earlier one."""
+"""Keeping fitted models, without ever writing over an earlier one."""
 
 import uuid
+from typing import TypeVar
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from stayflow.sources.tables import Table
 
+Model = TypeVar("Model", bound=MLReadable)
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     """Store ``model`` in a new folder under ``path``, and only then make it the current one."""
     folder = f"model-{uuid.uuid4().hex}"
     model.save(f"{path}/{folder}")
-    Table(spark, f"{path}/current", "text").replace(spark.range(0, 1, 1, 1).select(F.lit(folder).alias("value")))
+    Table(spark, f"{path}/current", "text").replace(spark.sql("SELECT :folder AS value", {"folder": folder}))
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
     """The model that was last stored in full under ``path``."""
     folder = Table(spark, f"{path}/current", "text").read().first().value
-    return PipelineModel.load(f"{path}/{folder}")
+    return kind.load(f"{path}/{folder}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.scratch import materialize_measured
 from stayflow.session import shuffle_partitions
 
 # How many of the most frequent keys a lookup spreads out. Any other key holds under 0.4% of the rows.
@@ -31,6 +32,11 @@ def each_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark would size tasks by their input, and so choose far too few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", spread_by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -38,12 +44,14 @@ def lookup(
 
     A table within the broadcast threshold is left for Spark to broadcast. Otherwise the rows of the most frequent
     keys, null included, are salted over all shuffle partitions, and only those keys' table rows are copied. The salt
-    is a hash of ``spread_by``: all columns by default, but naming a row id lets unused columns be pruned.
+    is a hash of ``spread_by``, the columns that identify a row: all by default, but naming a row id lets unused ones
+    be pruned. A key that is itself the row id cannot be hot, and is not salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     key = list(key)
-    if fits_broadcast(table):
+    spread_by = [name for name in spread_by or rows.columns if name not in key]
+    if not spread_by or fits_broadcast(table):
         return rows.join(table, key, how)
 
     frequent = rows.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
@@ -51,7 +59,7 @@ def lookup(
     is_hot = F.struct(*key) == F.col("_hot")
     # Several salts per partition, because salts are hashed to partitions and some of them collide.
     parts = F.when(F.col("_hot").isNull(), 1).otherwise(4 * shuffle_partitions(rows.sparkSession))
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", one_part(parts, spread_by or rows.columns))
+    salted = rows.join(hot, is_hot, "left").withColumn("_salt", one_part(parts, spread_by))
     copied = table.join(hot, is_hot, "left").withColumn("_salt", each_part(parts))
     return salted.drop("_hot").join(copied.drop("_hot"), [*key, "_salt"], how).drop("_salt")
 
@@ -63,26 +71,20 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
     spread over all tasks. Keys that fit one tile are joined as usual.
     """
     key = list(key)
-    sides = left.select(*key, F.lit(True).alias("_left")).unionByName(right.select(*key, F.lit(False).alias("_left")))
-    grids = (
-        sides.groupBy(*key)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_width"),
-        )
-        .where(F.col("_height") * F.col("_width") > 1)
+    sides = left.selectExpr(*key, "true AS _left").union(right.selectExpr(*key, "false"))
+    shapes = sides.groupBy(*key).agg(
+        F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _height"),
+        F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _width"),
     )
-    height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
-    tile = [*key, "_row", "_column"]
-
-    def place(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = lookup(side, grids, key).select(*side.columns, row.alias("_row"), column.alias("_column"))
-        # A stated number of partitions: sized by their input, far too few tasks would write the much larger output.
-        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
-
-    across = place(left, one_part(height, left.columns), each_part(width))
-    down = place(right, each_part(height), one_part(width, right.columns))
-    return across.join(down, tile).drop("_row", "_column")
+    grids, n_large_keys = materialize_measured(shapes.where("_height * _width > 1"))
+    if n_large_keys:
+        height, width = F.expr("coalesce(_height, 1)"), F.expr("coalesce(_width, 1)")
+        across = one_part(height, left.columns).alias("_row"), each_part(width).alias("_column")
+        down = each_part(height).alias("_row"), one_part(width, right.columns).alias("_column")
+        left = lookup(left, grids, key).select(*left.columns, *across)
+        right = lookup(right, grids, key).select(*right.columns, *down)
+        key += ["_row", "_column"]
+    return spread(left, key).join(spread(right, key).hint("merge"), key).drop("_row", "_column")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

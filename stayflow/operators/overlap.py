@@ -14,10 +14,9 @@ dropped or capped; the *large* ones are counted another way:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.operators.joins import lookup, tiled_join
+from stayflow.operators.joins import lookup, spread, tiled_join
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.scratch import materialize, materialize_measured
-from stayflow.session import shuffle_partitions
 
 # Both limits only choose the method; no result depends on them.
 SMALL_BASKET_ITEMS = 512
@@ -45,9 +44,10 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 
 class Overlaps:
-    """Overlap queries on distinct ``(basket, item)`` rows without nulls, which should be stored: they are read often.
+    """Overlap queries on ``(basket, item)`` rows without nulls, which should be stored: they are read often.
 
-    Results have the columns ``item``, ``partner`` and ``shared``. Items may be of any ordered type, also structs.
+    Repeated rows count once. Results have the columns ``item``, ``partner`` and ``shared``. Items may be of any
+    ordered type, structs included.
     """
 
     def __init__(
@@ -58,7 +58,7 @@ class Overlaps:
         large, n_large = materialize_measured(sizes.where(F.col("count") > small_basket_items).select("basket"))
         self._large_baskets = large if n_large else None
         if n_large:
-            self._large_links = _with_hubs(lookup(self._links, large, ["basket"], "left_semi"), signature_baskets)
+            self._large_links = _with_hubs(self._large(self._links, "left_semi").distinct(), signature_baskets)
             signature = F.sort_array(F.collect_list("basket")).alias("signature")
             self._signatures = materialize(self._large_links.where("NOT is_hub").groupBy("item").agg(signature))
 
@@ -69,8 +69,7 @@ class Overlaps:
         """
         targets = None if targets is None else targets.toDF("item")
         meetings = self._listed_meetings(targets)
-        if targets is None:
-            meetings = meetings.where("item < partner")
+        meetings = meetings.where("item < partner") if targets is None else meetings
         if self._large_baskets is not None:
             subsets = self._subsets()
             # One more than asked for, because an item may be among the first itself.
@@ -92,6 +91,9 @@ class Overlaps:
             meetings = meetings.union(found.select("item", "partner", F.lit(0), signed))
         return _add_up(meetings.where("item < partner")).where(F.col("shared") >= min_shared)
 
+    def _large(self, links: DataFrame, how: str) -> DataFrame:
+        return lookup(links, self._large_baskets, ["basket"], how)
+
     @staticmethod
     def _only(rows: DataFrame, targets: DataFrame | None) -> DataFrame:
         return rows if targets is None else lookup(rows, targets, ["item"], "left_semi")
@@ -104,16 +106,15 @@ class Overlaps:
         """One row for each small basket that a pair is in, and for each large one if either item is a hub."""
         seats, signed = self._links, F.lit(0)
         if self._large_baskets is not None:
-            seats = lookup(lookup(seats, self._large_baskets, ["basket"], "left_anti"), self._signatures, ["item"])
+            seats = lookup(self._large(seats, "left_anti"), self._signatures, ["item"])
             signed = _in_common("one.signature", "other.signature")
         if targets is not None:
             seats = lookup(seats, targets.withColumn("is_target", F.lit(True)), ["item"])
         seat = F.struct(*(name for name in seats.columns if name != "basket"))
         meetings = (
-            # A stated number of partitions, because these rows are about to multiply.
-            seats.repartition(shuffle_partitions(seats.sparkSession), "basket")
+            spread(seats, ["basket"])
             .groupBy("basket")
-            .agg(F.collect_list(seat).alias("seats"))
+            .agg(F.collect_set(seat).alias("seats"))
             .select(F.explode("seats").alias("one"), "seats")
             .where("true" if targets is None else "one.is_target")
             .select("one", F.explode("seats").alias("other"))

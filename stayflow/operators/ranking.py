@@ -47,9 +47,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     The choice depends on values alone, never on row order. As an aggregate it is combined before the shuffle, and it
     lets the optimizer drop a left join to the result when none of its columns is used.
     """
-    others = [name for name in rows.columns if name not in (*key, *order_by)]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("_latest"))
-    return latest.select(*(name if name in key else f"_latest.{name}" for name in rows.columns))
+    ordering = ", ".join([*order_by, *(name for name in rows.columns if name not in (*key, *order_by))])
+    latest = rows.groupBy(*key).agg(F.expr(f"max(struct({ordering})) AS _latest"))
+    return latest.selectExpr(*(name if name in key else f"_latest.{name}" for name in rows.columns))
 
 
 def rank_by_count(rows: DataFrame, count: str, rank: str = "rank") -> DataFrame:

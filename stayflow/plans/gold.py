@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayflow.operators.history import scd2_snapshot
 from stayflow.operators.joins import JoinStep, left_join_chain
@@ -110,9 +111,15 @@ def wide_table(silver: Mapping[str, DataFrame]) -> DataFrame:
     return left_join_chain(silver, [step for step in WIDE_TABLE_JOINS if step.table in silver])
 
 
+def inventory_of(wide: DataFrame) -> DataFrame:
+    """The listing and host columns of a wide table once for each booked listing, with its ``total_bookings``."""
+    described = {"listing_id", *LISTING_ATTRIBUTES, "listing_created_at", *HOST_ATTRIBUTES, "host_created_at"}
+    return wide.groupBy(*(name for name in wide.columns if name in described)).agg(F.count("*").alias("total_bookings"))
+
+
 def booked_inventory(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The wide table's listing and host columns, once for each booked listing instead of once for each booking."""
-    return wide_table({**silver, "bookings": silver["bookings"].select("listing_id").distinct()})
+    """``inventory_of(wide_table(silver))``, counted first so that no booking is joined to anything."""
+    return wide_table({**silver, "bookings": inventory_of(silver["bookings"].select("listing_id"))})
 
 
 def fact_table(wide: DataFrame, listing_history: DataFrame, host_history: DataFrame) -> DataFrame:

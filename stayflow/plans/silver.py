@@ -59,19 +59,25 @@ def with_guest(rows: DataFrame, n_guests: int = bookings.HASHED_GUESTS) -> DataF
 
 
 def _enrich_bookings(versions: DataFrame, as_of: date | None) -> DataFrame:
-    return with_guest(versions).select(
+    derived = {
+        "total_amount": bookings.total_amount("nights_booked", "booking_amount"),
+        "total_fees": bookings.total_fees("service_fee", "cleaning_fee"),
+        "booking_duration_category": bookings.duration_category("nights_booked"),
+    }
+    enriched = with_guest(versions).withColumns(derived)
+    return enriched.selectExpr(
         "booking_id",
         "listing_id",
         "guest_id",
         "booking_date",
         "nights_booked",
         "booking_amount",
-        bookings.total_amount("nights_booked", "booking_amount").alias("total_amount"),
+        "total_amount",
         "service_fee",
         "cleaning_fee",
-        bookings.total_fees("service_fee", "cleaning_fee").alias("total_fees"),
+        "total_fees",
         "booking_status",
-        bookings.duration_category("nights_booked").alias("booking_duration_category"),
+        "booking_duration_category",
         "created_at",
     )
 

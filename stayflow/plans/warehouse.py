@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.graph.model import Graph, GraphStore
+from stayflow.graph.model import BOOKED, Graph, GraphStore
 from stayflow.operators.history import OPEN_END, snapshot_changes
 from stayflow.operators.incremental import differences, newer_rows
 from stayflow.plans import gold
@@ -39,8 +39,17 @@ class Warehouse:
     def refresh(self, sources: Mapping[str, DataFrame], run_date: date | None = None, with_graph: bool = True) -> None:
         """Bring every layer up to date with the sources ``bookings``, ``listings`` and ``hosts``."""
         self.ingest(sources, run_date)
-        self._together(self.replace_wide_table, self.snapshot_bookings, self.snapshot_listings, self.snapshot_hosts)
-        self._together(self.replace_fact, *([self.replace_graph] if with_graph else []))
+        wide = self.replace_wide_table()
+        inventory = materialize(gold.inventory_of(wide))
+
+        def replace_fact_on_new_histories() -> None:
+            self.snapshot_inventory(inventory)
+            self.replace_fact()
+
+        steps = [partial(self.snapshot_bookings, wide), replace_fact_on_new_histories]
+        if with_graph:
+            steps.append(partial(self.graph.replace, Graph.from_edges(BOOKED.project(wide), inventory)))
+        self._together(*steps)
 
     def load_files(self, lines: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage the CSV lines of each named source, and return the staging tables as sources for ``refresh``."""
@@ -75,21 +84,22 @@ class Warehouse:
         table.merge(changes.select(*table.key, "new.*"))
         return changes
 
+    def read_silver(self, *names: str) -> dict[str, DataFrame]:
+        """The named silver tables, or all three, by name."""
+        return {name: self.silver[name].read() for name in names or self.silver}
+
     def replace_wide_table(self) -> DataFrame:
         """Rebuild the wide table from silver."""
-        return self.wide.replace(gold.wide_table({name: table.read() for name, table in self.silver.items()}))
+        return self.wide.replace(gold.wide_table(self.read_silver()))
 
-    def snapshot_bookings(self) -> None:
-        """Extend the history of bookings. Silver holds the same bookings as the wide table, so this need not wait."""
-        self._snapshot(gold.DIM_BOOKINGS, gold.DIM_BOOKINGS.project(self.silver["bookings"].read()))
+    def snapshot_bookings(self, bookings: DataFrame) -> None:
+        """Extend the history of bookings, from the wide table or from silver."""
+        self._snapshot(gold.DIM_BOOKINGS, gold.DIM_BOOKINGS.project(bookings))
 
-    def snapshot_listings(self) -> None:
-        """Extend the history of the booked listings."""
-        self._snapshot(gold.DIM_LISTINGS, gold.DIM_LISTINGS.project(self._inventory("listings")))
-
-    def snapshot_hosts(self) -> None:
-        """Extend the history of the owners of booked listings."""
-        self._snapshot(gold.DIM_HOSTS, gold.DIM_HOSTS.project(self._inventory("listings", "hosts")).distinct())
+    def snapshot_inventory(self, inventory: DataFrame, *dimensions: gold.Dimension) -> None:
+        """Extend the histories of the booked listings and of their owners, or only those of ``dimensions``."""
+        dimensions = dimensions or (gold.DIM_LISTINGS, gold.DIM_HOSTS)
+        self._together(*(partial(self._snapshot, dim, dim.project(inventory).distinct()) for dim in dimensions))
 
     def replace_fact(self) -> DataFrame:
         """Rebuild the fact table from the wide table and the listing and host histories."""
@@ -149,9 +159,6 @@ class Warehouse:
             )
         )
 
-    def _inventory(self, *records: str) -> DataFrame:
-        return gold.booked_inventory({name: self.silver[name].read() for name in ("bookings", *records)})
-
     def _snapshot(self, dimension: gold.Dimension, rows: DataFrame) -> None:
         table = self.history[dimension]
         table.merge(snapshot_changes(rows, table.read() if table.exists() else None, dimension.key, dimension.updated_at))

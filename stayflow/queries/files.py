@@ -61,4 +61,4 @@ def files_to_recommendations(spark: SparkSession, data_dir: str, output: str | N
     warehouse = inputs.warehouse(spark, output)
     warehouse.wide.replace(gold.wide_table(silver.silver_layer(_load_all(warehouse, data_dir), run_date)))
     graph = warehouse.replace_graph()
-    return recommend_brief(graph, busiest_listing(graph.booked))
+    return recommend_brief(graph, busiest_listing(graph))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.graph import communities, lookups, structure, walks
-from stayflow.graph.model import Graph, GraphStore, compare_graphs, graph_extract
+from stayflow.graph import communities, lookups, model, structure, walks
+from stayflow.graph.model import Graph, GraphStore
 from stayflow.operators.ranking import DEFAULT_TOP_N
 from stayflow.queries import inputs
 from stayflow.recommend.co_booking import guest_links
@@ -12,7 +12,17 @@ from stayflow.sources.tables import Table
 
 
 def _reload(store: GraphStore, wide: DataFrame) -> Graph:
-    return store.replace(Graph.from_wide_table(materialize(graph_extract(wide))))
+    return store.replace(Graph.from_wide_table(materialize(model.graph_extract(wide))))
+
+
+def graph_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide-table columns that the graph is loaded from."""
+    return model.graph_extract(inputs.wide_table(spark, data_dir))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, ids and repeated ids of each vertex label, which decide whether a graph may be stored."""
+    return model.check_unique_keys(inputs.lookup_graph(spark, data_dir))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +40,7 @@ def graph_reload(spark: SparkSession, data_dir: str, output: str | None = None)
     store = inputs.warehouse(spark, output).graph
     old = _reload(store, inputs.wide_table(spark, data_dir, loaded_by=inputs.PREVIOUS_RUN_DATE))
     _reload(store, inputs.wide_table(spark, data_dir))
-    return compare_graphs(old, store.read())
+    return model.compare_graphs(old, store.read())
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +51,19 @@ def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_listing(spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """What the guests of one listing also booked."""
     graph = inputs.lookup_graph(spark, data_dir)
-    return lookups.recommend(graph, inputs.target(graph.booked, listing_id), top_n)
+    return lookups.recommend(graph, inputs.target(graph, listing_id), top_n)
+
+
+def recommend_brief(spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """What the guests of one listing also booked, without the capacity of each."""
+    graph = inputs.lookup_graph(spark, data_dir)
+    return lookups.recommend_brief(graph, inputs.target(graph, listing_id), top_n)
+
+
+def listing_details(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
+    """One listing with its host."""
+    graph = inputs.lookup_graph(spark, data_dir)
+    return lookups.listing_details(graph, inputs.target(graph, listing_id))
 
 
 def top_listings_in_city(spark: SparkSession, data_dir: str, city: str = "PORT", top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -68,7 +90,7 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_hop_distances(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """The distance of every vertex from one listing."""
     graph = inputs.lookup_graph(spark, data_dir)
-    return structure.hop_distances(graph, inputs.target(graph.booked, listing_id))
+    return structure.hop_distances(graph, inputs.target(graph, listing_id))
 
 
 def graph_dense_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -83,8 +105,8 @@ def listing_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_random_walk(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """How closely each listing is tied to one listing over paths of many hops."""
-    booked = materialize(inputs.stays(spark, data_dir).select("guest_id", "listing_id"))
-    return walks.related_by_walk(guest_links(booked), inputs.target(booked, listing_id))
+    graph = inputs.lookup_graph(spark, data_dir)
+    return walks.related_by_walk(guest_links(graph.booked), inputs.target(graph, listing_id))
 
 
 def listing_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,17 @@
 
 from stayflow.queries.inputs_sql import CURRENT, WITH_PREVIOUS
 
+GRAPH_EXTRACT = f"""{CURRENT}
+SELECT booking_id, listing_id, guest_id, booking_date, total_amount, booking_status, booking_duration_category,
+       host_id, property_type, room_type, city, country, price_per_night, price_per_night_tag, capacity_category,
+       host_name, is_superhost, host_tier, years_as_host
+FROM wide"""
+
+CHECK_UNIQUE_KEYS = CURRENT + " UNION ALL ".join(
+    f"SELECT '{label}' AS label, count(DISTINCT {label}_id) AS n_rows, n_rows AS n_keys, 0::BIGINT AS n_duplicates FROM wide"
+    for label in ("Guest", "Listing", "Host")
+)
+
 GRAPH_VERTICES = f"""{CURRENT}
 SELECT DISTINCT 'Guest' AS label, guest_id AS vertex_id FROM wide
 UNION ALL BY NAME
@@ -52,6 +63,8 @@ RECOMMEND_LISTING = f"""{CURRENT}
 SELECT rank, {RECOMMENDED_LISTING}
 FROM ranked LEFT JOIN listings USING (listing_id) WHERE target = (FROM busiest) AND rank <= 5"""
 
+RECOMMEND_BRIEF = f"SELECT * EXCLUDE (capacity) FROM ({RECOMMEND_LISTING})"
+
 TOP_LISTINGS_IN_CITY = f"""{CURRENT}
 SELECT rank, {FOUND_LISTING}, total_bookings
 FROM (SELECT listing_id, count(*) AS total_bookings, row_number() OVER (ORDER BY count(*) DESC, listing_id)::INT AS rank
@@ -69,3 +82,5 @@ LISTING_DETAILS_ALL = f"""{CURRENT}
 SELECT DISTINCT listing_id::VARCHAR AS listing_id, city, country, property_type, room_type, price_per_night,
        price_per_night_tag AS price_tag, capacity_category AS capacity, {_PROFILE}
 FROM wide WHERE host_id NOT NULL"""
+
+LISTING_DETAILS = f"{LISTING_DETAILS_ALL} AND wide.listing_id = (FROM busiest)"

@@ -62,6 +62,6 @@ def lookup_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_edges(booked, gold.booked_inventory({"bookings": booked, **records}))
 
 
-def target(booked: DataFrame, listing_id: int | None) -> ListingId:
+def target(graph: Graph, listing_id: int | None) -> ListingId:
     """The given listing, or else the busiest."""
-    return busiest_listing(booked) if listing_id is None else listing_id
+    return busiest_listing(graph) if listing_id is None else listing_id

@@ -4,6 +4,13 @@ VALID_BOOKING = "booking_id IS NOT NULL AND listing_id IS NOT NULL AND booking_s
 VALID_LISTING = "listing_id IS NOT NULL AND host_id IS NOT NULL AND price_per_night > 0"
 VALID_HOST = "host_id IS NOT NULL AND host_name IS NOT NULL"
 
+TRACKED_BOOKING = """booking_id, listing_id, guest_id, booking_date, nights_booked, total_amount, total_fees,
+    booking_status, booking_duration_category"""
+TRACKED_LISTING = """listing_id, host_id, property_type, room_type, city, country, accommodates, bedrooms, bathrooms,
+    price_per_night, price_per_night_tag, price_per_person, capacity_category, bedroom_bathroom_ratio"""
+TRACKED_HOST = """host_id, host_name, host_since, is_superhost, response_rate, response_rate_quality, host_tier,
+    years_as_host"""
+
 OPEN_END = "'9999-12-31 00:00:00.000000'"
 
 
@@ -114,20 +121,22 @@ LEFT JOIN ({listing_versions}) l ON l.listing_id = w.listing_id AND l.valid_to =
 LEFT JOIN ({host_versions}) h ON h.host_id = w.host_id AND h.valid_to = {OPEN_END}"""
 
 
+def booking_snapshots(wide: str) -> str:
+    """The history of the bookings that the rows of ``wide`` show."""
+    return _snapshots(wide, TRACKED_BOOKING, "booking_id", "created_at")
+
+
 def listing_snapshots(wide: str) -> str:
     """The history of the listings that the rows of ``wide`` show."""
-    columns = """listing_id, host_id, property_type, room_type, city, country, accommodates, bedrooms, bathrooms,
-        price_per_night, price_per_night_tag, price_per_person, capacity_category, bedroom_bathroom_ratio"""
-    return snapshots(wide, columns, "listing_id", "listing_created_at")
+    return _snapshots(wide, TRACKED_LISTING, "listing_id", "listing_created_at")
 
 
 def host_snapshots(wide: str) -> str:
     """The history of the hosts that the rows of ``wide`` show."""
-    columns = "host_id, host_name, host_since, is_superhost, response_rate, response_rate_quality, host_tier"
-    return snapshots(wide, f"{columns}, years_as_host", "host_id", "host_created_at")
+    return _snapshots(wide, TRACKED_HOST, "host_id", "host_created_at")
 
 
-def snapshots(wide: str, columns: str, key: str, time: str) -> str:
+def _snapshots(wide: str, columns: str, key: str, time: str) -> str:
     scd_id = f"md5({key} || '|' || coalesce(epoch_us({time})::VARCHAR, 'undated'))"
     seen = f"SELECT DISTINCT {columns}, {time}, {scd_id} AS scd_id, {time} AS updated_at FROM {wide}"
     return history(f"{seen} WHERE {key} IS NOT NULL", key, time)

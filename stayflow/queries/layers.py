@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.operators.history import with_text_ends
-from stayflow.plans import silver, timelines
+from stayflow.plans import gold, silver, timelines
 from stayflow.queries import inputs
 from stayflow.sources.staging import Staging
 from stayflow.sources.tables import Table
@@ -34,6 +34,36 @@ def gold_wide_table(spark: SparkSession, data_dir: str, output: str | None = Non
     return inputs.warehouse(spark, output).wide.replace(inputs.wide_table(spark, data_dir))
 
 
+def valid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered booking version that has an id, a listing and a status."""
+    return silver.BOOKINGS.valid(Staging(spark, data_dir).scan_source("bookings"))
+
+
+def valid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered listing version that has an id, a host and a positive price."""
+    return silver.LISTINGS.valid(Staging(spark, data_dir).scan_source("listings"))
+
+
+def valid_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered host version that has an id and a name."""
+    return silver.HOSTS.valid(Staging(spark, data_dir).scan_source("hosts"))
+
+
+def project_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each wide row that the booking history tracks."""
+    return gold.DIM_BOOKINGS.project(inputs.wide_table(spark, data_dir))
+
+
+def project_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each wide row that the listing history tracks."""
+    return gold.DIM_LISTINGS.project(inputs.wide_table(spark, data_dir))
+
+
+def project_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each wide row that the host history tracks."""
+    return gold.DIM_HOSTS.project(inputs.wide_table(spark, data_dir))
+
+
 def bookings_by_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivered bookings into stays of several nights (flag 1) and of one night (flag 0)."""
     rows = Staging(spark, data_dir).scan_source("bookings")

@@ -8,6 +8,14 @@ SILVER_LISTINGS = inputs_sql.listings()
 SILVER_HOSTS = inputs_sql.hosts()
 GOLD_WIDE_TABLE = f"{CURRENT} SELECT * FROM wide"
 
+VALID_BOOKINGS = f"SELECT * FROM raw_bookings WHERE {inputs_sql.VALID_BOOKING}"
+VALID_LISTINGS = f"SELECT * FROM raw_listings WHERE {inputs_sql.VALID_LISTING}"
+VALID_HOSTS = f"SELECT * FROM raw_hosts WHERE {inputs_sql.VALID_HOST}"
+
+PROJECT_BOOKINGS = f"{CURRENT} SELECT {inputs_sql.TRACKED_BOOKING}, created_at FROM wide"
+PROJECT_LISTINGS = f"{CURRENT} SELECT {inputs_sql.TRACKED_LISTING}, listing_created_at FROM wide"
+PROJECT_HOSTS = f"{CURRENT} SELECT {inputs_sql.TRACKED_HOST}, host_created_at FROM wide"
+
 BOOKINGS_BY_NIGHTS = "SELECT (nights_booked > 1)::INT AS flag, * FROM raw_bookings WHERE nights_booked >= 1"
 
 NORMALIZED_LISTING_LABELS = f"""{CURRENT},

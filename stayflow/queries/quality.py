@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.operators import incremental
 from stayflow.plans import quality
 from stayflow.plans.silver import ENTITIES, silver_layer
 from stayflow.queries import inputs
@@ -46,3 +47,8 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listings and hosts that are named but unknown, or known but never booked."""
     sources = Staging(spark, data_dir).sources("listings", "hosts")
     return quality.unmatched_references({"bookings": inputs.stays(spark, data_dir), **silver_layer(sources)}, sources)
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest time in each source: the mark that bronze has once it is loaded, and a measure of freshness."""
+    return _by_source({name: incremental.high_water_mark(rows) for name, rows in Staging(spark, data_dir).sources().items()})

@@ -57,3 +57,10 @@ of_hosts AS (
     FROM hosts ANTI JOIN wide USING (host_id) LEFT JOIN listings USING (host_id) GROUP BY ALL)
 SELECT *, EXISTS (FROM raw_listings WHERE listing_id = entity_id) AS in_staging FROM of_listings
 UNION ALL SELECT *, EXISTS (FROM raw_hosts WHERE host_id = entity_id) FROM of_hosts"""
+
+HIGH_WATER_MARK = " UNION ALL ".join(
+    f"""
+SELECT '{source}' AS source, coalesce(max(created_at), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS high_water_mark
+FROM raw_{source}"""
+    for source in _KEYS
+)

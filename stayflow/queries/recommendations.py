@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.graph.lookups import searchable_listings
 from stayflow.operators.overlap import Overlaps
 from stayflow.operators.ranking import DEFAULT_TOP_N
 from stayflow.queries import inputs
-from stayflow.recommend import co_booking, patterns
+from stayflow.recommend import co_booking, patterns, requests
 from stayflow.recommend.evaluation import holdout_metrics
 from stayflow.recommend.publishing import RecommendationTable, index_documents, to_documents
 from stayflow.recommend.requests import RequestDesk
@@ -86,3 +87,9 @@ def listing_details_for_requests(spark: SparkSession, data_dir: str) -> DataFram
 def city_search_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged city search."""
     return RequestDesk(inputs.lookup_graph(spark, data_dir)).city_searches(Staging(spark, data_dir).requests())
+
+
+def top_listings_for_cities(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The most booked listings for every search term ever logged, from which a service can warm its cache."""
+    searchable = searchable_listings(inputs.lookup_graph(spark, data_dir))
+    return requests.top_listings_for_cities(searchable, Staging(spark, data_dir).requests(), top_n)

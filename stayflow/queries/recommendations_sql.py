@@ -111,9 +111,16 @@ SELECT request_id, asked AS listing_id, details.listing_id IS NOT NULL AS found,
 FROM {_calls("listing", "listing_id::VARCHAR AS asked")}
 LEFT JOIN ({LISTING_DETAILS_ALL}) details ON details.listing_id = asked"""
 
-CITY_SEARCH_FOR_REQUESTS = f"""{CURRENT},
-booked AS (FROM listings JOIN (SELECT listing_id, count(*) AS total_bookings FROM bookings GROUP BY 1) USING (listing_id)),
+_SEARCHED = f"""{CURRENT},
+counts AS (SELECT listing_id, count(*) AS total_bookings FROM bookings GROUP BY 1),
 found AS (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total_bookings DESC, listing_id)::INT AS rank
-    FROM {_calls("city", "city_term")} JOIN booked ON contains(lower(city), lower(city_term)))
-SELECT request_id, rank, {FOUND_LISTING}, total_bookings FROM found WHERE rank <= n"""
+    SELECT *, row_number() OVER (PARTITION BY city_term ORDER BY total_bookings DESC, listing_id)::INT AS rank
+    FROM listings JOIN counts USING (listing_id)
+    JOIN (SELECT DISTINCT city_term FROM api_requests) ON contains(lower(city), lower(city_term)))"""
+
+CITY_SEARCH_FOR_REQUESTS = f"""{_SEARCHED}
+SELECT request_id, rank, {FOUND_LISTING}, total_bookings
+FROM {_calls("city", "city_term")} JOIN found USING (city_term) WHERE rank <= n"""
+
+TOP_LISTINGS_FOR_CITIES = f"""{_SEARCHED}
+SELECT city_term, rank, {FOUND_LISTING}, total_bookings FROM found WHERE rank <= 5"""

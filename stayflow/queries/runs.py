@@ -1,5 +1,6 @@
 """Jobs that replay the incremental runs of ``inputs.RUN_DATES``, each run working from what the last one stored."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from stayflow.plans import gold
 from stayflow.plans.warehouse import Warehouse
 from stayflow.queries import inputs
 from stayflow.reports.revenue import RevenueSummary
-from stayflow.session import in_parallel
+from stayflow.scratch import materialize
 from stayflow.sources.staging import Staging
 
 
@@ -21,13 +22,17 @@ def _bronze(spark: SparkSession, data_dir: str, output: str | None, source: str)
     return warehouse.scan_model(f"bronze_{source}")
 
 
-def _ingested(spark: SparkSession, data_dir: str, output: str | None, *sources: str, then=None) -> Warehouse:
-    """A warehouse after all runs have taken ``sources`` into silver, and have each ``then`` done one more step."""
+def _ingesting(warehouse: Warehouse, data_dir: str, *sources: str) -> Iterator[int]:
+    """Take ``sources`` into silver run by run, and give the number of each run once that is done."""
+    for run_no, (run_date, staging) in enumerate(inputs.runs(warehouse.spark, data_dir), start=1):
+        warehouse.ingest(staging.sources(*sources), run_date)
+        yield run_no
+
+
+def _ingested(spark: SparkSession, data_dir: str, output: str | None, source: str) -> Warehouse:
     warehouse = inputs.warehouse(spark, output)
     for run_date, staging in inputs.runs(spark, data_dir):
-        warehouse.ingest(staging.sources(*sources), run_date)
-        if then:
-            then(warehouse)
+        warehouse.ingest(staging.sources(source), run_date)
     return warehouse
 
 
@@ -71,26 +76,33 @@ def silver_late_backfill(spark: SparkSession, data_dir: str, output: str | None
 
 def dim_bookings_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the bookings after each run, which keeps their cancellations and amendments."""
-    warehouse = _ingested(spark, data_dir, output, "bookings", then=Warehouse.snapshot_bookings)
+    warehouse = inputs.warehouse(spark, output)
+    for _ in _ingesting(warehouse, data_dir, "bookings"):
+        warehouse.snapshot_bookings(warehouse.scan_model("silver_bookings"))
     return with_text_ends(warehouse.scan_model("dim_bookings"))
 
 
 def dim_listings_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the booked listings after each run, which keeps their earlier prices, sizes and owners."""
-    warehouse = _ingested(spark, data_dir, output, "bookings", "listings", then=Warehouse.snapshot_listings)
+    warehouse, sources = inputs.warehouse(spark, output), ("bookings", "listings")
+    for _ in _ingesting(warehouse, data_dir, *sources):
+        warehouse.snapshot_inventory(gold.booked_inventory(warehouse.read_silver(*sources)), gold.DIM_LISTINGS)
     return with_text_ends(warehouse.scan_model("dim_listings"))
 
 
 def dim_hosts_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the owners of booked listings after each run, which keeps their earlier tiers and profiles."""
-    return with_text_ends(_ingested(spark, data_dir, output, then=Warehouse.snapshot_hosts).scan_model("dim_hosts"))
+    warehouse = inputs.warehouse(spark, output)
+    for _ in _ingesting(warehouse, data_dir):
+        warehouse.snapshot_inventory(gold.booked_inventory(warehouse.read_silver()), gold.DIM_HOSTS)
+    return with_text_ends(warehouse.scan_model("dim_hosts"))
 
 
 def gold_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fact table of the last run, on the listing and host histories of all runs."""
-    warehouse = _ingested(
-        spark, data_dir, output, then=lambda built: in_parallel(spark, built.snapshot_listings, built.snapshot_hosts)
-    )
+    warehouse = inputs.warehouse(spark, output)
+    for _ in _ingesting(warehouse, data_dir):
+        warehouse.snapshot_inventory(materialize(gold.booked_inventory(warehouse.read_silver())))
     warehouse.replace_wide_table()
     return with_text_ends(warehouse.replace_fact())
 
@@ -109,8 +121,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str, output: str | None =
     """Update confirmed revenue by country and month after each run, and log what the run changed."""
     warehouse = inputs.warehouse(spark, output)
     summary = RevenueSummary(spark, f"{warehouse.root}/gold")
-    for run_no, (run_date, staging) in enumerate(inputs.runs(spark, data_dir), start=1):
-        sources = staging.sources("bookings", "listings")
-        warehouse.ingest(sources, run_date)
-        summary.restate(gold.wide_table({name: warehouse.silver[name].read() for name in sources}), run_no)
+    sources = "bookings", "listings"
+    for run_no in _ingesting(warehouse, data_dir, *sources):
+        summary.restate(gold.wide_table(warehouse.read_silver(*sources)), run_no)
     return summary.restatements.read()

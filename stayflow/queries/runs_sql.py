@@ -4,7 +4,7 @@ Every row that a run adds to bronze is newer than all before it. Silver after a
 version in bronze, and a history is the set of versions that some run's wide table showed.
 """
 
-from stayflow.queries.inputs_sql import fact, host_snapshots, layers, listing_snapshots, snapshots
+from stayflow.queries.inputs_sql import booking_snapshots, fact, host_snapshots, layers, listing_snapshots
 from stayflow.sources.schemas import SOURCES
 
 RUNS = (1, 2, 3)
@@ -25,11 +25,9 @@ bronze_{source}_3 AS (
 
 
 def _gold(run: int) -> str:
-    columns = """booking_id, listing_id, guest_id, booking_date, nights_booked, total_amount, total_fees,
-        booking_status, booking_duration_category"""
     return f"""{layers(f"_{run}", f"bronze_{{}}_{run}", year="run_year")},
 shown_{run} AS ({" UNION ALL ".join(f"FROM wide_{earlier}" for earlier in RUNS[:run])}),
-dim_bookings_{run} AS ({snapshots(f"shown_{run}", columns, "booking_id", "created_at")}),
+dim_bookings_{run} AS ({booking_snapshots(f"shown_{run}")}),
 dim_listings_{run} AS ({listing_snapshots(f"shown_{run}")}),
 dim_hosts_{run} AS ({host_snapshots(f"shown_{run}")}),
 fact_{run} AS ({fact(f"wide_{run}", f"FROM dim_listings_{run}", f"FROM dim_hosts_{run}")})"""

@@ -17,6 +17,11 @@ def guest_links(booked: DataFrame) -> DataFrame:
     return materialize(booked.select("guest_id", "listing_id").distinct())
 
 
+def guest_overlaps(booked: DataFrame) -> Overlaps:
+    """The overlaps of listings in their guests, from stored bookings or links."""
+    return Overlaps(booked.select("guest_id", "listing_id"))
+
+
 def with_popularity(links: DataFrame, *key: str) -> DataFrame:
     """Store distinct links as ``guest_id`` and ``item``, a struct of the key's number of ``guests`` and the key.
 
@@ -42,7 +47,7 @@ def describe(ranked: DataFrame, listings: DataFrame) -> DataFrame:
 def recommend_all(graph: Graph, top_n: int = DEFAULT_TOP_N, targets: DataFrame | None = None) -> DataFrame:
     """The answer of ``lookups.recommend`` for every listing, or for each ``listing_id`` in ``targets``."""
     targets = None if targets is None else targets.select("listing_id").distinct()
-    return with_text_ids(describe(top_co_booked(Overlaps(guest_links(graph.booked)), top_n, targets), graph.listings))
+    return with_text_ids(describe(top_co_booked(guest_overlaps(graph.booked), top_n, targets), graph.listings))
 
 
 def co_booking_counts(links: DataFrame, min_shared: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import Overlaps
 from stayflow.operators.ranking import DEFAULT_TOP_N, top_k, top_k_per_group
 from stayflow.operators.search import substring_matches
-from stayflow.recommend.co_booking import describe, guest_links, top_co_booked
+from stayflow.recommend.co_booking import describe, guest_overlaps, top_co_booked
 from stayflow.recommend.publishing import KEEP_JSON_NULLS
 from stayflow.scratch import materialize, materialize_measured
 from stayflow.session import in_parallel
@@ -48,7 +48,7 @@ def top_listings_for_cities(searchable: DataFrame, terms: DataFrame, top_n: int
     leaders = materialize(top_k_per_group(searchable.where(F.isnotnull("city")), ["city"], order, top_n).drop("rank"))
     matches = substring_matches(leaders.select("city"), terms.select("city_term"))
     ranked = top_k_per_group(lookup(matches, leaders, ["city"], "inner"), ["city_term"], order, top_n)
-    return ranked.select("city_term", "rank", *searchable.columns)
+    return with_text_ids(ranked.select("city_term", "rank", *searchable.columns))
 
 
 class RequestDesk:
@@ -127,7 +127,7 @@ class RequestDesk:
 
     @cached_property
     def _overlaps(self) -> Overlaps:
-        return Overlaps(guest_links(self._graph.booked))
+        return guest_overlaps(self._graph.booked)
 
     @cached_property
     def _details(self) -> DataFrame:

@@ -28,7 +28,8 @@ _SPELLINGS = {
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a batch or streaming text source with its file and the split of the file that it lies in."""
-    return text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split_start", "value AS line_text")
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return text.selectExpr(file_name, "_metadata.file_block_start AS split_start", "value AS line_text")
 
 
 def number_lines(located: DataFrame) -> DataFrame:

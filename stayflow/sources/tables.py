@@ -62,6 +62,10 @@ class Table:
         """Whether any write has finished. A table that exists may still be empty."""
         return bool(self.live_writes(before))
 
+    def next_version(self) -> int:
+        """The version after the newest finished write."""
+        return max((write.version + 1 for write in self.writes()), default=0)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or just before a version. Later writes do not change the DataFrame."""
         return self._scan(self._required(before))
@@ -85,7 +89,7 @@ class Table:
         return writes
 
     def _number(self, version: int | None) -> int:
-        return max((write.version + 1 for write in self.writes()), default=0) if version is None else version
+        return self.next_version() if version is None else version
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of ``writes``, with the columns of the first."""

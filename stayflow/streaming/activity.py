@@ -22,8 +22,7 @@ class DailyActivity(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{folder}/days", ["event_date", "booking_status"])
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/days", ["event_date", "booking_status"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = _events(stream).select("booking_id", "created_at", "booking_status").dropDuplicates()
@@ -34,10 +33,7 @@ class DailyActivity(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.merge(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
+        self.output.merge(batch, batch_id)
 
 
 class TrendingListings(StreamJob):
@@ -46,10 +42,9 @@ class TrendingListings(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, weeks: int = 4, top_n: int = DEFAULT_TOP_N) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Table(spark, f"{folder}/leaderboard"))
         self._weeks = weeks
         self._top_n = top_n
-        self.leaderboard = Table(spark, f"{folder}/leaderboard")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub(F.trunc("created_at", "week"), 7 * week) for week in range(self._weeks)))
@@ -58,11 +53,8 @@ class TrendingListings(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the new leaders are among the old leaders and the listings that this batch raised.
-        if self.leaderboard.exists(before=batch_id):
-            batch = batch.unionByName(self.leaderboard.read(before=batch_id).drop("rank"))
+        if self.output.exists(before=batch_id):
+            batch = batch.unionByName(self.output.read(before=batch_id).drop("rank"))
         counts = batch.groupBy("period_start", "listing_id").agg(F.max("active_bookings").alias("active_bookings"))
         leaders = top_k_per_group(counts, ["period_start"], [F.desc("active_bookings"), "listing_id"], self._top_n)
-        self.leaderboard.replace(leaders.select("period_start", "rank", "listing_id", "active_bookings"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.leaderboard.read()
+        self.output.replace(leaders.select("period_start", "rank", "listing_id", "active_bookings"), batch_id)

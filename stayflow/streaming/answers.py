@@ -16,10 +16,9 @@ class RequestAnswers(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, desk: RequestDesk, max_delay: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Table(spark, f"{folder}/responses"))
         self._desk = desk
         self._max_delay = max_delay
-        self.responses = Table(spark, f"{folder}/responses")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         self._desk.prepare()
@@ -28,7 +27,7 @@ class RequestAnswers(StreamJob):
         return stream.withWatermark("requested_at", self._max_delay).dropDuplicatesWithinWatermark(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.responses.append(self._desk.responses(materialize(batch)), batch_id)
+        self.output.append(self._desk.responses(materialize(batch)), batch_id)
 
     def result(self) -> DataFrame:
-        return outcomes(self.responses.read())
+        return outcomes(self.output.read())

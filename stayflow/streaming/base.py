@@ -11,7 +11,7 @@ from stayflow.operators.joins import join_null_safe
 from stayflow.operators.ranking import latest_per_key
 from stayflow.scratch import short_lived_scratch
 from stayflow.session import configure
-from stayflow.sources.tables import KeyedTable
+from stayflow.sources.tables import KeyedTable, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
@@ -35,9 +35,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, output: Table) -> None:
         self.spark = configure(spark)
         self.folder = folder
+        self.output = output
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output ``store`` receives."""
@@ -45,11 +46,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch to the stored tables."""
+        """Apply one batch to the stored tables, to ``output`` last."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's output table as of the last stored batch."""
+        """What the job shows as of the last stored batch."""
+        return self.output.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It ends when it has caught up, unless ``every`` (say ``"1 minute"``) is given."""
@@ -62,7 +63,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._store_and_tidy)
+            .foreachBatch(self._apply)
             .start()
         )
 
@@ -70,7 +71,11 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
-    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self.output.next_version():
+            # The tables have this batch already, but Spark's state store advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
         with short_lived_scratch(self.spark):
             self.store(batch, batch_id)
 
@@ -84,7 +89,7 @@ def version_changes(table: KeyedTable, versions: DataFrame, batch_id: int) -> Da
     latest = latest_per_key(versions, table.key, ["created_at"])
     if not table.exists(before=batch_id):
         return latest.withColumn("weight", F.lit(1))
-    stored = table.read(batch_id, keep=lambda rows: rows.join(versions.select(*table.key), table.key, "left_semi"))
+    stored = table.read(batch_id, keep=lambda rows: rows.join(latest.select(*table.key), table.key, "left_semi"))
     version = F.struct("created_at", *(name for name in versions.columns if name not in (*table.key, "created_at")))
     return (
         latest.select(*table.key, version.alias("new"))

@@ -28,19 +28,15 @@ class SilverStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity = BOOKINGS, as_of: date | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/silver", [entity.key]))
         self._entity = entity
         self._as_of = as_of
-        self.silver = KeyedTable(spark, f"{folder}/silver", [entity.key])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._entity.silver(stream, self._as_of)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.silver.merge(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.silver.read()
+        self.output.merge(batch, batch_id)
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,10 +52,9 @@ class WideTableStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/obt", ["booking_id"]))
         self._as_of = as_of
         self.latest = {name: KeyedTable(spark, f"{folder}/latest_{name}", [ENTITIES[name].key]) for name in ENTITIES}
-        self.wide = KeyedTable(spark, f"{folder}/obt", ["booking_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
@@ -71,16 +66,13 @@ class WideTableStream(StreamJob):
             return self.latest[name].read(keep=keep)
 
         bookings = changed["bookings"]
-        if self.wide.exists(before=batch_id):
+        if self.output.exists(before=batch_id):
             owned = matching("listings", changed["hosts"].select("host_id"))
             listing_ids = materialize(changed["listings"].select("listing_id").union(owned.select("listing_id")).distinct())
             elsewhere = lookup(bookings, listing_ids, ["listing_id"], "left_anti", spread_by=["booking_id"])
             bookings = elsewhere.unionByName(matching("bookings", listing_ids))
         versions = {"bookings": bookings, "listings": self.latest["listings"].read(), "hosts": self.latest["hosts"].read()}
-        self.wide.merge(wide_table({name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.wide.read()
+        self.output.merge(wide_table({name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}), batch_id)
 
     def _advance(self, entity: Entity, batch: DataFrame, batch_id: int) -> DataFrame:
         table = self.latest[entity.name]
@@ -95,8 +87,7 @@ class HostHistoryStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.history = KeyedTable(spark, f"{folder}/history", ["host_id", "created_at"])
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/history", ["host_id", "created_at"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return HOSTS.valid(stream).select(*HOSTS.fields)
@@ -106,15 +97,15 @@ class HostHistoryStream(StreamJob):
             return timeline(HOSTS.versions(rows), "host_id", "created_at").select(*HOSTS.fields, "valid_to")
 
         batch = materialize(batch)
-        if not self.history.exists(before=batch_id):
-            self.history.merge(chained(batch), batch_id)
+        if not self.output.exists(before=batch_id):
+            self.output.merge(chained(batch), batch_id)
             return
         hosts = batch.select("host_id").distinct()
-        stored = materialize(self.history.read(batch_id, keep=lambda rows: lookup(rows, hosts, ["host_id"], "left_semi")))
-        changes = differences(stored, chained(batch.unionByName(stored.drop("valid_to"))), self.history.key)
-        self.history.merge(changes.select(*self.history.key, "new.*"), batch_id)
+        stored = materialize(self.output.read(batch_id, keep=lambda rows: lookup(rows, hosts, ["host_id"], "left_semi")))
+        changes = differences(stored, chained(batch.unionByName(stored.drop("valid_to"))), self.output.key)
+        self.output.merge(changes.select(*self.output.key, "new.*"), batch_id)
 
     def result(self) -> DataFrame:
-        versions = HOSTS.enrich(self.history.read(), None)
+        versions = HOSTS.enrich(self.output.read(), None)
         attributes = [name for name in versions.columns if name not in ("years_as_host", "created_at", "valid_to")]
         return versions.selectExpr(*attributes, "created_at AS valid_from", "valid_to")

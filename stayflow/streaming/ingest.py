@@ -23,9 +23,8 @@ class CsvIngest(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str = "bookings") -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, Table(spark, f"{folder}/bronze"))
         self._schema = file_schema(source)
-        self.bronze = Table(spark, f"{folder}/bronze")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -34,7 +33,9 @@ class CsvIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(check_lines(number_lines(batch), self._schema)) as checked:
             self.quarantine.append(rejected_lines(checked), batch_id)
-            self.bronze.append(accepted_records(checked), batch_id)
+            self.output.append(accepted_records(checked), batch_id)
 
     def result(self) -> DataFrame:
-        return self.bronze.read().drop("file_name")
+        if not self.output.exists():
+            return self.spark.createDataFrame([], self._schema)
+        return self.output.read().drop("file_name")

@@ -19,11 +19,10 @@ class ConfirmedRevenue(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/revenue", ["city", "property_type"]))
         self.listings = KeyedTable(spark, f"{folder}/listings", ["listing_id"])
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
-        self.revenue = KeyedTable(spark, f"{folder}/revenue", ["city", "property_type"])
-        self._given_listings = listings.select("listing_id", *self.revenue.key)
+        self._given_listings = listings.select("listing_id", *self.output.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return BOOKINGS.valid(stream).select(*BOOKINGS.fields)
@@ -37,17 +36,17 @@ class ConfirmedRevenue(StreamJob):
         confirmed = changes.where(has_status(CONFIRMED)).select("booking_id", "listing_id", "weight", amount)
         deltas = (
             lookup(confirmed, listings, ["listing_id"], spread_by=["booking_id"])
-            .groupBy(*self.revenue.key)
+            .groupBy(*self.output.key)
             .agg(
                 F.sum("weight").alias("total_bookings"),
                 F.sum(F.when(F.isnotnull("amount"), F.col("weight"))).alias("amounts"),
                 F.sum(F.col("weight") * F.col("amount")).alias("revenue"),
             )
         )
-        add_to_totals(self.revenue, deltas, "total_bookings", batch_id)
+        add_to_totals(self.output, deltas, "total_bookings", batch_id)
 
     def result(self) -> DataFrame:
-        return self.revenue.read().selectExpr(*self.revenue.key, "total_bookings", "if(amounts > 0, revenue, NULL) AS total_revenue")
+        return self.output.read().selectExpr(*self.output.key, "total_bookings", "if(amounts > 0, revenue, NULL) AS total_revenue")
 
 
 class CoBookingCounts(StreamJob):
@@ -58,9 +57,8 @@ class CoBookingCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/pairs", ["listing_a", "listing_b"]))
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", ["listing_a", "listing_b"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return BOOKINGS.valid(stream).select("booking_id", "listing_id", "guest_id", "created_at")
@@ -78,10 +76,7 @@ class CoBookingCounts(StreamJob):
             .groupBy(F.least("listing_id", "other").alias("listing_a"), F.greatest("listing_id", "other").alias("listing_b"))
             .agg(F.sum(F.expr("int(after AND other_after) - int(before AND other_before)")).alias("shared_guests"))
         )
-        add_to_totals(self.pairs, deltas.where("shared_guests != 0"), "shared_guests", batch_id)
-
-    def result(self) -> DataFrame:
-        return self.pairs.read()
+        add_to_totals(self.output, deltas.where("shared_guests != 0"), "shared_guests", batch_id)
 
     def _links_before_and_after(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Every link of the guests that ``changes`` touch, and whether a booking backs it ``before`` and ``after``."""
