@@ -26,7 +26,10 @@ def capacity_category(accommodates: ColumnOrName) -> Column:
     guests = as_column(accommodates)
     # Party kinds by the number of guests.
     return (
-        F.when(guests == 1, "SOLO").when(guests == 2, "COUPLE").when(guests <= 4, "SMALL_GROUP").otherwise("LARGE_GROUP")
+        F.when(guests == 1, "SOLO")
+        .when(guests == 2, "COUPLE")
+        .when(guests <= 4, "SMALL_GROUP")
+        .otherwise("LARGE_GROUP")
     )
 
 

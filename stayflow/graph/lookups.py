@@ -47,7 +47,9 @@ def shared_guests(booked: DataFrame, listing_id: ListingId) -> DataFrame:
 def recommend(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The other listings that most of this listing's guests also booked."""
     best = top_k(shared_guests(graph.booked, listing_id), "shared_guests", top_n, ["listing_id"])
-    described = best.join(graph.listings, "listing_id").select("rank", "listing_id", *RECOMMENDATION_COLUMNS, "shared_guests")
+    described = best.join(graph.listings, "listing_id").select(
+        "rank", "listing_id", *RECOMMENDATION_COLUMNS, "shared_guests"
+    )
     return with_text_ids(described).orderBy("rank").limit(top_n)
 
 

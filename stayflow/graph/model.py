@@ -116,7 +116,9 @@ class Graph(NamedTuple):
         """All vertices in one table, by ``label`` and ``vertex_id``; the properties of other labels are null."""
         return _stack(
             [
-                rows.select(F.lit(kind.label).alias("label"), to_graph_string(*kind.key).alias("vertex_id"), *kind.properties)
+                rows.select(
+                    F.lit(kind.label).alias("label"), to_graph_string(*kind.key).alias("vertex_id"), *kind.properties
+                )
                 for kind, rows in zip(VERTICES, self)
             ]
         )
@@ -158,7 +160,9 @@ def compare_graphs(old: Graph, new: Graph) -> DataFrame:
     both = _stack([new_keys.withColumn("is_new", F.lit(True)), old.keys().withColumn("is_new", F.lit(False))])
     keys = both.groupBy(*new_keys.columns).agg(F.count_if("is_new").alias("copies"), F.every("is_new").alias("added"))
     removed = ~F.col("added") & (F.col("copies") == 0)
-    report = _per_label(new, ELEMENTS, keys, F.count_if("added").alias("n_added"), F.count_if(removed).alias("n_removed"))
+    report = _per_label(
+        new, ELEMENTS, keys, F.count_if("added").alias("n_added"), F.count_if(removed).alias("n_removed")
+    )
     return report.withColumnRenamed("label", "element")
 
 

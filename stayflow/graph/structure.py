@@ -23,7 +23,8 @@ SIDES = ("guest_id", "listing_id")
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of ``(item, partner, ...)`` edges by their entry in ``(vertex, label)`` rows."""
     for end in ("item", "partner"):
-        edges = lookup(edges, labels.toDF(end, "_label"), [end], "inner").withColumn(end, F.col("_label")).select(*edges.columns)
+        labelled = lookup(edges, labels.toDF(end, "_label"), [end], "inner")
+        edges = labelled.withColumn(end, F.col("_label")).select(*edges.columns)
     return edges
 
 
@@ -45,7 +46,9 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
         closed = both_directions(edges).selectExpr("item", "explode(array(item, partner)) AS member")
         labels = materialize(closed.groupBy("item").agg(_winner("member", hub, seed).alias("label")))
         steps.append(labels)
-        contracted = relabel(edges, labels).selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
+        contracted = relabel(edges, labels).selectExpr(
+            "least(item, partner) AS item", "greatest(item, partner) AS partner"
+        )
         edges, remaining = materialize_measured(contracted.where("item != partner").distinct())
         if not remaining:
             break
@@ -86,7 +89,9 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
         party = F.struct(F.lit(label).alias("label"), to_graph_string(key).alias("vertex_id"))
         return edges.select("listing_id", key).distinct().select("listing_id", party.alias("party"))
 
-    edges = materialize(towards(graph.booked, GUEST.label, "guest_id").union(towards(graph.hosted_by, HOST.label, "host_id")))
+    edges = materialize(
+        towards(graph.booked, GUEST.label, "guest_id").union(towards(graph.hosted_by, HOST.label, "host_id"))
+    )
     rings = [materialize(edges.select("listing_id").where(is_listing(start)).distinct())]
     for here, there in cycle([("listing_id", "party"), ("party", "listing_id")]):
         reached = lookup(edges, rings[-1], [here], "left_semi").select(there).distinct()
@@ -98,7 +103,9 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
 
     def as_vertices(rows: DataFrame, hops: int | None) -> DataFrame:
         listing = [F.lit(LISTING.label).alias("label"), to_graph_string("listing_id").alias("vertex_id")]
-        return rows.select(*(["party.*"] if "party" in rows.columns else listing), F.lit(hops).cast("int").alias("hops"))
+        return rows.select(
+            *(["party.*"] if "party" in rows.columns else listing), F.lit(hops).cast("int").alias("hops")
+        )
 
     everyone = [as_vertices(edges.select(side), None) for side in edges.columns]
     found = [as_vertices(ring, hops) for hops, ring in enumerate(rings)]
@@ -131,7 +138,9 @@ def dense_core(links: DataFrame, k: int = 5) -> DataFrame:
             break
 
     guests, listings = (
-        degrees[side].select(F.lit(kind.label).alias("label"), to_graph_string(side).alias("vertex_id"), "core_degree", "full_degree")
+        degrees[side].select(
+            F.lit(kind.label).alias("label"), to_graph_string(side).alias("vertex_id"), "core_degree", "full_degree"
+        )
         for side, kind in zip(SIDES, (GUEST, LISTING))
     )
     return guests.union(listings)

@@ -52,4 +52,6 @@ def fit_price_model(training: DataFrame, path: str) -> None:
 def predict_prices(listings: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``predicted_price`` to listings. Their own price is not looked at."""
     scored = load_model(listings.sparkSession, PipelineModel, path).transform(listings.withColumns(_features()))
-    return scored.select(*listings.columns, F.exp(_clamp(F.col("prediction"), *_LOG_PRICE_RANGE)).alias("predicted_price"))
+    return scored.select(
+        *listings.columns, F.exp(_clamp(F.col("prediction"), *_LOG_PRICE_RANGE)).alias("predicted_price")
+    )

@@ -48,9 +48,9 @@ class TasteModel:
         which score their share of guests and so come last.
         """
         sources = links.withColumnRenamed("listing_id", "target_listing_id")
-        proposed = lookup(sources, self._neighbours.read(), ["target_listing_id"], "inner").groupBy("guest_id", "listing_id")
-        personal = self._best(without_booked(proposed.agg((1 + F.sum("weight")).alias("score")), links), top_n)
-        personal = materialize(personal.drop("rank"))
+        proposed = lookup(sources, self._neighbours.read(), ["target_listing_id"], "inner")
+        scored = proposed.groupBy("guest_id", "listing_id").agg((1 + F.sum("weight")).alias("score"))
+        personal = materialize(self._best(without_booked(scored, links), top_n).drop("rank"))
         taken = links.withColumn("is_listed", F.lit(False)).union(personal.selectExpr("guest_id", "listing_id", "true"))
         return self._best(personal.unionByName(without_booked(self._fillers(taken, top_n), taken)), top_n)
 

@@ -87,11 +87,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
     return spread(left, key).join(spread(right, key).hint("merge"), key).drop("_row", "_column")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on key columns in which null is a value like any other. The key appears once in the result."""
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: str = "true") -> DataFrame:
+    """Join on key columns in which null is a value like any other, and ``also`` on a SQL condition."""
     twins = {name: f"_right_{name}" for name in key}
-    match = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), match, how)
+    match = " AND ".join([*(f"{name} <=> {twin}" for name, twin in twins.items()), also])
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(match), how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())

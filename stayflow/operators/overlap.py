@@ -74,10 +74,10 @@ class Overlaps:
             subsets = self._subsets()
             # One more than asked for, because an item may be among the first itself.
             leaders = top_k_per_group(subsets, ["subset"], ["item"], depth + 1).selectExpr("subset", "item AS partner")
-            found = lookup(self._only(subsets, targets), leaders, ["subset"], "inner", ["item"]).where("item != partner")
+            found = lookup(self._only(subsets, targets), leaders, ["subset"], "inner", ["item"])
             # A leader of one common subset also leads every larger one, so the largest is the whole intersection.
             ends = ["least(item, partner)", "greatest(item, partner)"] if targets is None else ["item", "partner"]
-            meetings = meetings.union(found.selectExpr(*ends, "0", "size(subset)"))
+            meetings = meetings.union(found.where("item != partner").selectExpr(*ends, "0", "size(subset)"))
         return both_directions(_add_up(meetings)) if targets is None else _add_up(meetings)
 
     def at_least(self, min_shared: int) -> DataFrame:

@@ -18,7 +18,9 @@ def _enriched_versions(entity: Entity, rows: DataFrame) -> DataFrame:
 def listing_history(listings: DataFrame) -> DataFrame:
     """Every valid version of the delivered ``listings``, numbered, with the interval in which it held."""
     versions = timeline(_enriched_versions(LISTINGS, listings), "listing_id", "created_at")
-    return versions.selectExpr("listing_id", "int(version_no) AS version_no", *LISTING_ATTRIBUTES, "valid_from", "valid_to")
+    return versions.selectExpr(
+        "listing_id", "int(version_no) AS version_no", *LISTING_ATTRIBUTES, "valid_from", "valid_to"
+    )
 
 
 def price_changes(listings: DataFrame) -> DataFrame:
@@ -67,6 +69,8 @@ def bookings_as_of(silver_bookings: DataFrame, listings: DataFrame, hosts: DataF
     days = bookings.select("listing_id", "booking_date").distinct()
     listing_versions = listing_versions.select("listing_id", *listing_columns)
     days = materialize(as_of_join(days, listing_versions, "listing_id", "booking_date", "listing_valid_from"))
-    days = as_of_join(days, host_versions.select("host_id", *host_columns), "host_id", "booking_date", "host_valid_from")
+    days = as_of_join(
+        days, host_versions.select("host_id", *host_columns), "host_id", "booking_date", "host_valid_from"
+    )
     dated = lookup(bookings, days, ["listing_id", "booking_date"])
     return dated.select(*bookings.columns, *listing_columns, *host_columns)

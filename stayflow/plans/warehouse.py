@@ -161,7 +161,9 @@ class Warehouse:
 
     def _snapshot(self, dimension: gold.Dimension, rows: DataFrame) -> None:
         table = self.history[dimension]
-        table.merge(snapshot_changes(rows, table.read() if table.exists() else None, dimension.key, dimension.updated_at))
+        table.merge(
+            snapshot_changes(rows, table.read() if table.exists() else None, dimension.key, dimension.updated_at)
+        )
 
     def _together(self, *steps) -> None:
         in_parallel(self.spark, *steps)

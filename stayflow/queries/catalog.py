@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stayflow.queries import files, graph, layers, models, quality, recommendations, reports, runs
+from stayflow.queries import files, graph, layers, models, quality, recommendations, reports, runs, streams
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules."""
     return {
         name: function
-        for module in (files, layers, runs, quality, reports, graph, recommendations, models)
+        for module in (files, layers, runs, quality, reports, graph, recommendations, models, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

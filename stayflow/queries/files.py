@@ -46,17 +46,23 @@ def load_hosts_csv(spark: SparkSession, data_dir: str, output: str | None = None
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the quarantined lines of all three sources, with what a sender needs to repair them."""
     loads = in_parallel(spark, *(partial(_load, spark, data_dir, output, source) for source in SOURCES))
-    return reduce(DataFrame.union, [load.quarantine.read().select(F.lit(load.source).alias("source"), "*") for load in loads])
+    return reduce(
+        DataFrame.union, [load.quarantine.read().select(F.lit(load.source).alias("source"), "*") for load in loads]
+    )
 
 
-def files_to_fact(spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE) -> DataFrame:
+def files_to_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
     """Build every layer of a warehouse from CSV files, and return its fact table."""
     warehouse = inputs.warehouse(spark, output)
     warehouse.refresh(_load_all(warehouse, data_dir), run_date, with_graph=False)
     return with_text_ends(warehouse.fact.read())
 
 
-def files_to_recommendations(spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE) -> DataFrame:
+def files_to_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
     """Store the wide table and the graph of CSV files, and recommend from it for the busiest listing."""
     warehouse = inputs.warehouse(spark, output)
     warehouse.wide.replace(gold.wide_table(silver.silver_layer(_load_all(warehouse, data_dir), run_date)))

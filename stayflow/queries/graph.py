@@ -48,13 +48,17 @@ def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.graph_stats(inputs.lookup_graph(spark, data_dir))
 
 
-def recommend_listing(spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def recommend_listing(
+    spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """What the guests of one listing also booked."""
     graph = inputs.lookup_graph(spark, data_dir)
     return lookups.recommend(graph, inputs.target(graph, listing_id), top_n)
 
 
-def recommend_brief(spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def recommend_brief(
+    spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """What the guests of one listing also booked, without the capacity of each."""
     graph = inputs.lookup_graph(spark, data_dir)
     return lookups.recommend_brief(graph, inputs.target(graph, listing_id), top_n)
@@ -62,24 +66,27 @@ def recommend_brief(spark: SparkSession, data_dir: str, listing_id: int | None =
 
 def listing_details(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """One listing with its host."""
-    graph = inputs.lookup_graph(spark, data_dir)
+    graph = inputs.lookup_graph(spark, data_dir, store_edges=False)
     return lookups.listing_details(graph, inputs.target(graph, listing_id))
 
 
-def top_listings_in_city(spark: SparkSession, data_dir: str, city: str = "PORT", top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def top_listings_in_city(
+    spark: SparkSession, data_dir: str, city: str = "PORT", top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """The most booked listings of the cities whose name contains a term."""
-    return lookups.top_listings_in_city(inputs.lookup_graph(spark, data_dir), city, top_n)
+    return lookups.top_listings_in_city(inputs.lookup_graph(spark, data_dir, store_edges=False), city, top_n)
 
 
 def top_hosts(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, by_host_id: bool = False) -> DataFrame:
     """The hosts whose listings are booked most."""
-    return lookups.top_hosts(inputs.lookup_graph(spark, data_dir), top_n, by_host_id)
+    return lookups.top_hosts(inputs.lookup_graph(spark, data_dir, store_edges=False), top_n, by_host_id)
 
 
 def listing_details_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the detail record of every booked listing, for a service to read by id."""
     table = Table(spark, f"{inputs.output_folder(spark, output)}/serving/listing_details")
-    return table.replace(lookups.listing_details_all(inputs.lookup_graph(spark, data_dir)).sortWithinPartitions("listing_id"))
+    records = lookups.listing_details_all(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    return table.replace(records.sortWithinPartitions("listing_id"))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ SELECT booking_id, listing_id, guest_id, booking_date, total_amount, booking_sta
 FROM wide"""
 
 CHECK_UNIQUE_KEYS = CURRENT + " UNION ALL ".join(
-    f"SELECT '{label}' AS label, count(DISTINCT {label}_id) AS n_rows, n_rows AS n_keys, 0::BIGINT AS n_duplicates FROM wide"
+    f"""
+SELECT '{label}' AS label, count(DISTINCT {label}_id) AS n_rows, n_rows AS n_keys, 0::BIGINT AS n_duplicates
+FROM wide"""
     for label in ("Guest", "Listing", "Host")
 )
 

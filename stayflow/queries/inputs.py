@@ -55,11 +55,15 @@ def links(spark: SparkSession, data_dir: str, loaded_by: date | None = None) ->
     return guest_links(stays(spark, data_dir, loaded_by))
 
 
-def lookup_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The graph without properties on its edges, which no lookup needs, so that no booking is joined to anything."""
-    booked = materialize(stays(spark, data_dir).select("guest_id", "listing_id"))
+def lookup_graph(spark: SparkSession, data_dir: str, store_edges: bool = True) -> Graph:
+    """The graph without properties on its edges, which no lookup needs, so that no booking is joined to anything.
+
+    A job that never walks the booking edges saves writing them with ``store_edges=False``.
+    """
+    booked = stays(spark, data_dir).select("guest_id", "listing_id")
+    booked = materialize(booked) if store_edges else booked
     records = silver.silver_layer(Staging(spark, data_dir).sources("listings", "hosts"), RUN_DATE)
-    return Graph.from_edges(booked, gold.booked_inventory({"bookings": booked, **records}))
+    return Graph.from_edges(booked, materialize(gold.booked_inventory({"bookings": booked, **records})))
 
 
 def target(graph: Graph, listing_id: int | None) -> ListingId:

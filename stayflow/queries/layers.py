@@ -23,7 +23,9 @@ def silver_listings(spark: SparkSession, data_dir: str, output: str | None = Non
     return inputs.warehouse(spark, output).silver["listings"].replace(inputs.listings(spark, data_dir))
 
 
-def silver_hosts(spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE) -> DataFrame:
+def silver_hosts(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = inputs.RUN_DATE
+) -> DataFrame:
     """Store the latest valid version of each host, with their years as a host, response grade and tier."""
     rows = silver.silver_hosts(Staging(spark, data_dir).scan_source("hosts"), run_date)
     return inputs.warehouse(spark, output).silver["hosts"].replace(rows)

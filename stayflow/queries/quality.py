@@ -25,7 +25,9 @@ def silver_rejects(spark: SparkSession, data_dir: str, output: str | None = None
 
     def quarantine(name: str) -> DataFrame:
         entity = ENTITIES[name]
-        stored = Table(spark, f"{folder}/quarantine/{name}_rows").replace(quality.rejected_rows(entity, staging.scan_source(name)))
+        stored = Table(spark, f"{folder}/quarantine/{name}_rows").replace(
+            quality.rejected_rows(entity, staging.scan_source(name))
+        )
         return stored.selectExpr(f"string({entity.key}) AS record_key", "failed_columns", "created_at", "load_date")
 
     return _by_source(dict(zip(ENTITIES, in_parallel(spark, *(partial(quarantine, name) for name in ENTITIES)))))
@@ -51,4 +53,6 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest time in each source: the mark that bronze has once it is loaded, and a measure of freshness."""
-    return _by_source({name: incremental.high_water_mark(rows) for name, rows in Staging(spark, data_dir).sources().items()})
+    return _by_source(
+        {name: incremental.high_water_mark(rows) for name, rows in Staging(spark, data_dir).sources().items()}
+    )

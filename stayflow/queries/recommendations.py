@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.graph.lookups import searchable_listings
 from stayflow.operators.overlap import Overlaps
 from stayflow.operators.ranking import DEFAULT_TOP_N
 from stayflow.queries import inputs
@@ -20,10 +19,14 @@ def _serving(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{inputs.output_folder(spark, output)}/serving/{name}"
 
 
-def recommend_all(spark: SparkSession, data_dir: str, output: str | None = None, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def recommend_all(
+    spark: SparkSession, data_dir: str, output: str | None = None, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
     """Store the recommendations of every listing, for a service to read by listing."""
     rows = co_booking.recommend_all(inputs.lookup_graph(spark, data_dir), top_n)
-    return Table(spark, _serving(spark, output, "by_listing")).replace(rows.sortWithinPartitions("target_listing_id", "rank"))
+    return Table(spark, _serving(spark, output, "by_listing")).replace(
+        rows.sortWithinPartitions("target_listing_id", "rank")
+    )
 
 
 def recommend_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +37,9 @@ def recommend_documents(spark: SparkSession, data_dir: str, output: str | None =
 
 def recommend_for_guests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a personal list for every guest, for a service to read by guest."""
-    return Table(spark, _serving(spark, output, "by_guest")).replace(co_booking.recommend_for_guests(inputs.links(spark, data_dir)))
+    return Table(spark, _serving(spark, output, "by_guest")).replace(
+        co_booking.recommend_for_guests(inputs.links(spark, data_dir))
+    )
 
 
 def recommend_refresh_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,15 +86,17 @@ def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_details_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for a listing's details."""
-    return RequestDesk(inputs.lookup_graph(spark, data_dir)).listing_details(Staging(spark, data_dir).requests())
+    desk = RequestDesk(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    return desk.listing_details(Staging(spark, data_dir).requests())
 
 
 def city_search_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged city search."""
-    return RequestDesk(inputs.lookup_graph(spark, data_dir)).city_searches(Staging(spark, data_dir).requests())
+    desk = RequestDesk(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    return desk.city_searches(Staging(spark, data_dir).requests())
 
 
 def top_listings_for_cities(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The most booked listings for every search term ever logged, from which a service can warm its cache."""
-    searchable = searchable_listings(inputs.lookup_graph(spark, data_dir))
-    return requests.top_listings_for_cities(searchable, Staging(spark, data_dir).requests(), top_n)
+    graph = inputs.lookup_graph(spark, data_dir, store_edges=False)
+    return requests.top_listings_for_cities(graph, Staging(spark, data_dir).requests(), top_n)

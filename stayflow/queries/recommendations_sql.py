@@ -98,7 +98,8 @@ GROUP BY a.guest_id, b.guest_id, a.size, b.size HAVING jaccard >= 0.5"""
 
 
 def _calls(route: str, argument: str) -> str:
-    return f"(SELECT DISTINCT request_id, {argument}, coalesce(top_n, 5) AS n FROM api_requests WHERE route = '{route}')"
+    columns = f"request_id, {argument}, coalesce(top_n, 5) AS n"
+    return f"(SELECT DISTINCT {columns} FROM api_requests WHERE route = '{route}')"
 
 
 RECOMMEND_FOR_REQUESTS = f"""{CURRENT}

@@ -22,7 +22,9 @@ def olap_slice(spark: SparkSession, data_dir: str, status: str = CONFIRMED) -> D
     return olap.olap_slice(wide_table(spark, data_dir), status)
 
 
-def olap_dice(spark: SparkSession, data_dir: str, status: str = CONFIRMED, duration: str = "LONG_STAY", superhost: bool = True) -> DataFrame:
+def olap_dice(
+    spark: SparkSession, data_dir: str, status: str = CONFIRMED, duration: str = "LONG_STAY", superhost: bool = True
+) -> DataFrame:
     """Revenue of one segment, by default confirmed long stays with superhosts, by city, host tier and capacity."""
     return olap.olap_dice(wide_table(spark, data_dir), status, duration, superhost)
 

@@ -1,9 +1,8 @@
 """What each stream's table holds once all deliveries are in, in DuckDB SQL."""
 
-from stayflow.queries import files_sql, inputs_sql, layers_sql, recommendations_sql, reports_sql
+from stayflow.queries import inputs_sql, layers_sql, recommendations_sql, reports_sql
 from stayflow.queries.inputs_sql import CURRENT, VALID_BOOKING, utc_day
 
-STREAM_CSV_INGEST = files_sql.LOAD_BOOKINGS_CSV
 STREAM_SILVER_BOOKINGS = layers_sql.SILVER_BOOKINGS
 STREAM_WIDE_TABLE = layers_sql.GOLD_WIDE_TABLE
 STREAM_CONFIRMED_REVENUE = reports_sql.OLAP_SLICE

@@ -28,7 +28,9 @@ def with_popularity(links: DataFrame, *key: str) -> DataFrame:
     Items then sort from rare to popular, and pairs of them need no further join to know both sizes.
     """
     audiences = links.groupBy(*key).agg(F.count("*").alias("guests"))
-    return materialize(lookup(links, audiences, key, "inner").select("guest_id", F.struct("guests", *key).alias("item")))
+    return materialize(
+        lookup(links, audiences, key, "inner").select("guest_id", F.struct("guests", *key).alias("item"))
+    )
 
 
 def top_co_booked(overlaps: Overlaps, top_n: int = DEFAULT_TOP_N, targets: DataFrame | None = None) -> DataFrame:

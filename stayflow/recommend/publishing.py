@@ -14,7 +14,9 @@ KEEP_JSON_NULLS = {"ignoreNullFields": "false"}
 def to_documents(recommendations: DataFrame) -> DataFrame:
     """One line of JSON, in the column ``value``, for each target of ``recommend_all`` rows."""
     entry = F.struct("listing_id", *RECOMMENDATION_COLUMNS, "shared_guests").alias("entry")
-    lists = recommendations.groupBy("target_listing_id").agg(F.sort_array(F.collect_list(F.struct("rank", entry))).alias("ranked"))
+    lists = recommendations.groupBy("target_listing_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", entry))).alias("ranked")
+    )
     document = F.struct(
         F.col("target_listing_id").alias("listing_id"),
         F.size("ranked").alias("count"),
@@ -44,5 +46,7 @@ class RecommendationTable(KeyedTable):
         """Bring the table to ``ranked`` by merging only the places that differ, and return those changes."""
         changes = materialize(differences(self.read() if self.exists() else ranked.limit(0), ranked, self.key))
         self.merge(changes.select(*self.key, "new.*"), delete_where=F.isnull("listing_id"))
-        states = [f"{state}.{name} AS {state}_{name}" for state in ("old", "new") for name in ("listing_id", "shared_guests")]
+        states = [
+            f"{state}.{name} AS {state}_{name}" for state in ("old", "new") for name in ("listing_id", "shared_guests")
+        ]
         return changes.selectExpr(*self.key, "change_type", *states)

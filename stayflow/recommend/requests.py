@@ -1,5 +1,6 @@
 """Answers to whole tables of lookup requests. Each distinct question is worked out once, however often it is asked."""
 
+from collections.abc import Callable
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,28 +22,43 @@ from stayflow.session import in_parallel
 _SIZED_ROUTES = ("recommend", "city", "hosts")
 _SEARCHING_ROUTES = ("recommend", "listing", "city")
 
+# The longest ranking that Spark, by default, still cuts in every map task before the shuffle.
+_ORDINARY_TOP_N = 999
+
 
 def _calls(requests: DataFrame, route: str, *arguments: str) -> DataFrame:
     """One row for each request to a route, with the default result size filled in."""
     calls = requests.where(F.col("route") == route).fillna({"top_n": DEFAULT_TOP_N})
-    return calls.select("request_id", *arguments).distinct()
-
-
-def _questions(calls: DataFrame, argument: str) -> tuple[DataFrame, int]:
-    """The distinct values of an argument that need an answer, and the longest answer that anyone wants."""
-    wanted = calls.where(F.isnotnull(argument) & (F.col("top_n") > 0)).groupBy(argument).agg(F.max("top_n").alias("top_n"))
-    questions, depth = materialize_measured(wanted, F.max("top_n"))
-    return questions.select(argument), depth or 0
+    return calls.selectExpr("request_id", *arguments).distinct()
 
 
-def _hand_out(calls: DataFrame, answers: DataFrame, argument: str) -> DataFrame:
-    """Give each call the ranked answer to its argument, cut to the size that it asked for."""
-    handed = lookup(calls, answers, [argument], "inner", spread_by=["request_id"]).where("rank <= top_n")
-    return with_text_ids(handed.drop(argument, "top_n"))
+def _answer_in_order(calls: DataFrame, argument: str, rank: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Give each call the ranking for its argument, cut to its own ``top_n``.
 
-
-def top_listings_for_cities(searchable: DataFrame, terms: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """For each ``city_term`` in ``terms``, the most booked ``searchable_listings`` of the cities that contain it."""
+    ``rank`` gets the distinct arguments with the greatest ``top_n`` of each, and the greatest of all. Calls that ask
+    for outsized answers are served apart, so that they do not raise the cost of all the others.
+    """
+    calls = calls.where(f"{argument} IS NOT NULL AND top_n > 0").withColumn(
+        "outsized", F.col("top_n") > _ORDINARY_TOP_N
+    )
+    wanted = calls.groupBy(argument, "outsized").agg(F.max("top_n").alias("top_n"))
+    questions, (ordinary, deepest) = materialize_measured(
+        wanted, F.expr("array(max(if(outsized, 0, top_n)), max(top_n))")
+    )
+
+    def serve(group: str, depth: int) -> DataFrame:
+        answers = materialize(rank(questions.where(group).drop("outsized"), depth))
+        return lookup(calls.where(group), answers, [argument], "inner", spread_by=["request_id"]).where("rank <= top_n")
+
+    served = serve("NOT outsized", ordinary or 0)
+    if deepest != ordinary:
+        served = served.union(serve("outsized", deepest))
+    return with_text_ids(served.drop(argument, "top_n", "outsized"))
+
+
+def top_listings_for_cities(graph: Graph, terms: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """For each ``city_term`` in ``terms``, the most booked listings of the cities whose name contains it."""
+    searchable = lookups.searchable_listings(graph)
     order = [F.desc("total_bookings"), "listing_id"]
     # Only a city's own first listings can be among the first of a search that includes the city.
     leaders = materialize(top_k_per_group(searchable.where(F.isnotnull("city")), ["city"], order, top_n).drop("rank"))
@@ -63,15 +79,18 @@ class RequestDesk:
 
     def prepare(self) -> None:
         """Prepare for all routes now, instead of on first use."""
-        parts = ("_overlaps", "_details", "_searchable", "_host_totals", "_stats")
+        parts = ("_overlaps", "_details", "_host_totals", "_stats")
         in_parallel(self._graph.booked.sparkSession, *(partial(getattr, self, part) for part in parts))
 
     def recommendations(self, requests: DataFrame) -> DataFrame:
         """The ranked recommendations for each ``recommend`` request."""
-        calls = _calls(requests, "recommend", "listing_id", "top_n").withColumnRenamed("listing_id", "target_listing_id")
-        targets, depth = _questions(calls, "target_listing_id")
-        answers = describe(top_co_booked(self._overlaps, depth, targets), self._graph.listings)
-        return _hand_out(calls, answers, "target_listing_id")
+        calls = _calls(requests, "recommend", "listing_id AS target_listing_id", "top_n")
+
+        def rank(targets: DataFrame, depth: int) -> DataFrame:
+            ranked = top_co_booked(self._overlaps, depth, targets.drop("top_n"))
+            return describe(ranked.join(targets, "target_listing_id").where("rank <= top_n"), self._graph.listings)
+
+        return _answer_in_order(calls, "target_listing_id", rank)
 
     def listing_details(self, requests: DataFrame) -> DataFrame:
         """One row for each ``listing`` request, which says whether the listing was ``found``."""
@@ -82,18 +101,21 @@ class RequestDesk:
     def city_searches(self, requests: DataFrame) -> DataFrame:
         """The ranked listings for each ``city`` request."""
         calls = _calls(requests, "city", "city_term", "top_n")
-        return _hand_out(calls, top_listings_for_cities(self._searchable, *_questions(calls, "city_term")), "city_term")
+        return _answer_in_order(calls, "city_term", partial(top_listings_for_cities, self._graph))
 
     def host_rankings(self, requests: DataFrame) -> DataFrame:
         """The ranked hosts for each ``hosts`` request."""
-        calls = _calls(requests, "hosts", "route", "top_n")
-        _, depth = _questions(calls, "route")
-        ranking = top_k(self._host_totals, "total_bookings", depth, HOST_COLUMNS)
-        return _hand_out(calls, materialize(ranking.withColumn("route", F.lit("hosts"))), "route")
+
+        def rank(routes: DataFrame, depth: int) -> DataFrame:
+            return top_k(self._host_totals, "total_bookings", depth, HOST_COLUMNS).withColumn("route", F.lit("hosts"))
+
+        return _answer_in_order(_calls(requests, "hosts", "route", "top_n"), "route", rank)
 
     def statistics(self, requests: DataFrame) -> DataFrame:
         """The size of the graph for each ``stats`` request."""
-        return _calls(requests, "stats").withColumns({name: F.lit(count).cast("long") for name, count in self._stats.items()})
+        return _calls(requests, "stats").withColumns(
+            {name: F.lit(count).cast("long") for name, count in self._stats.items()}
+        )
 
     def responses(self, requests: DataFrame) -> DataFrame:
         """The whole answer to every request: a row with ``rank`` and a JSON ``result`` for each result.
@@ -133,10 +155,6 @@ class RequestDesk:
     def _details(self) -> DataFrame:
         return materialize(lookups.detail_records(self._graph))
 
-    @cached_property
-    def _searchable(self) -> DataFrame:
-        return materialize(lookups.searchable_listings(self._graph))
-
     @cached_property
     def _host_totals(self) -> DataFrame:
         return materialize(lookups.host_totals(self._graph))

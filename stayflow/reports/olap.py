@@ -52,9 +52,12 @@ def olap_slice(wide: DataFrame, status: str = CONFIRMED) -> DataFrame:
     return sort_report(cells, ["-total_revenue"])
 
 
-def olap_dice(wide: DataFrame, status: str = CONFIRMED, duration: str = "LONG_STAY", superhost: bool = True) -> DataFrame:
+def olap_dice(
+    wide: DataFrame, status: str = CONFIRMED, duration: str = "LONG_STAY", superhost: bool = True
+) -> DataFrame:
     """Bookings and revenue of one status, stay length and kind of host, by city, host tier and capacity."""
-    segment = has_status(status) & (F.col("booking_duration_category") == duration) & (F.col("is_superhost") == superhost)
+    stay, badge = F.col("booking_duration_category"), F.col("is_superhost")
+    segment = has_status(status) & (stay == duration) & (badge == superhost)
     cells = wide.where(segment).groupBy("city", "host_tier", "capacity_category").agg(*_totals())
     return sort_report(cells, ["-total_revenue"])
 

@@ -60,9 +60,13 @@ def heavy_keys(wide: DataFrame, min_share: float = 0.004) -> DataFrame:
     A first pass keeps ``2 / min_share`` counters per dimension and cannot miss a heavy key. A second pass counts just
     those candidates. Neither shuffles the keys.
     """
-    keys, all_bookings = materialize_measured(wide.select(*(F.col(name).cast("string") for name in HEAVY_KEY_DIMENSIONS)))
+    keys, all_bookings = materialize_measured(
+        wide.select(*(F.col(name).cast("string") for name in HEAVY_KEY_DIMENSIONS))
+    )
     frequent = keys.freqItems(list(HEAVY_KEY_DIMENSIONS), min_share / 2).toDF(*HEAVY_KEY_DIMENSIONS)
-    candidates = frequent.unpivot([], None, "dimension", "keys").select("dimension", F.explode("keys").alias("key_value"))
+    candidates = frequent.unpivot([], None, "dimension", "keys").select(
+        "dimension", F.explode("keys").alias("key_value")
+    )
     return (
         keys.unpivot([], None, "dimension", "key_value")
         .join(F.broadcast(candidates), ["dimension", "key_value"], "left_semi")

@@ -29,12 +29,13 @@ _SPELLINGS = {
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a batch or streaming text source with its file and the split of the file that it lies in."""
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return text.selectExpr(file_name, "_metadata.file_block_start AS split_start", "value AS line_text")
+    return text.selectExpr(file_name, "_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
 
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Turn freshly scanned ``locate_lines`` rows into ``file_name``, ``line_no`` and ``line_text``."""
-    return number_runs(located, ["file_name"], "split_start", "line_no").select("file_name", "line_no", "line_text")
+    numbered = number_runs(located, ["file_path"], "file_block_start", "line_no")
+    return numbered.select("file_name", "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

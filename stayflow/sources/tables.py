@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from stayflow.files import finished_folders
 from stayflow.operators.joins import join_null_safe
-from stayflow.operators.ranking import latest_per_key
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-\w+")
 
@@ -72,11 +71,11 @@ class Table:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, self._number(version), is_full=True)
+        return self._write(rows, version, is_full=True)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` without touching stored ones, and return them as stored."""
-        return self._write(rows, self._number(version), is_full=False)
+        return self._write(rows, version, is_full=False)
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the table as one folder of plain files. Its rows and its version stay the same."""
@@ -88,9 +87,6 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return writes
 
-    def _number(self, version: int | None) -> int:
-        return self.next_version() if version is None else version
-
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of ``writes``, with the columns of the first."""
         first = writes[0]
@@ -98,7 +94,8 @@ class Table:
             self._schemas[first.is_full] = self.spark.read.load(first.path, self._format).schema
         return self.spark.read.load([write.path for write in writes], self._format, self._schemas[first.is_full])
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> DataFrame:
+        version = self.next_version() if version is None else version
         write = next((done for done in self.writes() if (done.version, done.is_full) == (version, is_full)), None)
         if write is None:
             name = f"{version:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}"
@@ -124,14 +121,14 @@ class KeyedTable(Table):
     def read(self, before: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows. ``keep``, a filter or semi-join, is applied at the scan, ahead of any shuffle of them."""
         base, *parts = self._required(before)
-        rows = keep(self._scan([base]))
         if not parts:
-            return rows
-        changes = self._scan(parts)
-        untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-        if len(parts) > 1:
-            changes = latest_per_key(changes, self.key, ["_version"])
-        return untouched.unionByName(keep(_upserts(changes)))
+            return keep(self._scan([base]))
+        older = self._scan([base]).selectExpr("*", f"{base.version}L AS _version")
+        if parts[:-1]:
+            older = older.unionByName(self._scan(parts[:-1]).where("NOT _deleted").drop("_deleted"))
+        changed_keys = self._scan(parts).selectExpr(*self.key, "_version AS _changed_in")
+        untouched = join_null_safe(keep(older), changed_keys, self.key, "left_anti", also="_changed_in > _version")
+        return untouched.drop("_version").unionByName(keep(_upserts(self._scan(parts[-1:]))))
 
     def every_written_row(self) -> DataFrame:
         """Current and overridden rows alike: a plain scan, for maxima that overridden rows cannot raise."""
@@ -142,14 +139,16 @@ class KeyedTable(Table):
 
         Rows that meet ``delete_where`` remove their key instead.
         """
-        version = self._number(version)
+        version = self.next_version() if version is None else version
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         earlier = self.live_writes(before=version)
         if not earlier:
             return self.replace(changes.where(~deleted), version)
         if len(earlier) > self._max_parts:
             self.compact(before=version)
-        stored = self.append(changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted}), version)
+        stored = self.append(
+            changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted}), version
+        )
         return _upserts(stored)
 
 

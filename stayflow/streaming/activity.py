@@ -48,8 +48,8 @@ class TrendingListings(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub(F.trunc("created_at", "week"), 7 * week) for week in range(self._weeks)))
-        active = _events(stream).select(F.explode(starts).alias("period_start"), "listing_id", "booking_id").dropDuplicates()
-        return active.groupBy("period_start", "listing_id").agg(F.count("*").alias("active_bookings"))
+        active = _events(stream).select(F.explode(starts).alias("period_start"), "listing_id", "booking_id")
+        return active.dropDuplicates().groupBy("period_start", "listing_id").agg(F.count("*").alias("active_bookings"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the new leaders are among the old leaders and the listings that this batch raised.

@@ -95,7 +95,9 @@ def version_changes(table: KeyedTable, versions: DataFrame, batch_id: int) -> Da
         latest.select(*table.key, version.alias("new"))
         .join(stored.select(*table.key, version.alias("old")), table.key, "left")
         .where("old IS NULL OR new > old")
-        .selectExpr(*table.key, "inline(array(struct(new AS version, 1 AS weight), struct(old AS version, -1 AS weight)))")
+        .selectExpr(
+            *table.key, "inline(array(struct(new AS version, 1 AS weight), struct(old AS version, -1 AS weight)))"
+        )
         .where("version IS NOT NULL")
         .select(*table.key, "version.*", "weight")
         .select(*versions.columns, "weight")
@@ -111,6 +113,8 @@ def add_to_totals(table: KeyedTable, deltas: DataFrame, count: str, batch_id: in
     """Add ``deltas`` to the stored sums of their keys. A key whose ``count`` falls to 0 is removed."""
     if table.exists(before=batch_id):
         touched = deltas.select(*table.key)
-        deltas = deltas.unionByName(table.read(batch_id, keep=lambda rows: join_null_safe(rows, touched, table.key, "left_semi")))
+        deltas = deltas.unionByName(
+            table.read(batch_id, keep=lambda rows: join_null_safe(rows, touched, table.key, "left_semi"))
+        )
     sums = [F.sum(name).alias(name) for name in deltas.columns if name not in table.key]
     table.merge(deltas.groupBy(*table.key).agg(*sums), batch_id, delete_where=F.col(count) == 0)

@@ -68,11 +68,19 @@ class WideTableStream(StreamJob):
         bookings = changed["bookings"]
         if self.output.exists(before=batch_id):
             owned = matching("listings", changed["hosts"].select("host_id"))
-            listing_ids = materialize(changed["listings"].select("listing_id").union(owned.select("listing_id")).distinct())
+            listing_ids = materialize(
+                changed["listings"].select("listing_id").union(owned.select("listing_id")).distinct()
+            )
             elsewhere = lookup(bookings, listing_ids, ["listing_id"], "left_anti", spread_by=["booking_id"])
             bookings = elsewhere.unionByName(matching("bookings", listing_ids))
-        versions = {"bookings": bookings, "listings": self.latest["listings"].read(), "hosts": self.latest["hosts"].read()}
-        self.output.merge(wide_table({name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}), batch_id)
+        versions = {
+            "bookings": bookings,
+            "listings": self.latest["listings"].read(),
+            "hosts": self.latest["hosts"].read(),
+        }
+        self.output.merge(
+            wide_table({name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}), batch_id
+        )
 
     def _advance(self, entity: Entity, batch: DataFrame, batch_id: int) -> DataFrame:
         table = self.latest[entity.name]
@@ -101,7 +109,9 @@ class HostHistoryStream(StreamJob):
             self.output.merge(chained(batch), batch_id)
             return
         hosts = batch.select("host_id").distinct()
-        stored = materialize(self.output.read(batch_id, keep=lambda rows: lookup(rows, hosts, ["host_id"], "left_semi")))
+        stored = materialize(
+            self.output.read(batch_id, keep=lambda rows: lookup(rows, hosts, ["host_id"], "left_semi"))
+        )
         changes = differences(stored, chained(batch.unionByName(stored.drop("valid_to"))), self.output.key)
         self.output.merge(changes.select(*self.output.key, "new.*"), batch_id)
 

@@ -46,7 +46,9 @@ class ConfirmedRevenue(StreamJob):
         add_to_totals(self.output, deltas, "total_bookings", batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read().selectExpr(*self.output.key, "total_bookings", "if(amounts > 0, revenue, NULL) AS total_revenue")
+        return self.output.read().selectExpr(
+            *self.output.key, "total_bookings", "if(amounts > 0, revenue, NULL) AS total_revenue"
+        )
 
 
 class CoBookingCounts(StreamJob):
@@ -73,7 +75,9 @@ class CoBookingCounts(StreamJob):
             tiled_join(links.where("before != after"), others, ["guest_id"])
             # Two links that both changed meet twice; one of the meetings counts.
             .where("other_before = other_after OR listing_id < other")
-            .groupBy(F.least("listing_id", "other").alias("listing_a"), F.greatest("listing_id", "other").alias("listing_b"))
+            .groupBy(
+                F.least("listing_id", "other").alias("listing_a"), F.greatest("listing_id", "other").alias("listing_b")
+            )
             .agg(F.sum(F.expr("int(after AND other_after) - int(before AND other_before)")).alias("shared_guests"))
         )
         add_to_totals(self.output, deltas.where("shared_guests != 0"), "shared_guests", batch_id)
@@ -83,6 +87,10 @@ class CoBookingCounts(StreamJob):
         entries = with_guest(changes).selectExpr("guest_id", "listing_id", "0 AS held", "weight")
         if self.bookings.exists(before=batch_id):
             guests = entries.select("guest_id").distinct()
-            held = self.bookings.read(batch_id, keep=lambda rows: lookup(with_guest(rows), guests, ["guest_id"], "left_semi"))
+            held = self.bookings.read(
+                batch_id, keep=lambda rows: lookup(with_guest(rows), guests, ["guest_id"], "left_semi")
+            )
             entries = entries.union(held.selectExpr("guest_id", "listing_id", "1", "1"))
-        return entries.groupBy("guest_id", "listing_id").agg((F.sum("held") > 0).alias("before"), (F.sum("weight") > 0).alias("after"))
+        return entries.groupBy("guest_id", "listing_id").agg(
+            (F.sum("held") > 0).alias("before"), (F.sum("weight") > 0).alias("after")
+        )

@@ -32,7 +32,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def in_order(rows: list[tuple]) -> list[tuple]:
     """Rows sorted by their exact values, nulls first."""
-    return sorted(rows, key=lambda row: [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
+    )
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

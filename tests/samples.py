@@ -90,10 +90,24 @@ def _money(text: str) -> list[Decimal]:
     return [Decimal(amount) for amount in text.split()]
 
 
-_TIMES = [utc("2023-01-01") + timedelta(days=19 * step, minutes=minute) for step in range(38) for minute in (0, 30, 1439)]
+_TIMES = [
+    utc("2023-01-01") + timedelta(days=19 * step, minutes=minute) for step in range(38) for minute in (0, 30, 1439)
+]
 _LISTING_IDS = [7] * 12 + [9, 10, 100, -3, 0, 2**63 - 1, -(2**63), *range(5_000_000_000, 5_000_000_025)]
 _HOST_IDS = [1] * 6 + [*range(2, 12), 6_000_000_000]
-_CITIES = ["Port Ysel"] * 4 + ["port ysel", " Port Ysel ", "Newport", "São Vel", "Зарск", "霧浜", "", 'A, "B"', "5%_x", "ｚ", "😀"]
+_CITIES = ["Port Ysel"] * 4 + [
+    "port ysel",
+    " Port Ysel ",
+    "Newport",
+    "São Vel",
+    "Зарск",
+    "霧浜",
+    "",
+    'A, "B"',
+    "5%_x",
+    "ｚ",
+    "😀",
+]
 
 # The values of each column: few enough to make ties and repeats common, and with the extremes of each type.
 _VALUES = {
@@ -121,7 +135,14 @@ _VALUES = {
     "is_superhost": [True, False],
     "response_rate": [-5, 60, 61, 80, 81, 90, 91, 95, 96, 140],
 }
-_LOAD_DATES = [date(2023, 5, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 6, 30), date(2024, 7, 1), date(2025, 3, 1)]
+_LOAD_DATES = [
+    date(2023, 5, 1),
+    date(2023, 12, 31),
+    date(2024, 1, 1),
+    date(2024, 6, 30),
+    date(2024, 7, 1),
+    date(2025, 3, 1),
+]
 _ROWS = {"bookings": 900, "listings": 110, "hosts": 45}
 _DAMAGE = ["n/a", "$1", "2023-02-30", "9" * 20, '"open', 'in"side', "a,b", " 1", "1.234", "2024-01-01 24:00:00"]
 
@@ -131,7 +152,9 @@ def messy_records(source: str, seed: int = 0) -> list[tuple]:
     chance = random.Random(f"{source} {seed}")
     rows = []
     for _ in range(_ROWS[source]):
-        row = [None if chance.random() < 0.06 else chance.choice(_VALUES[name]) for name in schemas.RECORDS[source].names]
+        row = [
+            None if chance.random() < 0.06 else chance.choice(_VALUES[name]) for name in schemas.RECORDS[source].names
+        ]
         possible = [day for day in _LOAD_DATES if row[-1] is None or day >= row[-1].date()]
         for _ in range(chance.choice([1] * 9 + [2])):
             rows.append((*row, chance.choice(possible[:1] * 8 + possible)))
@@ -163,7 +186,11 @@ def messy_requests() -> list[tuple]:
     terms = [None, "", "p", "RT", "port", "PORT Y", "SÃO", "заР", "%", "_", "p.rt", "😀", " port", "nowhere " * 50]
     sizes = [None, None, 1, 3, 20, 0, -1, 2**31 - 1]
     rows = [
-        (number, utc("2025-01-01") + timedelta(hours=number), *map(chance.choice, (routes, [*_LISTING_IDS, None, 404], terms, sizes)))
+        (
+            number,
+            utc("2025-01-01") + timedelta(hours=number),
+            *map(chance.choice, (routes, [*_LISTING_IDS, None, 404], terms, sizes)),
+        )
         for number in range(160)
     ]
     return rows + rows[::7]
@@ -184,4 +211,9 @@ def random_links(seed: int, guests: int = 60, listings: int = 40, agencies: int
     chance = random.Random(seed)
     links = {(f"g{guest}", chance.randrange(listings)) for guest in range(guests) for _ in range(chance.randint(1, 4))}
     links |= {(f"g{guest}", 5) for guest in range(0, guests, 2)}
-    return links | {(f"agency{number}", listing) for number in range(agencies) for listing in range(listings) if chance.random() < 0.5}
+    return links | {
+        (f"agency{number}", listing)
+        for number in range(agencies)
+        for listing in range(listings)
+        if chance.random() < 0.5
+    }

@@ -37,7 +37,9 @@ def graph(wide):
 
 def lines(rows, *columns) -> list[str]:
     """The rows in their order, as text; null is ``-``."""
-    return [" ".join("-" if value is None else str(value) for value in row) for row in rows_of(rows.select(*columns or "*"))]
+    return [
+        " ".join("-" if value is None else str(value) for value in row) for row in rows_of(rows.select(*columns or "*"))
+    ]
 
 
 def test_hosts(sources):
@@ -96,7 +98,8 @@ def test_the_latest_valid_version_wins_and_values_break_ties(spark):
         1,A b,,true,5,2024-01-01
         1,A b,,,50,2024-01-01
         1,,,true,99,2024-06-01"""
-    assert lines(silver.silver_hosts(records(spark, "hosts", versions)), "host_name", "is_superhost", "response_rate") == ["A_b True 5"]
+    hosts = silver.silver_hosts(records(spark, "hosts", versions))
+    assert lines(hosts, "host_name", "is_superhost", "response_rate") == ["A_b True 5"]
 
 
 def test_shared_expressions(spark):
@@ -133,7 +136,10 @@ def test_rollup_puts_subtotals_after_their_details(wide):
 
 
 def test_drill_down_averages_over_known_amounts(wide):
-    assert lines(olap.olap_drill_down(wide))[2:4] == ["House Private room 1 1500.00 1500.0", "House Entire home 2 1400.00 1400.0"]
+    assert lines(olap.olap_drill_down(wide))[2:4] == [
+        "House Private room 1 1500.00 1500.0",
+        "House Entire home 2 1400.00 1400.0",
+    ]
 
 
 def test_slice_compares_the_status_exactly(wide):
@@ -149,11 +155,17 @@ def test_dice_sorts_unknown_revenue_first(wide):
 def test_every_level_of_the_cube_adds_up_to_the_total(wide):
     cube = olap.olap_cube(wide)
     assert cube.count() == 38
-    assert lines(cube.groupBy("grouping_level").sum("total_bookings", "total_revenue").drop("grouping_level")) == ["10 4192.76"] * 8
+    levels = cube.groupBy("grouping_level").sum("total_bookings", "total_revenue")
+    assert lines(levels.drop("grouping_level")) == ["10 4192.76"] * 8
 
 
 def test_pivot_leaves_empty_cells_null(wide):
-    assert lines(olap.olap_pivot(wide)) == ["Condo 300.00 150.75 400.00", "House - 1400.00 1500.00", "Loft 402.01 - -", "- - 40.00 -"]
+    assert lines(olap.olap_pivot(wide)) == [
+        "Condo 300.00 150.75 400.00",
+        "House - 1400.00 1500.00",
+        "Loft 402.01 - -",
+        "- - 40.00 -",
+    ]
 
 
 def test_graph_size(graph):
@@ -181,7 +193,8 @@ def test_listing_details(spark, graph):
 
 
 def test_city_search_matches_parts_of_names(graph):
-    assert lines(lookups.top_listings_in_city(graph, "PARIS"), "rank", "listing_id", "total_bookings") == ["1 10 2", "2 11 2", "3 12 2"]
+    found = lookups.top_listings_in_city(graph, "PARIS")
+    assert lines(found, "rank", "listing_id", "total_bookings") == ["1 10 2", "2 11 2", "3 12 2"]
 
 
 def test_hosts_with_one_profile_count_as_one_unless_told_apart(graph):

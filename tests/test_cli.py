@@ -60,4 +60,5 @@ def test_a_job_prints_its_result(spark, messy_dir, capsys):
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     (tmp_path / "hosts").mkdir()
     (tmp_path / "hosts" / "hosts.csv").write_text("header\n1,Ana,,,,\n")
-    assert saved(tmp_path, "stream", "csv", str(tmp_path), f"{tmp_path}/job", "--source", "hosts") == [{"host_id": 1, "host_name": "Ana"}]
+    bronze = saved(tmp_path, "stream", "csv", str(tmp_path), f"{tmp_path}/job", "--source", "hosts")
+    assert bronze == [{"host_id": 1, "host_name": "Ana"}]

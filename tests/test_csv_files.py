@@ -22,7 +22,14 @@ def check(spark, lines):
 def test_sound_lines(spark):
     long_text = 'a"' * 50_000
     sound = {
-        "x,-007,120.5,TRUE,2024-02-29,2024-03-09 23:59:59": ("x", -7, Decimal("120.50"), True, date(2024, 2, 29), utc("2024-03-09 23:59:59")),
+        "x,-007,120.5,TRUE,2024-02-29,2024-03-09 23:59:59": (
+            "x",
+            -7,
+            Decimal("120.50"),
+            True,
+            date(2024, 2, 29),
+            utc("2024-03-09 23:59:59"),
+        ),
         '"a, ""b""","2147483647","",fAlSe,,': ('a, "b"', 2**31 - 1, None, False, None, None),
         " 😀 ,,9999999999.99,,0001-01-01,": (" 😀 ", None, Decimal("9999999999.99"), None, date(1, 1, 1), None),
         '"""",,,,,': ('"', None, None, None, None, None),
@@ -46,14 +53,20 @@ def test_damaged_lines_get_the_first_reason_that_applies(spark):
     damaged |= {line: ("field_count", None) for line in (",x,,,", ",,,,,,", " ", '",,,,,"')}
     damaged[",x,x,x,x,x"] = ("value", "n")
     for column, values in misfits.items():
-        damaged |= {",".join(["", *(value if name == column else "" for name in misfits)]): ("value", column) for value in values}
+        damaged |= {
+            ",".join(["", *(value if name == column else "" for name in misfits)]): ("value", column)
+            for value in values
+        }
 
     rejected = rejected_lines(check(spark, damaged))
     assert {row.line_text: (row.reason, row.bad_column) for row in rejected.collect()} == damaged
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, setting, tmp_path):
-    files = {f"part +{size}%.csv": [f"line {number}" if number % 7 else "" for number in range(1, size + 1)] for size in (3, 400)}
+    files = {
+        f"part +{size}%.csv": [f"line {number}" if number % 7 else "" for number in range(1, size + 1)]
+        for size in (3, 400)
+    }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     setting("spark.sql.files.maxPartitionBytes", "300")

@@ -68,7 +68,10 @@ def walk_scores(neighbours: dict, start: dict, steps: int) -> dict:
     scores = start
     for _ in range(steps):
         shares = {vertex: scores.get(vertex, 0.0) / len(others) for vertex, others in neighbours.items()}
-        scores = {vertex: 0.15 * start.get(vertex, 0.0) + 0.85 * sum(map(shares.get, others)) for vertex, others in neighbours.items()}
+        scores = {
+            vertex: 0.15 * start.get(vertex, 0.0) + 0.85 * sum(map(shares.get, others))
+            for vertex, others in neighbours.items()
+        }
     return {vertex: score for vertex, score in scores.items() if is_listing(vertex)}
 
 
@@ -131,7 +134,12 @@ def test_random_walk_job(spark, small_dir, market):
 
 
 def test_components_of_long_paths_and_lone_listings(spark):
-    links = chain(list(range(100, 160))) | chain([-1, 2**63 - 1, -(2**63)]) | {("", 0), ("alone", 0), ("third", 0), ("7", 7)}
+    links = chain(list(range(100, 160))) | chain([-1, 2**63 - 1, -(2**63)]) | {
+        ("", 0),
+        ("alone", 0),
+        ("third", 0),
+        ("7", 7),
+    }
     assert_same_rows(rows_of(structure.components(links_frame(spark, links))), expected_components(links))
 
 
@@ -153,14 +161,17 @@ def test_walks_over_sliced_hubs(spark, steps):
     links = random_links(seed=1) | chain([5, 101, 102, 103]) | {("islander", 200)}
     stored = materialize(links_frame(spark, links))
     assert_same_rows(rows_of(walks.listing_pagerank(stored, steps, edges_per_slice=4)), expected_pagerank(links, steps))
-    assert_same_rows(rows_of(walks.related_by_walk(stored, 5, steps, edges_per_slice=4)), expected_walk(links, 5, steps))
+    assert_same_rows(
+        rows_of(walks.related_by_walk(stored, 5, steps, edges_per_slice=4)), expected_walk(links, 5, steps)
+    )
 
 
 def test_communities_recover_planted_circles_whatever_the_partitioning(spark):
     ids = random.Random(0).sample(range(1000), 32)
     circles = [ids[start : start + 8] for start in range(0, 32, 8)]
     links = {(f"{circle[0]} {guest}", listing) for circle in circles for guest in range(3) for listing in circle}
-    links |= {(guest, circle[0]) for guest in ("bridge", "second bridge") for circle in circles[:2]} | {("once", 2000), ("once", ids[0])}
+    links |= {(guest, circle[0]) for guest in ("bridge", "second bridge") for circle in circles[:2]}
+    links |= {("once", 2000), ("once", ids[0])}
     stored = materialize(links_frame(spark, links).repartition(5))
     found = communities.listing_communities(stored).select("listing_id", "community_id", "community_size")
     assert_same_rows(rows_of(found), [(listing, min(circle), 8) for circle in circles for listing in circle])
@@ -168,7 +179,9 @@ def test_communities_recover_planted_circles_whatever_the_partitioning(spark):
 
 def test_marketplace_communities_have_high_modularity(spark, medium_dir):
     baskets = neighbours_of(sql_rows(f"{CURRENT} FROM links", medium_dir))
-    counts = Counter(pair for guest, basket in baskets.items() if not is_listing(guest) for pair in combinations(sorted(basket), 2))
+    counts = Counter(
+        pair for guest, basket in baskets.items() if not is_listing(guest) for pair in combinations(sorted(basket), 2)
+    )
     weights = {pair: shared for pair, shared in counts.items() if shared >= 2}
     linked = neighbours_of(weights)
 

@@ -23,13 +23,17 @@ def test_on_messy_tables(spark, messy_dir, name):
     assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
 
 
-@pytest.mark.parametrize("name", ["csv_rejected_lines", "gold_wide_table", "olap_rollup", "recommend_all", "frequent_listing_sets"])
+@pytest.mark.parametrize(
+    "name", ["csv_rejected_lines", "gold_wide_table", "olap_rollup", "recommend_all", "frequent_listing_sets"]
+)
 def test_on_marketplace_tables(spark, small_dir, name):
     job, sql = STATED[name]
     assert_matches_sql(job(spark, small_dir), sql, small_dir)
 
 
-@pytest.mark.parametrize("name", ["gold_wide_table", "bookings_as_of_versions", "recommend_for_requests", "host_scorecard"])
+@pytest.mark.parametrize(
+    "name", ["gold_wide_table", "bookings_as_of_versions", "recommend_for_requests", "host_scorecard"]
+)
 def test_when_nothing_fits_a_broadcast(spark, messy_dir, nothing_fits_broadcast, name):
     job, sql = STATED[name]
     assert_matches_sql(job(spark, messy_dir), sql, messy_dir)

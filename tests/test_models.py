@@ -22,7 +22,10 @@ PAST = f"booking_date < DATE '{inputs.SPLIT_DATE}'"
 @pytest.fixture(scope="module")
 def past_and_future(medium_dir):
     """Each guest's listings before the split, and the links first seen after it."""
-    past, future = (set(sql_rows(f"{CURRENT} SELECT guest_id, listing_id FROM bookings WHERE {when}", medium_dir)) for when in (PAST, f"NOT {PAST}"))
+    past, future = (
+        set(sql_rows(f"{CURRENT} SELECT guest_id, listing_id FROM bookings WHERE {when}", medium_dir))
+        for when in (PAST, f"NOT {PAST}")
+    )
     booked = defaultdict(set)
     for guest, listing in past:
         booked[guest].add(listing)
@@ -37,7 +40,9 @@ def test_tastes_beat_popularity(spark, medium_dir, past_and_future):
     booked, future = past_and_future
     audiences = Counter(listing for listings in booked.values() for listing in listings)
     popular = sorted(audiences, key=lambda listing: (-audiences[listing], listing))[:60]
-    baseline = {(guest, listing) for guest in booked for listing in [one for one in popular if one not in booked[guest]][:5]}
+    baseline = {
+        (guest, listing) for guest in booked for listing in [one for one in popular if one not in booked[guest]][:5]
+    }
 
     lists = defaultdict(list)
     for guest, *entry in sorted(rows_of(models.guest_taste_model(spark, medium_dir))):
@@ -69,7 +74,9 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, medium_dir):
 def test_every_settled_booking_gets_a_risk(spark, messy_dir, split_date):
     scored = rows_of(models.cancellation_risk_model(spark, messy_dir, split_date=split_date))
     settled = f"booking_date >= DATE '{split_date}' AND booking_status IN ('confirmed', 'cancelled')"
-    expected = sql_rows(f"{CURRENT} SELECT booking_id, booking_status = 'cancelled' FROM bookings WHERE {settled}", messy_dir)
+    expected = sql_rows(
+        f"{CURRENT} SELECT booking_id, booking_status = 'cancelled' FROM bookings WHERE {settled}", messy_dir
+    )
     assert sorted(row[:2] for row in scored) == sorted(expected)
     assert all(0 <= risk <= 1 for *_, risk in scored)
 
@@ -84,7 +91,9 @@ def test_predicted_prices_beat_the_median(spark, medium_dir):
 @pytest.mark.parametrize("split_date", [inputs.SPLIT_DATE, date(1800, 1, 1)], ids=["odd rows", "little to learn from"])
 def test_every_listing_gets_a_price(spark, messy_dir, split_date):
     priced = rows_of(models.nightly_price_model(spark, messy_dir, split_date=split_date))
-    assert sorted(row[:1] for row in priced) == sorted(sql_rows(f"{CURRENT} SELECT listing_id FROM listings", messy_dir))
+    assert sorted(row[:1] for row in priced) == sorted(
+        sql_rows(f"{CURRENT} SELECT listing_id FROM listings", messy_dir)
+    )
     assert all(0 < predicted < math.inf for *_, predicted in priced)
 
 
@@ -94,7 +103,9 @@ def test_segments_are_tight(spark, request, tables):
     values = "listing_id, accommodates, bedrooms, bathrooms, ln(price_per_night)"
     listings = sql_rows(f"{CURRENT} SELECT {values} FROM listings ORDER BY 1", data_dir)
     assigned = sorted(rows_of(models.listing_segments(spark, data_dir)))
-    assert [(key, complete, segment is not None) for key, complete, segment in assigned] == [(row[0], None not in row, None not in row) for row in listings]
+    assert [(key, complete, segment is not None) for key, complete, segment in assigned] == [
+        (row[0], None not in row, None not in row) for row in listings
+    ]
 
     points = np.array([row[1:] for row in listings if None not in row], dtype=float)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -111,7 +122,9 @@ def test_embeddings_place_later_bookings_near_earlier_ones(spark, medium_dir, pa
     vectors = dict(rows_of(embeddings.listing_embeddings(graph)))
     assert vectors.keys() == set.union(*booked.values())
 
-    pairs = [(max(booked[guest]), listing) for guest, listing in sorted(future) if guest in booked and listing in vectors]
+    pairs = [
+        (max(booked[guest]), listing) for guest, listing in sorted(future) if guest in booked and listing in vectors
+    ]
     earlier, later = (np.array([vectors[listing] for listing in side]) for side in zip(*pairs))
     unrelated = np.random.default_rng(0).permutation(later)
     assert area_under_curve((earlier * later).sum(axis=1), (earlier * unrelated).sum(axis=1)) > 0.7
@@ -122,7 +135,9 @@ def test_every_booked_listing_gets_a_unit_vector(spark, messy_dir):
     assert sorted(zip(vectors)) == sorted(sql_rows(f"{CURRENT} SELECT DISTINCT listing_id FROM bookings", messy_dir))
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-6)
 
-    closest = sorted((listing for listing in vectors if listing != 7), key=lambda listing: -np.dot(vectors[7], vectors[listing]))
+    closest = sorted(
+        (listing for listing in vectors if listing != 7), key=lambda listing: -np.dot(vectors[7], vectors[listing])
+    )
     assert [listing for _, listing, _ in rows_of(models.recommend_by_embedding(spark, messy_dir))] == closest[:5]
 
 

@@ -80,7 +80,9 @@ def test_latest_per_key_takes_the_greatest_row(spark, rows):
 @given(*[st.lists(st.none() | st.text("aAbΣ%😀 ", max_size=size), min_size=6) for size in (8, 4)])
 def test_substring_matches_are_those_of_python(spark, texts, terms):
     found = substring_matches(frame(spark, zip(texts), "text string"), frame(spark, zip(terms), "term string"))
-    expected = {(text, term) for text in texts for term in terms if None not in (text, term) and term.lower() in text.lower()}
+    expected = {
+        (text, term) for text in texts for term in terms if None not in (text, term) and term.lower() in text.lower()
+    }
     assert_same_rows(rows_of(found), list(expected))
 
 
@@ -93,11 +95,17 @@ def test_rows_are_numbered_across_partitions(spark, setting):
 def test_timelines_and_as_of_joins_cross_hours_and_days(spark):
     start = utc("1969-12-30")
     times = [None, *(start + timedelta(minutes=minute) for minute in sorted(random.Random(0).sample(range(6000), 150)))]
-    versions = frame(spark, [(1, time, number) for number, time in enumerate(times, start=1)], "key int, at timestamp, n int")
+    versions = frame(
+        spark, [(1, time, number) for number, time in enumerate(times, start=1)], "key int, at timestamp, n int"
+    )
 
-    chained = timeline(versions, "key", "at", remember=["n"]).selectExpr("n", "version_no", "valid_to", "previous.n AS before")
+    chained = timeline(versions, "key", "at", remember=["n"]).selectExpr(
+        "n", "version_no", "valid_to", "previous.n AS before"
+    )
     ends = [*times[1:], utc("9999-12-31")]
-    assert_same_rows(rows_of(chained), [(number, number, end, number - 1 or None) for number, end in enumerate(ends, start=1)])
+    assert_same_rows(
+        rows_of(chained), [(number, number, end, number - 1 or None) for number, end in enumerate(ends, start=1)]
+    )
 
     days = [start.date() + timedelta(days=offset) for offset in range(-1, 7)]
     held = [(1, day, sum(time is None or time.date() <= day for time in times)) for day in days]
@@ -117,7 +125,11 @@ def test_overlaps_are_exact_by_every_method(spark, small_basket_items, signature
     for_targets = top_co_booked(overlaps, 4, frame(spark, zip(targets), "listing_id long"))
     assert_same_rows(rows_of(for_targets), [row for row in best_partners(links, 4) if row[0] in targets])
     for least in (1, 3):
-        expected = [(one, other, shared) for (one, other), shared in shared_counts(links).items() if one < other and shared >= least]
+        expected = [
+            (one, other, shared)
+            for (one, other), shared in shared_counts(links).items()
+            if one < other and shared >= least
+        ]
         assert_same_rows(rows_of(overlaps.at_least(least)), expected)
 
 
@@ -126,5 +138,6 @@ def test_a_guest_who_booked_everything_costs_linear_work(spark):
     everything = spark.range(listings).selectExpr("'agency' AS guest_id", "id AS listing_id")
     overlaps = Overlaps(materialize(everything.union(links_frame(spark, [("g", 40_000), ("g", 49_999)]))))
     assert overlaps.nearest(2).count() < 7 * listings
-    assert sorted(rows_of(top_co_booked(overlaps, 2).where("target_listing_id = 49999"))) == [(49_999, 1, 40_000, 2), (49_999, 2, 0, 1)]
+    best = top_co_booked(overlaps, 2).where("target_listing_id = 49999")
+    assert sorted(rows_of(best)) == [(49_999, 1, 40_000, 2), (49_999, 2, 0, 1)]
     assert rows_of(overlaps.at_least(2)) == [(40_000, 49_999, 2)]

@@ -43,7 +43,9 @@ def test_rankings_are_cut_before_their_shuffle_and_need_no_nested_loop(spark, me
 
 def test_the_high_water_mark_skips_old_files(spark, setting, tmp_path):
     setting("spark.sql.adaptive.enabled", "false")
-    source = Table(spark, str(tmp_path)).replace(spark.range(0, 4000, 1, 4).selectExpr("timestamp_seconds(id) AS created_at"))
+    source = Table(spark, str(tmp_path)).replace(
+        spark.range(0, 4000, 1, 4).selectExpr("timestamp_seconds(id) AS created_at")
+    )
     newer = newer_rows(source, spark.sql("SELECT timestamp_seconds(3500) AS created_at"))
     assert len(newer.collect()) == 499
     scan = newer._jdf.queryExecution().executedPlan().collectLeaves().head()

@@ -29,9 +29,13 @@ def test_similar_listings_when_agencies_book_hundreds(spark):
     links |= {(agency, listing) for agency in ("north", "south") for listing in chance.sample(range(700), 560)}
     audiences, expected = grouped((listing, guest) for guest, listing in links), []
     for listing, own in audiences.items():
-        scored = [(-len(own & guests) / len(own | guests), -len(own & guests), other) for other, guests in audiences.items()]
+        scored = [
+            (-len(own & guests) / len(own | guests), -len(own & guests), other) for other, guests in audiences.items()
+        ]
         best = sorted(entry for entry in scored if entry[1] and entry[2] != listing)[:5]
-        expected += [(listing, rank, other, -shared, -jaccard) for rank, (jaccard, shared, other) in enumerate(best, start=1)]
+        expected += [
+            (listing, rank, other, -shared, -jaccard) for rank, (jaccard, shared, other) in enumerate(best, start=1)
+        ]
     assert_same_rows(rows_of(co_booking.similar_listings(materialize(links_frame(spark, links)))), expected)
 
 
@@ -44,7 +48,9 @@ def test_booking_rules(spark):
         for outcome in items if len(items) > 1 and count >= 3 else ():
             given = tuple(item for item in items if item != outcome)
             confidence = count / support[given]
-            expected.append((",".join(map(str, given)), outcome, count, confidence, confidence * len(baskets) / support[(outcome,)]))
+            expected.append(
+                (",".join(map(str, given)), outcome, count, confidence, confidence * len(baskets) / support[(outcome,)])
+            )
     assert any("," in row[0] for row in expected)
     assert_same_rows(rows_of(patterns.booking_rules(materialize(links_frame(spark, links)), min_support=3)), expected)
 
@@ -59,7 +65,9 @@ def test_no_pair_of_similar_guests_is_missed(spark, threshold):
         if Fraction(len(a & b), len(a | b)) >= threshold
     ]
     assert expected
-    assert_same_rows(rows_of(patterns.similar_guests(materialize(links_frame(spark, links)), float(threshold))), expected)
+    assert_same_rows(
+        rows_of(patterns.similar_guests(materialize(links_frame(spark, links)), float(threshold))), expected
+    )
 
 
 def test_documents_parse_back_to_the_recommendations(spark, messy_dir):

@@ -14,7 +14,10 @@ def data_dir(request) -> str:
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(reports.approx_guest_cube, reports_sql.EXACT_GUEST_CUBE), (reports.approx_rolling_guests, reports_sql.EXACT_ROLLING_GUESTS)],
+    [
+        (reports.approx_guest_cube, reports_sql.EXACT_GUEST_CUBE),
+        (reports.approx_rolling_guests, reports_sql.EXACT_ROLLING_GUESTS),
+    ],
     ids=["cube", "rolling"],
 )
 def test_distinct_guests(spark, data_dir, job, sql):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayflow.operators.history import with_text_ends
-from stayflow.queries import files_sql, inputs, inputs_sql, layers_sql, recommendations_sql, reports_sql
+from stayflow.queries import files_sql, inputs, layers_sql, recommendations_sql, reports_sql, streams_sql
 from stayflow.recommend.requests import RequestDesk
 from stayflow.sources.schemas import REQUESTS, SOURCES, staging_schema
 from stayflow.streaming.activity import DailyActivity, TrendingListings
@@ -51,7 +51,8 @@ def replay(spark, tmp_path):
             for name in sources:
                 rows = messy_records(name)
                 random.Random(0).shuffle(rows)
-                frame(spark, rows[delivery::3], staging_schema(name)).coalesce(2).write.parquet(f"{tmp_path}/{name}/{delivery}")
+                arrivals = frame(spark, rows[delivery::3], staging_schema(name))
+                arrivals.coalesce(2).write.parquet(f"{tmp_path}/{name}/{delivery}")
             if delivery == 1:
                 with pytest.raises(StreamingQueryException, match="stopped by the test"):
                     _stopping(new_job(), before_output).catch_up(stream())
@@ -77,9 +78,8 @@ def test_wide_table(replay, messy_dir):
 
 
 def test_host_history(replay, messy_dir):
-    history = inputs_sql.history(inputs_sql.hosts(per="host_id, created_at"), "host_id", "created_at")
-    expected = f"SELECT * EXCLUDE (years_as_host, created_at) FROM ({history})"
-    assert_matches_sql(with_text_ends(replay(HostHistoryStream, ["hosts"])), expected, messy_dir)
+    history = with_text_ends(replay(HostHistoryStream, ["hosts"]))
+    assert_matches_sql(history, streams_sql.STREAM_HOST_HISTORY, messy_dir)
 
 
 def test_confirmed_revenue(spark, replay, messy_dir):
@@ -88,8 +88,7 @@ def test_confirmed_revenue(spark, replay, messy_dir):
 
 
 def test_co_booking_counts(replay, messy_dir):
-    expected = sql_rows(f"{inputs_sql.CURRENT} FROM pairs WHERE target < listing_id", messy_dir)
-    assert_same_rows(rows_of(replay(CoBookingCounts, before_output=True)), expected)
+    assert_matches_sql(replay(CoBookingCounts, before_output=True), streams_sql.STREAM_CO_BOOKING_COUNTS, messy_dir)
 
 
 def test_daily_activity(replay):
@@ -135,10 +134,17 @@ def test_requests_are_answered_in_full_and_once(spark, messy_dir, tmp_path):
         job = RequestAnswers(spark, f"{tmp_path}/job", desk)
         job.catch_up(watch(spark, f"{tmp_path}/landing", REQUESTS))
 
-    stated = {"recommend": recommendations_sql.RECOMMEND_FOR_REQUESTS, "city": recommendations_sql.CITY_SEARCH_FOR_REQUESTS}
+    stated = {
+        "recommend": recommendations_sql.RECOMMEND_FOR_REQUESTS,
+        "city": recommendations_sql.CITY_SEARCH_FOR_REQUESTS,
+    }
     responses = rows_of(job.output.read().where("rank IS NOT NULL"))
     for route, sql in stated.items():
-        answers = [(request, rank, *json.loads(result).values()) for request, asked, _, rank, result in responses if asked == route]
+        answers = [
+            (request, rank, *json.loads(result).values())
+            for request, asked, _, rank, result in responses
+            if asked == route
+        ]
         assert_same_rows(answers, sql_rows(sql, messy_dir))
 
     outcomes = rows_of(job.result())

@@ -72,7 +72,9 @@ def test_history_closes_replaced_versions_and_fact_shows_the_latest(warehouse):
     history = warehouse.scan_model("dim_hosts")
     closed = history.where(F.year("valid_to") < 9999).select("host_id", "host_tier", "valid_from", "valid_to")
     assert history.count() == 7
-    assert_same_rows(rows_of(closed), [(2, "SUPERHOST", utc("2024-01-01"), utc("2024-01-05")), (6, None, None, utc("2024-01-04"))])
+    assert_same_rows(
+        rows_of(closed), [(2, "SUPERHOST", utc("2024-01-01"), utc("2024-01-05")), (6, None, None, utc("2024-01-04"))]
+    )
     fact = warehouse.scan_model("fact").where("booking_id IN ('B5', 'B9')").select("host_name", "host_tier")
     assert_same_rows(rows_of(fact), [("Bo_Ek", "ELITE"), ("Jo_Su", "STANDARD")])
 
@@ -119,7 +121,9 @@ def test_a_backfill_equals_a_rebuild_and_is_needed_once(spark, deliveries, tmp_p
 
 
 def test_an_empty_bronze_table_takes_no_undated_rows(spark, tmp_path):
-    warehouse, hosts = Warehouse(spark, str(tmp_path)), records(spark, "hosts", "1,A,,,,\n2,B,,,,1900-01-01\n3,C,,,,1900-01-02")
+    warehouse, hosts = Warehouse(spark, str(tmp_path)), records(
+        spark, "hosts", "1,A,,,,\n2,B,,,,1900-01-01\n3,C,,,,1900-01-02"
+    )
     for source in (hosts.limit(0), hosts):
         warehouse.append_bronze("hosts", source)
     assert rows_of(warehouse.scan_model("bronze_hosts").select("host_id")) == [(3,)]
