@@ -1,13 +1,14 @@
 """The property graph ``(Guest)-[BOOKED]->(Listing)-[HOSTED_BY]->(Host)``, as five tables."""
 
 from contextlib import ExitStack
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import to_graph_string
+from stayflow.operators.stacking import stack, summarize_each
 from stayflow.plans.gold import inventory_of
 from stayflow.scratch import cached, materialize
 from stayflow.session import in_parallel
@@ -77,10 +78,6 @@ def graph_extract(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(*(name for name in wide.columns if name in used))
 
 
-def _stack(frames: list[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
 class Graph(NamedTuple):
     """The tables of ``ELEMENTS``. Ids keep their native types, which filters can prune on; answers give them as text.
 
@@ -114,14 +111,11 @@ class Graph(NamedTuple):
 
     def vertices(self) -> DataFrame:
         """All vertices in one table, by ``label`` and ``vertex_id``; the properties of other labels are null."""
-        return _stack(
-            [
-                rows.select(
-                    F.lit(kind.label).alias("label"), to_graph_string(*kind.key).alias("vertex_id"), *kind.properties
-                )
-                for kind, rows in zip(VERTICES, self)
-            ]
-        )
+        with_ids = {
+            kind.label: rows.select(to_graph_string(*kind.key).alias("vertex_id"), *kind.properties)
+            for kind, rows in zip(VERTICES, self)
+        }
+        return stack(with_ids, "label")
 
     def edges(self) -> DataFrame:
         """All edges in one table, by ``edge_type``, ``source_id`` and ``target_id``."""
@@ -129,41 +123,38 @@ class Graph(NamedTuple):
         def with_ends(kind: Element, rows: DataFrame) -> DataFrame:
             source, target, *identity = kind.key
             ends = to_graph_string(source).alias("source_id"), to_graph_string(target).alias("target_id")
-            return rows.select(F.lit(kind.label).alias("edge_type"), *ends, *identity, *kind.properties)
-
-        edges = _stack([with_ends(BOOKED, self.booked), with_ends(HOSTED_BY, self.hosted_by)])
-        return edges.withColumn("booking_date", to_graph_string("booking_date"))
+            return rows.select(*ends, *identity, *kind.properties)
 
-    def keys(self, elements: tuple[Element, ...] = ELEMENTS) -> DataFrame:
-        """The ``label`` and key of every stored row of the leading ``elements``; key columns of others are null."""
-        return _stack([rows.select(F.lit(kind.label).alias("label"), *kind.key) for kind, rows in zip(elements, self)])
+        edges = {kind.label: with_ends(kind, rows) for kind, rows in zip(ELEMENTS, self) if kind not in VERTICES}
+        return stack(edges, "edge_type").withColumn("booking_date", to_graph_string("booking_date"))
 
 
-def _per_label(graph: Graph, elements: tuple[Element, ...], keys: DataFrame, *more_counts) -> DataFrame:
-    """Rows, keys and duplicates of each label, also of an empty one, from each key's number of ``copies``."""
-    labels = F.explode(F.lit([element.label for element in elements])).alias("label")
-    listed = graph.booked.sparkSession.range(0, 1, 1, 1).select(labels, F.lit(0).alias("copies"))
-    n_rows, n_keys = F.sum("copies"), F.count_if(F.col("copies") > 0)
+def _key_counts(copies_by_label: dict[str, DataFrame], label: str, *more: Column) -> DataFrame:
+    """Rows, keys and duplicates for each label, from each of its keys' number of ``copies``."""
+    n_rows, n_keys = F.coalesce(F.sum("copies"), F.lit(0)), F.count_if(F.col("copies") > 0)
     counts = n_rows.alias("n_rows"), n_keys.alias("n_keys"), (n_rows - n_keys).alias("n_duplicates")
-    return _stack([keys, listed]).groupBy("label").agg(*counts, *more_counts)
+    return summarize_each(copies_by_label, label, "keys_seen", *counts, *more).drop("keys_seen")
 
 
 def check_unique_keys(graph: Graph) -> DataFrame:
     """``n_rows``, ``n_keys`` and ``n_duplicates`` for each vertex label."""
-    keys = graph.keys(VERTICES)
-    return _per_label(graph, VERTICES, keys.groupBy(*keys.columns).agg(F.count("*").alias("copies")))
+    copies = {
+        kind.label: rows.groupBy(*kind.key).agg(F.count("*").alias("copies")) for kind, rows in zip(VERTICES, graph)
+    }
+    return _key_counts(copies, "label")
 
 
 def compare_graphs(old: Graph, new: Graph) -> DataFrame:
     """For each kind of vertex and edge: its rows, keys and duplicates in ``new``, and the keys added and removed."""
-    new_keys = new.keys()
-    both = _stack([new_keys.withColumn("is_new", F.lit(True)), old.keys().withColumn("is_new", F.lit(False))])
-    keys = both.groupBy(*new_keys.columns).agg(F.count_if("is_new").alias("copies"), F.every("is_new").alias("added"))
-    removed = ~F.col("added") & (F.col("copies") == 0)
-    report = _per_label(
-        new, ELEMENTS, keys, F.count_if("added").alias("n_added"), F.count_if(removed).alias("n_removed")
+
+    def copies(kind: Element, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+        keys = stack({"old": old_rows.select(*kind.key), "new": new_rows.select(*kind.key)}, "graph").groupBy(*kind.key)
+        return keys.agg(F.expr("count_if(graph = 'new') AS copies"), F.expr("count_if(graph = 'old') AS old_copies"))
+
+    changes = F.expr("count_if(old_copies = 0) AS n_added"), F.expr("count_if(copies = 0) AS n_removed")
+    return _key_counts(
+        {kind.label: copies(kind, *rows) for kind, *rows in zip(ELEMENTS, old, new)}, "element", *changes
     )
-    return report.withColumnRenamed("label", "element")
 
 
 class GraphStore:
@@ -193,5 +184,10 @@ class GraphStore:
             raise FileNotFoundError(f"No graph has been written to {self.folder}")
         return Graph(*(table.read(before=max(complete) + 1) for table in self.tables.values()))
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of graphs older than the one that readers get, for a retention job to expire."""
+        current = max(set.intersection(*self._versions()), default=0)
+        return [write.path for table in self.tables.values() for write in table.writes() if write.version < current]
+
     def _versions(self) -> list[set[int]]:
         return [{write.version for write in table.writes()} for table in self.tables.values()]

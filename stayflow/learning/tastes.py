@@ -29,7 +29,7 @@ class TasteModel:
         self._neighbours = Table(spark, f"{path}/neighbours")
         self._popularity = Table(spark, f"{path}/popularity")
 
-    def fit(self, links: DataFrame, n_neighbours: int = 20) -> None:
+    def fit(self, links: DataFrame, n_neighbours: int = 10) -> None:
         """Learn from ``links`` and store the result."""
         audiences = materialize(links.groupBy("listing_id").agg(F.count("*").alias("guests")))
         share = fraction("guests", links.agg(F.count_distinct("guest_id")).scalar())

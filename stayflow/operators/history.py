@@ -17,6 +17,11 @@ def _instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def is_open(open_end: str = OPEN_END) -> Column:
+    """Whether a version still holds."""
+    return F.col("valid_to") == _instant(open_end)
+
+
 def snapshot_changes(
     source: DataFrame, history: DataFrame | None, key: str, updated_at: str, open_end: str = OPEN_END
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def snapshot_changes(
         return opened
 
     version = F.struct(*opened.columns)
-    held = history.where(F.col("valid_to") == _instant(open_end)).select(key, version.alias("held"))
+    held = history.where(is_open(open_end)).select(key, version.alias("held"))
     new_time, held_time = F.col("new.updated_at"), F.col("held.updated_at")
     supersedes = F.coalesce(new_time > held_time, new_time.isNotNull())
     closed = F.col("held").withField("valid_to", new_time)

@@ -11,6 +11,8 @@ dropped or capped; the *large* ones are counted another way:
   tiles, which costs one pass over them.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,19 @@ from stayflow.operators.joins import lookup, spread, tiled_join
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.scratch import materialize, materialize_measured
 
-# Both limits only choose the method; no result depends on them.
-SMALL_BASKET_ITEMS = 512
-SIGNATURE_BASKETS = 6
+
+class Limits(NamedTuple):
+    """Where one method gives way to the next. No result depends on these.
+
+    Attributes:
+        small_basket: The most rows in a small basket.
+        signature: The most large baskets in a signature; an item in more is a hub.
+        negligible_pairs: If all large baskets together hold no more pairs, listing them is the cheapest way.
+    """
+
+    small_basket: int = 64
+    signature: int = 6
+    negligible_pairs: int = 1_000_000
 
 
 def _in_common(signature: str, other: str) -> Column:
@@ -50,15 +62,14 @@ class Overlaps:
     ordered type, structs included.
     """
 
-    def __init__(
-        self, links: DataFrame, small_basket_items: int = SMALL_BASKET_ITEMS, signature_baskets: int = SIGNATURE_BASKETS
-    ) -> None:
+    def __init__(self, links: DataFrame, limits: Limits = Limits()) -> None:
         self._links = links.toDF("basket", "item")
-        sizes = self._links.groupBy("basket").count()
-        large, n_large = materialize_measured(sizes.where(F.col("count") > small_basket_items).select("basket"))
-        self._large_baskets = large if n_large else None
-        if n_large:
-            self._large_links = _with_hubs(self._large(self._links, "left_semi").distinct(), signature_baskets)
+        oversized = self._links.groupBy("basket").count().where(F.col("count") > limits.small_basket)
+        large, n_pairs = materialize_measured(oversized, F.expr("coalesce(sum(pow(count, 2)), 0)"))
+        self._large_baskets = None
+        if n_pairs > limits.negligible_pairs:
+            self._large_baskets = large.select("basket")
+            self._large_links = _with_hubs(self._large(self._links, "left_semi").distinct(), limits.signature)
             signature = F.sort_array(F.collect_list("basket")).alias("signature")
             self._signatures = materialize(self._large_links.where("NOT is_hub").groupBy("item").agg(signature))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.operators.history import scd2_snapshot
+from stayflow.operators.history import scd2_snapshot, snapshot_changes
 from stayflow.operators.joins import JoinStep, left_join_chain
 from stayflow.operators.ranking import latest_per_key
 
@@ -145,6 +145,10 @@ class Dimension:
         """The dimension's columns of every wide row."""
         return wide.selectExpr(self.key, *self.attributes, self.updated_at)
 
+    def changes(self, rows: DataFrame, history: DataFrame | None) -> DataFrame:
+        """The versions that projected ``rows``, one per key, open or close in ``history``."""
+        return snapshot_changes(rows, history, self.key, self.updated_at)
+
     def snapshot(self, wide: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """The whole history after a snapshot of the wide table."""
         return scd2_snapshot(self.project(wide), history, self.key, self.updated_at)

@@ -1,18 +1,20 @@
 """The stored warehouse, and the job that refreshes it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.graph.model import BOOKED, Graph, GraphStore
-from stayflow.operators.history import OPEN_END, snapshot_changes
+from stayflow.operators.history import is_open
 from stayflow.operators.incremental import differences, newer_rows
+from stayflow.operators.ranking import latest_per_key
+from stayflow.operators.stacking import summarize_each
 from stayflow.plans import gold
 from stayflow.plans.loading import FileLoad
-from stayflow.plans.silver import ENTITIES
+from stayflow.plans.silver import BOOKINGS, ENTITIES
 from stayflow.scratch import materialize
 from stayflow.session import configure, in_parallel
 from stayflow.sources.tables import KeyedTable, Table
@@ -46,7 +48,7 @@ class Warehouse:
             self.snapshot_inventory(inventory)
             self.replace_fact()
 
-        steps = [partial(self.snapshot_bookings, wide), replace_fact_on_new_histories]
+        steps = [self.snapshot_bookings, replace_fact_on_new_histories]
         if with_graph:
             steps.append(partial(self.graph.replace, Graph.from_edges(BOOKED.project(wide), inventory)))
         self._together(*steps)
@@ -68,7 +70,8 @@ class Warehouse:
     def append_bronze(self, name: str, source: DataFrame) -> None:
         """Append the source rows that are newer than anything in bronze. Late and undated arrivals are passed over."""
         table = self.bronze[name]
-        table.append(newer_rows(source, table.read() if table.exists() else None))
+        # Each append is newer than all before it, so the last one holds the mark.
+        table.append(newer_rows(source, table.last_written_rows() if table.exists() else None))
 
     def upsert_silver(self, name: str, run_date: date | None = None) -> None:
         """Merge in the bronze rows that are newer than anything in silver. An invalid update leaves the old row."""
@@ -92,14 +95,24 @@ class Warehouse:
         """Rebuild the wide table from silver."""
         return self.wide.replace(gold.wide_table(self.read_silver()))
 
-    def snapshot_bookings(self, bookings: DataFrame) -> None:
-        """Extend the history of bookings, from the wide table or from silver."""
-        self._snapshot(gold.DIM_BOOKINGS, gold.DIM_BOOKINGS.project(bookings))
+    def snapshot_bookings(self) -> None:
+        """Extend the history of bookings. It shares silver's version numbers, and so reads only what is new there."""
+        silver, dimension = self.silver["bookings"], gold.DIM_BOOKINGS
+        history = self.history[dimension]
+        changed, held = dimension.project(silver.read(since=history.next_version())), None
+        if history.exists():
+            versions = history.every_written_row().join(changed.select(dimension.key), dimension.key, "left_semi")
+            held = latest_per_key(versions, [dimension.key], ["updated_at"])
+        history.merge(dimension.changes(changed, held), version=silver.next_version() - 1)
 
     def snapshot_inventory(self, inventory: DataFrame, *dimensions: gold.Dimension) -> None:
         """Extend the histories of the booked listings and of their owners, or only those of ``dimensions``."""
-        dimensions = dimensions or (gold.DIM_LISTINGS, gold.DIM_HOSTS)
-        self._together(*(partial(self._snapshot, dim, dim.project(inventory).distinct()) for dim in dimensions))
+
+        def snapshot(dimension: gold.Dimension) -> None:
+            history, rows = self.history[dimension], dimension.project(inventory).distinct()
+            history.merge(dimension.changes(rows, history.read() if history.exists() else None))
+
+        self._together(*(partial(snapshot, each) for each in dimensions or (gold.DIM_LISTINGS, gold.DIM_HOSTS)))
 
     def replace_fact(self) -> DataFrame:
         """Rebuild the fact table from the wide table and the listing and host histories."""
@@ -127,43 +140,30 @@ class Warehouse:
 
     def status(self) -> DataFrame:
         """Each stored table's ``row_count`` and, for bronze and silver, its ``high_water_mark``, as they are now."""
-
-        def counted(name: str, table: Table) -> DataFrame:
-            time = "created_at" if name.startswith(("bronze_", "silver_")) else "CAST(NULL AS timestamp)"
-            return table.read().selectExpr(f"'{name}' AS table_name", "1 AS n", f"{time} AS time")
-
-        stored = {name: table for name, table in self.tables().items() if table.exists()}
-        listed = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(stored))), F.lit(0), F.lit(None))
-        rows = reduce(DataFrame.union, [*(counted(name, table) for name, table in stored.items()), listed])
-        return rows.groupBy("table_name").agg(F.sum("n").alias("row_count"), F.max("time").alias("high_water_mark"))
+        stored = {
+            name: table.read().select(["created_at"] if name.startswith(("bronze_", "silver_")) else [])
+            for name, table in self.tables().items()
+            if table.exists()
+        }
+        return summarize_each(stored, "table_name", "row_count", F.max("created_at").alias("high_water_mark"))
 
     def key_audit(self) -> DataFrame:
         """Rows, distinct keys and open versions of each bronze, silver and gold table, to show losses or doubling."""
 
         def keys(name: str, table: Table) -> DataFrame:
-            key = {"listings": "listing_id", "hosts": "host_id"}.get(name.rpartition("_")[2], "booking_id")
-            is_open = f"valid_to = timestamp'{OPEN_END}'" if name.startswith("dim_") else "false"
-            return table.read().selectExpr(f"'{name}'", "1", f"string({key})", is_open)
-
-        audited = {name: table for name, table in self.tables().items() if name not in self.graph.tables}
-        names = F.explode(F.lit(list(audited)))
-        listed = self.spark.range(0, 1, 1, 1).select(names, F.lit(0), F.lit(None), F.lit(False))
-        rows = reduce(DataFrame.union, [*(keys(name, table) for name, table in audited.items()), listed])
-        return (
-            rows.toDF("table_name", "n", "key", "is_open")
-            .groupBy("table_name")
-            .agg(
-                F.sum("n").alias("row_count"),
-                F.count_distinct("key").alias("key_count"),
-                F.when(F.col("table_name").startswith("dim_"), F.count_if("is_open")).alias("open_versions"),
-            )
-        )
-
-    def _snapshot(self, dimension: gold.Dimension, rows: DataFrame) -> None:
-        table = self.history[dimension]
-        table.merge(
-            snapshot_changes(rows, table.read() if table.exists() else None, dimension.key, dimension.updated_at)
-        )
-
-    def _together(self, *steps) -> None:
+            entity = ENTITIES.get(name.rpartition("_")[2], BOOKINGS)
+            ends = ["valid_to"] if name.startswith("dim_") else []
+            return table.read().selectExpr(f"string({entity.key}) AS key", *ends)
+
+        audited = {name: keys(name, table) for name, table in self.tables().items() if name not in self.graph.tables}
+        key_count = F.count_distinct("key").alias("key_count")
+        open_versions = F.when(F.col("table_name").startswith("dim_"), F.count_if(is_open())).alias("open_versions")
+        return summarize_each(audited, "table_name", "row_count", key_count, open_versions)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of all ``tables()`` that a retention job may expire."""
+        tables = [table for name, table in self.tables().items() if name not in self.graph.tables]
+        return [path for store in (*tables, self.graph) for path in store.superseded_paths()]
+
+    def _together(self, *steps: Callable) -> None:
         in_parallel(self.spark, *steps)

@@ -1,13 +1,13 @@
 """Jobs that start from the lines of landed CSV files."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayflow.graph.lookups import busiest_listing, recommend_brief
 from stayflow.operators.history import with_text_ends
+from stayflow.operators.stacking import stack
 from stayflow.plans import gold, silver
 from stayflow.plans.loading import FileLoad
 from stayflow.plans.warehouse import Warehouse
@@ -46,9 +46,7 @@ def load_hosts_csv(spark: SparkSession, data_dir: str, output: str | None = None
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the quarantined lines of all three sources, with what a sender needs to repair them."""
     loads = in_parallel(spark, *(partial(_load, spark, data_dir, output, source) for source in SOURCES))
-    return reduce(
-        DataFrame.union, [load.quarantine.read().select(F.lit(load.source).alias("source"), "*") for load in loads]
-    )
+    return stack({load.source: load.quarantine.read() for load in loads}, "source")
 
 
 def files_to_fact(

@@ -1,12 +1,11 @@
 """Jobs that check staging for what the warehouse would drop, merge or fail to match."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayflow.operators import incremental
+from stayflow.operators.stacking import stack
 from stayflow.plans import quality
 from stayflow.plans.silver import ENTITIES, silver_layer
 from stayflow.queries import inputs
@@ -15,34 +14,29 @@ from stayflow.sources.staging import Staging
 from stayflow.sources.tables import Table
 
 
-def _by_source(results: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("source"), "*") for name, rows in results.items()])
-
-
 def silver_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the staging rows that silver refuses, and list each with the columns at fault."""
     folder, staging = inputs.output_folder(spark, output), Staging(spark, data_dir)
 
     def quarantine(name: str) -> DataFrame:
-        entity = ENTITIES[name]
-        stored = Table(spark, f"{folder}/quarantine/{name}_rows").replace(
-            quality.rejected_rows(entity, staging.scan_source(name))
-        )
+        entity, table = ENTITIES[name], Table(spark, f"{folder}/quarantine/{name}_rows")
+        stored = table.replace(quality.rejected_rows(entity, staging.scan_source(name)))
         return stored.selectExpr(f"string({entity.key}) AS record_key", "failed_columns", "created_at", "load_date")
 
-    return _by_source(dict(zip(ENTITIES, in_parallel(spark, *(partial(quarantine, name) for name in ENTITIES)))))
+    rejects = in_parallel(spark, *(partial(quarantine, name) for name in ENTITIES))
+    return stack(dict(zip(ENTITIES, rejects)), "source")
 
 
 def staging_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's null keys, repeats, versions and conflicts before they are merged."""
     sources = Staging(spark, data_dir).sources()
-    return _by_source({name: quality.key_check(ENTITIES[name], rows) for name, rows in sources.items()})
+    return stack({name: quality.key_check(ENTITIES[name], rows) for name, rows in sources.items()}, "source")
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each source and run, the arrivals that bronze's high-water mark lets in and keeps out."""
     sources = Staging(spark, data_dir).sources()
-    return _by_source({name: quality.late_rows(rows, inputs.RUN_DATES) for name, rows in sources.items()})
+    return stack({name: quality.late_rows(rows, inputs.RUN_DATES) for name, rows in sources.items()}, "source")
 
 
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +47,5 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest time in each source: the mark that bronze has once it is loaded, and a measure of freshness."""
-    return _by_source(
-        {name: incremental.high_water_mark(rows) for name, rows in Staging(spark, data_dir).sources().items()}
-    )
+    sources = Staging(spark, data_dir).sources()
+    return stack({name: incremental.high_water_mark(rows) for name, rows in sources.items()}, "source")

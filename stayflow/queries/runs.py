@@ -78,7 +78,7 @@ def dim_bookings_history(spark: SparkSession, data_dir: str, output: str | None
     """Snapshot the bookings after each run, which keeps their cancellations and amendments."""
     warehouse = inputs.warehouse(spark, output)
     for _ in _ingesting(warehouse, data_dir, "bookings"):
-        warehouse.snapshot_bookings(warehouse.scan_model("silver_bookings"))
+        warehouse.snapshot_bookings()
     return with_text_ends(warehouse.scan_model("dim_bookings"))
 
 

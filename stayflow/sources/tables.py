@@ -11,6 +11,7 @@ A write may name its version, as a stream does with its batch id. Writing a vers
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,12 @@ class Table:
         """The table's rows, now or just before a version. Later writes do not change the DataFrame."""
         return self._scan(self._required(before))
 
+    def last_written_rows(self) -> DataFrame:
+        """The rows of the newest write that has any."""
+        first, *later = self._required(None)
+        newest_first = (self._scan([write]) for write in reversed(later))
+        return next((rows for rows in newest_first if not rows.isEmpty()), None) or self._scan([first])
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, version, is_full=True)
@@ -118,17 +125,31 @@ class KeyedTable(Table):
         self.key = list(key)
         self._max_parts = max_parts
 
-    def read(self, before: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. ``keep``, a filter or semi-join, is applied at the scan, ahead of any shuffle of them."""
-        base, *parts = self._required(before)
-        if not parts:
-            return keep(self._scan([base]))
-        older = self._scan([base]).selectExpr("*", f"{base.version}L AS _version")
-        if parts[:-1]:
-            older = older.unionByName(self._scan(parts[:-1]).where("NOT _deleted").drop("_deleted"))
+    def read(
+        self, before: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, since: int = 0
+    ) -> DataFrame:
+        """The table's rows, now or just before a version.
+
+        ``keep``, a filter or semi-join, is applied at the scan, ahead of any shuffle of the rows. ``since`` leaves out
+        the writes before that version, and with them rows that have not changed since.
+        """
+        live = self._required(before)
+        writes = [write for write in live if write.version >= since]
+        if not writes:
+            return self._scan(live[:1]).limit(0)
+        *older, newest = writes
+        rows = keep(self._scan([newest]) if newest.is_full else _upserts(self._scan([newest])))
+        if not older:
+            return rows
+
+        parts = [write for write in writes if not write.is_full]
+        earlier = [self._scan([base]).selectExpr("*", "-1L AS _version") for base in older if base.is_full]
+        if len(parts) > 1:
+            earlier.append(self._scan(parts[:-1]).where("NOT _deleted").drop("_deleted"))
+        candidates = keep(reduce(DataFrame.unionByName, earlier))
         changed_keys = self._scan(parts).selectExpr(*self.key, "_version AS _changed_in")
-        untouched = join_null_safe(keep(older), changed_keys, self.key, "left_anti", also="_changed_in > _version")
-        return untouched.drop("_version").unionByName(keep(_upserts(self._scan(parts[-1:]))))
+        untouched = join_null_safe(candidates, changed_keys, self.key, "left_anti", also="_changed_in > _version")
+        return untouched.drop("_version").unionByName(rows)
 
     def every_written_row(self) -> DataFrame:
         """Current and overridden rows alike: a plain scan, for maxima that overridden rows cannot raise."""
@@ -146,10 +167,8 @@ class KeyedTable(Table):
             return self.replace(changes.where(~deleted), version)
         if len(earlier) > self._max_parts:
             self.compact(before=version)
-        stored = self.append(
-            changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted}), version
-        )
-        return _upserts(stored)
+        marked = changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
+        return _upserts(self.append(marked, version))
 
 
 def _upserts(changes: DataFrame) -> DataFrame:

@@ -72,7 +72,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.output.next_version():
+        stored_batches = self.output.next_version()
+        if batch_id not in (stored_batches - 1, stored_batches):
+            raise RuntimeError(
+                f"The checkpoint under {self.folder} is at batch {batch_id}, the tables at {stored_batches}"
+            )
+        if batch_id < stored_batches:
             # The tables have this batch already, but Spark's state store advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

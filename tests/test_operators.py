@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayflow.operators.history import as_of_join, timeline
 from stayflow.operators.joins import JoinStep, left_join_chain, lookup, tiled_join
-from stayflow.operators.overlap import Overlaps
+from stayflow.operators.overlap import Limits, Overlaps
 from stayflow.operators.ranking import latest_per_key, number_rows
 from stayflow.operators.search import substring_matches
 from stayflow.recommend.co_booking import top_co_booked
@@ -114,11 +114,11 @@ def test_timelines_and_as_of_joins_cross_hours_and_days(spark):
     assert_same_rows(rows_of(as_of_join(asked, versions, "key", "day", "at").drop("at")), expected)
 
 
-@pytest.mark.parametrize("small_basket_items, signature_baskets", [(512, 6), (6, 6), (6, 2), (2, 3)])
-def test_overlaps_are_exact_by_every_method(spark, small_basket_items, signature_baskets):
-    links = random_links(seed=signature_baskets, agencies=4)
+@pytest.mark.parametrize("small_basket, signature", [(512, 6), (6, 6), (6, 2), (2, 3)])
+def test_overlaps_are_exact_by_every_method(spark, small_basket, signature):
+    links = random_links(seed=signature, agencies=4)
     repeated = materialize(links_frame(spark, [*links, *sorted(links)[::5]]))
-    overlaps = Overlaps(repeated, small_basket_items, signature_baskets)
+    overlaps = Overlaps(repeated, Limits(small_basket, signature, negligible_pairs=0))
 
     assert_same_rows(rows_of(top_co_booked(overlaps, 3)), best_partners(links, 3))
     targets = [0, 5, 17, 39, 404]

@@ -25,8 +25,8 @@ def grouped(pairs) -> dict:
 
 def test_similar_listings_when_agencies_book_hundreds(spark):
     chance = random.Random(0)
-    links = random_links(seed=0, guests=300, listings=700, agencies=0)
-    links |= {(agency, listing) for agency in ("north", "south") for listing in chance.sample(range(700), 560)}
+    links = random_links(seed=0, guests=300, listings=1000, agencies=0)
+    links |= {(agency, listing) for agency in ("north", "south") for listing in chance.sample(range(1000), 800)}
     audiences, expected = grouped((listing, guest) for guest, listing in links), []
     for listing, own in audiences.items():
         scored = [

@@ -155,3 +155,11 @@ def test_requests_are_answered_in_full_and_once(spark, messy_dir, tmp_path):
             assert (outcome, n_results) == ("invalid", 0)
         else:
             assert outcome == ("ok" if n_results or route == "hosts" else "not_found")
+
+
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
+    frame(spark, messy_records("bookings"), staging_schema("bookings")).write.parquet(f"{tmp_path}/landing")
+    job = DailyActivity(spark, f"{tmp_path}/job")
+    job.output.replace(spark.range(1), version=5)
+    with pytest.raises(StreamingQueryException, match="at batch 0"):
+        job.catch_up(watch(spark, f"{tmp_path}/landing", staging_schema("bookings")))

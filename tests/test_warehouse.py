@@ -120,6 +120,29 @@ def test_a_backfill_equals_a_rebuild_and_is_needed_once(spark, deliveries, tmp_p
     assert warehouse.backfill_silver("hosts", hosts, RUN_DATE).isEmpty()
 
 
+def test_booking_history_catches_up_on_missed_runs_and_backfills(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    arrivals = [f"{booking},10,G,,,,,,confirmed,2024-01-0{day}" for booking, day in ("A2", "A3", "B4", "A5", "C1")]
+    for count in (1, 2, 2, 3, 5):
+        source = records(spark, "bookings", "\n".join(arrivals[:count]))
+        warehouse.ingest({"bookings": source})
+        if count in (1, 5):
+            warehouse.snapshot_bookings()
+    warehouse.backfill_silver("bookings", source)
+    for _ in range(2):
+        warehouse.snapshot_bookings()
+        history = warehouse.scan_model("dim_bookings").select("booking_id", F.day("valid_from"), F.day("valid_to"))
+        assert sorted(rows_of(history)) == [("A", 2, 5), ("A", 5, 31), ("B", 4, 31), ("C", 1, 31)]
+    assert warehouse.scan_model("bronze_bookings").count() == 4
+
+
+def test_no_folder_in_use_is_offered_for_expiry(warehouse):
+    in_use = [file for name in warehouse.tables() for file in warehouse.scan_model(name).inputFiles()]
+    expirable = warehouse.superseded_paths()
+    assert expirable
+    assert not any(path in file for path in expirable for file in in_use)
+
+
 def test_an_empty_bronze_table_takes_no_undated_rows(spark, tmp_path):
     warehouse, hosts = Warehouse(spark, str(tmp_path)), records(
         spark, "hosts", "1,A,,,,\n2,B,,,,1900-01-01\n3,C,,,,1900-01-02"
