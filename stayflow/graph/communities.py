@@ -15,9 +15,8 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, downwards: b
     All vertices move at once. So that two cannot just swap places, a sweep allows moves in one direction of the
     community ids only.
     """
-    neighbours = lookup(
-        edges.where("item != partner"), members.selectExpr("item AS partner", "community"), ["partner"], "inner"
-    )
+    partners = members.selectExpr("item AS partner", "community")
+    neighbours = lookup(edges.where("item != partner"), partners, ["partner"], "inner")
     options = (
         neighbours.selectExpr("item", "community", "weight")
         .union(members.selectExpr("item", "community", "0"))
@@ -31,16 +30,14 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, downwards: b
     stays = F.col("community") == F.col("own")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
-    best = options.groupBy("item", "degree", "own").agg(
-        F.min(F.struct(-gain, ~stays, "community")).community.alias("best")
-    )
+    choice = F.min(F.struct(-gain, ~stays, "community"))["community"]
+    best = options.groupBy("item", "degree", "own").agg(choice.alias("best"))
     return best.select("item", "degree", (F.least if downwards else F.greatest)("best", "own").alias("community"))
 
 
 def _alone(edges: DataFrame) -> DataFrame:
-    return materialize(
-        edges.groupBy("item").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("item"))
-    )
+    degrees = edges.groupBy("item").agg(F.sum("weight").alias("degree"))
+    return materialize(degrees.withColumn("community", F.col("item")))
 
 
 def listing_communities(links: DataFrame, min_shared: int = 2, levels: int = 3, sweeps: int = 2) -> DataFrame:

@@ -46,10 +46,9 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
         closed = both_directions(edges).selectExpr("item", "explode(array(item, partner)) AS member")
         labels = materialize(closed.groupBy("item").agg(_winner("member", hub, seed).alias("label")))
         steps.append(labels)
-        contracted = relabel(edges, labels).selectExpr(
-            "least(item, partner) AS item", "greatest(item, partner) AS partner"
-        )
-        edges, remaining = materialize_measured(contracted.where("item != partner").distinct())
+        contracted = relabel(edges, labels).where("item != partner")
+        ordered = contracted.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
+        edges, remaining = materialize_measured(ordered.distinct())
         if not remaining:
             break
 
@@ -89,9 +88,8 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
         party = F.struct(F.lit(label).alias("label"), to_graph_string(key).alias("vertex_id"))
         return edges.select("listing_id", key).distinct().select("listing_id", party.alias("party"))
 
-    edges = materialize(
-        towards(graph.booked, GUEST.label, "guest_id").union(towards(graph.hosted_by, HOST.label, "host_id"))
-    )
+    to_guests = towards(graph.booked, GUEST.label, "guest_id")
+    edges = materialize(to_guests.union(towards(graph.hosted_by, HOST.label, "host_id")))
     rings = [materialize(edges.select("listing_id").where(is_listing(start)).distinct())]
     for here, there in cycle([("listing_id", "party"), ("party", "listing_id")]):
         reached = lookup(edges, rings[-1], [here], "left_semi").select(there).distinct()
@@ -103,9 +101,8 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
 
     def as_vertices(rows: DataFrame, hops: int | None) -> DataFrame:
         listing = [F.lit(LISTING.label).alias("label"), to_graph_string("listing_id").alias("vertex_id")]
-        return rows.select(
-            *(["party.*"] if "party" in rows.columns else listing), F.lit(hops).cast("int").alias("hops")
-        )
+        identity = ["party.*"] if "party" in rows.columns else listing
+        return rows.select(*identity, F.lit(hops).cast("int").alias("hops"))
 
     everyone = [as_vertices(edges.select(side), None) for side in edges.columns]
     found = [as_vertices(ring, hops) for hops, ring in enumerate(rings)]
@@ -124,12 +121,13 @@ def dense_core(links: DataFrame, k: int = 5) -> DataFrame:
     is_weak = F.col("core_degree") < k
     for side, other in cycle([SIDES, SIDES[::-1]]):
         leaving = degrees[side].where(is_weak).select(side)
-        lost = lookup(links, leaving, [side], "left_semi").selectExpr(other, "-1", "0")
+        lost = lookup(links, leaving, [side], "left_semi")
         lowered = (
             degrees[other]
-            .union(lost)
+            .union(lost.selectExpr(other, "-1 AS core_degree", "0 AS full_degree"))
             .groupBy(other)
             .agg(F.sum("core_degree").alias("core_degree"), F.sum("full_degree").alias("full_degree"))
+            # A vertex that left earlier has only such losses, and stays out.
             .where("full_degree > 0")
         )
         degrees[side] = degrees[side].where(~is_weak)

@@ -16,10 +16,9 @@ def _all_guests(links: DataFrame) -> Column:
 
 def city_affinity(wide: DataFrame) -> DataFrame:
     """Each pair of places with common guests, and its lift: how many times more they are than chance would give."""
-    visits = with_popularity(
-        materialize(wide.select("guest_id", "country", "city").dropna().distinct()), "country", "city"
-    )
-    places = visits.selectExpr("guest_id", "struct(item.country, item.city, item.guests) AS place")
+    visits = materialize(wide.select("guest_id", "country", "city").dropna().distinct())
+    sized = with_popularity(visits, "country", "city")
+    places = sized.selectExpr("guest_id", "struct(item.country, item.city, item.guests) AS place")
     return (
         Overlaps(places)
         .at_least(1)
@@ -49,9 +48,8 @@ def _frequent_triples(baskets: DataFrame, pairs: DataFrame, min_support: int) ->
 
     with_a = tiled_join(ids.select("a_id", "b_id").distinct(), booked.toDF("guest_id", "a_id"), ["a_id"])
     with_b = materialize(with_a.join(booked.toDF("guest_id", "b_id"), ["guest_id", "b_id"], "left_semi"))
-    with_c = tiled_join(with_b, ids, ["a_id", "b_id"]).join(
-        booked.toDF("guest_id", "c_id"), ["guest_id", "c_id"], "left_semi"
-    )
+    with_c = tiled_join(with_b, ids, ["a_id", "b_id"])
+    with_c = with_c.join(booked.toDF("guest_id", "c_id"), ["guest_id", "c_id"], "left_semi")
     counts = with_c.groupBy(*ids.columns).agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
     return triangles.join(counts, [F.expr(f"{name}.listing_id = {name}_id") for name in "abc"])
 
@@ -108,15 +106,17 @@ def similar_guests(links: DataFrame, min_jaccard: float = 0.5, min_listings: int
     bound = min_jaccard - 1e-9
     overlap_share = bound / (1 + bound)
     placed = materialize(_positions(with_popularity(links, "listing_id")).where(F.col("size") >= min_listings))
-    placed = placed.selectExpr("listing_id", "guest_id", "size", "size - rarer AS rest")
-    smaller = placed.where(f"rest >= {2 * overlap_share} * size").toDF(
-        "listing_id", "small", "small_size", "small_rest"
-    )
-    larger = placed.where(f"rest >= {bound} * size").toDF("listing_id", "large", "large_size", "large_rest")
+
+    def prefixes(side: str, share: float) -> DataFrame:
+        """The links from which on the ``rest`` of the set is still a large enough ``share`` of it."""
+        early = placed.where(F.col("size") - F.col("rarer") >= share * F.col("size"))
+        return early.selectExpr(
+            "listing_id", f"guest_id AS {side}", f"size AS {side}_size", f"size - rarer AS {side}_rest"
+        )
 
     pair = ["small", "large", "small_size", "large_size"]
     candidates = (
-        tiled_join(smaller, larger, ["listing_id"])
+        tiled_join(prefixes("small", 2 * overlap_share), prefixes("large", bound), ["listing_id"])
         .where("(small_size, small) < (large_size, large)")
         .where(f"least(small_rest, large_rest) >= {overlap_share} * (small_size + large_size)")
         .select(*pair)

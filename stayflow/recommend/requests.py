@@ -38,13 +38,11 @@ def _answer_in_order(calls: DataFrame, argument: str, rank: Callable[[DataFrame,
     ``rank`` gets the distinct arguments with the greatest ``top_n`` of each, and the greatest of all. Calls that ask
     for outsized answers are served apart, so that they do not raise the cost of all the others.
     """
-    calls = calls.where(f"{argument} IS NOT NULL AND top_n > 0").withColumn(
-        "outsized", F.col("top_n") > _ORDINARY_TOP_N
-    )
+    calls = calls.where(f"{argument} IS NOT NULL AND top_n > 0")
+    calls = calls.withColumn("outsized", F.col("top_n") > _ORDINARY_TOP_N)
     wanted = calls.groupBy(argument, "outsized").agg(F.max("top_n").alias("top_n"))
-    questions, (ordinary, deepest) = materialize_measured(
-        wanted, F.expr("array(max(if(outsized, 0, top_n)), max(top_n))")
-    )
+    depths = F.expr("array(max(if(outsized, 0, top_n)), max(top_n))")
+    questions, (ordinary, deepest) = materialize_measured(wanted, depths)
 
     def serve(group: str, depth: int) -> DataFrame:
         answers = materialize(rank(questions.where(group).drop("outsized"), depth))
@@ -113,9 +111,8 @@ class RequestDesk:
 
     def statistics(self, requests: DataFrame) -> DataFrame:
         """The size of the graph for each ``stats`` request."""
-        return _calls(requests, "stats").withColumns(
-            {name: F.lit(count).cast("long") for name, count in self._stats.items()}
-        )
+        counts = {name: F.lit(count).cast("long") for name, count in self._stats.items()}
+        return _calls(requests, "stats").withColumns(counts)
 
     def responses(self, requests: DataFrame) -> DataFrame:
         """The whole answer to every request: a row with ``rank`` and a JSON ``result`` for each result.

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from stayflow.operators.ranking import number_runs
+from stayflow.scratch import materialize
+from stayflow.session import configure
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -40,7 +42,7 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of the files in a folder. A large file is read by many tasks."""
-    return number_lines(locate_lines(spark.read.text(path)))
+    return number_lines(locate_lines(configure(spark).read.text(path)))
 
 
 def _split(line: Column) -> Column:
@@ -89,3 +91,8 @@ def accepted_records(checked: DataFrame) -> DataFrame:
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The damaged lines, with their place, the reason and their text."""
     return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "bad_column", "line_text")
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The sound records of CSV files, for a look at them. ``plans.loading`` also stores them and keeps the rest."""
+    return accepted_records(materialize(check_lines(read_lines(spark, path), schema))).drop("file_name")

@@ -73,16 +73,19 @@ class Table:
     def last_written_rows(self) -> DataFrame:
         """The rows of the newest write that has any."""
         first, *later = self._required(None)
-        newest_first = (self._scan([write]) for write in reversed(later))
-        return next((rows for rows in newest_first if not rows.isEmpty()), None) or self._scan([first])
+        for write in reversed(later):
+            rows = self._scan([write])
+            if not rows.isEmpty():
+                return rows
+        return self._scan([first])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, version, is_full=True)
+        return self._scan([self._write(rows, version, is_full=True)])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` without touching stored ones, and return them as stored."""
-        return self._write(rows, version, is_full=False)
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` without touching stored ones."""
+        self._write(rows, version, is_full=False)
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the table as one folder of plain files. Its rows and its version stay the same."""
@@ -101,7 +104,7 @@ class Table:
             self._schemas[first.is_full] = self.spark.read.load(first.path, self._format).schema
         return self.spark.read.load([write.path for write in writes], self._format, self._schemas[first.is_full])
 
-    def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> Write:
         version = self.next_version() if version is None else version
         write = next((done for done in self.writes() if (done.version, done.is_full) == (version, is_full)), None)
         if write is None:
@@ -110,7 +113,7 @@ class Table:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.save(write.path, format=self._format)
             self._schemas[is_full] = rows.schema
-        return self._scan([write])
+        return write
 
 
 class KeyedTable(Table):
@@ -155,20 +158,18 @@ class KeyedTable(Table):
         """Current and overridden rows alike: a plain scan, for maxima that overridden rows cannot raise."""
         return self._scan(self._required(None))
 
-    def merge(self, changes: DataFrame, version: int | None = None, delete_where: Column | None = None) -> DataFrame:
-        """Insert or replace the rows of ``changes``, one per key, and return them as stored.
-
-        Rows that meet ``delete_where`` remove their key instead.
-        """
+    def merge(self, changes: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
+        """Insert or replace the rows of ``changes``, one per key. Those that meet ``delete_where`` remove their key."""
         version = self.next_version() if version is None else version
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         earlier = self.live_writes(before=version)
         if not earlier:
-            return self.replace(changes.where(~deleted), version)
+            self._write(changes.where(~deleted), version, is_full=True)
+            return
         if len(earlier) > self._max_parts:
             self.compact(before=version)
         marked = changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
-        return _upserts(self.append(marked, version))
+        self.append(marked, version)
 
 
 def _upserts(changes: DataFrame) -> DataFrame:

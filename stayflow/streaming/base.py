@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stayflow.operators.joins import join_null_safe
-from stayflow.operators.ranking import latest_per_key
 from stayflow.scratch import short_lived_scratch
 from stayflow.session import configure
 from stayflow.sources.tables import KeyedTable, Table
@@ -85,27 +84,24 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-def version_changes(table: KeyedTable, versions: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch of valid ``versions`` changes in a table of latest versions.
+def version_changes(table: KeyedTable, latest: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch's ``latest`` valid version of each key changes in a table of latest versions.
 
     A version that takes over has ``weight`` 1, and the stored version that it displaces has ``weight`` -1. Older and
     repeated versions leave no row.
     """
-    latest = latest_per_key(versions, table.key, ["created_at"])
     if not table.exists(before=batch_id):
         return latest.withColumn("weight", F.lit(1))
     stored = table.read(batch_id, keep=lambda rows: rows.join(latest.select(*table.key), table.key, "left_semi"))
-    version = F.struct("created_at", *(name for name in versions.columns if name not in (*table.key, "created_at")))
+    version = F.struct("created_at", *(name for name in latest.columns if name not in (*table.key, "created_at")))
     return (
         latest.select(*table.key, version.alias("new"))
         .join(stored.select(*table.key, version.alias("old")), table.key, "left")
         .where("old IS NULL OR new > old")
-        .selectExpr(
-            *table.key, "inline(array(struct(new AS version, 1 AS weight), struct(old AS version, -1 AS weight)))"
-        )
+        .selectExpr(*table.key, "inline(array((new AS version, 1 AS weight), (old AS version, -1 AS weight)))")
         .where("version IS NOT NULL")
         .select(*table.key, "version.*", "weight")
-        .select(*versions.columns, "weight")
+        .select(*latest.columns, "weight")
     )
 
 
@@ -118,8 +114,7 @@ def add_to_totals(table: KeyedTable, deltas: DataFrame, count: str, batch_id: in
     """Add ``deltas`` to the stored sums of their keys. A key whose ``count`` falls to 0 is removed."""
     if table.exists(before=batch_id):
         touched = deltas.select(*table.key)
-        deltas = deltas.unionByName(
-            table.read(batch_id, keep=lambda rows: join_null_safe(rows, touched, table.key, "left_semi"))
-        )
+        stored = table.read(batch_id, keep=lambda rows: join_null_safe(rows, touched, table.key, "left_semi"))
+        deltas = deltas.unionByName(stored)
     sums = [F.sum(name).alias(name) for name in deltas.columns if name not in table.key]
     table.merge(deltas.groupBy(*table.key).agg(*sums), batch_id, delete_where=F.col(count) == 0)

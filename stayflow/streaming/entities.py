@@ -60,32 +60,36 @@ class WideTableStream(StreamJob):
         batch = materialize(batch)
         advances = [partial(self._advance, entity, batch, batch_id) for entity in ENTITIES.values()]
         changed = dict(zip(ENTITIES, in_parallel(self.spark, *advances)))
-
-        def matching(name: str, keys: DataFrame) -> DataFrame:
-            keep = partial(lookup, table=keys, key=keys.columns, how="left_semi", spread_by=[ENTITIES[name].key])
-            return self.latest[name].read(keep=keep)
-
-        bookings = changed["bookings"]
-        if self.output.exists(before=batch_id):
-            owned = matching("listings", changed["hosts"].select("host_id"))
-            listing_ids = materialize(
-                changed["listings"].select("listing_id").union(owned.select("listing_id")).distinct()
-            )
-            elsewhere = lookup(bookings, listing_ids, ["listing_id"], "left_anti", spread_by=["booking_id"])
-            bookings = elsewhere.unionByName(matching("bookings", listing_ids))
-        versions = {
-            "bookings": bookings,
-            "listings": self.latest["listings"].read(),
-            "hosts": self.latest["hosts"].read(),
-        }
-        self.output.merge(
-            wide_table({name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}), batch_id
-        )
+        versions = self._affected_by(changed) if self.output.exists(before=batch_id) else changed
+        silver = {name: ENTITIES[name].enrich(rows, self._as_of) for name, rows in versions.items()}
+        self.output.merge(wide_table(silver), batch_id)
 
     def _advance(self, entity: Entity, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one entity's versions into its table, and return those that took over."""
         table = self.latest[entity.name]
-        versions = entity.valid(batch.select(f"{entity.name}.*"))
-        return table.merge(current_versions(version_changes(table, versions, batch_id)), batch_id)
+        versions = entity.latest(batch.select(f"{entity.name}.*"))
+        table.merge(current_versions(version_changes(table, versions, batch_id)), batch_id)
+        return table.read(since=batch_id)
+
+    def _affected_by(self, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The bookings whose wide rows change, and just the listings and hosts that those rows need."""
+        of_changed_hosts = self._matching("listings", changed["hosts"].select("host_id"))
+        touched = materialize(_listing_ids(changed["listings"], of_changed_hosts))
+        elsewhere = lookup(changed["bookings"], touched, ["listing_id"], "left_anti", spread_by=["booking_id"])
+        listings = materialize(self._matching("listings", _listing_ids(touched, changed["bookings"])))
+        return {
+            "bookings": elsewhere.unionByName(self._matching("bookings", touched)),
+            "listings": listings,
+            "hosts": self._matching("hosts", listings.select("host_id").distinct()),
+        }
+
+    def _matching(self, name: str, keys: DataFrame) -> DataFrame:
+        row_id = [ENTITIES[name].key]
+        return self.latest[name].read(keep=lambda rows: lookup(rows, keys, keys.columns, "left_semi", row_id))
+
+
+def _listing_ids(rows: DataFrame, more_rows: DataFrame) -> DataFrame:
+    return rows.select("listing_id").union(more_rows.select("listing_id")).distinct()
 
 
 class HostHistoryStream(StreamJob):
@@ -109,9 +113,8 @@ class HostHistoryStream(StreamJob):
             self.output.merge(chained(batch), batch_id)
             return
         hosts = batch.select("host_id").distinct()
-        stored = materialize(
-            self.output.read(batch_id, keep=lambda rows: lookup(rows, hosts, ["host_id"], "left_semi"))
-        )
+        of_these_hosts = partial(lookup, table=hosts, key=["host_id"], how="left_semi")
+        stored = materialize(self.output.read(batch_id, keep=of_these_hosts))
         changes = differences(stored, chained(batch.unionByName(stored.drop("valid_to"))), self.output.key)
         self.output.merge(changes.select(*self.output.key, "new.*"), batch_id)
 

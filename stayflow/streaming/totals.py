@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CONFIRMED, has_status, total_amount
 from stayflow.operators.joins import lookup, tiled_join
+from stayflow.operators.ranking import latest_per_key
 from stayflow.plans.silver import BOOKINGS, with_guest
 from stayflow.scratch import materialize
 from stayflow.sources.tables import KeyedTable
@@ -14,41 +15,39 @@ from stayflow.streaming.base import StreamJob, add_to_totals, current_versions,
 class ConfirmedRevenue(StreamJob):
     """Confirmed bookings and revenue by city and property type.
 
-    The silver ``listings`` are stored when the job first starts and kept from then on: a booking has to be taken back
-    from the same group that it was added to.
+    The silver ``listings`` are read when the job is made. Each booking is stored with the group that it was added to,
+    and is taken back from that group, so the job can be resumed with newer listings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame) -> None:
         super().__init__(spark, folder, KeyedTable(spark, f"{folder}/revenue", ["city", "property_type"]))
-        self.listings = KeyedTable(spark, f"{folder}/listings", ["listing_id"])
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
-        self._given_listings = listings.select("listing_id", *self.output.key)
+        self._groups = materialize(listings.select("listing_id", *self.output.key))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return BOOKINGS.valid(stream).select(*BOOKINGS.fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        listings = self.listings.replace(self._given_listings, version=0)
-        changes = materialize(version_changes(self.bookings, batch, batch_id))
+        grouped = lookup(BOOKINGS.latest(batch), self._groups, ["listing_id"], spread_by=["booking_id"])
+        versions = grouped.select(*BOOKINGS.fields, *self.output.key)
+        changes = materialize(version_changes(self.bookings, versions, batch_id))
         self.bookings.merge(current_versions(changes), batch_id)
 
-        amount = total_amount("nights_booked", "booking_amount").alias("amount")
-        confirmed = changes.where(has_status(CONFIRMED)).select("booking_id", "listing_id", "weight", amount)
+        amount, weight = total_amount("nights_booked", "booking_amount"), F.col("weight")
         deltas = (
-            lookup(confirmed, listings, ["listing_id"], spread_by=["booking_id"])
+            changes.where(has_status(CONFIRMED))
             .groupBy(*self.output.key)
             .agg(
-                F.sum("weight").alias("total_bookings"),
-                F.sum(F.when(F.isnotnull("amount"), F.col("weight"))).alias("amounts"),
-                F.sum(F.col("weight") * F.col("amount")).alias("revenue"),
+                F.sum(weight).alias("total_bookings"),
+                F.sum(F.when(amount.isNotNull(), weight)).alias("amounts"),
+                F.sum(weight * amount).alias("revenue"),
             )
         )
         add_to_totals(self.output, deltas, "total_bookings", batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read().selectExpr(
-            *self.output.key, "total_bookings", "if(amounts > 0, revenue, NULL) AS total_revenue"
-        )
+        total_revenue = F.when(F.col("amounts") > 0, F.col("revenue")).alias("total_revenue")
+        return self.output.read().select(*self.output.key, "total_bookings", total_revenue)
 
 
 class CoBookingCounts(StreamJob):
@@ -66,7 +65,8 @@ class CoBookingCounts(StreamJob):
         return BOOKINGS.valid(stream).select("booking_id", "listing_id", "guest_id", "created_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(version_changes(self.bookings, batch, batch_id))
+        latest = latest_per_key(batch, ["booking_id"], ["created_at"])
+        changes = materialize(version_changes(self.bookings, latest, batch_id))
         self.bookings.merge(current_versions(changes), batch_id)
 
         links = materialize(self._links_before_and_after(changes, batch_id))

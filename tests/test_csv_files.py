@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql.types import StructType
 
 from stayflow.plans.loading import FileLoad
-from stayflow.sources.csv_files import accepted_records, check_lines, read_lines, rejected_lines
+from stayflow.sources.csv_files import accepted_records, check_lines, load_csv, read_lines, rejected_lines
 from stayflow.sources.schemas import LINES
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame, messy_lines, utc
@@ -75,6 +75,11 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, setting,
     assert_same_rows(rows_of(read_lines(spark, str(tmp_path))), expected)
 
 
+def test_the_first_line_of_a_file_is_skipped_whatever_it_holds(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("1\n2\nthree\n\n4")
+    assert sorted(rows_of(load_csv(spark, str(tmp_path), StructType.fromDDL("n int")))) == [(2,), (4,)]
+
+
 def test_every_line_is_accounted_for_and_no_file_is_loaded_twice(spark, tmp_path):
     lines = [*messy_lines("hosts"), ("only damage.csv", 1, "header"), ("only damage.csv", 2, "damage")]
     first_file = [line for line in lines if line[0] == lines[0][0]]

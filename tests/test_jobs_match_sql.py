@@ -1,6 +1,7 @@
 """Every ready-made job whose result SQL can state returns exactly that result."""
 
-import importlib
+import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -17,10 +18,22 @@ def _sql_for(job) -> str | None:
 STATED = {name: (job, _sql_for(job)) for name, job in jobs().items() if _sql_for(job)}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, messy_dir) -> dict[str, Future]:
+    """The finished comparison of each selected job. On so few rows jobs mostly wait, so several run at once."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_on_messy_tables]
+
+    def compare(name: str) -> None:
+        job, sql = STATED[name]
+        assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, messy_dir, name):
-    job, sql = STATED[name]
-    assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
+def test_on_messy_tables(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.parametrize(

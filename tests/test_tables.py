@@ -1,6 +1,7 @@
 """Stored tables: what a reader sees after finished, failed and repeated writes."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -74,3 +75,9 @@ def test_short_lived_scratch_frees_only_what_was_made_inside(spark):
         assert file_of(passing).exists()
     assert file_of(lasting).exists()
     assert not file_of(passing).exists()
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    (file, *_) = materialize(spark.range(1)).inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
