@@ -22,10 +22,10 @@ SIDES = ("guest_id", "listing_id")
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of ``(item, partner, ...)`` edges by their entry in ``(vertex, label)`` rows."""
+    labelled = edges
     for end in ("item", "partner"):
-        labelled = lookup(edges, labels.toDF(end, "_label"), [end], "inner")
-        edges = labelled.withColumn(end, F.col("_label")).select(*edges.columns)
-    return edges
+        labelled = lookup(labelled, labels.toDF(end, f"new_{end}"), [end], "inner")
+    return labelled.selectExpr("new_item AS item", "new_partner AS partner", *edges.columns[2:])
 
 
 def _winner(member: str, hub: int | None, seed: int) -> Column:

@@ -73,27 +73,27 @@ def timeline(versions: DataFrame, key: str, time: str, remember: Sequence[str] =
     Adds ``version_no``, ``valid_from``, ``valid_to`` and ``previous``, a struct of the time and the ``remember``
     columns of the version before, which is null for a first version.
 
-    No task sees all versions of a key. They are ordered within each hour, and one summary row per hour then tells the
-    hour's first and last version who their neighbours are.
+    No task sees all versions of a key. They are ordered within each day, and one summary row per day then tells the
+    day's first and last version who their neighbours are.
     """
     state = F.struct(time, *remember)
-    hour = F.coalesce(F.floor(F.unix_seconds(time) / 3600), F.lit(-(2**62)))
-    by_hour = versions.withColumn("_hour", hour)
+    day = F.coalesce(F.unix_date(F.to_date(time)), F.lit(-(2**31)))
+    by_day = versions.withColumn("_day", day)
 
-    hours = Window.partitionBy(key).orderBy("_hour")
+    days = Window.partitionBy(key).orderBy("_day")
     borders = (
-        by_hour.groupBy(key, "_hour")
+        by_day.groupBy(key, "_day")
         .agg(F.count("*").alias("versions"), F.min(time).alias("first_time"), F.max(state).alias("last_state"))
         .select(
             key,
-            "_hour",
-            (F.sum("versions").over(hours) - F.col("versions")).alias("_versions_before"),
-            F.lag("last_state").over(hours).alias("_state_before"),
-            F.lead("first_time").over(hours).alias("_time_after"),
+            "_day",
+            (F.sum("versions").over(days) - F.col("versions")).alias("_versions_before"),
+            F.lag("last_state").over(days).alias("_state_before"),
+            F.lead("first_time").over(days).alias("_time_after"),
         )
     )
-    within = Window.partitionBy(key, "_hour").orderBy(time)
-    return by_hour.join(borders, [key, "_hour"]).select(
+    within = Window.partitionBy(key, "_day").orderBy(time)
+    return by_day.join(borders, [key, "_day"]).select(
         *versions.columns,
         (F.col("_versions_before") + F.row_number().over(within)).alias("version_no"),
         F.col(time).alias("valid_from"),

@@ -11,6 +11,7 @@ from stayflow.session import shuffle_partitions
 
 # How many of the most frequent keys a lookup spreads out. Any other key holds under 0.4% of the rows.
 HOT_KEYS = 256
+_LEAST_ROWS_PER_SALT = 16
 
 # Rows of one key, on either side, that meet in one tile of a many-to-many join.
 TILE_ROWS = 512
@@ -54,14 +55,15 @@ def lookup(
     if not spread_by or fits_broadcast(table):
         return rows.join(table, key, how)
 
-    frequent = rows.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
-    hot = F.broadcast(frequent.select(F.struct(*key).alias("_hot")))
+    counts = rows.groupBy(*key).agg(F.expr(f"ceil(count(*) / {_LEAST_ROWS_PER_SALT}) AS _parts")).where("_parts > 1")
+    frequent = counts.orderBy(F.desc("_parts"), *key).limit(HOT_KEYS)
+    hot = F.broadcast(frequent.select(F.struct(*key).alias("_hot"), "_parts"))
     is_hot = F.struct(*key) == F.col("_hot")
-    # Several salts per partition, because salts are hashed to partitions and some of them collide.
-    parts = F.when(F.col("_hot").isNull(), 1).otherwise(4 * shuffle_partitions(rows.sparkSession))
+    # Up to several salts per partition, because salts are hashed to partitions and some of them collide.
+    parts = F.expr(f"least(coalesce(_parts, 1), {4 * shuffle_partitions(rows.sparkSession)})")
     salted = rows.join(hot, is_hot, "left").withColumn("_salt", one_part(parts, spread_by))
     copied = table.join(hot, is_hot, "left").withColumn("_salt", each_part(parts))
-    return salted.drop("_hot").join(copied.drop("_hot"), [*key, "_salt"], how).drop("_salt")
+    return salted.drop("_hot", "_parts").join(copied.drop("_hot", "_parts"), [*key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -76,9 +78,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
         F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _height"),
         F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _width"),
     )
-    grids, n_large_keys = materialize_measured(shapes.where("_height * _width > 1"))
+    grids, n_large_keys = materialize_measured(shapes.where("_height > 1 OR _width > 1"))
     if n_large_keys:
-        height, width = F.expr("coalesce(_height, 1)"), F.expr("coalesce(_width, 1)")
+        height, width = F.expr("greatest(_height, 1)"), F.expr("greatest(_width, 1)")
         across = one_part(height, left.columns).alias("_row"), each_part(width).alias("_column")
         down = each_part(height).alias("_row"), one_part(width, right.columns).alias("_column")
         left = lookup(left, grids, key).select(*left.columns, *across)

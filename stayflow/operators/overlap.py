@@ -58,18 +58,20 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 class Overlaps:
     """Overlap queries on ``(basket, item)`` rows without nulls, which should be stored: they are read often.
 
-    Repeated rows count once. Results have the columns ``item``, ``partner`` and ``shared``. Items may be of any
-    ordered type, structs included.
+    Rows are distinct, unless they ``may_repeat``. Results have the columns ``item``, ``partner`` and ``shared``. Items
+    may be of any ordered type, structs included.
     """
 
-    def __init__(self, links: DataFrame, limits: Limits = Limits()) -> None:
+    def __init__(self, links: DataFrame, limits: Limits = Limits(), may_repeat: bool = False) -> None:
         self._links = links.toDF("basket", "item")
         oversized = self._links.groupBy("basket").count().where(F.col("count") > limits.small_basket)
         large, n_pairs = materialize_measured(oversized, F.expr("coalesce(sum(pow(count, 2)), 0)"))
         self._large_baskets = None
         if n_pairs > limits.negligible_pairs:
             self._large_baskets = large.select("basket")
-            self._large_links = _with_hubs(self._large(self._links, "left_semi").distinct(), limits.signature)
+            if may_repeat:
+                self._links = materialize(self._links.distinct())
+            self._large_links = _with_hubs(self._large(self._links, "left_semi"), limits.signature)
             signature = F.sort_array(F.collect_list("basket")).alias("signature")
             self._signatures = materialize(self._large_links.where("NOT is_hub").groupBy("item").agg(signature))
 

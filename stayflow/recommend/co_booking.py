@@ -18,8 +18,8 @@ def guest_links(booked: DataFrame) -> DataFrame:
 
 
 def guest_overlaps(booked: DataFrame) -> Overlaps:
-    """The overlaps of listings in their guests, from stored bookings or links."""
-    return Overlaps(booked.select("guest_id", "listing_id"))
+    """The overlaps of listings in their guests, from stored bookings."""
+    return Overlaps(booked.select("guest_id", "listing_id"), may_repeat=True)
 
 
 def with_popularity(links: DataFrame, *key: str) -> DataFrame:
@@ -99,7 +99,7 @@ def recommend_with_fallback(booked: DataFrame, listings: DataFrame, top_n: int =
     places = materialize(listings.select("listing_id", "country", "city"))
     targets = places.withColumnRenamed("listing_id", "target_listing_id")
     # Not a semi-join, which the optimizer would move below the ranking, to where a popular target is a hot key.
-    co_booked = top_co_booked(guest_overlaps(stays), top_n).join(targets, "target_listing_id")
+    co_booked = top_co_booked(Overlaps(stays.drop("count")), top_n).join(targets, "target_listing_id")
 
     # One more than needed is enough: a city favourite is lost only if it is the target or has a place already.
     popular = places.dropna().join(stays.groupBy("listing_id").agg(F.sum("count").alias("bookings")), "listing_id")

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stayflow.graph.structure import relabel
 from stayflow.operators.history import as_of_join, timeline
 from stayflow.operators.joins import JoinStep, left_join_chain, lookup, tiled_join
 from stayflow.operators.overlap import Limits, Overlaps
@@ -63,6 +64,19 @@ def test_a_tiled_join_equals_a_plain_join_and_spreads_one_key(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_tiled_join_spreads_a_large_key_that_matches_nothing(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = tiled_join(spark.range(100).selectExpr("id * 0 AS key", "id"), spark.range(1, 3).toDF("key"), ["key"], 8)
+    assert joined.isEmpty()
+    assert "_row" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_relabelling_spreads_edges_that_all_get_the_same_ends(spark, setting, nothing_fits_broadcast):
+    setting("spark.sql.adaptive.enabled", "false")
+    star = materialize(spark.range(1, 5000).selectExpr("id AS item", "0L AS partner"))
+    assert largest_task_share(relabel(star, materialize(spark.range(5000).selectExpr("id", "0L AS label")))) < 0.3
+
+
 def test_a_join_chain_must_match_each_table_to_an_earlier_one(spark):
     with pytest.raises(ValueError, match="earlier table"):
         left_join_chain({"a": spark.range(1), "b": spark.range(1)}, [JoinStep("a"), JoinStep("b", to="c", on=["id"])])
@@ -92,7 +106,7 @@ def test_rows_are_numbered_across_partitions(spark, setting):
     assert_same_rows(rows_of(numbered), [(value, 500 - value) for value in range(500)])
 
 
-def test_timelines_and_as_of_joins_cross_hours_and_days(spark):
+def test_timelines_and_as_of_joins_cross_days(spark):
     start = utc("1969-12-30")
     times = [None, *(start + timedelta(minutes=minute) for minute in sorted(random.Random(0).sample(range(6000), 150)))]
     versions = frame(
@@ -118,7 +132,7 @@ def test_timelines_and_as_of_joins_cross_hours_and_days(spark):
 def test_overlaps_are_exact_by_every_method(spark, small_basket, signature):
     links = random_links(seed=signature, agencies=4)
     repeated = materialize(links_frame(spark, [*links, *sorted(links)[::5]]))
-    overlaps = Overlaps(repeated, Limits(small_basket, signature, negligible_pairs=0))
+    overlaps = Overlaps(repeated, Limits(small_basket, signature, negligible_pairs=0), may_repeat=True)
 
     assert_same_rows(rows_of(top_co_booked(overlaps, 3)), best_partners(links, 3))
     targets = [0, 5, 17, 39, 404]
