@@ -29,10 +29,10 @@ def with_text_ids(answer: DataFrame) -> DataFrame:
     return answer.withColumns({name: to_graph_string(name) for name in answer.columns if name.endswith("listing_id")})
 
 
-def busiest_listing(graph: Graph) -> int | None:
-    """The id of the listing with the most bookings, the smaller one in a tie; ``None`` in an empty graph."""
-    busiest = graph.listings.orderBy(F.desc("total_bookings"), "listing_id").select("listing_id").first()
-    return busiest and busiest.listing_id
+def busiest_listing(listings: DataFrame) -> int | None:
+    """The id of the listing with the most ``total_bookings``, the smaller one in a tie; ``None`` if there is none."""
+    busiest = listings.orderBy(F.desc("total_bookings"), "listing_id").select("listing_id").first()
+    return None if busiest is None else busiest.listing_id
 
 
 def shared_guests(booked: DataFrame, listing_id: ListingId) -> DataFrame:

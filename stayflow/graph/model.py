@@ -24,8 +24,8 @@ class Element(NamedTuple):
     properties: dict[str, str]
 
     def project(self, wide: DataFrame, *extra: str) -> DataFrame:
-        """The element's columns of the wide rows that have its whole key."""
-        properties = [f"{column} AS {name}" for name, column in self.properties.items()]
+        """The key, and the properties that ``wide`` has columns for, of the rows that have the whole key."""
+        properties = [f"{column} AS {name}" for name, column in self.properties.items() if column in wide.columns]
         has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
         return wide.selectExpr(*self.key, *properties, *extra).where(has_key)
 
@@ -167,9 +167,9 @@ class GraphStore:
 
     def replace(self, graph: Graph) -> Graph:
         """Store ``graph`` in place of the one there, and return it as stored. Repeated vertex ids are refused."""
-        with ExitStack() as stack:
+        with ExitStack() as caches:
             for vertices in graph[: len(VERTICES)]:
-                stack.enter_context(cached(vertices))
+                caches.enter_context(cached(vertices))
             violation = check_unique_keys(graph).where("n_duplicates > 0").first()
             if violation:
                 raise DuplicateVertexError(f"{violation.n_duplicates} {violation.label} vertices repeat an id")

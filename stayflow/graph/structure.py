@@ -62,7 +62,7 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Each listing's connected component, named after its smallest listing, with its numbers of listings and guests."""
     most_guests = links.groupBy("listing_id").count().orderBy(F.desc("count"), "listing_id").first()
-    hub = most_guests and most_guests.listing_id
+    hub = None if most_guests is None else most_guests.listing_id
     # A guest only ties their listings together, so each is replaced by one of them, their anchor.
     anchors = materialize(links.groupBy("guest_id").agg(_winner("listing_id", hub, seed=0).alias("partner")))
     edges = lookup(links, anchors, ["guest_id"], "inner").selectExpr("listing_id AS item", "partner")

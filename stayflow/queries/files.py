@@ -65,4 +65,4 @@ def files_to_recommendations(
     warehouse = inputs.warehouse(spark, output)
     warehouse.wide.replace(gold.wide_table(silver.silver_layer(_load_all(warehouse, data_dir), run_date)))
     graph = warehouse.replace_graph()
-    return recommend_brief(graph, busiest_listing(graph))
+    return recommend_brief(graph, busiest_listing(graph.listings))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayflow.graph import communities, lookups, model, structure, walks
 from stayflow.graph.model import Graph, GraphStore
 from stayflow.operators.ranking import DEFAULT_TOP_N
+from stayflow.plans.gold import inventory_of
 from stayflow.queries import inputs
 from stayflow.recommend.co_booking import guest_links
 from stayflow.scratch import materialize
@@ -22,7 +23,7 @@ def graph_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, ids and repeated ids of each vertex label, which decide whether a graph may be stored."""
-    return model.check_unique_keys(inputs.lookup_graph(spark, data_dir))
+    return model.check_unique_keys(inputs.walkable_graph(spark, data_dir, hosts=True))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,47 +46,47 @@ def graph_reload(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of guests, listings, hosts and bookings in the graph."""
-    return lookups.graph_stats(inputs.lookup_graph(spark, data_dir))
+    return lookups.graph_stats(inputs.walkable_graph(spark, data_dir))
 
 
 def recommend_listing(
     spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """What the guests of one listing also booked."""
-    graph = inputs.lookup_graph(spark, data_dir)
-    return lookups.recommend(graph, inputs.target(graph, listing_id), top_n)
+    graph = inputs.walkable_graph(spark, data_dir)
+    return lookups.recommend(graph, inputs.target(graph.listings, listing_id), top_n)
 
 
 def recommend_brief(
     spark: SparkSession, data_dir: str, listing_id: int | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """What the guests of one listing also booked, without the capacity of each."""
-    graph = inputs.lookup_graph(spark, data_dir)
-    return lookups.recommend_brief(graph, inputs.target(graph, listing_id), top_n)
+    graph = inputs.walkable_graph(spark, data_dir)
+    return lookups.recommend_brief(graph, inputs.target(graph.listings, listing_id), top_n)
 
 
 def listing_details(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """One listing with its host."""
-    graph = inputs.lookup_graph(spark, data_dir, store_edges=False)
-    return lookups.listing_details(graph, inputs.target(graph, listing_id))
+    graph = inputs.inventory_graph(spark, data_dir, hosts=True)
+    return lookups.listing_details(graph, inputs.target(graph.listings, listing_id))
 
 
 def top_listings_in_city(
     spark: SparkSession, data_dir: str, city: str = "PORT", top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """The most booked listings of the cities whose name contains a term."""
-    return lookups.top_listings_in_city(inputs.lookup_graph(spark, data_dir, store_edges=False), city, top_n)
+    return lookups.top_listings_in_city(inputs.inventory_graph(spark, data_dir), city, top_n)
 
 
 def top_hosts(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, by_host_id: bool = False) -> DataFrame:
     """The hosts whose listings are booked most."""
-    return lookups.top_hosts(inputs.lookup_graph(spark, data_dir, store_edges=False), top_n, by_host_id)
+    return lookups.top_hosts(inputs.inventory_graph(spark, data_dir, hosts=True), top_n, by_host_id)
 
 
 def listing_details_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the detail record of every booked listing, for a service to read by id."""
     table = Table(spark, f"{inputs.output_folder(spark, output)}/serving/listing_details")
-    records = lookups.listing_details_all(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    records = lookups.listing_details_all(inputs.inventory_graph(spark, data_dir, hosts=True))
     return table.replace(records.sortWithinPartitions("listing_id"))
 
 
@@ -96,8 +97,8 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_hop_distances(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """The distance of every vertex from one listing."""
-    graph = inputs.lookup_graph(spark, data_dir)
-    return structure.hop_distances(graph, inputs.target(graph, listing_id))
+    graph = inputs.walkable_graph(spark, data_dir)
+    return structure.hop_distances(graph, inputs.target(graph.listings, listing_id))
 
 
 def graph_dense_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -112,8 +113,8 @@ def listing_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_random_walk(spark: SparkSession, data_dir: str, listing_id: int | None = None) -> DataFrame:
     """How closely each listing is tied to one listing over paths of many hops."""
-    graph = inputs.lookup_graph(spark, data_dir)
-    return walks.related_by_walk(guest_links(graph.booked), inputs.target(graph, listing_id))
+    booked = materialize(inputs.stays(spark, data_dir).select("guest_id", "listing_id"))
+    return walks.related_by_walk(guest_links(booked), inputs.target(inventory_of(booked), listing_id))
 
 
 def listing_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,13 @@ def runs(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DAT
     yield run_dates[-1], staging
 
 
-def wide_table(spark: SparkSession, data_dir: str, loaded_by: date | None = None) -> DataFrame:
-    """The wide table straight from staging. A join whose columns go unused is dropped by the optimizer."""
-    return gold.wide_table(silver.silver_layer(Staging(spark, data_dir, loaded_by).sources(), RUN_DATE))
+def _silver(staging: Staging, *names: str, hosts: bool) -> dict[str, DataFrame]:
+    return silver.silver_layer(staging.sources(*names, *(["hosts"] if hosts else [])), RUN_DATE)
+
+
+def wide_table(spark: SparkSession, data_dir: str, loaded_by: date | None = None, hosts: bool = True) -> DataFrame:
+    """The wide table straight from staging, with or without the columns that come from ``hosts``."""
+    return gold.wide_table(_silver(Staging(spark, data_dir, loaded_by), "bookings", "listings", hosts=hosts))
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +59,21 @@ def links(spark: SparkSession, data_dir: str, loaded_by: date | None = None) ->
     return guest_links(stays(spark, data_dir, loaded_by))
 
 
-def lookup_graph(spark: SparkSession, data_dir: str, store_edges: bool = True) -> Graph:
-    """The graph without properties on its edges, which no lookup needs, so that no booking is joined to anything.
-
-    A job that never walks the booking edges saves writing them with ``store_edges=False``.
-    """
-    booked = stays(spark, data_dir).select("guest_id", "listing_id")
-    booked = materialize(booked) if store_edges else booked
-    records = silver.silver_layer(Staging(spark, data_dir).sources("listings", "hosts"), RUN_DATE)
+def _graph(booked: DataFrame, data_dir: str, hosts: bool) -> Graph:
+    records = _silver(Staging(booked.sparkSession, data_dir), "listings", hosts=hosts)
     return Graph.from_edges(booked, materialize(gold.booked_inventory({"bookings": booked, **records})))
 
 
-def target(graph: Graph, listing_id: int | None) -> ListingId:
+def walkable_graph(spark: SparkSession, data_dir: str, hosts: bool = False) -> Graph:
+    """The graph with stored booking edges. Edges have no properties, and ``hosts`` have theirs only if asked for."""
+    return _graph(materialize(stays(spark, data_dir).select("guest_id", "listing_id")), data_dir, hosts)
+
+
+def inventory_graph(spark: SparkSession, data_dir: str, hosts: bool = False) -> Graph:
+    """The same graph for jobs that read only its listings and hosts, and so need not store the booking edges."""
+    return _graph(stays(spark, data_dir), data_dir, hosts)
+
+
+def target(inventory: DataFrame, listing_id: int | None) -> ListingId:
     """The given listing, or else the busiest."""
-    return busiest_listing(graph) if listing_id is None else listing_id
+    return busiest_listing(inventory) if listing_id is None else listing_id

@@ -23,7 +23,7 @@ def recommend_all(
     spark: SparkSession, data_dir: str, output: str | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Store the recommendations of every listing, for a service to read by listing."""
-    rows = co_booking.recommend_all(inputs.lookup_graph(spark, data_dir), top_n)
+    rows = co_booking.recommend_all(inputs.walkable_graph(spark, data_dir), top_n)
     return Table(spark, _serving(spark, output, "by_listing")).replace(
         rows.sortWithinPartitions("target_listing_id", "rank")
     )
@@ -31,7 +31,7 @@ def recommend_all(
 
 def recommend_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each listing's recommendations as one line of JSON."""
-    documents = to_documents(co_booking.recommend_all(inputs.lookup_graph(spark, data_dir)))
+    documents = to_documents(co_booking.recommend_all(inputs.walkable_graph(spark, data_dir)))
     return index_documents(Table(spark, _serving(spark, output, "documents"), "text").replace(documents))
 
 
@@ -66,7 +66,7 @@ def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of cities that draw the same guests, against what chance would give."""
-    return patterns.city_affinity(inputs.wide_table(spark, data_dir))
+    return patterns.city_affinity(inputs.wide_table(spark, data_dir, hosts=False))
 
 
 def frequent_listing_sets(spark: SparkSession, data_dir: str, min_support: int = 5) -> DataFrame:
@@ -81,22 +81,22 @@ def approx_similar_guests(spark: SparkSession, data_dir: str, min_jaccard: float
 
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for recommendations."""
-    return RequestDesk(inputs.lookup_graph(spark, data_dir)).recommendations(Staging(spark, data_dir).requests())
+    return RequestDesk(inputs.walkable_graph(spark, data_dir)).recommendations(Staging(spark, data_dir).requests())
 
 
 def listing_details_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request for a listing's details."""
-    desk = RequestDesk(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    desk = RequestDesk(inputs.inventory_graph(spark, data_dir, hosts=True))
     return desk.listing_details(Staging(spark, data_dir).requests())
 
 
 def city_search_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged city search."""
-    desk = RequestDesk(inputs.lookup_graph(spark, data_dir, store_edges=False))
+    desk = RequestDesk(inputs.inventory_graph(spark, data_dir))
     return desk.city_searches(Staging(spark, data_dir).requests())
 
 
 def top_listings_for_cities(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The most booked listings for every search term ever logged, from which a service can warm its cache."""
-    graph = inputs.lookup_graph(spark, data_dir, store_edges=False)
+    graph = inputs.inventory_graph(spark, data_dir)
     return requests.top_listings_for_cities(graph, Staging(spark, data_dir).requests(), top_n)

@@ -9,17 +9,17 @@ from stayflow.reports import olap, people, revenue, sketches
 
 def olap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, bookings and mean price by city, by country and in total."""
-    return olap.olap_rollup(wide_table(spark, data_dir))
+    return olap.olap_rollup(wide_table(spark, data_dir, hosts=False))
 
 
 def olap_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and revenue of each room type within each property type."""
-    return olap.olap_drill_down(wide_table(spark, data_dir))
+    return olap.olap_drill_down(wide_table(spark, data_dir, hosts=False))
 
 
 def olap_slice(spark: SparkSession, data_dir: str, status: str = CONFIRMED) -> DataFrame:
     """Revenue of one booking status by city and property type."""
-    return olap.olap_slice(wide_table(spark, data_dir), status)
+    return olap.olap_slice(wide_table(spark, data_dir, hosts=False), status)
 
 
 def olap_dice(
@@ -36,12 +36,12 @@ def olap_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def olap_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of short, medium and long stays in columns, by property type."""
-    return olap.olap_pivot(wide_table(spark, data_dir))
+    return olap.olap_pivot(wide_table(spark, data_dir, hosts=False))
 
 
 def monthly_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly confirmed revenue against its country and against the month before."""
-    return revenue.monthly_city_revenue(wide_table(spark, data_dir))
+    return revenue.monthly_city_revenue(wide_table(spark, data_dir, hosts=False))
 
 
 def cancellations_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every guest's volume, spend, active period and favourites."""
-    return people.guest_profiles(wide_table(spark, data_dir))
+    return people.guest_profiles(wide_table(spark, data_dir, hosts=False))
 
 
 def approx_guest_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def approx_guest_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct guests of each country over the last 28 days, for each day."""
-    return sketches.rolling_guests(wide_table(spark, data_dir))
+    return sketches.rolling_guests(wide_table(spark, data_dir, hosts=False))
 
 
 def approx_booking_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of confirmed booking values by property type and stay length."""
-    return sketches.booking_value_quantiles(wide_table(spark, data_dir))
+    return sketches.booking_value_quantiles(wide_table(spark, data_dir, hosts=False))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings, hosts, guests and cities that hold a large share of all bookings."""
-    return sketches.heavy_keys(wide_table(spark, data_dir))
+    return sketches.heavy_keys(wide_table(spark, data_dir, hosts=False))

@@ -63,6 +63,6 @@ def stream_co_booking_counts(spark: SparkSession, data_dir: str, output: str | N
 
 def stream_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the answer to each arriving request, and list every request's outcome."""
-    desk = RequestDesk(inputs.lookup_graph(spark, data_dir))
+    desk = RequestDesk(inputs.walkable_graph(spark, data_dir, hosts=True))
     requests = deliveries(Staging(spark, data_dir).requests(), "requested_at", _REQUEST_CUTS)
     return replay(RequestAnswers(spark, inputs.output_folder(spark, output), desk), {"requests": requests})

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from stayflow.operators.incremental import newer_rows
-from stayflow.queries import inputs, recommendations, reports
+from stayflow.queries import inputs, recommendations
+from stayflow.reports.olap import olap_rollup
 from stayflow.sources.tables import KeyedTable, Table
 
 
@@ -19,7 +20,7 @@ def whole_plan_text(setting):
 
 
 def test_a_report_that_needs_no_host_reads_none(spark, messy_dir):
-    plan = plan_of(reports.olap_rollup(spark, messy_dir))
+    plan = plan_of(olap_rollup(inputs.wide_table(spark, messy_dir)))
     assert "raw_listings" in plan and "raw_hosts" not in plan
 
 

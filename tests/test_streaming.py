@@ -128,7 +128,7 @@ def test_csv_files_are_taken_in_once(spark, messy_dir, tmp_path):
 
 
 def test_requests_are_answered_in_full_and_once(spark, messy_dir, tmp_path):
-    desk, requests = RequestDesk(inputs.lookup_graph(spark, messy_dir)), messy_requests()
+    desk, requests = RequestDesk(inputs.walkable_graph(spark, messy_dir, hosts=True)), messy_requests()
     for delivery, rows in enumerate([requests[60:], requests[:100]]):
         frame(spark, rows, REQUESTS).coalesce(1).write.parquet(f"{tmp_path}/landing/{delivery}")
         job = RequestAnswers(spark, f"{tmp_path}/job", desk)
