@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayflow.graph.structure import relabel
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import Overlaps, both_directions
-from stayflow.scratch import materialize, materialize_measured
+from stayflow.scratch import materialize
 
 
 def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, downwards: bool) -> DataFrame:
@@ -47,8 +47,9 @@ def listing_communities(links: DataFrame, min_shared: int = 2, levels: int = 3,
     along links, so no community spans listings that no path joins. The same input gives the same split.
     """
     pairs = Overlaps(links).at_least(min_shared).withColumnRenamed("shared", "weight")
-    edges, total_weight = materialize_measured(both_directions(pairs), F.sum("weight"))
+    edges = materialize(both_directions(pairs))
     listings = members = _alone(edges)
+    (total_weight,) = members.agg(F.sum("degree")).first()
     for level in range(levels):
         if level:
             merged = relabel(edges, members.select("item", "community")).groupBy("item", "partner")

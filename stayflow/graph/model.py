@@ -1,6 +1,5 @@
 """The property graph ``(Guest)-[BOOKED]->(Listing)-[HOSTED_BY]->(Host)``, as five tables."""
 
-from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.common import to_graph_string
 from stayflow.operators.stacking import stack, summarize_each
 from stayflow.plans.gold import inventory_of
-from stayflow.scratch import cached, materialize
+from stayflow.scratch import materialize
 from stayflow.session import in_parallel
 from stayflow.sources.tables import Table
 
@@ -167,15 +166,12 @@ class GraphStore:
 
     def replace(self, graph: Graph) -> Graph:
         """Store ``graph`` in place of the one there, and return it as stored. Repeated vertex ids are refused."""
-        with ExitStack() as caches:
-            for vertices in graph[: len(VERTICES)]:
-                caches.enter_context(cached(vertices))
-            violation = check_unique_keys(graph).where("n_duplicates > 0").first()
-            if violation:
-                raise DuplicateVertexError(f"{violation.n_duplicates} {violation.label} vertices repeat an id")
-            version = max(set.union(*self._versions()), default=-1) + 1
-            writes = [partial(table.replace, rows, version) for table, rows in zip(self.tables.values(), graph)]
-            return Graph(*in_parallel(self.spark, *writes))
+        violation = check_unique_keys(graph).where("n_duplicates > 0").first()
+        if violation:
+            raise DuplicateVertexError(f"{violation.n_duplicates} {violation.label} vertices repeat an id")
+        version = max(table.next_version() for table in self.tables.values())
+        writes = [partial(table.replace, rows, version) for table, rows in zip(self.tables.values(), graph)]
+        return Graph(*in_parallel(self.spark, *writes))
 
     def read(self) -> Graph:
         """The graph of the last reload that finished."""

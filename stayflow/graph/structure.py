@@ -15,7 +15,7 @@ from stayflow.graph.lookups import ListingId, is_listing
 from stayflow.graph.model import GUEST, HOST, LISTING, Graph
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import both_directions
-from stayflow.scratch import materialize, materialize_measured
+from stayflow.scratch import materialize
 
 SIDES = ("guest_id", "listing_id")
 
@@ -48,8 +48,8 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
         steps.append(labels)
         contracted = relabel(edges, labels).where("item != partner")
         ordered = contracted.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
-        edges, remaining = materialize_measured(ordered.distinct())
-        if not remaining:
+        edges = materialize(ordered.distinct())
+        if edges.isEmpty():
             break
 
     labels = steps.pop()
@@ -94,8 +94,8 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
     for here, there in cycle([("listing_id", "party"), ("party", "listing_id")]):
         reached = lookup(edges, rings[-1], [here], "left_semi").select(there).distinct()
         # Edges run between listings and parties only, so a neighbour is either new or in the ring before.
-        ring, size = materialize_measured(reached.join(rings[-2], there, "left_anti") if len(rings) > 1 else reached)
-        if not size:
+        ring = materialize(reached.join(rings[-2], there, "left_anti") if len(rings) > 1 else reached)
+        if ring.isEmpty():
             break
         rings.append(ring)
 
@@ -131,8 +131,8 @@ def dense_core(links: DataFrame, k: int = 5) -> DataFrame:
             .where("full_degree > 0")
         )
         degrees[side] = degrees[side].where(~is_weak)
-        degrees[other], weakened = materialize_measured(lowered, F.count_if(is_weak))
-        if not weakened:
+        degrees[other] = materialize(lowered)
+        if degrees[other].where(is_weak).isEmpty():
             break
 
     guests, listings = (

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.scratch import materialize_measured
+from stayflow.scratch import materialize
 from stayflow.session import shuffle_partitions
 
 # How many of the most frequent keys a lookup spreads out. Any other key holds under 0.4% of the rows.
@@ -78,8 +78,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
         F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _height"),
         F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _width"),
     )
-    grids, n_large_keys = materialize_measured(shapes.where("_height > 1 OR _width > 1"))
-    if n_large_keys:
+    grids = materialize(shapes.where("_height > 1 OR _width > 1"))
+    if not grids.isEmpty():
         height, width = F.expr("greatest(_height, 1)"), F.expr("greatest(_width, 1)")
         across = one_part(height, left.columns).alias("_row"), each_part(width).alias("_column")
         down = each_part(height).alias("_row"), one_part(width, right.columns).alias("_column")

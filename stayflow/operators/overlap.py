@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stayflow.operators.joins import lookup, spread, tiled_join
 from stayflow.operators.ranking import top_k_per_group
-from stayflow.scratch import materialize, materialize_measured
+from stayflow.scratch import materialize
 
 
 class Limits(NamedTuple):
@@ -64,8 +64,8 @@ class Overlaps:
 
     def __init__(self, links: DataFrame, limits: Limits = Limits(), may_repeat: bool = False) -> None:
         self._links = links.toDF("basket", "item")
-        oversized = self._links.groupBy("basket").count().where(F.col("count") > limits.small_basket)
-        large, n_pairs = materialize_measured(oversized, F.expr("coalesce(sum(pow(count, 2)), 0)"))
+        large = materialize(self._links.groupBy("basket").count().where(F.col("count") > limits.small_basket))
+        (n_pairs,) = large.selectExpr("coalesce(sum(pow(count, 2)), 0)").first()
         self._large_baskets = None
         if n_pairs > limits.negligible_pairs:
             self._large_baskets = large.select("basket")

@@ -15,7 +15,7 @@ from stayflow.operators.ranking import DEFAULT_TOP_N, top_k, top_k_per_group
 from stayflow.operators.search import substring_matches
 from stayflow.recommend.co_booking import describe, guest_overlaps, top_co_booked
 from stayflow.recommend.publishing import KEEP_JSON_NULLS
-from stayflow.scratch import materialize, materialize_measured
+from stayflow.scratch import materialize
 from stayflow.session import in_parallel
 
 # The routes that take a result size, and those for which an empty answer means that nothing was found.
@@ -40,9 +40,8 @@ def _answer_in_order(calls: DataFrame, argument: str, rank: Callable[[DataFrame,
     """
     calls = calls.where(f"{argument} IS NOT NULL AND top_n > 0")
     calls = calls.withColumn("outsized", F.col("top_n") > _ORDINARY_TOP_N)
-    wanted = calls.groupBy(argument, "outsized").agg(F.max("top_n").alias("top_n"))
-    depths = F.expr("array(max(if(outsized, 0, top_n)), max(top_n))")
-    questions, (ordinary, deepest) = materialize_measured(wanted, depths)
+    questions = materialize(calls.groupBy(argument, "outsized").agg(F.max("top_n").alias("top_n")))
+    ordinary, deepest = questions.selectExpr("max(if(outsized, 0, top_n))", "max(top_n)").first()
 
     def serve(group: str, depth: int) -> DataFrame:
         answers = materialize(rank(questions.where(group).drop("outsized"), depth))

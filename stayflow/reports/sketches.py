@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CONFIRMED, has_status
 from stayflow.reports.olap import CUBE_KEYS, grouping_level
-from stayflow.scratch import materialize_measured
+from stayflow.scratch import materialize
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB.
 _REGISTER_BITS = 14
@@ -60,13 +60,11 @@ def heavy_keys(wide: DataFrame, min_share: float = 0.004) -> DataFrame:
     A first pass keeps ``2 / min_share`` counters per dimension and cannot miss a heavy key. A second pass counts just
     those candidates. Neither shuffles the keys.
     """
-    keys, all_bookings = materialize_measured(
-        wide.select(*(F.col(name).cast("string") for name in HEAVY_KEY_DIMENSIONS))
-    )
+    keys = materialize(wide.select(*(F.col(name).cast("string") for name in HEAVY_KEY_DIMENSIONS)))
+    all_bookings = keys.count()
     frequent = keys.freqItems(list(HEAVY_KEY_DIMENSIONS), min_share / 2).toDF(*HEAVY_KEY_DIMENSIONS)
-    candidates = frequent.unpivot([], None, "dimension", "keys").select(
-        "dimension", F.explode("keys").alias("key_value")
-    )
+    lists = frequent.unpivot([], None, "dimension", "keys")
+    candidates = lists.select("dimension", F.explode("keys").alias("key_value"))
     return (
         keys.unpivot([], None, "dimension", "key_value")
         .join(F.broadcast(candidates), ["dimension", "key_value"], "left_semi")

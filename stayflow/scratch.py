@@ -5,10 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.files import TemporaryFolder
 
@@ -47,21 +45,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. The copy belongs to their session, or to ``spark`` if given.
 
     Unlike ``checkpoint()``, a Parquet copy tells Spark its true size, so later joins can be planned on it.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-    """Materialize ``rows`` and take one aggregate of them, by default their number, in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")))
-    return stored, observation.get["value"]
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -27,7 +27,8 @@ class RequestAnswers(StreamJob):
         return stream.withWatermark("requested_at", self._max_delay).dropDuplicatesWithinWatermark(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(self._desk.responses(materialize(batch)), batch_id)
+        # The batch's own session has adaptive execution turned off, as every stateful stream's has.
+        self.output.append(self._desk.responses(materialize(batch, self.spark)), batch_id)
 
     def result(self) -> DataFrame:
         return outcomes(self.output.read())
