@@ -26,9 +26,10 @@ def neighbours_of(edges) -> dict:
 def distances(neighbours: dict, start) -> dict:
     hops, queue = {start: 0}, [start]
     for vertex in queue:
-        for other in neighbours[vertex] - hops.keys():
-            hops[other] = hops[vertex] + 1
-            queue.append(other)
+        for other in neighbours[vertex]:
+            if other not in hops:
+                hops[other] = hops[vertex] + 1
+                queue.append(other)
     return hops
 
 
