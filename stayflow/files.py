@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames lack. They go through Hadoop, so any storage Spark reads will do."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that does not exist yet, and return its full address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``. It goes away on ``release``, or when the application ends."""
 

@@ -17,10 +17,15 @@ _LEAST_ROWS_PER_SALT = 16
 TILE_ROWS = 512
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def one_part(parts: Column, columns: Sequence[str]) -> Column:
@@ -39,7 +44,12 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", spread_by: Sequence[str] | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` that has few rows per key.
 
@@ -48,16 +58,21 @@ def lookup(
     is a hash of ``spread_by``, the columns that identify a row: all by default, but naming a row id lets unused ones
     be pruned. A key that is itself the row id cannot be hot, and is not salted.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If a column of the table already says how many rows
+    each key has, naming it as ``frequency`` saves counting them.
     """
     key = list(key)
     spread_by = [name for name in spread_by or rows.columns if name not in key]
     if not spread_by or fits_broadcast(table):
         return rows.join(table, key, how)
 
-    counts = rows.groupBy(*key).agg(F.expr(f"ceil(count(*) / {_LEAST_ROWS_PER_SALT}) AS _parts")).where("_parts > 1")
-    frequent = counts.orderBy(F.desc("_parts"), *key).limit(HOT_KEYS)
-    hot = F.broadcast(frequent.select(F.struct(*key).alias("_hot"), "_parts"))
+    if frequency:
+        counts = table.select(*key, F.col(frequency).alias("_rows"))
+    else:
+        counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(f"_rows > {_LEAST_ROWS_PER_SALT}").orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
+    salts = F.expr(f"ceil(_rows / {_LEAST_ROWS_PER_SALT}) AS _parts")
+    hot = F.broadcast(frequent.select(F.struct(*key).alias("_hot"), salts))
     is_hot = F.struct(*key) == F.col("_hot")
     # Up to several salts per partition, because salts are hashed to partitions and some of them collide.
     parts = F.expr(f"least(coalesce(_parts, 1), {4 * shuffle_partitions(rows.sparkSession)})")

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.files import TemporaryFolder
+from stayflow.session import temporary_setting
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder] = ContextVar("block_folder")
@@ -51,7 +55,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike ``checkpoint()``, a Parquet copy tells Spark its true size, so later joins can be planned on it.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(rows, spark, scratch_path(spark, "rows"))
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose first argument is a DataFrame: store its result, and free the steps that led to it.
+
+    The shuffle files of a step go as soon as it ends, so the job needs disk for its largest step, not for their sum.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "result")
+        with short_lived_scratch(spark), temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            return _store(job(rows, *arguments, **options), spark, path)
+
+    return run
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
