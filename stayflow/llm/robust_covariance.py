@@ -1,9 +1,9 @@
 """Minimum-covariance-determinant estimates for any number of groups at once, in plain Spark SQL.
 
-From each of two starts, concentration steps (Rousseeuw and Van Driessen, 1999) replace a group's estimate by the mean
-and covariance of its nearest rows, until the determinant stops falling. The better result is then reweighted. A fixed
-diagonal is added to every covariance (Boudt et al., 2020), so that constant features and masses of copies leave it
-invertible.
+A concentration step (Rousseeuw and Van Driessen, 1999) replaces a group's estimate by the mean and covariance of its
+nearest rows. Several starts take two steps each. The one with the least determinant goes on until that stops falling,
+and is then reweighted. A fixed diagonal is added to every covariance (Boudt et al., 2020), so that constant features
+and masses of copies leave it invertible.
 
 Every step is one aggregation over all rows, combined before the shuffle, so a group may be of any size. A model is
 a row with the mean ``m_i`` and the Cholesky factor ``l_i_j`` of the covariance; points have the columns ``x_i``.
@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import lookup
+from stayflow.operators.ranking import top_k_per_group
 from stayflow.scratch import materialize
 
 # Rows are ranked in bins of 3% of their squared distance; the bin on the edge of the subset counts in part.
 _BINS_PER_LOG_UNIT = 32
+_TRIAL_STEPS = 2
 _REWEIGHTING_SHARE = 0.975
-_NORMAL_INTERQUARTILE_RANGE = 1.349
+_NORMAL_QUARTILE = 0.6745
 _MODELS_PER_FILE = 100_000
 
 
@@ -34,29 +36,36 @@ class RobustCovariance:
     Attributes:
         least_spreads: For each feature, the standard deviation that is added to every estimate.
         support: The share of a group's rows whose covariance determinant is minimised; at least a half.
-        tolerance: The fall in the log determinant below which a start has converged.
+        tolerance: The fall in the log determinant below which an estimate has converged.
+        random_starts: The starts from a few pseudo-random rows, besides the one from the medians.
     """
 
     least_spreads: Sequence[float]
     support: float = 0.6
     tolerance: float = 0.01
+    random_starts: int = 12
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One model per stratum, with its ``log_det``."""
-        models = materialize(self._starts(points))
-        n_files = models.count() // _MODELS_PER_FILE + 1
+        medians = materialize(self._median_start(points))
+        n_files = medians.count() // _MODELS_PER_FILE + 1
+
+        def stored(models: DataFrame) -> DataFrame:
+            return materialize(models.repartition(n_files))
+
+        models = medians.unionByName(self._random_starts(points))
+        for _ in range(_TRIAL_STEPS):
+            models = self._concentrate(points, stored(models))
+        models = stored(_best(models, "struct(log_det, start)").withColumn("moving", F.lit(True)))
         while not (moving := models.where("moving")).isEmpty():
             stepped = self._concentrate(points, moving).withColumn("moving", F.lit(True))
             # A step must beat the model before it by the tolerance, and determinants have a floor, so this ends.
             contest = stepped.unionByName(models.withColumn("moving", F.lit(False)))
-            handicapped = f"log_det + IF(moving, {self.tolerance}D, 0)"
-            models = materialize(_best(contest, ["stratum", "start"], handicapped).repartition(n_files))
+            models = stored(_best(contest, f"log_det + IF(moving, {self.tolerance}D, 0)"))
 
-        raw = _best(models, ["stratum"], "struct(log_det, start)").drop("start", "moving")
-        scored = self.with_distance(points, materialize(raw.repartition(n_files)))
+        scored = self.with_distance(points, models)
         regular = scored.where(F.col("squared_distance") <= chi_square_quantile(_REWEIGHTING_SHARE, len(self._axes)))
-        reweighted = self._estimate(regular.groupBy("stratum").agg(*self._sums()), ["stratum"], _REWEIGHTING_SHARE)
-        return materialize(reweighted.repartition(n_files))
+        return stored(self._estimate(regular.groupBy("stratum").agg(*self._sums()), ["stratum"], _REWEIGHTING_SHARE))
 
     def with_distance(self, points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
         """Join points to the models of their stratum, and add the squared Mahalanobis distance."""
@@ -81,18 +90,23 @@ class RobustCovariance:
     def _sums(self) -> list:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
 
-    def _starts(self, points: DataFrame) -> DataFrame:
-        """The classical estimate, and the medians with the interquartile ranges as a diagonal covariance."""
+    def _median_start(self, points: DataFrame) -> DataFrame:
+        """The medians, with spreads from the nearer quartile, which outliers on one side cannot move."""
         quartiles = [F.expr(f"percentile_approx(x_{i}, array(0.25, 0.5, 0.75), 200) AS q_{i}") for i in self._axes]
-        summary = materialize(points.groupBy("stratum").agg(*self._sums(), *quartiles))
         diagonal = [
-            f"pow((q_{i}[2] - q_{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}, 2) * {int(i == j)} AS c_{i}_{j}"
+            f"pow(least(q_{i}[2] - m_{i}, m_{i} - q_{i}[0]) / {_NORMAL_QUARTILE}, 2) * {int(i == j)} AS c_{i}_{j}"
             for j, i in combinations_with_replacement(self._axes, 2)
         ]
-        medians = summary.selectExpr("stratum", *(f"q_{i}[1] AS m_{i}" for i in self._axes), *diagonal)
-        classical = self._estimate(summary, ["stratum"], share=1).withColumn("start", F.lit("mean"))
-        starts = classical.union(self._factorize(medians, ["stratum"]).withColumn("start", F.lit("median")))
-        return starts.withColumns({"log_det": F.lit(math.inf), "moving": F.lit(True)})
+        medians = [f"q_{i}[1] AS m_{i}" for i in self._axes]
+        estimates = points.groupBy("stratum").agg(*quartiles).selectExpr("stratum", "-1 AS start", *medians, *diagonal)
+        return self._factorize(estimates, ["stratum", "start"])
+
+    def _random_starts(self, points: DataFrame) -> DataFrame:
+        """Estimates from the fewest rows that span the features, so that some are likely to hold no outlier."""
+        n_drawn = self.random_starts * (len(self._axes) + 1)
+        drawn = top_k_per_group(points, ["stratum"], [F.xxhash64("row_id")], n_drawn)
+        subsets = drawn.groupBy("stratum", (F.col("rank") % self.random_starts).alias("start"))
+        return self._estimate(subsets.agg(*self._sums()), ["stratum", "start"], share=1)
 
     def _concentrate(self, points: DataFrame, models: DataFrame) -> DataFrame:
         """The estimates from the ``support`` of rows that lie nearest to each model."""
@@ -126,9 +140,10 @@ class RobustCovariance:
         return estimates.selectExpr(*key, *(f"m_{i}" for i in self._axes), *factor, f"{log_det} AS log_det")
 
 
-def _best(models: DataFrame, key: Sequence[str], loss: str) -> DataFrame:
-    fields = ", ".join(name for name in models.columns if name not in key)
-    return models.groupBy(*key).agg(F.expr(f"min_by(struct({fields}), {loss}) AS best")).select(*key, "best.*")
+def _best(models: DataFrame, loss: str) -> DataFrame:
+    fields = ", ".join(name for name in models.columns if name != "stratum")
+    best = models.groupBy("stratum").agg(F.expr(f"min_by(struct({fields}), {loss}) AS best"))
+    return best.select("stratum", "best.*")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
