@@ -6,8 +6,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_bookings", "raw_listings", "raw_hosts", "bookings_csv", "listings_csv", "hosts_csv", "api_requests")
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
@@ -15,9 +13,8 @@ def connect(data_dir: str):
     """A DuckDB connection with a view for each input table."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
