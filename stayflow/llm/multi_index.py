@@ -34,17 +34,18 @@ class MultiIndex:
     def train(cls, sample: np.ndarray, n_cells: int, min_cosine: float, target_recall: float) -> Self:
         """Fit about ``n_cells`` cells to a sample of unit vectors, and set the slack that reaches the target recall.
 
-        Recall is measured on the hardest pairs: sample vectors with partners at exactly ``min_cosine``. Two vectors
-        are found if either visits the other's cell.
+        Recall is measured on the hardest pairs: vectors that the codebooks have not seen, with partners at exactly
+        ``min_cosine``. Two vectors are found if either visits the other's cell.
         """
         random = np.random.default_rng(0)
         size = max(min(math.ceil(math.sqrt(n_cells)), len(sample) // _SAMPLES_PER_CODEWORD), 1)
-        first, second = (_k_means(half, size, random) for half in _halves(sample))
+        fitted, held_out = sample[len(sample) // 4 :], sample[: len(sample) // 4 + 1]
+        first, second = (_k_means(half, size, random) for half in _halves(fitted))
         index = cls((first, second), slack=0.0)
 
         needed = []
         for _ in range(_CALIBRATION_PAIRS // _ROWS_PER_PRODUCT):
-            vectors, partners = _borderline_pairs(sample, min_cosine, random)
+            vectors, partners = _borderline_pairs(held_out, min_cosine, random)
             own, other = index._distances(vectors), index._distances(partners)
             needed.append(np.minimum(_detour(own, other), _detour(other, own)))
         return replace(index, slack=float(np.quantile(np.concatenate(needed), target_recall, method="higher")))
