@@ -161,35 +161,45 @@ def _names(element: Element) -> set[str]:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """The elements that are, or lie in, furniture.
+    """The elements that are, or lie in, furniture. The title in an article's own header is not among them."""
+    around_main, around_title = _around_first(page, "main") | _around_first(page, "body"), _around_first(page, "h1")
 
-    A form or a class name may wrap the whole page. So neither counts on an element around ``<main>``, nor, headers
-    aside, on one around the first main heading.
-    """
-    furniture: set[Element] = set()
-    for element in page.elements:
-        if element.parent in furniture or _is_marked_as_furniture(element):
-            furniture.add(element)
-
-    def around_first(tag: str) -> set[Element]:
-        element = next((found for found in page.elements if found.tag == tag and found not in furniture), None)
-        ancestors = set()
-        while element:
-            ancestors.add(element)
-            element = element.parent
-        return ancestors
+    def is_named_as_furniture(element: Element) -> bool:
+        # A form or a class name may wrap the whole page, which its holding the main part or the title gives away.
+        if element in around_main:
+            return False
+        if element in around_title:
+            return bool(_names(element) & _HEADER_WORDS)
+        return element.tag == "form" or bool(_names(element) & _FURNITURE_WORDS)
 
-    around_main, around_heading = around_first("main") | around_first("body"), around_first("h1")
+    furniture, in_article, in_own_header = set(), set(), set()
     for element in page.elements:
-        if element in furniture or element in around_main:
+        if element.parent in in_own_header and element.tag == "h1":
             continue
-        words = _HEADER_WORDS if element in around_heading else _FURNITURE_WORDS
-        is_form = element.tag == "form" and element not in around_heading
-        if element.parent in furniture or is_form or _names(element) & words:
+        if element.parent in furniture or _is_marked_as_furniture(element) or is_named_as_furniture(element):
             furniture.add(element)
+            is_header = element.parent in in_article and "header" in {element.tag, *_names(element)}
+            if is_header or element.parent in in_own_header:
+                in_own_header.add(element)
+        elif element.tag in ("article", "main") or element.parent in in_article:
+            in_article.add(element)
     return furniture
 
 
+def _around_first(page: Page, tag: str) -> set[Element]:
+    """The first element with this tag outside all marked furniture, and its ancestors."""
+    marked, ancestors = set(), set()
+    for element in page.elements:
+        if element.parent in marked or _is_marked_as_furniture(element):
+            marked.add(element)
+        elif element.tag == tag:
+            while element:
+                ancestors.add(element)
+                element = element.parent
+            break
+    return ancestors
+
+
 def _is_marked_as_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return True

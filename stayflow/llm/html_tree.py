@@ -1,7 +1,7 @@
-"""The blocks of text in a web page, and the elements around them. Any markup is accepted, in time linear in its size."""
+"""The blocks of text in a web page, and the elements around them. Any markup is accepted, and read in linear time."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,6 +13,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that are often left open around blocks, so that their end tag must not end those.
+_FORMATTING_TAGS = frozenset("a b big code em font i s small strong tt u".split())
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -75,7 +77,7 @@ class _PageBuilder:
     def __init__(self) -> None:
         self._current = Element("html")
         self._current.block = self._current
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         self._in_block = False
         self.page = Page([self._current], [])
 
@@ -102,14 +104,16 @@ class _PageBuilder:
         element.block = element if is_block else parent.block
         self.page.elements.append(element)
         self._current = element
-        self._open[tag] += 1
+        self._open[tag].append(element)
         if attribute_text == "/" or attribute_text.endswith((" /", '"/', "'/")):
             self.close(tag)
 
     def close(self, tag: str) -> None:
         self._in_block &= tag not in BLOCK_TAGS
-        staying_open = max(self._open[tag] - 1, 0)
-        while self._open[tag] > staying_open:
+        opened = self._open[tag]
+        if not opened or (tag in _FORMATTING_TAGS and opened[-1].block is not self._current.block):
+            return
+        outside = opened[-1].parent
+        while self._current is not outside:
             self._in_block &= self._current.tag not in BLOCK_TAGS
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+            self._current = self._open[self._current.tag].pop().parent

@@ -16,6 +16,7 @@ TWO = "In winter, when the ferry rests, the town turns to mending nets, roofs an
 NOISE = "Well, I must say, having read this, that it is long, wordy, odd, and, all in all, beside the point. " * 3
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long title, that you may like</a>" * 6 + "</ul>"
+MARKUP_PIECES = [*"<>/='\"&; x", "<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<li>", "<nav>", "<!--"]
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -25,12 +26,14 @@ LAYOUTS = {
     "no names at all": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>All rights reserved</div>",
     "furniture inside the article": f"<article><p>{ONE}<span class=ad>Buy</span></p><div class='ad-slot'>{NOISE}</div>"
     f"<form><p>{NOISE}</p></form>{LINKS}<p hidden>x</p><p style='display: none'>x</p><p>{TWO}</p></article>",
-    "a form around the page": f"<body class='sidebar'><form><div class='has-sidebar'><h1>{ONE}</h1><p>{TWO}</div></form>",
+    "a form around it all": f"<body class=sidebar><form><div class='has-sidebar'><h1>{ONE}</h1><p>{TWO}</div></form>",
     "sibling parts": f"<div class=part><p>{ONE}</p></div><div>{LINKS}</div><div class=part><p>{TWO}</p></div>",
     "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article>",
     "a table": f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td>Contact</table>",
     "unclosed tags": f"<DIV><P><B>{ONE}<P><i>{TWO}",
-    "misleading code": f"<script>s='</p><p>{NOISE}'</script><!-- <p>{NOISE}</p> --><div title='a>b'>{BODY}</div><style>",
+    "misleading code": f"<script>s='</p><p>{NOISE}'</script><!-- <p>{NOISE} --><div title='a>b'>{BODY}</div><style>",
+    "a title in a header": f"<article><header><h1><i>{ONE}</i></h1><p>By a writer</p></header><p>{TWO}</p></article>",
+    "an anchor left open": f"<a name=top><article><p>{ONE}</p><p><a href=/x></a>{TWO}</p></article><div>Contact</div>",
     "unnamed comments": f"<div><div class=a>{BODY}</div><div class=b>"
     + "<div><a href=/u>A reader's name</a><p>Nice one, thanks.</p></div>" * 5,
 }
@@ -49,7 +52,7 @@ def test_nothing_of_an_article_is_lost_or_reordered():
     assert main_text(page) == "Tides\nOk.\nOk.\na < b &amp; cd éè 1 < 2\none\ntwo\nsaid\nloose\nx y"
 
 
-@given(st.lists(st.sampled_from([*"<>/='\"&; x", "<p>", "</p>", "<div>", "</div>", "<a href=x>", "<li>", "<nav>", "<!--"])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 @settings(max_examples=500, deadline=None)
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
