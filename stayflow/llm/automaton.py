@@ -29,7 +29,7 @@ class Merge(NamedTuple):
 
 
 class TokenAutomaton:
-    """The automaton of a byte-level vocabulary, given the bytes of each token id and the merges in order of priority."""
+    """The automaton of a byte-level vocabulary, given the bytes of each token id and the merges in their order."""
 
     def __init__(self, labels: Mapping[int, bytes], merges: Sequence[Merge]) -> None:
         single_bytes = [token for token, label in labels.items() if len(label) == 1]

@@ -90,7 +90,8 @@ class ShardedFilter:
             return pa.table({"shard": pa.array(key), "slots": slots})
 
         entries = changes.where("copies != 0").select(self._shard().alias("shard"), "digest", "copies")
-        updated = materialize(self.shards.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(update, _SHARDS))
+        by_shard = self.shards.groupBy("shard").cogroup(entries.groupBy("shard"))
+        updated = materialize(by_shard.applyInArrow(update, _SHARDS))
         return type(self)(updated, self.n_shards) if updated.where("slots IS NULL").isEmpty() else None
 
     def may_hold(self, rows: DataFrame, copies: int) -> DataFrame:
@@ -108,7 +109,8 @@ class ShardedFilter:
         n_blocks = F.col("n_blocks")
         probes = with_block_count(probes, counts, ["shard"], columns).withColumn("block", one_part(n_blocks, columns))
         filters = with_block_count(self.shards, counts, ["shard"], ["shard"]).withColumn("block", each_part(n_blocks))
-        return filters.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block")).applyInArrow(sift, rows.schema)
+        by_block = filters.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
+        return by_block.applyInArrow(sift, rows.schema)
 
     def _shard(self) -> Column:
         return F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") % self.n_shards

@@ -58,7 +58,8 @@ def embedding_duplicates(
     )
     points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
     members = lookup(rows, points, ["label", "embedding"], spread_by=["vec_id"], frequency="copies")
-    members = materialize(members.selectExpr("vec_id", "IF(vec_id IS NULL, NULL, point) AS point", "first_id", "copies"))
+    point = "IF(vec_id IS NULL, NULL, point) AS point"
+    members = materialize(members.selectExpr("vec_id", point, "first_id", "copies"))
 
     index = _train_index(points, min_cosine, target_recall, sample_rows, cell_rows)
     compare = partial(_link_tiles, min_cosine=min_cosine)

@@ -60,7 +60,8 @@ def match_threshold(n_coordinates: int, similarity: float, miss_probability: flo
     """The most equal coordinates that can be asked of two sets of this similarity, missing at most so many pairs."""
     missed = 0.0
     for matches in range(n_coordinates):
-        missed += math.comb(n_coordinates, matches) * similarity**matches * (1 - similarity) ** (n_coordinates - matches)
+        misses = n_coordinates - matches
+        missed += math.comb(n_coordinates, matches) * similarity**matches * (1 - similarity) ** misses
         if missed > miss_probability:
             return max(matches, 1)
     return n_coordinates

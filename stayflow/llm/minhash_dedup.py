@@ -11,8 +11,9 @@
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.llm.columns import TEXT_KEY, annotate, named, on_all_cores, text_key, whole_text
+from stayflow.llm.columns import TEXT_KEY, named, on_all_cores, text_key, whole_text
 from stayflow.llm.components import LINKS, connected_components
 from stayflow.llm.groups import TILE, flat_values, group_bounds, map_groups, meet_in_tile, tiles
 from stayflow.llm.minhash import match_threshold, shingle_set, sketch
@@ -96,18 +97,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the first document of each class, with their columns and ``kept``. A repeated row stays once."""
-    copies = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id", "kept").distinct()
-    firsts = annotate(docs, copies, {"doc_id": F.col("doc_id")}).where("kept IS NULL")
-    identified = firsts.withColumn("kept", F.struct(*named(text_key())))
-    return identified.dropDuplicates(["kept"]).withColumn("kept", F.lit(True))
+    """The rows of the first document of each class, with all their columns. Rows equal in id and text stay once."""
+    copies = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
+    firsts = docs.select(F.struct("*").alias("row"), *named(text_key())).join(copies, "doc_id", "left_anti")
+    return firsts.dropDuplicates(list(TEXT_KEY)).select("row.*")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One row per set, with a ``set_id``, its number of ``copies`` and the key of the first text that has it."""
     first = F.min_by(F.struct(*TEXT_KEY, "n_shingles", "signature"), F.struct(*TEXT_KEY)).alias("first")
     grouped = sketches.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
-    return materialize(grouped.select(F.monotonically_increasing_id().alias("set_id"), "fingerprint", "copies", "first.*"))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return materialize(grouped.select(set_id, "fingerprint", "copies", "first.*"))
 
 
 def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
@@ -130,7 +131,8 @@ def _prefix_postings(suspects: DataFrame) -> DataFrame:
 def _links_to_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links from each set to the most central set in the lists of its prefix."""
     postings = _prefix_postings(suspects).select(*_LIST, "set_id", "centrality")
-    heads = postings.groupBy(*_LIST).agg(F.expr("max(struct(centrality, set_id)) AS head"), F.count("*").alias("length"))
+    head = F.max(F.struct("centrality", "set_id")).alias("head")
+    heads = postings.groupBy(*_LIST).agg(head, F.count("*").alias("length"))
     met = lookup(postings, heads, _LIST, "inner", frequency="length")
     followers = met.groupBy("set_id").agg(F.expr("max(head).set_id AS leader")).where("set_id != leader")
 
@@ -162,9 +164,10 @@ def _links_between(families: DataFrame, suspects: DataFrame, similarity: Similar
 
     weight = F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT))
     tiled = tiles(mixed, _LIST, "set_id", similarity.block_shingles, weight)
-    candidates = map_groups(tiled, _LIST_TILE, lambda table: _merge_lists(table, similarity), _CANDIDATES, ["component"])
+    merge = partial(_merge_lists, similarity=similarity)
+    candidates = map_groups(tiled, _LIST_TILE, merge, _CANDIDATES, order=["component"])
     loaded = materialize(candidates).join(suspects.select("set_id", "shingles"), "set_id")
-    return map_groups(loaded, _LIST_TILE, lambda table: _confirm(table, similarity), LINKS)
+    return map_groups(loaded, _LIST_TILE, partial(_confirm, similarity=similarity), LINKS)
 
 
 def _merge_lists(postings: pa.Table, similarity: Similarity) -> dict:
@@ -202,7 +205,7 @@ def _merge_lists(postings: pa.Table, similarity: Similarity) -> dict:
     return {**columns, "partners": [partners.get(row, []) for row in rows]}
 
 
-def _group_ends(table: pa.Table, key: list[str] | tuple[str, ...]) -> np.ndarray:
+def _group_ends(table: pa.Table, key: Sequence[str]) -> np.ndarray:
     bounds = group_bounds(table, key)
     return bounds[1:].repeat(np.diff(bounds))
 

@@ -33,7 +33,8 @@ def plan_batches(
         raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget")
     sizes = docs.selectExpr("CAST(doc_id AS long)", "greatest(CAST(n_tokens AS long), 0) AS total")
     starts = sizes.selectExpr("*", f"explode(sequence(0, greatest(total - 1, 0), {max_length})) AS token_start")
-    cut = materialize(starts.selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens"))
+    length = f"least(total - token_start, {max_length}) AS n_tokens"
+    cut = materialize(starts.selectExpr("doc_id", "token_start", length))
     sequences = cut.where("n_tokens > 0")
 
     # At most max_length rows, however large the corpus is.

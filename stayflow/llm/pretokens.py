@@ -76,7 +76,7 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _character_kinds() -> np.ndarray:
-    """The kind of every code point. The ``tokenizers`` package is asked, as Unicode versions differ in their letters."""
+    """The kind of every code point, according to the ``tokenizers`` package: Unicode versions differ on letters."""
     every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in _KIND_PATTERNS.items():

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.llm.columns import annotate, let, named, on_all_cores, text_key, whole_text
+from stayflow.llm.columns import let, named, on_all_cores, text_key, whole_text
 from stayflow.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from stayflow.llm.text_statistics import text_statistics
 from stayflow.operators.joins import lookup
@@ -73,11 +73,11 @@ def judge_quality(
 
 
 def drop_outliers(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns and ``kept``."""
+    """The rows that ``judge_quality`` keeps, with all their columns."""
     identity = _identity()
-    rejected = judge_quality(docs, **options).where("NOT kept").select(F.struct(*identity).alias("identity"), "kept")
-    judged = annotate(docs, rejected.distinct(), {"identity": F.struct(*named(identity))})
-    return judged.where("kept IS NULL").withColumn("kept", F.lit(True))
+    rejected = judge_quality(docs, **options).where("NOT kept").select(F.struct(*identity).alias("identity"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(*named(identity)).alias("identity"))
+    return rows.join(rejected, "identity", "left_anti").select("row.*")
 
 
 def _identity() -> dict[str, Column]:

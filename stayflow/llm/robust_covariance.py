@@ -147,7 +147,7 @@ def _best(models: DataFrame, loss: str) -> DataFrame:
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
-    """The probability that a chi-square variable is at most ``value``, by the series of the incomplete gamma function."""
+    """The chance that a chi-square variable is at most ``value``, by the series of the incomplete gamma function."""
     shape, half = degrees / 2, value / 2
     total = 0.0
     for step in count():

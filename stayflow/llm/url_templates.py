@@ -106,7 +106,7 @@ def _merge_branches(paths: DataFrame) -> DataFrame:
 
 
 def _mergeable_nodes(steps: DataFrame) -> DataFrame:
-    """The children that resemble their siblings as a whole, where they have another such child or a wildcard to join."""
+    """The children that resemble their siblings as a whole, if they have another such child or a wildcard to join."""
     family = ["host", "parent"]
     nodes = materialize(steps.groupBy(*family, "segment").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     families = nodes.groupBy(*family).agg(

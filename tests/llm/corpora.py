@@ -12,9 +12,9 @@ _SYLLABLES = "ka lo mi ne su ra ti vo pe da gu an el or é ün".split()
 
 # Names that operators give to their results and working columns, and one that needs quoting.
 CLASHING_COLUMNS = (
-    "kept", "n_tokens", "N_Lines", "n_words", "text_hash", "digest", "component", "component_id", "start", "content",
-    "repeated_spans", "dropped_lines", "token_ids", "signature", "host", "path", "rule", "verdict", "shape", "page",
-    "cell", "point", "bucket", "identity", "_row", "_salt", "odd.name here",
+    *"kept n_tokens N_Lines n_words text_hash digest component component_id start content repeated_spans".split(),
+    *"dropped_lines token_ids signature host path rule verdict shape page cell point bucket identity".split(),
+    *("_row", "_salt", "odd.name here"),
 )
 
 

@@ -12,8 +12,8 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, table_rows
 
 TRICKY_PIECES = [
-    " ", "  ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\0", "'", "'s", "'re", "'ll", "r", "e", "l", "S", "the", "aaa",
-    "0", "123", "½", "!", "...", "é", "中文", "🙂", "́", "࢏", "<|endoftext|>", "<|", "|>",
+    *(" ", "  ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\0", "́", "࢏"),
+    *"' 's 're 'll r e l S the aaa 0 123 ½ ! ... é 中文 🙂 <|endoftext|> <| |>".split(),
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY_PIECES), max_size=14).map("".join)
 

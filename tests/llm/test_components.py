@@ -10,7 +10,8 @@ from tests.llm.corpora import smallest_reachable
 def test_components_of_paths_stars_and_random_links_spread_over_tasks(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     chance = random.Random(0)
-    links = [*pairwise(chance.sample(range(400), 400)), *((2**62, leaf) for leaf in range(1000, 2000)), (7, 7), (1, None)]
+    links = [*pairwise(chance.sample(range(400), 400)), (7, 7), (1, None)]
+    links += [(2**62, leaf) for leaf in range(1000, 2000)]
     links += [(chance.randrange(-900, 0), chance.randrange(-900, 0)) for _ in range(500)]
     chance.shuffle(links)
     expected = smallest_reachable(link for link in links if None not in link)

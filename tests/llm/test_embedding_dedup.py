@@ -68,7 +68,8 @@ def test_links_around_the_threshold_are_found_but_never_invented(spark):
 
 def test_odd_rows(spark):
     east = [1.0, 0.0]
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0], [1.0, 0.21]]
+    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
+    alone = [*unusable, [1.0, 0.0, 0.0], [1.0, 0.21]]
     cases = [
         *[((1, east, 7), (3, 1, True))] * 2,
         ((2, east, 7), (3, 1, False)),

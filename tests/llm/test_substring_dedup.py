@@ -43,9 +43,11 @@ def test_spans_equal_brute_force(spark, nothing_fits_broadcast, min_length, max_
 
     def piece() -> str:
         passage = chance.choice(passages)
-        return passage[chance.randint(0, 30) : chance.randint(0, 330)] + prose(chance.getrandbits(30), chance.randint(0, 9))
+        filler = prose(chance.getrandbits(30), chance.randint(0, 9))
+        return passage[chance.randint(0, 30) : chance.randint(0, 330)] + filler
 
-    rows = [(doc_id, "".join(piece() for _ in range(chance.randint(0, 4)))) for doc_id in chance.sample(range(-99, 999), 150)]
+    ids = chance.sample(range(-99, 999), 150)
+    rows = [(doc_id, "".join(piece() for _ in range(chance.randint(0, 4)))) for doc_id in ids]
     rows += [(1000, "z" * (min_length + 1)), (1001, "y" * min_length), (1002, "xw" * 20_000)]
     marked = mark_repeats(documents(spark, rows), min_length, max_anchor_bytes).select("doc_id", "repeated_spans")
     assert dict(marked.collect()) == plain_spans(rows, min_length)

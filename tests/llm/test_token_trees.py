@@ -48,7 +48,7 @@ def test_a_small_edit_of_a_very_long_text_encodes_little(spark, tokenizer, libra
 
 
 def test_odd_rows_and_odd_edits(spark, tokenizer, library_tokenizer):
-    rows = [(1, None), (2, ""), (3, "one two"), (3, "one two"), (None, "no id"), (4, "abcdef"), (5, "gone"), (6, "same")]
+    rows = [(1, None), (2, ""), *[(3, "one two")] * 2, (None, "no id"), (4, "abcdef"), (5, "gone"), (6, "same")]
     log = [
         (1, 0, 9, "filled in"),
         (3, -5, 3, "1"),

@@ -39,7 +39,8 @@ def test_templates_are_learned_per_host_and_judge_unlabelled_pages(spark, nothin
 
     def pages(pattern: str, count: int, bad_share: float) -> list[tuple]:
         slugs = ("".join(chance.choices("ghijklmnop", k=9)) for _ in range(count))
-        urls = [pattern.format(slug=slug, n=chance.randrange(9999), id=f"{chance.getrandbits(128):032x}") for slug in slugs]
+        numbers = (chance.getrandbits(128) for _ in range(count))
+        urls = [pattern.format(slug=slug, n=number % 9999, id=f"{number:032x}") for slug, number in zip(slugs, numbers)]
         return [(url, None if place % 2 else place < bad_share * count) for place, url in enumerate(urls)]
 
     sections = {
