@@ -4,8 +4,12 @@ A stage takes the session, what the stage before it kept, and the input folder.
 columns of the documents table, with ``n_chars`` counting the text as it now is. A document that loses all its text to
 earlier ones stays as an empty row, and is placed in no batch. The operators' docstrings say what becomes of nulls and
 repeated rows.
+
+Usage: ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from stayflow.llm.packing import plan_batches
 from stayflow.llm.quality import drop_outliers
 from stayflow.llm.session import prepare, read_table
 from stayflow.llm.substring_dedup import mark_repeats, remaining_text
-from stayflow.scratch import materialize
+from stayflow.scratch import scratch_path
+from stayflow.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,13 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of an input folder. Each result is stored as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of an input folder, and return the result of the last.
+
+    Each result is written as Parquet for the next stage to read: to a new folder under ``output`` that bears the
+    stage's name, or else to scratch storage.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = output or scratch_path(spark, "stages")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="holds documents.parquet")
+    parser.add_argument("output", help="gets a folder for each stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
