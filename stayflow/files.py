@@ -18,6 +18,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(found[index].getPath().getParent().getName() for index in range(len(found)))
 
 
+def has_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything exists at a path, which may hold wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a small file that does not exist yet, and return its full address."""
     file_system, location = _locate(spark, path)

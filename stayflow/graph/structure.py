@@ -15,10 +15,17 @@ from stayflow.graph.lookups import ListingId, is_listing
 from stayflow.graph.model import GUEST, HOST, LISTING, Graph
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import both_directions
-from stayflow.scratch import materialize
+from stayflow.scratch import Steps, frees_scratch, materialize
 
 SIDES = ("guest_id", "listing_id")
 
+# Loops drop the edges that they are done with after this many steps, and again whenever the count has doubled.
+_FIRST_PRUNING = 4
+
+
+def _is_time_to_prune(step: int) -> bool:
+    return step >= _FIRST_PRUNING and step.bit_count() == 1
+
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of ``(item, partner, ...)`` edges by their entry in ``(vertex, label)`` rows."""
@@ -40,15 +47,15 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
     the graph shrinks by a constant factor at each step, however long its paths are. That ``hub`` always wins lets it
     take in the giant component of a real graph within a few steps.
     """
-    steps = []
-    edges = materialize(edges.where("item != partner"))
+    steps, graphs = [], Steps()
+    edges = graphs.store(edges.where("item != partner"))
     for seed in count(1):
         closed = both_directions(edges).selectExpr("item", "explode(array(item, partner)) AS member")
         labels = materialize(closed.groupBy("item").agg(_winner("member", hub, seed).alias("label")))
         steps.append(labels)
         contracted = relabel(edges, labels).where("item != partner")
         ordered = contracted.selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
-        edges = materialize(ordered.distinct())
+        edges = graphs.store(ordered.distinct())
         if edges.isEmpty():
             break
 
@@ -59,6 +66,7 @@ def _component_labels(edges: DataFrame, hub: int | None) -> DataFrame:
     return labels
 
 
+@frees_scratch
 def components(links: DataFrame) -> DataFrame:
     """Each listing's connected component, named after its smallest listing, with its numbers of listings and guests."""
     most_guests = links.groupBy("listing_id").count().orderBy(F.desc("count"), "listing_id").first()
@@ -91,8 +99,12 @@ def hop_distances(graph: Graph, start: ListingId) -> DataFrame:
     to_guests = towards(graph.booked, GUEST.label, "guest_id")
     edges = materialize(to_guests.union(towards(graph.hosted_by, HOST.label, "host_id")))
     rings = [materialize(edges.select("listing_id").where(is_listing(start)).distinct())]
+    unwalked, remainders = edges, Steps()
     for here, there in cycle([("listing_id", "party"), ("party", "listing_id")]):
-        reached = lookup(edges, rings[-1], [here], "left_semi").select(there).distinct()
+        if _is_time_to_prune(len(rings)):
+            left_behind = reduce(DataFrame.union, rings[-2::-2])
+            unwalked = remainders.store(lookup(unwalked, left_behind, [there], "left_anti"))
+        reached = lookup(unwalked, rings[-1], [here], "left_semi").select(there).distinct()
         # Edges run between listings and parties only, so a neighbour is either new or in the ring before.
         ring = materialize(reached.join(rings[-2], there, "left_anti") if len(rings) > 1 else reached)
         if ring.isEmpty():
@@ -114,12 +126,15 @@ def dense_core(links: DataFrame, k: int = 5) -> DataFrame:
 
     Guests and listings are peeled off in turn. Only the edges of the vertices that leave are shuffled.
     """
-    degrees = {
-        side: materialize(links.groupBy(side).agg(F.count("*").alias("core_degree"), F.count("*").alias("full_degree")))
-        for side in SIDES
-    }
+    states, remainders = {side: Steps() for side in SIDES}, Steps()
+    counts = F.count("*").alias("core_degree"), F.count("*").alias("full_degree")
+    degrees = {side: states[side].store(links.groupBy(side).agg(*counts)) for side in SIDES}
     is_weak = F.col("core_degree") < k
-    for side, other in cycle([SIDES, SIDES[::-1]]):
+    for step, (side, other) in enumerate(cycle([SIDES, SIDES[::-1]])):
+        if _is_time_to_prune(step):
+            for end in SIDES:
+                links = lookup(links, degrees[end], [end], "left_semi")
+            links = remainders.store(links)
         leaving = degrees[side].where(is_weak).select(side)
         lost = lookup(links, leaving, [side], "left_semi")
         lowered = (

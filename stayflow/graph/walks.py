@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.graph.lookups import ListingId, is_listing, shared_guests
 from stayflow.operators.propagation import EDGES_PER_SLICE, Side, both_sides
-from stayflow.scratch import materialize
+from stayflow.scratch import Steps
 
 STEPS = 20
 DAMPING = 0.85
@@ -23,10 +23,11 @@ def _walk(guests: Side, listings: Side, start: dict[Side, Column], steps: int, d
     share = F.col("score") / F.col("degree")
     updated = {side: damping * F.col("score") + (1 - damping) * score for side, score in start.items()}
     scores = here.degrees.withColumn("score", start[here])
+    cuts = Steps()
     for step in range(1, steps + 1):
         scores = here.send(scores.withColumn("score", share)).withColumn("score", updated[there])
         if step % _STEPS_BETWEEN_CUTS == 0 or step == steps:
-            scores = materialize(scores)
+            scores = cuts.store(scores)
         here, there = there, here
     return scores
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -29,12 +30,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage. It lasts as long as the application, or the ``short_lived_scratch`` block."""
+def _scratch_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = TemporaryFolder(spark, _shared_folder(spark))
-    return f"{_block_folder.get(_application_folders[application]).path}/{purpose}-{uuid.uuid4().hex}"
+    return _block_folder.get(_application_folders[application]).path
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage. It lasts as long as the application, or the ``short_lived_scratch`` block."""
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -74,6 +79,24 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+class Steps:
+    """Stores the successive states of a loop, and frees each once ``keep`` later ones have been stored."""
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. ``rows`` may be derived from the states that are still kept."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _scratch_folder(spark))
+        stored = _store(rows, spark, f"{folder.path}/rows")
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().release()
+        return stored
+
+
 def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
