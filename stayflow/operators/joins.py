@@ -1,7 +1,10 @@
 """Equi-joins that stay balanced under hot keys, and join chains described by a configuration list."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,13 @@ _LEAST_ROWS_PER_SALT = 16
 # Rows of one key, on either side, that meet in one tile of a many-to-many join.
 TILE_ROWS = 512
 
+_COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "!=": operator.ne}
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold blanks, dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``. Nothing is computed."""
@@ -30,7 +40,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def one_part(parts: Column, columns: Sequence[str]) -> Column:
     """A part number that depends on the row's values only, so a retried task sends each row to the same place."""
-    return F.pmod(F.xxhash64(*columns), parts).cast("int")
+    return F.pmod(F.xxhash64(*map(quoted, columns)), parts).cast("int")
 
 
 def each_part(parts: Column) -> Column:
@@ -40,7 +50,7 @@ def each_part(parts: Column) -> Column:
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to multiply. Spark would size tasks by their input, and so choose far too few."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, key))
 
 
 def lookup(
@@ -50,6 +60,7 @@ def lookup(
     how: str = "left",
     spread_by: Sequence[str] | None = None,
     frequency: str | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` that has few rows per key.
 
@@ -59,26 +70,38 @@ def lookup(
     be pruned. A key that is itself the row id cannot be hot, and is not salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If a column of the table already says how many rows
-    each key has, naming it as ``frequency`` saves counting them.
+    each key has, naming it as ``frequency`` saves counting them. ``also`` is a further condition on the other columns.
     """
-    key = list(key)
     spread_by = [name for name in spread_by or rows.columns if name not in key]
     if not spread_by or fits_broadcast(table):
-        return rows.join(table, key, how)
+        return _join(rows, table, key, how, also)
 
+    keys = list(map(quoted, key))
     if frequency:
-        counts = table.select(*key, F.col(frequency).alias("_rows"))
+        counts = table.select(*keys, F.col(frequency).alias("_rows"))
     else:
-        counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    frequent = counts.where(f"_rows > {_LEAST_ROWS_PER_SALT}").orderBy(F.desc("_rows"), *key).limit(HOT_KEYS)
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(f"_rows > {_LEAST_ROWS_PER_SALT}").orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
     salts = F.expr(f"ceil(_rows / {_LEAST_ROWS_PER_SALT}) AS _parts")
-    hot = F.broadcast(frequent.select(F.struct(*key).alias("_hot"), salts))
-    is_hot = F.struct(*key) == F.col("_hot")
+    hot = F.broadcast(frequent.select(F.struct(*keys).alias("_hot"), salts))
+    is_hot = F.struct(*keys) == F.col("_hot")
     # Up to several salts per partition, because salts are hashed to partitions and some of them collide.
     parts = F.expr(f"least(coalesce(_parts, 1), {4 * shuffle_partitions(rows.sparkSession)})")
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", one_part(parts, spread_by))
-    copied = table.join(hot, is_hot, "left").withColumn("_salt", each_part(parts))
-    return salted.drop("_hot", "_parts").join(copied.drop("_hot", "_parts"), [*key, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, is_hot, "left").withColumn("_salt", one_part(parts, spread_by)).drop("_hot", "_parts")
+    copied = table.join(hot, is_hot, "left").withColumn("_salt", each_part(parts)).drop("_hot", "_parts")
+    return _join(salted, copied, [*key, "_salt"], how, also).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: Column | None) -> DataFrame:
+    if also is None:
+        return left.join(right, list(key), how)
+    twins = _twins(key)
+    matches = [F.col(quoted(name)) == F.col(twin) for name, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), [*matches, also], how).drop(*twins.values())
+
+
+def _twins(key: Sequence[str]) -> dict[str, str]:
+    return {name: f"_right_{place}" for place, name in enumerate(key)}
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -87,9 +110,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
     The matches of a large key are cut into a grid of tiles of about ``tile_rows`` by ``tile_rows``, and the tiles are
     spread over all tasks. Keys that fit one tile are joined as usual.
     """
-    key = list(key)
-    sides = left.selectExpr(*key, "true AS _left").union(right.selectExpr(*key, "false"))
-    shapes = sides.groupBy(*key).agg(
+    key, keys = list(key), list(map(quoted, key))
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+    shapes = sides.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _height"),
         F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _width"),
     )
@@ -98,32 +121,43 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows:
         height, width = F.expr("greatest(_height, 1)"), F.expr("greatest(_width, 1)")
         across = one_part(height, left.columns).alias("_row"), each_part(width).alias("_column")
         down = each_part(height).alias("_row"), one_part(width, right.columns).alias("_column")
-        left = lookup(left, grids, key).select(*left.columns, *across)
-        right = lookup(right, grids, key).select(*right.columns, *down)
+        left = lookup(left, grids, key).select(*map(quoted, left.columns), *across)
+        right = lookup(right, grids, key).select(*map(quoted, right.columns), *down)
         key += ["_row", "_column"]
     return spread(left, key).join(spread(right, key).hint("merge"), key).drop("_row", "_column")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, also: str = "true") -> DataFrame:
     """Join on key columns in which null is a value like any other, and ``also`` on a SQL condition."""
-    twins = {name: f"_right_{name}" for name in key}
-    match = " AND ".join([*(f"{name} <=> {twin}" for name, twin in twins.items()), also])
+    twins = _twins(key)
+    match = " AND ".join([*(f"{quoted(name)} <=> {twin}" for name, twin in twins.items()), also])
     joined = left.join(right.withColumnsRenamed(twins), F.expr(match), how)
     if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+        joined = joined.withColumns({name: F.coalesce(quoted(name), twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
+class Match(NamedTuple):
+    """A condition of a ``JoinStep``: its table's ``column`` compares so with a column of an earlier step."""
+
+    column: str
+    comparison: Literal["=", "<", "<=", ">", ">=", "!="]
+    step: str
+    step_column: str
+
+
 @dataclass(frozen=True)
 class JoinStep:
-    """One table of a join chain.
+    """One table of a join chain. Every step but the first, the base, needs at least one equality.
 
     Attributes:
         table: Name of the table.
         columns: What it adds to the result; all its columns if empty.
-        to: The earlier table that it is matched to. The first step, the base, has none.
-        on: The columns, named alike in both tables, that must be equal.
+        to: The earlier step that ``on`` refers to.
+        on: Columns, named alike in both tables, that must be equal.
         renamed: Result names of the columns that do not keep their own.
+        where: Further conditions, on any columns of any earlier steps.
+        alias: The name of the step, if not that of its table. A table that is joined twice needs one.
     """
 
     table: str
@@ -131,36 +165,64 @@ class JoinStep:
     to: str | None = None
     on: Sequence[str] = ()
     renamed: Mapping[str, str] = field(default_factory=dict)
+    where: Sequence[Match] = ()
+    alias: str | None = None
+
+    @property
+    def name(self) -> str:
+        return self.alias or self.table
+
+    @property
+    def matches(self) -> list[Match]:
+        """All conditions, from ``on`` and from ``where``."""
+        return [*(Match(name, "=", self.to, name) for name in self.on), *self.where]
 
 
 def left_join_chain(tables: Mapping[str, DataFrame], steps: Sequence[JoinStep]) -> DataFrame:
     """Left-join every later step to the first, and return the steps' columns in order.
 
     Hot keys are spread by the first column of each table, which should be its row id. A table too large to broadcast
-    takes in the tables matched to it before it meets the base, so the base is shuffled once for all of them.
+    takes in the tables matched to it alone before it meets the base, so the base is shuffled once for all of them.
     """
-
-    def qualified(table: str) -> DataFrame:
-        return tables[table].toDF(*(f"{table}__{name}" for name in tables[table].columns))
-
-    def attach(rows: DataFrame, parent: str) -> DataFrame:
-        row_id = rows.columns[0]
-        for step in (step for step in steps if step.to == parent):
-            key = {f"{parent}__{name}": F.col(f"{step.table}__{name}") for name in step.on}
-            small = fits_broadcast(tables[step.table])
-            table = qualified(step.table) if small else attach(qualified(step.table), step.table)
-            joined = lookup(rows, table.withColumns(key), list(key), spread_by=[row_id])
-            joined = joined.selectExpr(*rows.columns, *table.columns)
-            rows = attach(joined, step.table) if small else joined
-        return rows
-
-    names = [step.table for step in steps]
+    needs = {step.name: {match.step for match in step.matches} for step in steps}
     for position, step in enumerate(steps[1:], start=1):
-        if step.to not in names[:position] or not step.on:
-            raise ValueError(f"{step.table} must be matched to an earlier table on at least one column")
+        earlier = {each.name for each in steps[:position]}
+        if step.name in earlier or needs[step.name] - earlier or all(m.comparison != "=" for m in step.matches):
+            raise ValueError(f"{step.name} needs a name of its own, and must equal an earlier table in some column")
+
+    def chain(first: JoinStep, waiting: list[JoinStep]) -> tuple[DataFrame, set[str]]:
+        """``first`` joined with those of the ``waiting`` steps that need nothing else, and the names of them all."""
+        table = tables[first.table]
+        rows, joined = table.toDF(*(_qualified(first.name, name) for name in table.columns)), {first.name}
+        for position, step in enumerate(waiting, start=1):
+            if step.name not in joined and needs[step.name] <= joined:
+                other, names = chain(step, [] if fits_broadcast(tables[step.table]) else waiting[position:])
+                rows, joined = _join_step(rows, other, step), joined | names
+        return rows, joined
+
     output = [
-        f"{step.table}__{name} AS {step.renamed.get(name, name)}"
+        f"{quoted(_qualified(step.name, name))} AS {quoted(step.renamed.get(name, name))}"
         for step in steps
         for name in step.columns or tables[step.table].columns
     ]
-    return attach(qualified(names[0]), names[0]).selectExpr(*output)
+    return chain(steps[0], list(steps[1:]))[0].selectExpr(*output)
+
+
+def _qualified(step: str, column: str) -> str:
+    return f"{step}__{column}"
+
+
+def _join_step(rows: DataFrame, table: DataFrame, step: JoinStep) -> DataFrame:
+    left_key, right_key, conditions = {}, {}, []
+    for place, match in enumerate(step.matches):
+        own, other = (F.col(quoted(_qualified(*end))) for end in ((step.name, match.column), match[2:]))
+        if match.comparison == "=":
+            left_key[f"_key_{place}"], right_key[f"_key_{place}"] = other, own
+        else:
+            conditions.append(_COMPARISONS[match.comparison](own, other))
+    also = reduce(operator.and_, conditions) if conditions else None
+    sides = rows.withColumns(left_key), table.withColumns(right_key)
+    row_id = rows.columns[0]
+    is_on_row_id = any(match.comparison == "=" and _qualified(*match[2:]) == row_id for match in step.matches)
+    spread_by = list(left_key) if is_on_row_id else [row_id]
+    return lookup(*sides, list(left_key), spread_by=spread_by, also=also).drop(*left_key)

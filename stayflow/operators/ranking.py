@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayflow.operators.joins import lookup
+from stayflow.operators.joins import lookup, quoted
 from stayflow.scratch import materialize
 
 DEFAULT_TOP_N = 5
 
+# The longest ranking that Spark, by default, cuts in every map task. Longer ones come from a distributed sort.
+SHORT_RANKING = 999
+
 
 def check_top_n(top_n: int) -> None:
     """Refuse a negative result size."""
@@ -19,14 +22,21 @@ def check_top_n(top_n: int) -> None:
 
 def sort_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort with null as the largest value, so subtotals follow their details. ``-name`` sorts descending."""
-    return rows.orderBy(*(F.desc_nulls_first(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in keys))
+    order = (F.desc_nulls_first(quoted(key[1:])) if key[0] == "-" else F.asc_nulls_last(quoted(key)) for key in keys)
+    return rows.orderBy(*order)
 
 
 def top_k(rows: DataFrame, score: str, top_n: int = DEFAULT_TOP_N, tie_break: Sequence[str] = ()) -> DataFrame:
-    """The ``top_n`` rows by ``score``, with a leading ``rank``. Ties go by ``tie_break`` ascending, nulls last."""
+    """The ``top_n`` rows by ``score`` in order, with a leading ``rank``. Ties go by ``tie_break``, nulls last.
+
+    ``top_n`` may be of any size: Spark reserves memory for a whole ``limit``, so only short rankings use one.
+    """
     check_top_n(top_n)
-    order = [F.desc(score), *map(F.asc_nulls_last, tie_break)]
-    return rows.orderBy(*order).limit(top_n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    order = [F.desc(quoted(score)), *(F.asc_nulls_last(quoted(name)) for name in tie_break)]
+    if top_n <= SHORT_RANKING:
+        return rows.orderBy(*order).limit(top_n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    first = number_rows(rows, order, "_number").where(F.col("_number") <= top_n)
+    return first.selectExpr("int(_number) AS rank", *map(quoted, rows.columns)).orderBy("rank")
 
 
 def top_k_per_group(
@@ -34,11 +44,19 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``top_n`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every map task too, so a huge group reaches its reducer as ``top_n`` rows per task.
+    Spark cuts a short ranking in every map task too, so a huge group reaches its reducer as ``top_n`` rows per task.
+    For a long one all rows are sorted and numbered across tasks, and each group counts from its first number.
     """
     check_top_n(top_n)
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= top_n)
+    keys = list(map(quoted, group))
+    if top_n <= SHORT_RANKING:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= top_n)
+    numbered = number_rows(rows, [*keys, *order], "_number").withColumn("_group", F.struct(*keys))
+    firsts = numbered.groupBy("_group").agg(F.min("_number").alias("_first"), F.count("*").alias("_size"))
+    placed = lookup(numbered, materialize(firsts), ["_group"], "inner", ["_number"], frequency="_size")
+    place = F.col("_number") - F.col("_first") + 1
+    return placed.where(place <= top_n).select(*map(quoted, rows.columns), place.cast("int").alias(rank))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -47,9 +65,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     The choice depends on values alone, never on row order. As an aggregate it is combined before the shuffle, and it
     lets the optimizer drop a left join to the result when none of its columns is used.
     """
-    ordering = ", ".join([*order_by, *(name for name in rows.columns if name not in (*key, *order_by))])
-    latest = rows.groupBy(*key).agg(F.expr(f"max(struct({ordering})) AS _latest"))
-    return latest.selectExpr(*(name if name in key else f"_latest.{name}" for name in rows.columns))
+    ordering = ", ".join(map(quoted, [*order_by, *(name for name in rows.columns if name not in (*key, *order_by))]))
+    latest = rows.groupBy(*map(quoted, key)).agg(F.expr(f"max(struct({ordering})) AS _latest"))
+    return latest.selectExpr(*(quoted(name) if name in key else f"_latest.{quoted(name)}" for name in rows.columns))
 
 
 def rank_by_count(rows: DataFrame, count: str, rank: str = "rank") -> DataFrame:
@@ -74,7 +92,7 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, number: str) ->
     last_number = F.sum("_rows").over(Window.partitionBy(*group).orderBy(run))
     shifts = materialize(runs.select(*group, run, (last_number - F.col("_last")).alias("_shift")))
     numbered = lookup(placed, shifts, [*group, run], "inner")
-    return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(number)).drop(run)
+    return numbered.select(*map(quoted, rows.columns), F.expr("_position + _shift").alias(number)).drop(run)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
