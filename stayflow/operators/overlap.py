@@ -9,13 +9,17 @@ dropped or capped; the *large* ones are counted another way:
   share at least that subset, so among them only the first few in tie order can be anyone's closest partners.
 * A *hub* is an item in too many large baskets to list the subsets. It is matched against those baskets directly, in
   tiles, which costs one pass over them.
+* Where hubs are the rule and large baskets are few, closest partners come from ``BasketMasks`` instead.
 """
 
+from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.operators.basket_masks import BasketMasks
 from stayflow.operators.joins import lookup, spread, tiled_join
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.scratch import materialize
@@ -28,11 +32,17 @@ class Limits(NamedTuple):
         small_basket: The most rows in a small basket.
         signature: The most large baskets in a signature; an item in more is a hub.
         negligible_pairs: If all large baskets together hold no more pairs, listing them is the cheapest way.
+        mask_bits: The most large baskets that a bit mask may stand for.
     """
 
     small_basket: int = 64
     signature: int = 6
     negligible_pairs: int = 1_000_000
+    mask_bits: int = 1024
+
+
+# Shuffling a pair costs about as much as scoring this many by their masks.
+_LISTING_COST = 20
 
 
 def _in_common(signature: str, other: str) -> Column:
@@ -66,21 +76,27 @@ class Overlaps:
         self._links = links.toDF("basket", "item")
         large = materialize(self._links.groupBy("basket").count().where(F.col("count") > limits.small_basket))
         (n_pairs,) = large.selectExpr("coalesce(sum(pow(count, 2)), 0)").first()
+        self._limits = limits
         self._large_baskets = None
         if n_pairs > limits.negligible_pairs:
-            self._large_baskets = large.select("basket")
+            self._large_baskets = large
             if may_repeat:
                 self._links = materialize(self._links.distinct())
             self._large_links = _with_hubs(self._large(self._links, "left_semi"), limits.signature)
             signature = F.sort_array(F.collect_list("basket")).alias("signature")
             self._signatures = materialize(self._large_links.where("NOT is_hub").groupBy("item").agg(signature))
 
-    def nearest(self, depth: int, targets: DataFrame | None = None) -> DataFrame:
+    def nearest(self, depth: int, targets: DataFrame | None = None, score: Column | None = None) -> DataFrame:
         """Pairs that include each item's first ``depth`` partners, for all items or those in one-column ``targets``.
 
-        This holds for any ranking in which a smaller partner that shares no fewer baskets comes first.
+        Partners rank by ``score``, if given, then by ``shared``, and then the smaller comes first. A smaller partner
+        that shares no fewer baskets must never score less. Counts are exact for these first partners.
         """
         targets = None if targets is None else targets.toDF("item")
+        if masks := self._masks:
+            closest = masks.closest(depth, targets, score).selectExpr("item", "partner", "0", "shared")
+            return _add_up(self._small_meetings(targets, masks.masks, masks.in_common).union(closest))
+
         meetings = self._listed_meetings(targets)
         meetings = meetings.where("item < partner") if targets is None else meetings
         if self._large_baskets is not None:
@@ -104,8 +120,20 @@ class Overlaps:
             meetings = meetings.union(found.select("item", "partner", F.lit(0), signed))
         return _add_up(meetings.where("item < partner")).where(F.col("shared") >= min_shared)
 
+    @cached_property
+    def _masks(self) -> BasketMasks | None:
+        """Masks of the large baskets, if scoring all their pairs is cheaper than listing those of the hubs."""
+        if self._large_baskets is None:
+            return None
+        sizes = F.expr("double(count(*)) AS n"), F.expr("count_if(is_hub) AS hubs")
+        baskets = self._large_links.groupBy("basket").agg(*sizes)
+        n_baskets, n_pairs, n_hub_pairs = baskets.selectExpr("count(*)", "sum(n * n)", "sum(n * hubs)").first()
+        if n_baskets > self._limits.mask_bits or n_hub_pairs * _LISTING_COST < n_pairs:
+            return None
+        return BasketMasks(self._large_links, self._large_baskets)
+
     def _large(self, links: DataFrame, how: str) -> DataFrame:
-        return lookup(links, self._large_baskets, ["basket"], how)
+        return lookup(links, self._large_baskets, ["basket"], how, frequency="count")
 
     @staticmethod
     def _only(rows: DataFrame, targets: DataFrame | None) -> DataFrame:
@@ -117,26 +145,34 @@ class Overlaps:
 
     def _listed_meetings(self, targets: DataFrame | None) -> DataFrame:
         """One row for each small basket that a pair is in, and for each large one if either item is a hub."""
-        seats, signed = self._links, F.lit(0)
-        if self._large_baskets is not None:
-            seats = lookup(self._large(seats, "left_anti"), self._signatures, ["item"])
-            signed = _in_common("one.signature", "other.signature")
-        if targets is not None:
-            seats = lookup(seats, targets.withColumn("is_target", F.lit(True)), ["item"])
-        seat = F.struct(*(name for name in seats.columns if name != "basket"))
-        meetings = (
-            spread(seats, ["basket"])
-            .groupBy("basket")
-            .agg(F.collect_set(seat).alias("seats"))
-            .select(F.explode("seats").alias("one"), "seats")
-            .where("true" if targets is None else "one.is_target")
-            .select("one", F.explode("seats").alias("other"))
-            .select("one.item", F.col("other.item").alias("partner"), F.lit(1).alias("listed"), signed.alias("signed"))
-        )
-        if self._large_baskets is not None:
-            # A hub meets every item of its basket; any other item meets only the hubs.
-            meets = "explode(if(is_hub, array(true, false), array(true))) AS is_hub"
-            partners = self._large_links.selectExpr("basket", "item AS partner", meets)
-            with_hubs = tiled_join(self._only(self._large_links, targets), partners, ["basket", "is_hub"])
-            meetings = meetings.union(with_hubs.selectExpr("item", "partner", "1", "0"))
-        return meetings.where("item != partner")
+        if self._large_baskets is None:
+            return _meetings(self._links, targets, signed=F.lit(0))
+        # A hub meets every item of its basket; any other item meets only the hubs.
+        meets = "explode(if(is_hub, array(true, false), array(true))) AS is_hub"
+        partners = self._large_links.selectExpr("basket", "item AS partner", meets)
+        with_hubs = tiled_join(self._only(self._large_links, targets), partners, ["basket", "is_hub"])
+        in_large = with_hubs.where("item != partner").selectExpr("item", "partner", "1", "0")
+        return self._small_meetings(targets, self._signatures, _in_common).union(in_large)
+
+    def _small_meetings(
+        self, targets: DataFrame | None, signatures: DataFrame, in_common: Callable[[str, str], Column]
+    ) -> DataFrame:
+        seats = lookup(self._large(self._links, "left_anti"), signatures, ["item"])
+        return _meetings(seats, targets, signed=in_common("one.signature", "other.signature"))
+
+
+def _meetings(seats: DataFrame, targets: DataFrame | None, signed: Column) -> DataFrame:
+    """One row for each ordered pair of ``seats`` in a basket; ``signed`` sees them as ``one`` and ``other``."""
+    if targets is not None:
+        seats = lookup(seats, targets.withColumn("is_target", F.lit(True)), ["item"])
+    seat = F.struct(*(name for name in seats.columns if name != "basket"))
+    return (
+        spread(seats, ["basket"])
+        .groupBy("basket")
+        .agg(F.collect_set(seat).alias("seats"))
+        .select(F.explode("seats").alias("one"), "seats")
+        .where("true" if targets is None else "one.is_target")
+        .select("one", F.explode("seats").alias("other"))
+        .select("one.item", F.col("other.item").alias("partner"), F.lit(1).alias("listed"), signed.alias("signed"))
+        .where("item != partner")
+    )

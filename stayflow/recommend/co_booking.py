@@ -60,15 +60,15 @@ def co_booking_counts(links: DataFrame, min_shared: int = 1) -> DataFrame:
 def similar_listings(links: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each listing's closest listings by the Jaccard overlap of their guests, which sheer popularity does not raise."""
     # With equal overlap the smaller audience is closer, which is the order that ``with_popularity`` gives items.
-    either = F.col("item.guests") + F.col("partner.guests") - F.col("shared")
+    jaccard = fraction("shared", F.col("item.guests") + F.col("partner.guests") - F.col("shared"))
     pairs = (
         Overlaps(with_popularity(links, "listing_id"))
-        .nearest(top_n)
+        .nearest(top_n, score=jaccard)
         .select(
             "item.listing_id",
             F.col("partner.listing_id").alias("similar_listing_id"),
             F.col("shared").alias("shared_guests"),
-            fraction("shared", either).alias("jaccard"),
+            jaccard.alias("jaccard"),
         )
     )
     order = [F.desc("jaccard"), F.desc("shared_guests"), "similar_listing_id"]

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import permutations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from stayflow.graph.structure import relabel
 from stayflow.operators.history import as_of_join, timeline
-from stayflow.operators.joins import JoinStep, left_join_chain, lookup, tiled_join
+from stayflow.operators.joins import JoinStep, Match, join_null_safe, left_join_chain, lookup, tiled_join
 from stayflow.operators.overlap import Limits, Overlaps
-from stayflow.operators.ranking import latest_per_key, number_rows
+from stayflow.operators.ranking import latest_per_key, number_rows, top_k, top_k_per_group
 from stayflow.operators.search import substring_matches
-from stayflow.recommend.co_booking import top_co_booked
+from stayflow.recommend.co_booking import similar_listings, top_co_booked
 from stayflow.scratch import materialize
 from tests.comparison import assert_same_rows, in_order, rows_of
 from tests.samples import frame, links_frame, random_links, utc
@@ -82,6 +83,45 @@ def test_a_join_chain_must_match_each_table_to_an_earlier_one(spark):
         left_join_chain({"a": spark.range(1), "b": spark.range(1)}, [JoinStep("a"), JoinStep("b", to="c", on=["id"])])
 
 
+def test_a_join_chain_matches_any_columns_of_any_earlier_steps(spark, nothing_fits_broadcast):
+    tables = {
+        "trips": frame(spark, [(1, 10, 20, 5), (2, 10, 99, 9), (3, None, 20, 5)], "id int, a int, b int, `at.day` int"),
+        "towns": spark.sql("VALUES (10, 0, 7, 'old'), (10, 7, 99, 'new'), (20, 0, 99, 'far') AS towns(id, lo, hi, n)"),
+    }
+
+    def town(end: str, *more: Match) -> JoinStep:
+        in_time = Match("lo", "<=", "trips", "at.day"), Match("hi", ">", "trips", "at.day")
+        matches = Match("id", "=", "trips", end), *in_time
+        return JoinStep("towns", ["n"], alias=end, where=(*matches, *more), renamed={"n": f"{end} name"})
+
+    joined = left_join_chain(tables, [JoinStep("trips", ["id"]), town("a"), town("b", Match("n", "!=", "a", "n"))])
+    assert joined.columns == ["id", "a name", "b name"]
+    assert_same_rows(rows_of(joined), [(1, "old", "far"), (2, "new", None), (3, None, None)])
+
+
+def test_operators_accept_any_column_name(spark, nothing_fits_broadcast):
+    key, value = "unit price", "a.`b`"
+    rows = spark.range(4).selectExpr("id % 2", "id").toDF(key, value)
+    latest = latest_per_key(rows, [key], [value])
+    assert sorted(rows_of(latest)) == [(0, 2), (1, 3)]
+    assert rows_of(top_k(rows, value, 1, [key])) == [(1, 1, 3)]
+    other = materialize(latest.toDF(key, "most"))
+    joins = lookup(rows, other, [key]), tiled_join(rows, other, [key], 1), join_null_safe(rows, other, [key], "full")
+    for joined in joins:
+        assert sorted(rows_of(joined)) == [(0, 0, 2), (0, 2, 2), (1, 1, 3), (1, 3, 3)]
+
+
+@pytest.mark.parametrize("top_n", [1000, 10**9, 2**31 - 1])
+def test_long_rankings_are_whole_and_spread_over_the_tasks(spark, setting, top_n):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr("IF(id < 5, 'small', NULL) AS g", "id")
+    assert rows_of(top_k(rows.drop("g"), "id", top_n)) == [(rank, 3000 - rank) for rank in range(1, 3001)][:top_n]
+    ranked = top_k_per_group(rows, ["g"], ["id"], top_n)
+    expected = [("small", n, n + 1) for n in range(5)] + [(None, n, n - 4) for n in range(5, 3000)][:top_n]
+    assert_same_rows(rows_of(ranked), expected)
+    assert largest_task_share(ranked) < 0.5
+
+
 @few_examples
 @given(st.lists(st.tuples(*[st.none() | st.integers(0, 2)] * 2, st.none() | st.text("aZ😀ｚ", max_size=2)), min_size=8))
 def test_latest_per_key_takes_the_greatest_row(spark, rows):
@@ -128,11 +168,13 @@ def test_timelines_and_as_of_joins_cross_days(spark):
     assert_same_rows(rows_of(as_of_join(asked, versions, "key", "day", "at").drop("at")), expected)
 
 
-@pytest.mark.parametrize("small_basket, signature", [(512, 6), (6, 6), (6, 2), (2, 3)])
-def test_overlaps_are_exact_by_every_method(spark, small_basket, signature):
+@pytest.mark.parametrize(
+    "small_basket, signature, mask_bits", [(512, 6, 0), (6, 6, 0), (6, 2, 0), (2, 3, 0), (3, 1, 256)]
+)
+def test_overlaps_are_exact_by_every_method(spark, small_basket, signature, mask_bits):
     links = random_links(seed=signature, agencies=4)
     repeated = materialize(links_frame(spark, [*links, *sorted(links)[::5]]))
-    overlaps = Overlaps(repeated, Limits(small_basket, signature, negligible_pairs=0), may_repeat=True)
+    overlaps = Overlaps(repeated, Limits(small_basket, signature, 0, mask_bits), may_repeat=True)
 
     assert_same_rows(rows_of(top_co_booked(overlaps, 3)), best_partners(links, 3))
     targets = [0, 5, 17, 39, 404]
@@ -155,3 +197,23 @@ def test_a_guest_who_booked_everything_costs_linear_work(spark):
     best = top_co_booked(overlaps, 2).where("target_listing_id = 49999")
     assert sorted(rows_of(best)) == [(49_999, 1, 40_000, 2), (49_999, 2, 0, 1)]
     assert rows_of(overlaps.at_least(2)) == [(40_000, 49_999, 2)]
+
+
+def test_a_few_guests_who_share_all_bookings_cost_no_listing_of_pairs(spark):
+    n_listings, n_guests = 2500, 130
+    chance = np.random.default_rng(0)
+    booked = chance.random((n_listings, n_guests)) < np.minimum(0.02 + 0.03 * chance.pareto(1.5, (n_listings, 1)), 1)
+    links = materialize(links_frame(spark, [(f"G{guest}", listing) for listing, guest in np.argwhere(booked).tolist()]))
+    shared = (booked.astype(float) @ booked.T).astype(int)
+    np.fill_diagonal(shared, 0)
+    jaccard = shared / np.maximum(booked.sum(axis=1)[:, None] + booked.sum(axis=1) - shared, 1)
+
+    def first_five(score: np.ndarray) -> list[tuple]:
+        ranked = np.lexsort((-shared, -score))[:, :5].tolist()
+        rows = [(one, rank, other) for one, others in enumerate(ranked) for rank, other in enumerate(others, start=1)]
+        return [(*row, int(shared[row[0], row[2]])) for row in rows if shared[row[0], row[2]]]
+
+    overlaps = Overlaps(links)
+    assert_same_rows(rows_of(top_co_booked(overlaps)), first_five(shared))
+    assert_same_rows(rows_of(similar_listings(links).drop("jaccard")), first_five(jaccard))
+    assert overlaps.nearest(5).count() < 40 * n_listings < np.count_nonzero(shared) / 10
