@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stayflow.graph import lookups
 from stayflow.graph.lookups import HOST_COLUMNS, with_text_ids
 from stayflow.graph.model import Graph
-from stayflow.operators.joins import lookup
+from stayflow.operators.joins import lookup, tiled_join
 from stayflow.operators.overlap import Overlaps
-from stayflow.operators.ranking import DEFAULT_TOP_N, top_k, top_k_per_group
+from stayflow.operators.ranking import DEFAULT_TOP_N, SHORT_RANKING, top_k, top_k_per_group
 from stayflow.operators.search import substring_matches
 from stayflow.recommend.co_booking import describe, guest_overlaps, top_co_booked
 from stayflow.recommend.publishing import KEEP_JSON_NULLS
@@ -22,9 +22,6 @@ from stayflow.session import in_parallel
 _SIZED_ROUTES = ("recommend", "city", "hosts")
 _SEARCHING_ROUTES = ("recommend", "listing", "city")
 
-# The longest ranking that Spark, by default, still cuts in every map task before the shuffle.
-_ORDINARY_TOP_N = 999
-
 
 def _calls(requests: DataFrame, route: str, *arguments: str) -> DataFrame:
     """One row for each request to a route, with the default result size filled in."""
@@ -36,21 +33,22 @@ def _answer_in_order(calls: DataFrame, argument: str, rank: Callable[[DataFrame,
     """Give each call the ranking for its argument, cut to its own ``top_n``.
 
     ``rank`` gets the distinct arguments with the greatest ``top_n`` of each, and the greatest of all. Calls that ask
-    for outsized answers are served apart, so that they do not raise the cost of all the others.
+    for outsized answers are served apart, and in tiles, so that they neither raise the cost of all the others nor send
+    a whole ranking through one task.
     """
     calls = calls.where(f"{argument} IS NOT NULL AND top_n > 0")
-    calls = calls.withColumn("outsized", F.col("top_n") > _ORDINARY_TOP_N)
+    calls = calls.withColumn("outsized", F.col("top_n") > SHORT_RANKING)
     questions = materialize(calls.groupBy(argument, "outsized").agg(F.max("top_n").alias("top_n")))
     ordinary, deepest = questions.selectExpr("max(if(outsized, 0, top_n))", "max(top_n)").first()
 
-    def serve(group: str, depth: int) -> DataFrame:
-        answers = materialize(rank(questions.where(group).drop("outsized"), depth))
-        return lookup(calls.where(group), answers, [argument], "inner", spread_by=["request_id"]).where("rank <= top_n")
+    def answers(group: str, depth: int) -> DataFrame:
+        return materialize(rank(questions.where(group).drop("outsized"), depth))
 
-    served = serve("NOT outsized", ordinary or 0)
+    short = answers("NOT outsized", ordinary or 0)
+    served = lookup(calls.where("NOT outsized"), short, [argument], "inner", spread_by=["request_id"])
     if deepest != ordinary:
-        served = served.union(serve("outsized", deepest))
-    return with_text_ids(served.drop(argument, "top_n", "outsized"))
+        served = served.unionByName(tiled_join(calls.where("outsized"), answers("outsized", deepest), [argument]))
+    return with_text_ids(served.where("rank <= top_n").drop(argument, "top_n", "outsized"))
 
 
 def top_listings_for_cities(graph: Graph, terms: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -127,21 +125,28 @@ class RequestDesk:
             "stats": self.statistics,
         }
 
-        def as_results(answer: DataFrame) -> DataFrame:
-            result = F.struct(*(name for name in answer.columns if name not in ("request_id", "rank")))
-            rank = F.col("rank") if "rank" in answer.columns else F.lit(1)
-            return answer.select("request_id", rank.alias("rank"), F.to_json(result, KEEP_JSON_NULLS).alias("result"))
+        def as_results(route: str, answer: DataFrame) -> DataFrame:
+            fields = F.struct(*(name for name in answer.columns if name not in ("request_id", "rank")))
+            return answer.select(
+                "request_id",
+                F.lit(route).alias("route"),
+                F.lit("ok").alias("outcome"),
+                (F.col("rank") if "rank" in answer.columns else F.lit(1)).alias("rank"),
+                F.to_json(fields, KEEP_JSON_NULLS).alias("result"),
+            )
 
         answers = in_parallel(requests.sparkSession, *(partial(answer, requests) for answer in routes.values()))
-        results = reduce(DataFrame.unionByName, map(as_results, answers))
+        results = materialize(reduce(DataFrame.unionByName, map(as_results, routes, answers)))
         route = F.col("route")
         outcome = (
             F.when(~route.isin(*routes) | (route.isin(*_SIZED_ROUTES) & (F.col("top_n") < 0)), "invalid")
-            .when(route.isin(*_SEARCHING_ROUTES) & F.isnull("rank"), "not_found")
+            .when(route.isin(*_SEARCHING_ROUTES), "not_found")
             .otherwise("ok")
         )
-        answered = requests.select("request_id", "route", "top_n").distinct().join(results, "request_id", "left")
-        return answered.select("request_id", "route", outcome.alias("outcome"), "rank", "result")
+        # Only first results are joined, so the rows of a long answer never meet in one task.
+        unanswered = requests.join(results.where("rank = 1"), "request_id", "left_anti")
+        empty = unanswered.select("request_id", "route", outcome.alias("outcome")).distinct()
+        return results.unionByName(empty, allowMissingColumns=True)
 
     @cached_property
     def _overlaps(self) -> Overlaps:

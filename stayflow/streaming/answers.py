@@ -11,20 +11,16 @@ from stayflow.streaming.base import StreamJob
 class RequestAnswers(StreamJob):
     """Appends the whole answer to each request to a response table, once, however often the request is delivered.
 
-    By default every request id is remembered. With ``max_delay``, such as ``"1 day"``, ids are forgotten after that
-    time, which bounds the state, and a request that arrives still later is not answered.
+    Every request id is remembered, so no request is ever too late to be answered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, desk: RequestDesk, max_delay: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, desk: RequestDesk) -> None:
         super().__init__(spark, folder, Table(spark, f"{folder}/responses"))
         self._desk = desk
-        self._max_delay = max_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         self._desk.prepare()
-        if self._max_delay is None:
-            return stream.dropDuplicates(["request_id"])
-        return stream.withWatermark("requested_at", self._max_delay).dropDuplicatesWithinWatermark(["request_id"])
+        return stream.dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The batch's own session has adaptive execution turned off, as every stateful stream's has.
