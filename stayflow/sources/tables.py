@@ -10,6 +10,7 @@ A write may name its version, as a stream does with its batch id. Writing a vers
 
 import re
 import uuid
+from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,10 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayflow.files import finished_folders
-from stayflow.operators.joins import join_null_safe
+from stayflow.operators.joins import estimated_bytes, fits_broadcast, join_null_safe
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-\w+")
 
+# Appends are compacted once there are this many, and they are this share of all writes so far. Each row is then
+# rewritten a constant number of times on average, however long the table grows.
+_LEAST_APPENDS_TO_COMPACT = 64
+_COMPACTION_SHARE = 0.25
+
 
 class Write(NamedTuple):
     """One finished write. At equal versions a full write sorts last, because it includes the part."""
@@ -40,17 +46,21 @@ class Table:
         self.path = path
         self._format = file_format
         self._schemas: dict[bool, StructType] = {}
+        self._tracked: list[Write] | None = None
+
+    def track_writes(self) -> None:
+        """List the folders now and never again, for the table's only writer, so a long job does not slow down."""
+        self._tracked = self._list_writes()
 
-    def writes(self) -> list[Write]:
+    def writes(self) -> Sequence[Write]:
         """All finished writes, oldest first."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path)))
-        paths = {(int(match[1]), match[2] == "full"): f"{self.path}/{match[0]}" for match in matches}
-        return sorted(Write(*identity, path) for identity, path in paths.items())
+        return self._list_writes() if self._tracked is None else self._tracked
 
-    def live_writes(self, before: int | None = None) -> list[Write]:
+    def live_writes(self, before: int | None = None) -> Sequence[Write]:
         """The writes that make up the table, now or just before a version."""
-        writes = [write for write in self.writes() if before is None or write.version < before]
-        return writes[max((index for index, write in enumerate(writes) if write.is_full), default=0) :]
+        writes = self.writes()
+        end = len(writes) if before is None else bisect_left(writes, (before,))
+        return writes[next((index for index in reversed(range(end)) if writes[index].is_full), 0) : end]
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither the table nor a replay of its last write needs, for a retention job to expire."""
@@ -60,11 +70,13 @@ class Table:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has finished. A table that exists may still be empty."""
-        return bool(self.live_writes(before))
+        writes = self.writes()
+        return bool(writes) and (before is None or writes[0].version < before)
 
     def next_version(self) -> int:
         """The version after the newest finished write."""
-        return max((write.version + 1 for write in self.writes()), default=0)
+        writes = self.writes()
+        return writes[-1].version + 1 if writes else 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or just before a version. Later writes do not change the DataFrame."""
@@ -84,14 +96,25 @@ class Table:
         return self._scan([self._write(rows, version, is_full=True)])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` without touching stored ones."""
+        """Add ``rows``. Stored rows are left alone, unless so many folders have piled up that they are compacted."""
+        version = self.next_version() if version is None else version
+        if self._needs_compaction(self.live_writes(before=version)):
+            self.compact(before=version)
         self._write(rows, version, is_full=False)
 
     def compact(self, before: int | None = None) -> None:
         """Rewrite the table as one folder of plain files. Its rows and its version stay the same."""
         self.replace(self.read(before), self._required(before)[-1].version)
 
-    def _required(self, before: int | None) -> list[Write]:
+    def _list_writes(self) -> list[Write]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path)))
+        paths = {(int(match[1]), match[2] == "full"): f"{self.path}/{match[0]}" for match in matches}
+        return sorted(Write(*identity, path) for identity, path in paths.items())
+
+    def _needs_compaction(self, live: Sequence[Write]) -> bool:
+        return len(live) >= _LEAST_APPENDS_TO_COMPACT and len(live) >= _COMPACTION_SHARE * live[-1].version
+
+    def _required(self, before: int | None) -> Sequence[Write]:
         writes = self.live_writes(before)
         if not writes:
             raise FileNotFoundError(f"No table has been written to {self.path}")
@@ -106,21 +129,25 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int | None, is_full: bool) -> Write:
         version = self.next_version() if version is None else version
-        write = next((done for done in self.writes() if (done.version, done.is_full) == (version, is_full)), None)
-        if write is None:
-            name = f"{version:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}"
-            write = Write(version, is_full, f"{self.path}/{name}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(write.path, format=self._format)
-            self._schemas[is_full] = rows.schema
+        writes = self.writes()
+        place = bisect_left(writes, (version, is_full))
+        if place < len(writes) and writes[place][:2] == (version, is_full):
+            return writes[place]
+        name = f"{version:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:12]}"
+        write = Write(version, is_full, f"{self.path}/{name}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(write.path, format=self._format)
+        self._schemas[is_full] = rows.schema
+        if self._tracked is not None:
+            insort(self._tracked, write)
         return write
 
 
 class KeyedTable(Table):
     """A table with one row per key, changed by merging.
 
-    A merge writes only the changed rows, which override older ones when the table is read. Every ``max_parts`` merges
-    the table is compacted, which keeps reading cheap.
+    A merge writes only the changed rows, which override older ones when the table is read. To keep reading cheap, the
+    table is compacted every ``max_parts`` merges, and sooner if the changes grow to a quarter of its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16) -> None:
@@ -162,15 +189,18 @@ class KeyedTable(Table):
         """Insert or replace the rows of ``changes``, one per key. Those that meet ``delete_where`` remove their key."""
         version = self.next_version() if version is None else version
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        earlier = self.live_writes(before=version)
-        if not earlier:
+        if not self.exists(before=version):
             self._write(changes.where(~deleted), version, is_full=True)
             return
-        if len(earlier) > self._max_parts:
-            self.compact(before=version)
         marked = changes.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
         self.append(marked, version)
 
+    def _needs_compaction(self, live: Sequence[Write]) -> bool:
+        if not 1 < len(live) <= self._max_parts:
+            return len(live) > self._max_parts
+        base, changes = self._scan(live[:1]), self._scan(live[1:])
+        return not fits_broadcast(changes) and estimated_bytes(changes) > _COMPACTION_SHARE * estimated_bytes(base)
+
 
 def _upserts(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _deleted").drop("_version", "_deleted")

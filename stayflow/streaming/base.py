@@ -51,12 +51,22 @@ class StreamJob(ABC):
         """What the job shows as of the last stored batch."""
         return self.output.read()
 
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [self.output]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of all ``tables()`` that a retention job may expire, even while the job runs."""
+        return [path for table in self.tables() for path in table.superseded_paths()]
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It ends when it has caught up, unless ``every`` (say ``"1 minute"``) is given."""
         # No row is ever too late, so state is never evicted and belongs on disk rather than on the heap.
         if self.spark.conf.get(_STATE_STORE, None) is None:
             for name, value in _ROCKSDB_SETTINGS.items():
                 self.spark.conf.set(name, value)
+        for table in self.tables():
+            table.track_writes()
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

@@ -14,7 +14,7 @@ from stayflow.plans.gold import wide_table
 from stayflow.plans.silver import BOOKINGS, ENTITIES, HOSTS, Entity
 from stayflow.scratch import materialize
 from stayflow.session import in_parallel
-from stayflow.sources.tables import KeyedTable
+from stayflow.sources.tables import KeyedTable, Table
 from stayflow.streaming.base import StreamJob, current_versions, version_changes
 
 
@@ -56,6 +56,9 @@ class WideTableStream(StreamJob):
         self._as_of = as_of
         self.latest = {name: KeyedTable(spark, f"{folder}/latest_{name}", [ENTITIES[name].key]) for name in ENTITIES}
 
+    def tables(self) -> list[Table]:
+        return [*self.latest.values(), self.output]
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         advances = [partial(self._advance, entity, batch, batch_id) for entity in ENTITIES.values()]

@@ -8,7 +8,7 @@ from stayflow.operators.joins import lookup, tiled_join
 from stayflow.operators.ranking import latest_per_key
 from stayflow.plans.silver import BOOKINGS, with_guest
 from stayflow.scratch import materialize
-from stayflow.sources.tables import KeyedTable
+from stayflow.sources.tables import KeyedTable, Table
 from stayflow.streaming.base import StreamJob, add_to_totals, current_versions, version_changes
 
 
@@ -24,6 +24,9 @@ class ConfirmedRevenue(StreamJob):
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
         self._groups = materialize(listings.select("listing_id", *self.output.key))
 
+    def tables(self) -> list[Table]:
+        return [self.bookings, self.output]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return BOOKINGS.valid(stream).select(*BOOKINGS.fields)
 
@@ -61,6 +64,9 @@ class CoBookingCounts(StreamJob):
         super().__init__(spark, folder, KeyedTable(spark, f"{folder}/pairs", ["listing_a", "listing_b"]))
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
 
+    def tables(self) -> list[Table]:
+        return [self.bookings, self.output]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return BOOKINGS.valid(stream).select("booking_id", "listing_id", "guest_id", "created_at")
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from stayflow.scratch import materialize, short_lived_scratch
+from stayflow.scratch import Steps, frees_scratch, materialize, short_lived_scratch
 from stayflow.session import in_parallel
+from stayflow.sources import tables
 from stayflow.sources.tables import KeyedTable, Table
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -18,6 +19,10 @@ def pairs(spark, values: dict):
     return frame(spark, values.items(), "key string, value int")
 
 
+def file_of(rows) -> Path:
+    return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+
 def test_a_missing_table_differs_from_an_empty_one(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"))
     assert not table.exists()
@@ -65,10 +70,45 @@ def test_a_filtered_read_does_not_bring_back_an_overridden_row(spark, tmp_path):
     assert sorted(rows_of(table.read(keep=lambda rows: rows.where("value = 1")))) == [("b", 1), ("d", 1)]
 
 
-def test_short_lived_scratch_frees_only_what_was_made_inside(spark):
-    def file_of(rows) -> Path:
-        return Path(rows.inputFiles()[0].removeprefix("file://"))
+def test_a_long_running_writer_lists_its_folders_once_and_keeps_them_few(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.track_writes()
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_LEAST_APPENDS_TO_COMPACT", 4)
+        patch.setattr(tables, "finished_folders", None)
+        for version in (*range(9), 8):
+            table.append(spark.range(version, version + 1, 1, 1), version)
+            assert len(table.live_writes()) <= 4
+    reader = Table(spark, str(tmp_path))
+    assert reader.writes() == table.writes()
+    assert sorted(rows_of(reader.read())) == list(zip(range(9)))
+
+
+def test_large_changes_are_compacted_early(spark, tmp_path, nothing_fits_broadcast):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for size, n_live in ((100_000, 1), (10, 2), (50_000, 3), (10, 2)):
+        table.merge(spark.range(0, size, 1, 1))
+        assert len(table.live_writes()) == n_live
+    assert table.read().count() == 100_000
+
+
+def test_loops_and_jobs_free_the_steps_that_they_are_done_with(spark):
+    files = []
+
+    @frees_scratch
+    def count_up(rows):
+        steps = Steps()
+        for _ in range(3):
+            rows = steps.store(rows.selectExpr("id + 1 AS id"))
+            files.append(file_of(rows))
+        assert [file.exists() for file in files] == [False, False, True]
+        return rows
+
+    assert rows_of(count_up(spark.range(1))) == [(3,)]
+    assert not files[-1].exists()
+
 
+def test_short_lived_scratch_frees_only_what_was_made_inside(spark):
     lasting = materialize(spark.range(1))
     with short_lived_scratch(spark):
         (passing,) = in_parallel(spark, lambda: materialize(spark.range(1)))
