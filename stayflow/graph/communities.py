@@ -1,19 +1,21 @@
 """Submarkets: groups of listings that compete for the same guests, by a synchronous form of the Louvain method."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.graph.structure import relabel
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import Overlaps, both_directions
-from stayflow.scratch import materialize
+from stayflow.scratch import Steps, frees_scratch, materialize
 
 
-def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, downwards: bool) -> DataFrame:
+def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, number: int) -> DataFrame:
     """Move each vertex to the neighbouring community that raises modularity most.
 
-    All vertices move at once. So that two cannot just swap places, a sweep allows moves in one direction of the
-    community ids only.
+    All vertices move at once. So that two cannot just swap places, moves go only down a pseudo-random order of the
+    communities in an even sweep, and only up the same order in the sweep after it.
     """
     partners = members.selectExpr("item AS partner", "community")
     neighbours = lookup(edges.where("item != partner"), partners, ["partner"], "inner")
@@ -32,35 +34,60 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, downwards: b
     gain = F.col("weight") - F.col("degree") * (others_volume / total_weight)
     choice = F.min(F.struct(-gain, ~stays, "community"))["community"]
     best = options.groupBy("item", "degree", "own").agg(choice.alias("best"))
-    return best.select("item", "degree", (F.least if downwards else F.greatest)("best", "own").alias("community"))
+    is_downwards = F.xxhash64(F.lit(number // 2), "best") < F.xxhash64(F.lit(number // 2), "own")
+    community = F.when(is_downwards == (number % 2 == 0), F.col("best")).otherwise(F.col("own"))
+    return best.select("item", "degree", community.alias("community"))
 
 
 def _alone(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy("item").agg(F.sum("weight").alias("degree"))
-    return materialize(degrees.withColumn("community", F.col("item")))
+    return edges.groupBy("item").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("item"))
+
+
+def _modularity(edges: DataFrame, members: DataFrame, total_weight: int) -> float:
+    """Summed in whole numbers, so that the order of the rows cannot decide when a loop ends."""
+    inside = relabel(edges, members.select("item", "community")).where("item = partner")
+    volumes = members.groupBy("community").agg(F.sum("degree").cast("decimal(18, 0)").alias("volume"))
+    terms = inside.selectExpr("weight", "0 AS square").union(volumes.selectExpr("0", "volume * volume"))
+    weight, squares = terms.agg(F.sum("weight"), F.sum("square")).first()
+    return ((weight or 0) * total_weight - int(squares or 0)) / total_weight**2
+
+
+@frees_scratch
+def _settle(edges: DataFrame, total_weight: int, tolerance: float) -> DataFrame:
+    """Sweep until a sweep down and a sweep up together gain less than ``tolerance``. One that loses is undone."""
+    members = materialize(_alone(edges))
+    modularity = settled = _modularity(edges, members, total_weight)
+    # At most three sweeps are undone in a row before the loop ends.
+    trials = Steps(keep=4)
+    for number in count():
+        trial = trials.store(_sweep(edges, members, total_weight, number))
+        if (reached := _modularity(edges, trial, total_weight)) > modularity:
+            members, modularity = trial, reached
+        if number % 2:
+            if modularity - settled <= tolerance:
+                return members
+            settled = modularity
 
 
-def listing_communities(links: DataFrame, min_shared: int = 2, levels: int = 3, sweeps: int = 2) -> DataFrame:
+@frees_scratch
+def listing_communities(links: DataFrame, min_shared: int = 2, tolerance: float = 0.005) -> DataFrame:
     """The community of each listing that has ``min_shared`` guests in common with another.
 
-    After ``sweeps`` passes of moves, each community becomes one vertex of the next level. Vertices only ever move
-    along links, so no community spans listings that no path joins. The same input gives the same split.
+    Vertices move until that raises modularity by less than ``tolerance``. Then each community becomes one vertex of
+    the next level, until a level merges none. Vertices only ever move along links, so no community spans listings
+    that no path joins. The same input gives the same split.
     """
-    pairs = Overlaps(links).at_least(min_shared).withColumnRenamed("shared", "weight")
-    edges = materialize(both_directions(pairs))
-    listings = members = _alone(edges)
-    (total_weight,) = members.agg(F.sum("degree")).first()
-    for level in range(levels):
-        if level:
-            merged = relabel(edges, members.select("item", "community")).groupBy("item", "partner")
-            edges = materialize(merged.agg(F.sum("weight").alias("weight")))
-            members = _alone(edges)
-        for sweep in range(sweeps):
-            members = materialize(_sweep(edges, members, total_weight or 1, downwards=sweep % 2 == 0))
+    graphs, splits = Steps(), Steps()
+    edges = graphs.store(both_directions(Overlaps(links).at_least(min_shared).withColumnRenamed("shared", "weight")))
+    listings = splits.store(_alone(edges))
+    total_weight = listings.agg(F.sum("degree")).first()[0] or 1
+    while not (members := _settle(edges, total_weight, tolerance)).where("item != community").isEmpty():
         moves = members.selectExpr("item AS community", "community AS moved_to")
-        listings = lookup(listings, moves, ["community"], "inner").selectExpr("item", "degree", "moved_to AS community")
+        moved = lookup(listings, moves, ["community"], "inner")
+        listings = splits.store(moved.selectExpr("item", "degree", "moved_to AS community"))
+        merged = relabel(edges, members.select("item", "community")).groupBy("item", "partner")
+        edges = graphs.store(merged.agg(F.sum("weight").alias("weight")))
 
-    listings = materialize(listings)
     names = listings.groupBy("community").agg(F.min("item").alias("community_id"), F.count("*").alias("community_size"))
     named = lookup(listings, names, ["community"], "inner")
     return named.selectExpr("item AS listing_id", "community_id", "community_size", "degree AS link_weight")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CANCELLED, CONFIRMED, has_status
-from stayflow.learning.store import load_model, save_model
+from stayflow.learning.store import UNTIL_CONVERGED, load_model, save_model
 
 _QUANTITIES = ("nights_booked", "booking_amount", "price_per_night", "accommodates")
 
@@ -42,7 +42,7 @@ def fit_cancellation_model(training: DataFrame, path: str) -> None:
     prior = spark.sql("VALUES (true), (false) AS outcomes(is_cancelled)")
     rows = training.unionByName(prior, allowMissingColumns=True)
     labelled = rows.select(_features().alias("features"), F.col("is_cancelled").cast("double").alias("label"))
-    save_model(spark, LogisticRegression(regParam=0.005, maxIter=30, tol=1e-3).fit(labelled), path)
+    save_model(spark, LogisticRegression(regParam=0.005, maxIter=UNTIL_CONVERGED, tol=1e-3).fit(labelled), path)
 
 
 def score_cancellations(bookings: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import trimmer
-from stayflow.learning.store import load_model, save_model
+from stayflow.learning.store import UNTIL_CONVERGED, load_model, save_model
+
+OUTLIER_SHARE = 0.01
 
 _SIZES = ("accommodates", "bedrooms", "bathrooms")
 
@@ -33,17 +35,21 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def fit_price_model(training: DataFrame, path: str) -> None:
-    """Fit on silver listings and store the model. The outermost prices are pulled in, so typing errors weigh little."""
+def fit_price_model(training: DataFrame, path: str, outlier_share: float = OUTLIER_SHARE) -> None:
+    """Fit on silver listings and store the model.
+
+    The ``outlier_share`` of prices that lie furthest out, half at either end, are pulled in to the others for the fit,
+    so that typing errors weigh little. With 0, every price counts as it is.
+    """
     features = _features()
     prior = training.sparkSession.sql(f"SELECT {_PRIOR_PRICE} AS price_per_night")
     rows = training.unionByName(prior, allowMissingColumns=True)
     priced = rows.withColumns({**features, "label": F.log("price_per_night")})
-    low, high = priced.approxQuantile("label", [0.005, 0.995], 0.001)
+    low, high = priced.approxQuantile("label", [outlier_share / 2, 1 - outlier_share / 2], 0.001)
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**15),
-            LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=30, tol=1e-4),
+            LinearRegression(regParam=0.01, solver="l-bfgs", maxIter=UNTIL_CONVERGED, tol=1e-4),
         ]
     )
     save_model(training.sparkSession, pipeline.fit(priced.withColumn("label", _clamp(F.col("label"), low, high))), path)

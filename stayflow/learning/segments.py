@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.learning.store import load_model, save_model
+from stayflow.learning.store import UNTIL_CONVERGED, load_model, save_model
 
 _SIZES = ("accommodates", "bedrooms", "bathrooms")
 _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _SIZES)
@@ -29,7 +29,7 @@ def fit_segments(listings: DataFrame, path: str, n_segments: int = 8, seed: int
     else:
         stages = [
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment"),
+            KMeans(k=n_segments, seed=seed, maxIter=UNTIL_CONVERGED, tol=0.01, predictionCol="segment"),
         ]
     save_model(listings.sparkSession, Pipeline(stages=stages).fit(points), path)
 

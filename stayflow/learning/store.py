@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from stayflow.sources.tables import Table
 
+# Spark's estimators stop after a few iterations by default. With this as ``maxIter``, only their tolerance ends them.
+UNTIL_CONVERGED = 2**31 - 1
+
 Model = TypeVar("Model", bound=MLReadable)
 
 

@@ -16,6 +16,8 @@ from stayflow.recommend.co_booking import top_co_booked, without_booked
 from stayflow.scratch import materialize
 from stayflow.sources.tables import Table
 
+N_NEIGHBOURS = 10
+
 # Guests added to every denominator, so that one coincidence at a rarely booked listing is not taken for a certainty.
 _SHRINKAGE = 3
 
@@ -29,8 +31,8 @@ class TasteModel:
         self._neighbours = Table(spark, f"{path}/neighbours")
         self._popularity = Table(spark, f"{path}/popularity")
 
-    def fit(self, links: DataFrame, n_neighbours: int = 10) -> None:
-        """Learn from ``links`` and store the result."""
+    def fit(self, links: DataFrame, n_neighbours: int = N_NEIGHBOURS) -> None:
+        """Learn each listing's ``n_neighbours`` closest listings, the size of the model, and store them."""
         audiences = materialize(links.groupBy("listing_id").agg(F.count("*").alias("guests")))
         share = fraction("guests", links.agg(F.count_distinct("guest_id")).scalar())
         ordered = number_rows(audiences, [F.desc("guests"), "listing_id"], "place")

@@ -178,6 +178,16 @@ def test_communities_recover_planted_circles_whatever_the_partitioning(spark):
     assert_same_rows(rows_of(found), [(listing, min(circle), 8) for circle in circles for listing in circle])
 
 
+def test_communities_go_on_merging_for_as_many_levels_as_it_pays(spark):
+    # On a path the best communities are about as long as they are many, and each level can only join close neighbours.
+    ids = random.Random(0).sample(range(10**6), 2500)
+    weights = {tuple(sorted(pair)): 2 for pair in zip(ids, ids[1:])}
+    links = {(f"{pair} {guest}", listing) for pair in weights for guest in range(2) for listing in pair}
+    found = communities.listing_communities(materialize(links_frame(spark, links)))
+    best_possible = 1 - 2 / 50
+    assert modularity(weights, dict(rows_of(found.select("listing_id", "community_id")))) > best_possible - 0.005
+
+
 def test_marketplace_communities_have_high_modularity(spark, medium_dir):
     baskets = neighbours_of(sql_rows(f"{CURRENT} FROM links", medium_dir))
     counts = Counter(
