@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.common import contains_ci, to_graph_string
-from stayflow.graph.model import Graph
+from stayflow.graph.model import EDGES, ELEMENTS, GUEST, LISTING, OTHER_END, VERTICES, Graph, GraphStore
 from stayflow.operators.joins import lookup
-from stayflow.operators.ranking import DEFAULT_TOP_N, top_k
+from stayflow.operators.ranking import DEFAULT_TOP_N, SHORT_RANKING, top_k
+from stayflow.operators.stacking import stack
 from stayflow.scratch import materialize
 
 # An id or its decimal text.
@@ -36,12 +37,15 @@ def busiest_listing(listings: DataFrame) -> int | None:
 
 
 def shared_guests(booked: DataFrame, listing_id: ListingId) -> DataFrame:
-    """Each other listing's number of guests in common with one listing. The cost is linear in the bookings."""
+    """Each other listing's number of guests in common with one listing.
+
+    The edges are shuffled once at most, to meet that listing's guests; adaptive execution splits a busy guest's. Only
+    the edges of those guests go on to be counted.
+    """
     is_target = is_listing(listing_id)
-    links = booked.select("guest_id", "listing_id")
-    audience = materialize(links.where(is_target).select("guest_id").distinct())
-    also_booked = lookup(links.where(~is_target).distinct(), audience, ["guest_id"], "left_semi")
-    return also_booked.groupBy("listing_id").agg(F.count("*").alias("shared_guests"))
+    audience = materialize(booked.where(is_target).select("guest_id").distinct())
+    also_booked = booked.where(~is_target).join(audience, "guest_id", "left_semi")
+    return also_booked.groupBy("listing_id").agg(F.count_distinct("guest_id").alias("shared_guests"))
 
 
 def recommend(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -50,7 +54,9 @@ def recommend(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -
     described = best.join(graph.listings, "listing_id").select(
         "rank", "listing_id", *RECOMMENDATION_COLUMNS, "shared_guests"
     )
-    return with_text_ids(described).orderBy("rank").limit(top_n)
+    ordered = with_text_ids(described).orderBy("rank")
+    # A limit spares a short answer the sampling pass of a full sort.
+    return ordered.limit(top_n) if top_n <= SHORT_RANKING else ordered
 
 
 def recommend_brief(graph: Graph, listing_id: ListingId, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -77,8 +83,45 @@ def listing_details_all(graph: Graph, ids: DataFrame | None = None) -> DataFrame
 
 
 def listing_details(graph: Graph, listing_id: ListingId) -> DataFrame:
-    """The detail record of one listing."""
-    return listing_details_all(graph._replace(listings=graph.listings.where(is_listing(listing_id))))
+    """The detail record of one listing. Every table is filtered by id at its scan."""
+    hosted_by = graph.hosted_by.where(is_listing(listing_id))
+    hosts = graph.hosts.where(F.col("host_id") == hosted_by.agg(F.min("host_id")).scalar())
+    listings = graph.listings.where(is_listing(listing_id))
+    return listing_details_all(graph._replace(listings=listings, hosted_by=hosted_by, hosts=hosts))
+
+
+def vertex_with_edges(store: GraphStore, label: str, vertex_id: int | str | None) -> DataFrame:
+    """One row for each edge of the stored ``Guest``, ``Listing`` or ``Host`` with this id, with the main properties.
+
+    Every table is filtered by id at its scan. An id that is null or unknown within the label gives no rows.
+    """
+    kind = next((kind for kind in VERTICES if kind.label == label), None)
+    if kind is None:
+        raise ValueError(f"Unknown label {label!r}")
+    (key,) = kind.key
+    wanted = F.lit(vertex_id).try_cast("string" if kind is GUEST else "long")
+    is_wanted = F.col(key) == wanted
+    stored = store.read(by_other_end=kind is not LISTING)
+    near = Graph(*(rows.where(is_wanted if key in part.key else "false") for part, rows in zip(ELEMENTS, stored)))
+
+    edges = {}
+    for edge, rows in zip(EDGES, near[len(VERTICES) :]):
+        neighbour = OTHER_END[edge.label] if kind is LISTING else LISTING
+        ends = {"neighbour_label": F.lit(neighbour.label), "neighbour_id": to_graph_string(*neighbour.key)}
+        edges[edge.label] = rows.withColumns({"vertex_id": to_graph_string(wanted), **ends})
+    # Ids are unique within a label, so this is one row at most.
+    vertex = F.broadcast(near.vertices().select("label", "vertex_id", "city", "price_tag", "name", "tier"))
+    booking = "booking_id", to_graph_string("booking_date").alias("booking_date"), "status", "total_amount"
+    joined = stack(edges, "edge_type").join(vertex, "vertex_id")
+    return joined.select(*vertex.columns, "edge_type", "neighbour_label", "neighbour_id", *booking)
+
+
+def busiest_vertex(graph: Graph, label: str) -> int | str | None:
+    """The id of the label's vertex with the most edges, the smaller one in a tie; ``None`` if there is none."""
+    (key,) = next(kind.key for kind in VERTICES if kind.label == label)
+    ends = {edge.label: rows.select(key) for edge, rows in zip(EDGES, graph[len(VERTICES) :]) if key in edge.key}
+    busiest = stack(ends, "edge_type").groupBy(key).count().orderBy(F.desc("count"), key).first()
+    return None if busiest is None else busiest[key]
 
 
 def searchable_listings(graph: Graph) -> DataFrame:
@@ -109,6 +152,13 @@ def top_hosts(graph: Graph, top_n: int = DEFAULT_TOP_N, by_host_id: bool = False
     return top_k(totals, "total_bookings", top_n, tie_break=totals.columns[:-2])
 
 
+def top_host_accounts(graph: Graph, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The host accounts with the most bookings, by their id as text. Ties go to the smaller id."""
+    best = top_k(host_totals(graph, by_host_id=True), "total_bookings", top_n, ["host_id"])
+    host_id = to_graph_string("host_id").alias("host_id")
+    return best.select("rank", host_id, *HOST_COLUMNS, "total_bookings", "total_listings")
+
+
 def graph_stats(graph: Graph) -> DataFrame:
     """One row with the numbers of guests, listings, hosts and bookings."""
     counted = {"guests": graph.guests, "listings": graph.listings, "hosts": graph.hosts}

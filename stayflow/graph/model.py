@@ -1,5 +1,6 @@
 """The property graph ``(Guest)-[BOOKED]->(Listing)-[HOSTED_BY]->(Host)``, as five tables."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -64,7 +65,11 @@ BOOKED = Element(
 HOSTED_BY = Element("HOSTED_BY", "hosted_by_edges", ("listing_id", "host_id"), {})
 
 VERTICES = (GUEST, LISTING, HOST)
-ELEMENTS = (*VERTICES, BOOKED, HOSTED_BY)
+EDGES = (BOOKED, HOSTED_BY)
+ELEMENTS = (*VERTICES, *EDGES)
+
+# Every edge has a listing at one end. This is the vertex at its other end.
+OTHER_END = {BOOKED.label: GUEST, HOSTED_BY.label: HOST}
 
 
 class DuplicateVertexError(ValueError):
@@ -157,33 +162,63 @@ def compare_graphs(old: Graph, new: Graph) -> DataFrame:
 
 
 class GraphStore:
-    """A stored graph. Its five tables are replaced under one version, and readers get the newest complete one."""
+    """A stored graph, or some of its ``elements``. Tables change under one version; readers get the newest whole one.
+
+    Vertices are sorted by id across all their files, and edges by listing, so Parquet's statistics let a lookup skip
+    the rows of other ids.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, elements: Sequence[Element] = ELEMENTS) -> None:
         self.spark = spark
         self.folder = folder
-        self.tables = {element.table: Table(spark, f"{folder}/{element.table}") for element in ELEMENTS}
+        self.tables = {kind.table: Table(spark, f"{folder}/{kind.table}") for kind in elements}
+        self._by_other_end = {kind.table: Table(spark, f"{folder}/{kind.table}_by_other_end") for kind in EDGES}
 
     def replace(self, graph: Graph) -> Graph:
         """Store ``graph`` in place of the one there, and return it as stored. Repeated vertex ids are refused."""
-        violation = check_unique_keys(graph).where("n_duplicates > 0").first()
-        if violation:
-            raise DuplicateVertexError(f"{violation.n_duplicates} {violation.label} vertices repeat an id")
+        if any(kind.table in self.tables for kind in VERTICES):
+            graph = Graph(*in_parallel(self.spark, *(partial(materialize, rows) for rows in graph[:3])), *graph[3:])
+            violation = check_unique_keys(graph).where("n_duplicates > 0").first()
+            if violation:
+                raise DuplicateVertexError(f"{violation.n_duplicates} {violation.label} vertices repeat an id")
         version = max(table.next_version() for table in self.tables.values())
-        writes = [partial(table.replace, rows, version) for table, rows in zip(self.tables.values(), graph)]
-        return Graph(*in_parallel(self.spark, *writes))
 
-    def read(self) -> Graph:
-        """The graph of the last reload that finished."""
-        complete = set.intersection(*self._versions())
-        if not complete:
+        def store(kind: Element, rows: DataFrame) -> DataFrame | None:
+            table = self.tables.get(kind.table)
+            return table and table.replace(_sorted_by(rows, kind, LISTING if kind in EDGES else kind), version)
+
+        return Graph(*in_parallel(self.spark, *(partial(store, *part) for part in zip(ELEMENTS, graph))))
+
+    def index_other_ends(self) -> None:
+        """Store the current edges a second time, sorted by guest and by host, to speed up lookups of those."""
+        version = self.version()
+
+        def store(kind: Element) -> None:
+            rows = _sorted_by(self.tables[kind.table].read(version + 1), kind, OTHER_END[kind.label])
+            self._by_other_end[kind.table].replace(rows, version)
+
+        in_parallel(self.spark, *(partial(store, kind) for kind in EDGES))
+
+    def version(self) -> int:
+        """The version of the last reload that finished, or -1."""
+        versions = [{write.version for write in table.writes()} for table in self.tables.values()]
+        return max(set.intersection(*versions), default=-1)
+
+    def read(self, by_other_end: bool = False) -> Graph:
+        """The graph of the last reload that finished; on request with the edges of ``index_other_ends``, if current."""
+        version = self.version()
+        if version < 0:
             raise FileNotFoundError(f"No graph has been written to {self.folder}")
-        return Graph(*(table.read(before=max(complete) + 1) for table in self.tables.values()))
+        copies = self._by_other_end.items() if by_other_end else ()
+        tables = self.tables | {name: copy for name, copy in copies if copy.next_version() == version + 1}
+        return Graph(*(tables[kind.table].read(version + 1) if kind.table in tables else None for kind in ELEMENTS))
 
     def superseded_paths(self) -> list[str]:
         """The folders of graphs older than the one that readers get, for a retention job to expire."""
-        current = max(set.intersection(*self._versions()), default=0)
-        return [write.path for table in self.tables.values() for write in table.writes() if write.version < current]
+        current, tables = self.version(), [*self.tables.values(), *self._by_other_end.values()]
+        return [write.path for table in tables for write in table.writes() if write.version < current]
+
 
-    def _versions(self) -> list[set[int]]:
-        return [{write.version for write in table.writes()} for table in self.tables.values()]
+def _sorted_by(rows: DataFrame, kind: Element, vertex: Element) -> DataFrame:
+    """The rest of the key follows the vertex's id, so that the edges of a busy vertex can span several tasks."""
+    return rows.orderBy(*vertex.key, *(name for name in kind.key if name not in vertex.key))

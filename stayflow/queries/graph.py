@@ -1,14 +1,17 @@
 """Jobs that store the graph, look things up in it, and analyse it. A listing left unnamed is the busiest one."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.graph import communities, lookups, model, structure, walks
-from stayflow.graph.model import Graph, GraphStore
+from stayflow.graph.model import EDGES, VERTICES, Graph, GraphStore
 from stayflow.operators.ranking import DEFAULT_TOP_N
 from stayflow.plans.gold import inventory_of
 from stayflow.queries import inputs
 from stayflow.recommend.co_booking import guest_links
 from stayflow.scratch import materialize
+from stayflow.session import in_parallel
 from stayflow.sources.tables import Table
 
 
@@ -21,19 +24,34 @@ def graph_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.graph_extract(inputs.wide_table(spark, data_dir))
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, ids and repeated ids of each vertex label, which decide whether a graph may be stored."""
-    return model.check_unique_keys(inputs.walkable_graph(spark, data_dir, hosts=True))
+def check_unique_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count the rows, ids and repeated ids of each label in the graph under ``output``; store one if there is none."""
+    store = inputs.warehouse(spark, output).graph
+    if store.version() < 0:
+        _reload(store, inputs.wide_table(spark, data_dir))
+    return model.check_unique_keys(store.read())
 
 
 def graph_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the graph of the wide table, and list its guests, listings and hosts."""
-    return _reload(inputs.warehouse(spark, output).graph, inputs.wide_table(spark, data_dir)).vertices()
+    """Store the guests, listings and hosts of the wide table, apart from any whole graph, and list them."""
+    store = GraphStore(spark, f"{inputs.output_folder(spark, output)}/vertices", VERTICES)
+    return store.replace(inputs.walkable_graph(spark, data_dir, hosts=True)).vertices()
 
 
 def graph_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the graph of the wide table, and list its booking and ownership edges."""
-    return _reload(inputs.warehouse(spark, output).graph, inputs.wide_table(spark, data_dir)).edges()
+    """Store the booking and ownership edges of the wide table, apart from any whole graph, and list them."""
+    store = GraphStore(spark, f"{inputs.output_folder(spark, output)}/edges", EDGES)
+    return _reload(store, inputs.wide_table(spark, data_dir, hosts=False)).edges()
+
+
+def graph_lookup_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the graph for lookups by id, and fetch from it the guest, listing and host that have the most edges."""
+    store = inputs.warehouse(spark, output).graph
+    graph = _reload(store, inputs.wide_table(spark, data_dir))
+    labels = [kind.label for kind in VERTICES]
+    store.index_other_ends()
+    ids = in_parallel(spark, *(partial(lookups.busiest_vertex, graph, label) for label in labels))
+    return reduce(DataFrame.union, map(partial(lookups.vertex_with_edges, store), labels, ids))
 
 
 def graph_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,11 +101,16 @@ def top_hosts(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, by
     return lookups.top_hosts(inputs.inventory_graph(spark, data_dir, hosts=True), top_n, by_host_id)
 
 
+def top_hosts_by_id(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The host accounts whose listings are booked most; accounts that look alike stay apart."""
+    return lookups.top_host_accounts(inputs.inventory_graph(spark, data_dir, hosts=True), top_n)
+
+
 def listing_details_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the detail record of every booked listing, for a service to read by id."""
     table = Table(spark, f"{inputs.output_folder(spark, output)}/serving/listing_details")
     records = lookups.listing_details_all(inputs.inventory_graph(spark, data_dir, hosts=True))
-    return table.replace(records.sortWithinPartitions("listing_id"))
+    return table.replace(records.orderBy("listing_id"))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,25 @@ SELECT DISTINCT listing_id::VARCHAR AS listing_id, city, country, property_type,
 FROM wide WHERE host_id NOT NULL"""
 
 LISTING_DETAILS = f"{LISTING_DETAILS_ALL} AND wide.listing_id = (FROM busiest)"
+
+TOP_HOSTS_BY_ID = f"""{CURRENT}
+SELECT row_number() OVER (ORDER BY count(*) DESC, wide.host_id)::INT AS rank, wide.host_id::VARCHAR AS host_id,
+       {_PROFILE}, count(*) AS total_bookings, count(DISTINCT listing_id) AS total_listings
+FROM wide WHERE wide.host_id NOT NULL GROUP BY wide.host_id, {_PROFILE} QUALIFY rank <= 5"""
+
+GRAPH_LOOKUP_BY_ID = f"""
+WITH edges AS (
+    SELECT *, if(edge_type = 'BOOKED', 'Guest', 'Listing') AS source,
+           if(edge_type = 'BOOKED', 'Listing', 'Host') AS target
+    FROM ({GRAPH_EDGES})),
+ends AS (
+    SELECT source AS label, source_id AS vertex_id, target AS neighbour_label, target_id AS neighbour_id, * FROM edges
+    UNION ALL SELECT target, target_id, source, source_id, * FROM edges),
+wanted AS (
+    SELECT label, vertex_id FROM ends GROUP BY label, vertex_id
+    QUALIFY row_number() OVER (
+        PARTITION BY label ORDER BY count(*) DESC, if(label = 'Guest', 0, TRY_CAST(vertex_id AS BIGINT)), vertex_id
+    ) = 1)
+SELECT label, vertex_id, city, price_tag, name, tier, edge_type, neighbour_label, neighbour_id, booking_id,
+       booking_date, status, total_amount
+FROM wanted JOIN ends USING (label, vertex_id) JOIN ({GRAPH_VERTICES}) USING (label, vertex_id)"""

@@ -24,9 +24,7 @@ def recommend_all(
 ) -> DataFrame:
     """Store the recommendations of every listing, for a service to read by listing."""
     rows = co_booking.recommend_all(inputs.walkable_graph(spark, data_dir), top_n)
-    return Table(spark, _serving(spark, output, "by_listing")).replace(
-        rows.sortWithinPartitions("target_listing_id", "rank")
-    )
+    return Table(spark, _serving(spark, output, "by_listing")).replace(rows.orderBy("target_listing_id", "rank"))
 
 
 def recommend_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,9 +35,8 @@ def recommend_documents(spark: SparkSession, data_dir: str, output: str | None =
 
 def recommend_for_guests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a personal list for every guest, for a service to read by guest."""
-    return Table(spark, _serving(spark, output, "by_guest")).replace(
-        co_booking.recommend_for_guests(inputs.links(spark, data_dir))
-    )
+    rows = co_booking.recommend_for_guests(inputs.links(spark, data_dir))
+    return Table(spark, _serving(spark, output, "by_guest")).replace(rows.orderBy("guest_id", "rank"))
 
 
 def recommend_refresh_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from stayflow.graph import lookups
+from stayflow.graph.model import ELEMENTS, Graph, GraphStore
 from stayflow.operators.incremental import newer_rows
+from stayflow.operators.joins import JoinStep, left_join_chain
 from stayflow.queries import inputs, recommendations
 from stayflow.reports.olap import olap_rollup
 from stayflow.sources.tables import KeyedTable, Table
@@ -14,6 +17,33 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_nodes(rows) -> list:
+    """The nodes of a plan that is not adaptive, after running it."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return nodes
+
+
+def metric_total(rows, node_name: str, metric: str) -> int:
+    nodes = [node for node in executed_nodes(rows) if node.nodeName().startswith(node_name)]
+    return sum(node.metrics().apply(metric).value() for node in nodes)
+
+
+@pytest.fixture
+def sorted_store(spark, setting, nothing_fits_broadcast, tmp_path) -> GraphStore:
+    """A stored graph of 40,000 bookings by 10,000 guests, of 4,001 listings with 2,000 hosts."""
+    setting("spark.sql.adaptive.enabled", "false")
+    ids = ["string(id) AS booking_id", "'g' || id % 10000 AS guest_id"]
+    ids += ["id % 4001 AS listing_id", "listing_id % 2000 AS host_id"]
+    properties = (f"'x' AS {column}" for kind in ELEMENTS for column in kind.properties.values())
+    store = GraphStore(spark, str(tmp_path))
+    store.replace(Graph.from_wide_table(spark.range(40_000).selectExpr(*ids, *properties)))
+    store.index_other_ends()
+    return store
+
+
 @pytest.fixture(autouse=True)
 def whole_plan_text(setting):
     setting("spark.sql.maxMetadataStringLength", "2000")
@@ -30,9 +60,33 @@ def test_guest_links_read_no_amounts_and_push_their_filters_down(spark, messy_di
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(booking_status\)", plan)
 
 
-def test_large_listings_and_hosts_cost_the_bookings_one_shuffle(spark, messy_dir, nothing_fits_broadcast):
-    plan = plan_of(inputs.wide_table(spark, messy_dir))
-    assert re.findall(r"SortMergeJoin \[(\w+)#", plan) == ["bookings__listing_id", "listings__host_id"]
+def test_large_listings_and_hosts_cost_the_bookings_one_shuffle(spark, setting, nothing_fits_broadcast):
+    setting("spark.sql.adaptive.enabled", "false")
+    tables = {
+        "bookings": spark.range(100_000).selectExpr("id", "id % 100 AS listing_id"),
+        "listings": spark.range(100).selectExpr("id AS listing_id", "id % 10 AS host_id"),
+        "hosts": spark.range(10).selectExpr("id AS host_id", "'x' AS name"),
+    }
+    steps = [
+        JoinStep("listings", ["host_id"], to="bookings", on=["listing_id"]),
+        JoinStep("hosts", ["name"], to="listings", on=["host_id"]),
+    ]
+    wide = left_join_chain(tables, [JoinStep("bookings"), *steps])
+    assert 100_000 < metric_total(wide, "Exchange", "shuffleRecordsWritten") < 110_000
+
+
+def test_lookups_by_id_skip_the_rows_of_other_ids_and_shuffle_next_to_nothing(sorted_store):
+    cases = ("Guest", "g77", 4, 50_000), ("Listing", 77, 11, 48_000), ("Host", "77", 2, 6000)
+    for label, vertex_id, n_edges, n_stored in cases:
+        found = lookups.vertex_with_edges(sorted_store, label, vertex_id)
+        assert found.count() == n_edges
+        assert metric_total(found, "Scan", "numOutputRows") < n_stored / 4
+    for label, vertex_id in (("Host", "g77"), ("Guest", 77), ("Listing", None)):
+        assert lookups.vertex_with_edges(sorted_store, label, vertex_id).isEmpty()
+
+    graph = sorted_store.read()
+    assert metric_total(lookups.listing_details(graph, 77), "Exchange", "shuffleRecordsWritten") < 10
+    assert metric_total(lookups.shared_guests(graph.booked, 77), "Exchange", "shuffleRecordsWritten") < 41_000
 
 
 @pytest.mark.parametrize("job", [recommendations.top_listings_for_cities, recommendations.similar_listings])
