@@ -64,9 +64,12 @@ def _graph(booked: DataFrame, data_dir: str, hosts: bool) -> Graph:
     return Graph.from_edges(booked, materialize(gold.booked_inventory({"bookings": booked, **records})))
 
 
-def walkable_graph(spark: SparkSession, data_dir: str, hosts: bool = False) -> Graph:
+def walkable_graph(spark: SparkSession, data_dir: str, hosts: bool = False, booked_before: date | None = None) -> Graph:
     """The graph with stored booking edges. Edges have no properties, and ``hosts`` have theirs only if asked for."""
-    return _graph(materialize(stays(spark, data_dir).select("guest_id", "listing_id")), data_dir, hosts)
+    booked = stays(spark, data_dir)
+    if booked_before is not None:
+        booked = booked.where(booked.booking_date < booked_before)
+    return _graph(materialize(booked.select("guest_id", "listing_id")), data_dir, hosts)
 
 
 def inventory_graph(spark: SparkSession, data_dir: str, hosts: bool = False) -> Graph:

@@ -6,14 +6,17 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayflow.graph.model import Graph
 from stayflow.learning import embeddings
+from stayflow.learning.neighbours import nearest_neighbours
 from stayflow.learning.tastes import TasteModel
 from stayflow.queries import inputs, models
 from stayflow.queries.inputs_sql import CURRENT
 from stayflow.scratch import materialize
-from tests.comparison import rows_of, sql_rows
+from stayflow.sources.staging import Staging
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.samples import frame, links_frame
 
 PAST = f"booking_date < DATE '{inputs.SPLIT_DATE}'"
@@ -130,15 +133,68 @@ def test_embeddings_place_later_bookings_near_earlier_ones(spark, medium_dir, pa
     assert area_under_curve((earlier * later).sum(axis=1), (earlier * unrelated).sum(axis=1)) > 0.7
 
 
-def test_every_booked_listing_gets_a_unit_vector(spark, messy_dir):
-    vectors = dict(rows_of(models.listing_embeddings(spark, messy_dir)))
+def test_every_booked_listing_gets_a_unit_vector_that_lookups_reuse(spark, messy_dir, tmp_path, monkeypatch):
+    vectors = dict(rows_of(models.listing_embeddings(spark, messy_dir, str(tmp_path))))
     assert sorted(zip(vectors)) == sorted(sql_rows(f"{CURRENT} SELECT DISTINCT listing_id FROM bookings", messy_dir))
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-6)
 
     closest = sorted(
         (listing for listing in vectors if listing != 7), key=lambda listing: -np.dot(vectors[7], vectors[listing])
     )
-    assert [listing for _, listing, _ in rows_of(models.recommend_by_embedding(spark, messy_dir))] == closest[:5]
+    monkeypatch.setattr(embeddings, "listing_embeddings", None)
+    found = models.recommend_by_embedding(spark, messy_dir, output=str(tmp_path))
+    assert [listing for _, listing, _ in rows_of(found)] == closest[:5]
+
+
+def test_stored_neighbours_are_the_nearest_and_foresee_later_bookings(spark, medium_dir, past_and_future):
+    booked, future = past_and_future
+    listings, vectors, lists = zip(*rows_of(models.embedding_neighbours(spark, medium_dir)))
+    assert sorted(listings) == sorted(set.union(*booked.values()))
+    cosines = np.array(vectors) @ np.array(vectors).T
+    np.fill_diagonal(cosines, -2)
+    listed = np.take_along_axis(cosines, np.array([list(map(listings.index, own)) for own in lists]), axis=1)
+    assert listed.shape[1] == 5 and (np.diff(listed) < 1e-6).all() and all(len(set(own)) == 5 for own in lists)
+    assert (listed >= np.sort(cosines)[:, [-5]] - 1e-6).mean() > 0.9
+
+    audiences = Counter(listing for own in booked.values() for listing in own)
+    popular = sorted(audiences, key=lambda listing: (-audiences[listing], listing))[:6]
+    latest = "first(listing_id ORDER BY booking_date DESC, listing_id)"
+    last = sql_rows(f"{CURRENT} SELECT guest_id, {latest} FROM bookings WHERE {PAST} GROUP BY 1", medium_dir)
+    neighbours = dict(zip(listings, lists))
+    hits = sum((guest, offer) in future for guest, listing in last for offer in neighbours[listing])
+    offers = [(guest, offer) for guest, own in last for offer in [one for one in popular if one != own][:5]]
+    baseline = len(future.intersection(offers))
+    assert hits >= 2 * baseline
+
+
+def test_neighbour_lists_end_when_the_vectors_run_out(spark):
+    vectors = frame(spark, [(1, [1.0, 0.0]), (2, [0.6, 0.8]), (3, [-1.0, 0.0])], "id long, vector array<double>")
+    assert sorted(rows_of(nearest_neighbours(vectors).drop("vector"))) == [(1, [2, 3]), (2, [1, 3]), (3, [2, 1])]
+    assert rows_of(nearest_neighbours(vectors.where("id = 1"))) == [(1, [1.0, 0.0], [])]
+
+
+@pytest.mark.parametrize("job", [models.guest_taste_model, models.cancellation_risk_model, models.nightly_price_model])
+def test_held_out_rows_do_not_influence_a_model(spark, messy_dir, tmp_path, job):
+    late = F.lit("2024-12-01")
+    sources = Staging(spark, messy_dir).sources()
+    changes = {
+        "bookings": {
+            "booking_id": F.expr("'new ' || booking_id"),
+            "booking_date": late.cast("date"),
+            "booking_status": F.lit("cancelled"),
+        },
+        "listings": {"listing_id": F.xxhash64("listing_id"), "created_at": F.to_timestamp(late), "bedrooms": F.lit(40)},
+    }
+    for name, rows in sources.items():
+        grown = rows.union(rows.withColumns(changes[name])) if name in changes else rows
+        grown.write.parquet(f"{tmp_path}/raw_{name}.parquet")
+
+    def outputs(data_dir: str) -> list[tuple]:
+        return [(*row[:-1], round(math.log1p(row[-1]), 3)) for row in rows_of(job(spark, data_dir))]
+
+    before = outputs(messy_dir)
+    keys = {row[0] for row in before}
+    assert_same_rows([row for row in outputs(str(tmp_path)) if row[0] in keys], before)
 
 
 def test_a_listing_without_a_vector_has_no_neighbours(spark):
