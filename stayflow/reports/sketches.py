@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CONFIRMED, has_status
+from stayflow.operators.joins import lookup
 from stayflow.reports.olap import CUBE_KEYS, grouping_level
 from stayflow.scratch import materialize
 
@@ -43,15 +44,21 @@ def rolling_guests(wide: DataFrame, days: int = 28) -> DataFrame:
 
 
 def booking_value_quantiles(wide: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Quantiles of confirmed booking values by property type and stay length, each off by at most ``rank_error``."""
-    quantiles = F.percentile_approx("total_amount", list(QUANTILES.values()), int(1 / rank_error))
-    return (
-        wide.where(has_status(CONFIRMED) & F.isnotnull("total_amount"))
-        .groupBy("property_type", "booking_duration_category")
-        .agg(F.count("*").alias("n_bookings"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
-    )
+    """Quantiles of confirmed booking values by property type and stay length, each off by at most ``rank_error``.
+
+    The sketch works in doubles, which round large amounts. So a second pass finds the amount behind each estimate.
+    """
+    group = F.struct("property_type", "booking_duration_category").alias("segment")
+    amounts = materialize(wide.where(has_status(CONFIRMED) & F.isnotnull("total_amount")).select(group, "total_amount"))
+    rounded = F.col("total_amount").cast("double")
+    sketch = F.percentile_approx(rounded, list(QUANTILES.values()), int(1 / rank_error))
+    estimates = materialize(amounts.groupBy("segment").agg(F.count("*").alias("n_bookings"), sketch.alias("estimates")))
+    occurring = [
+        F.min(F.when(rounded == F.col("estimates")[index], F.col("total_amount"))).alias(name)
+        for index, name in enumerate(QUANTILES)
+    ]
+    matched = lookup(amounts, estimates, ["segment"], "inner", frequency="n_bookings")
+    return matched.groupBy("segment", "n_bookings").agg(*occurring).select("segment.*", "n_bookings", *QUANTILES)
 
 
 def heavy_keys(wide: DataFrame, min_share: float = 0.004) -> DataFrame:

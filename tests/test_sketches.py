@@ -1,5 +1,7 @@
 """The estimating reports stay within their error bounds."""
 
+from decimal import Decimal
+
 import pytest
 
 from stayflow.queries import reports, reports_sql
@@ -37,6 +39,13 @@ def test_quantiles_are_values_near_the_right_position(spark, data_dir):
             assert min(abs(position - share * len(amounts)) for position in positions) <= 0.001 * len(amounts) + 1
 
 
+def test_quantiles_of_amounts_beyond_double_precision_occur_too(spark):
+    amount = Decimal("999989999999000.01")
+    columns = "property_type, booking_duration_category, booking_status, total_amount"
+    wide = spark.sql(f"VALUES (string(NULL), 'LONG_STAY', 'confirmed', {amount}) AS wide({columns})")
+    assert rows_of(sketches.booking_value_quantiles(wide)) == [(None, "LONG_STAY", 1, *[amount] * 4)]
+
+
 def test_a_heavy_key_is_found_among_many_more_keys_than_counters(spark):
     wide = spark.range(0, 100_000, 1, 7).selectExpr(
         "if(pmod(id, 240) = 0, -1, id) AS listing_id", "id AS host_id", "string(id) AS guest_id", "string(NULL) AS city"
