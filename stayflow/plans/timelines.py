@@ -3,14 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.functions.bookings import CONFIRMED, has_status
 from stayflow.functions.common import fraction
-from stayflow.operators.history import as_of_join, timeline
-from stayflow.operators.joins import lookup
+from stayflow.operators.history import as_of_join, is_open, timeline
+from stayflow.operators.joins import JoinStep, Match, left_join_chain, lookup
 from stayflow.plans.gold import LISTING_ATTRIBUTES
 from stayflow.plans.silver import HOSTS, LISTINGS, Entity
 from stayflow.scratch import materialize
 
 
+def _host_at_handover(role: str) -> JoinStep:
+    return JoinStep(
+        "host_versions",
+        ("host_name", "host_tier"),
+        alias=f"{role}_host",
+        where=(
+            Match("host_id", "=", "handovers", f"{role}_host_id"),
+            Match("since", "<=", "handovers", "instant"),
+            Match("until", ">", "handovers", "instant"),
+        ),
+        renamed={"host_name": f"{role}_host_name", "host_tier": f"{role}_host_tier"},
+    )
+
+
+HANDOVER_JOINS = (
+    JoinStep("handovers"),
+    _host_at_handover("old"),
+    _host_at_handover("new"),
+    JoinStep("takings", ("total_bookings", "confirmed_revenue"), to="handovers", on=["listing_id", "changed_at"]),
+)
+
+
 def _enriched_versions(entity: Entity, rows: DataFrame) -> DataFrame:
     return entity.enrich(entity.versions(rows), None)
 
@@ -55,6 +78,46 @@ def tier_moves(hosts: DataFrame) -> DataFrame:
     )
 
 
+def handovers(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each change of owner in the delivered ``listings``, with the name and tier that both ``hosts`` then had.
+
+    The bookings and confirmed revenue are those made from the day of the change to the day before the next one.
+    """
+    owners = LISTINGS.versions(listings).selectExpr("listing_id", "created_at AS changed_at", "host_id")
+    changes = timeline(owners, "listing_id", "changed_at", remember=["host_id"]).where("host_id != previous.host_id")
+    both_owners = "previous.host_id AS old_host_id", "host_id AS new_host_id"
+    changes = changes.selectExpr("listing_id", "changed_at", *both_owners)
+    tenures = timeline(materialize(changes), "listing_id", "changed_at").select(
+        F.unix_micros("changed_at").alias("instant"),
+        *changes.columns,
+        F.when(~is_open(), F.col("valid_to")).alias("held_until"),
+    )
+    tenures = materialize(tenures)
+
+    revenue = F.sum(F.when(has_status(CONFIRMED), F.col("total_amount")))
+    days = silver_bookings.groupBy("listing_id", "booking_date").agg(F.count("*").alias("n"), revenue.alias("revenue"))
+    days = materialize(days.join(tenures.select("listing_id").distinct(), "listing_id"))
+    placed = as_of_join(days, tenures.select("listing_id", "changed_at"), "listing_id", "booking_date", "changed_at")
+    totals = F.sum("n").alias("total_bookings"), F.sum("revenue").alias("confirmed_revenue")
+
+    profiles = _enriched_versions(HOSTS, hosts).select("host_id", "created_at", "host_name", "host_tier")
+    # An undated version has held from the beginning of time.
+    spans = f"coalesce(unix_micros(valid_from), {-(2**63)}) AS since", "unix_micros(valid_to) AS until"
+    tables = {
+        "handovers": tenures,
+        "host_versions": materialize(timeline(profiles, "host_id", "created_at").selectExpr(*profiles.columns, *spans)),
+        "takings": placed.groupBy("listing_id", "changed_at").agg(*totals),
+    }
+    return left_join_chain(tables, HANDOVER_JOINS).selectExpr(
+        "listing_id",
+        "changed_at",
+        "held_until",
+        *(f"{role}_host_{part}" for role in ("old", "new") for part in ("id", "name", "tier")),
+        "coalesce(total_bookings, 0) AS total_bookings",
+        "CAST(coalesce(confirmed_revenue, 0) AS decimal(38, 2)) AS confirmed_revenue",
+    )
+
+
 def bookings_as_of(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each booking with the price, owner and host tier that held on its booking date, from the delivered versions.
 

@@ -53,12 +53,12 @@ def valid_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each wide row that the booking history tracks."""
-    return gold.DIM_BOOKINGS.project(inputs.wide_table(spark, data_dir))
+    return gold.DIM_BOOKINGS.project(silver.silver_bookings(Staging(spark, data_dir).scan_source("bookings")))
 
 
 def project_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each wide row that the listing history tracks."""
-    return gold.DIM_LISTINGS.project(inputs.wide_table(spark, data_dir))
+    return gold.DIM_LISTINGS.project(inputs.wide_table(spark, data_dir, hosts=False))
 
 
 def project_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.price_changes(Staging(spark, data_dir).scan_source("listings"))
 
 
+def listing_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each change of a listing's owner, with both hosts as they then were and the new owner's bookings."""
+    sources = Staging(spark, data_dir).sources()
+    return timelines.handovers(silver.silver_bookings(sources["bookings"]), sources["listings"], sources["hosts"])
+
+
 def host_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves of hosts between tiers in each month."""
     return timelines.tier_moves(Staging(spark, data_dir).scan_source("hosts"))

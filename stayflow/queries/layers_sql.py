@@ -59,3 +59,26 @@ SELECT b.*, h.is_superhost, h.host_tier, h.created_at AS host_valid_from
 FROM with_listing b LEFT JOIN ({_HOST_VERSIONS}) h
   ON h.host_id = b.host_id AND coalesce({utc_day("h.created_at")}, b.booking_date) <= b.booking_date
 QUALIFY row_number() OVER (PARTITION BY b.booking_id ORDER BY h.created_at DESC NULLS LAST) = 1"""
+
+
+def _host_at_handover(role: str) -> str:
+    return f"""LEFT JOIN LATERAL (
+    SELECT host_name AS {role}_host_name, host_tier AS {role}_host_tier FROM host_versions
+    WHERE host_id = {role}_host_id AND (created_at IS NULL OR created_at <= changed_at)
+    ORDER BY created_at DESC NULLS LAST LIMIT 1) ON true"""
+
+
+LISTING_HANDOVERS = f"""{CURRENT},
+host_versions AS ({_HOST_VERSIONS}),
+changes AS (
+    SELECT listing_id, created_at AS changed_at, host_id AS new_host_id,
+           lag(host_id) OVER (PARTITION BY listing_id ORDER BY created_at NULLS FIRST) AS old_host_id
+    FROM ({_LISTING_VERSIONS}) QUALIFY old_host_id <> new_host_id),
+tenures AS (SELECT *, lead(changed_at) OVER (PARTITION BY listing_id ORDER BY changed_at) AS held_until FROM changes)
+SELECT t.listing_id, changed_at, held_until, old_host_id, old_host_name, old_host_tier, new_host_id, new_host_name,
+       new_host_tier, count(booking_id) AS total_bookings,
+       coalesce(sum(total_amount) FILTER (booking_status = 'confirmed'), 0) AS confirmed_revenue
+FROM tenures t {_host_at_handover("old")} {_host_at_handover("new")}
+LEFT JOIN bookings b ON b.listing_id = t.listing_id AND booking_date >= {utc_day("changed_at")}
+                    AND (held_until IS NULL OR booking_date < {utc_day("held_until")})
+GROUP BY ALL"""
