@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.graph import lookups
+from stayflow.graph.model import VERTICES
+from stayflow.plans.accounting import account_for_files
 from stayflow.plans.silver import ENTITIES
 from stayflow.plans.warehouse import Warehouse
 from stayflow.queries.catalog import jobs
 from stayflow.recommend.requests import RequestDesk
 from stayflow.reports import olap, people, revenue, sketches
 from stayflow.session import build_session
-from stayflow.sources.csv_files import read_lines
 from stayflow.sources.schemas import REQUESTS, SOURCES, staging_schema
 from stayflow.sources.staging import Staging
 from stayflow.streaming.activity import DailyActivity, TrendingListings
@@ -55,14 +56,17 @@ STREAMS = ("csv", "silver", "wide-table", "host-history", "activity", "trending"
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
-    if options.files:
-        sources = warehouse.load_files({name: read_lines(spark, f"{options.files}/{name}*.csv") for name in SOURCES})
-    else:
-        sources = Staging(spark, options.staging).sources()
-    warehouse.refresh(sources, options.run_date)
+    sources = warehouse.load_folders(options.files) if options.files else Staging(spark, options.staging).sources()
+    (warehouse.rebuild if options.rebuild else warehouse.refresh)(sources, options.run_date)
+    if options.index:
+        warehouse.graph.index_other_ends()
     return warehouse.status()
 
 
+def _vertex(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return lookups.vertex_with_edges(Warehouse(spark, options.warehouse).graph, options.label, options.id)
+
+
 def _stream_job(spark: SparkSession, options: argparse.Namespace) -> tuple[StreamJob, DataFrame]:
     def versions(source: str = "bookings") -> DataFrame:
         return watch(spark, f"{options.landing}/{source}", staging_schema(source), options.max_files)
@@ -136,11 +140,21 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = on_warehouse("refresh", "build or refresh every layer and the graph")
     origin = refresh.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--files", metavar="FOLDER", help="holds bookings*.csv, listings*.csv and hosts*.csv")
+    origin.add_argument("--files", metavar="FOLDER", nargs="+", help="hold bookings*.csv, listings*.csv and hosts*.csv")
     origin.add_argument("--staging", metavar="FOLDER", help="holds raw_bookings.parquet and the like")
     refresh.add_argument("--run-date", type=date.fromisoformat, help="today by default")
+    refresh.add_argument("--rebuild", action="store_true", help="start over from all rows, but keep the histories")
+    refresh.add_argument("--index", action="store_true", help="also sort the edges for lookups of guests and hosts")
     refresh.set_defaults(run=_refresh)
 
+    files = on_warehouse("files", "account for the lines of every loaded file")
+    files.set_defaults(run=lambda spark, options: account_for_files(Warehouse(spark, options.warehouse)))
+
+    vertex = on_warehouse("vertex", "fetch a guest, listing or host with all its edges")
+    vertex.add_argument("label", choices=[kind.label for kind in VERTICES])
+    vertex.add_argument("id")
+    vertex.set_defaults(run=_vertex)
+
     table = on_warehouse("table", "read one stored table")
     table.add_argument("name", help="such as bronze_bookings, obt or dim_hosts")
     table.set_defaults(run=lambda spark, options: Warehouse(spark, options.warehouse).scan_model(options.name))

@@ -11,36 +11,68 @@ from stayflow.sources.schemas import RECORDS, file_schema
 from stayflow.sources.tables import Table
 
 
+class ChangedFileError(ValueError):
+    """A file has another size or modification time than when it was loaded."""
+
+
 def _from_unseen_files(rows: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return rows
-    seen = materialize(table.read().select("file_name").distinct())
-    return lookup(rows, seen, ["file_name"], "left_anti", spread_by=["line_no"])
+    seen = materialize(table.read().select("file_path").distinct())
+    return lookup(rows, seen, ["file_path"], "left_anti", spread_by=["line_no"]).select(*rows.columns)
 
 
 class FileLoad:
-    """The staging and quarantine tables of one source's CSV files. A file is known by its name, and is loaded once."""
+    """The tables of one source's CSV files. A file is known by its full path, and is loaded once.
+
+    Attributes:
+        staging: The sound records, each with its ``file_path``.
+        quarantine: The damaged lines, each with its ``file_path``.
+        register: The path, name and ``file_version`` of each file read from storage, and the ``load_no`` that took it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, source: str) -> None:
         self.source = source
         self.staging = Table(configure(spark), f"{root}/staging/{source}")
         self.quarantine = Table(spark, f"{root}/quarantine/{source}_lines")
+        self.register = Table(spark, f"{root}/staging/{source}_files")
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files among ``lines`` (``file_name``, ``line_no``, ``line_text``) that are not loaded yet.
+        """Load the files among ``lines`` that are not loaded yet, or raise ``ChangedFileError`` and load nothing.
 
-        Staging is written last and decides what is new, so a load that stops can simply be repeated.
+        ``lines`` come from ``read_lines``, or are rows of ``file_name``, ``line_no`` and ``line_text``, whose name then
+        serves as their path. Staging is written last and decides what is new, so a load that stops can be repeated.
         """
+        if "file_path" in lines.columns:
+            self._enter_in_register(lines)
+        else:
+            lines = lines.withColumn("file_path", F.col("file_name"))
         with cached(check_lines(_from_unseen_files(lines, self.staging), file_schema(self.source))) as checked:
             self.quarantine.append(_from_unseen_files(rejected_lines(checked), self.quarantine))
-            self.staging.append(accepted_records(checked))
+            self.staging.append(accepted_records(checked).drop("file_name"))
 
     def records(self) -> DataFrame:
         """The staged rows, with the fields that the files have."""
-        return self.staging.read().drop("file_name")
+        return self.staging.read().drop("file_path")
 
     def as_source(self) -> DataFrame:
-        """The staged rows as a source for the warehouse: a field that the files lack is null."""
-        records = self.records()
+        """The staged rows as a source for the warehouse, with their ``file_path``. A field that files lack is null."""
+        staged = self.staging.read()
         absent = {field.name: F.lit(None).cast(field.dataType) for field in RECORDS[self.source]}
-        return records.select(*(name if name in records.columns else null.alias(name) for name, null in absent.items()))
+        fields = (name if name in staged.columns else null.alias(name) for name, null in absent.items())
+        return staged.select(*fields, "file_path")
+
+    def _enter_in_register(self, lines: DataFrame) -> None:
+        files = materialize(lines.select("file_path", "file_name", "file_version").distinct())
+        last_load = 0
+        if self.register.exists():
+            known = self.register.read()
+            earlier = known.selectExpr("file_path", "file_version AS loaded_version")
+            changed = files.join(earlier, "file_path").where("file_version != loaded_version").first()
+            if changed:
+                raise ChangedFileError(
+                    f"{changed.file_path} was loaded with {changed.loaded_version} and now has {changed.file_version}; "
+                    "deliver new rows in a new file or folder"
+                )
+            files, last_load = files.join(known, "file_path", "left_anti"), self.register.next_version()
+        self.register.append(files.withColumn("load_no", F.lit(last_load + 1)))

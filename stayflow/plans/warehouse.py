@@ -1,12 +1,13 @@
 """The stored warehouse, and the job that refreshes it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow.files import has_matches
 from stayflow.graph.model import BOOKED, Graph, GraphStore
 from stayflow.operators.history import is_open
 from stayflow.operators.incremental import differences, newer_rows
@@ -17,6 +18,7 @@ from stayflow.plans.loading import FileLoad
 from stayflow.plans.silver import BOOKINGS, ENTITIES
 from stayflow.scratch import materialize
 from stayflow.session import configure, in_parallel
+from stayflow.sources.csv_files import read_lines
 from stayflow.sources.tables import KeyedTable, Table
 
 
@@ -41,6 +43,25 @@ class Warehouse:
     def refresh(self, sources: Mapping[str, DataFrame], run_date: date | None = None, with_graph: bool = True) -> None:
         """Bring every layer up to date with the sources ``bookings``, ``listings`` and ``hosts``."""
         self.ingest(sources, run_date)
+        self._derive_from_silver(with_graph)
+
+    def refresh_from_folders(self, folders: Sequence[str], run_date: date | None = None) -> None:
+        """Load the new files of delivery folders, which may reuse each other's file names, and refresh."""
+        self.refresh(self.load_folders(folders), run_date)
+
+    def rebuild(self, sources: Mapping[str, DataFrame], run_date: date | None = None, with_graph: bool = True) -> None:
+        """Make bronze and silver anew from all source rows, late ones included, and derive the other layers again.
+
+        The histories keep every version and take one more snapshot. Later refreshes go on from the rebuilt tables.
+        """
+
+        def rebuild_source(name: str) -> None:
+            self.silver[name].replace(ENTITIES[name].silver(self.bronze[name].replace(sources[name]), run_date))
+
+        self._together(*(partial(rebuild_source, name) for name in sources))
+        self._derive_from_silver(with_graph)
+
+    def _derive_from_silver(self, with_graph: bool) -> None:
         wide = self.replace_wide_table()
         inventory = materialize(gold.inventory_of(wide))
 
@@ -53,6 +74,19 @@ class Warehouse:
             steps.append(partial(self.graph.replace, Graph.from_edges(BOOKED.project(wide), inventory)))
         self._together(*steps)
 
+    def load_folders(self, folders: Sequence[str]) -> dict[str, DataFrame]:
+        """``load_files`` for the ``bookings*.csv``, ``listings*.csv`` and ``hosts*.csv`` of some folders."""
+        for folder in folders:
+            if not has_matches(self.spark, folder):
+                raise FileNotFoundError(f"There is no delivery folder {folder}")
+
+        def lines(source: str) -> DataFrame:
+            patterns = (f"{folder}/{source}*.csv" for folder in folders)
+            return read_lines(self.spark, *(pattern for pattern in patterns if has_matches(self.spark, pattern)))
+
+        found = in_parallel(self.spark, *(partial(lines, name) for name in ENTITIES))
+        return self.load_files(dict(zip(ENTITIES, found)))
+
     def load_files(self, lines: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage the CSV lines of each named source, and return the staging tables as sources for ``refresh``."""
         self._together(*(partial(self.files[name].load, rows) for name, rows in lines.items()))
@@ -135,15 +169,21 @@ class Warehouse:
         }
 
     def scan_model(self, name: str) -> DataFrame:
-        """The stored rows of one of ``tables()``."""
-        return self.tables()[name].read()
+        """The stored rows of one of ``tables()``. Those of the graph are from its last reload that finished."""
+        return self.tables()[name].read(self.graph.version() + 1 if name in self.graph.tables else None)
+
+    def contents(self) -> dict[str, DataFrame]:
+        """``scan_model`` of each table that has been built. Later writes do not change the DataFrames."""
+        ends = dict.fromkeys(self.graph.tables, self.graph.version() + 1)
+        built = {name: table for name, table in self.tables().items() if table.exists(ends.get(name))}
+        return {name: table.read(ends.get(name)) for name, table in built.items()}
 
     def status(self) -> DataFrame:
         """Each stored table's ``row_count`` and, for bronze and silver, its ``high_water_mark``, as they are now."""
+        unmarked = F.lit(None).cast("timestamp").alias("created_at")
         stored = {
-            name: table.read().select(["created_at"] if name.startswith(("bronze_", "silver_")) else [])
-            for name, table in self.tables().items()
-            if table.exists()
+            name: rows.select("created_at" if name.startswith(("bronze_", "silver_")) else unmarked)
+            for name, rows in self.contents().items()
         }
         return summarize_each(stored, "table_name", "row_count", F.max("created_at").alias("high_water_mark"))
 

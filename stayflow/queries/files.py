@@ -46,7 +46,7 @@ def load_hosts_csv(spark: SparkSession, data_dir: str, output: str | None = None
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the quarantined lines of all three sources, with what a sender needs to repair them."""
     loads = in_parallel(spark, *(partial(_load, spark, data_dir, output, source) for source in SOURCES))
-    return stack({load.source: load.quarantine.read() for load in loads}, "source")
+    return stack({load.source: load.quarantine.read() for load in loads}, "source").drop("file_path")
 
 
 def files_to_fact(

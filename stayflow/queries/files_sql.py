@@ -42,14 +42,14 @@ checked_{source} AS (
 staged_{source} AS (SELECT {", ".join(file_schema(source).fieldNames())} FROM checked_{source} WHERE reason IS NULL)"""
 
 
-_STAGED = "WITH " + ",".join(map(_parsed, SOURCES))
-_BUILT = f"{_STAGED}, {layers(source='(SELECT *, NULL::VARCHAR AS guest_id FROM staged_{})')}, {co_booking()}"
+STAGED = "WITH " + ",".join(map(_parsed, SOURCES))
+_BUILT = f"{STAGED}, {layers(source='(SELECT *, NULL::VARCHAR AS guest_id FROM staged_{})')}, {co_booking()}"
 
-LOAD_BOOKINGS_CSV = f"{_STAGED} SELECT * FROM staged_bookings"
-LOAD_LISTINGS_CSV = f"{_STAGED} SELECT * FROM staged_listings"
-LOAD_HOSTS_CSV = f"{_STAGED} SELECT * FROM staged_hosts"
+LOAD_BOOKINGS_CSV = f"{STAGED} SELECT * FROM staged_bookings"
+LOAD_LISTINGS_CSV = f"{STAGED} SELECT * FROM staged_listings"
+LOAD_HOSTS_CSV = f"{STAGED} SELECT * FROM staged_hosts"
 
-CSV_REJECTED_LINES = _STAGED + " UNION ALL ".join(
+CSV_REJECTED_LINES = STAGED + " UNION ALL ".join(
     f"""
 SELECT '{source}' AS source, file_name, line_no, reason, if(reason = 'value', misfit, NULL) AS bad_column, line_text
 FROM checked_{source} WHERE reason NOT NULL"""

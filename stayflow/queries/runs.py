@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayflow.operators.history import with_text_ends
 from stayflow.plans import gold
+from stayflow.plans.accounting import drift
 from stayflow.plans.warehouse import Warehouse
 from stayflow.queries import inputs
 from stayflow.reports.revenue import RevenueSummary
@@ -117,6 +118,16 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     return reduce(DataFrame.union, reports)
 
 
+def warehouse_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the warehouse of all runs from every staging row, and report how far each table had drifted."""
+    warehouse = inputs.warehouse(spark, output)
+    for run_date, staging in inputs.runs(spark, data_dir):
+        warehouse.refresh(staging.sources(), run_date, with_graph=False)
+    before = warehouse.contents()
+    warehouse.rebuild(Staging(spark, data_dir).sources(), inputs.RUN_DATE, with_graph=False)
+    return drift(before, warehouse.contents())
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update confirmed revenue by country and month after each run, and log what the run changed."""
     warehouse = inputs.warehouse(spark, output)

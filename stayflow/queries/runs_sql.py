@@ -75,6 +75,39 @@ SELECT {run} AS run_no, '{name}' AS table_name, count(*) AS row_count,
 
 WAREHOUSE_REFRESH = REPLAYED + " UNION ALL ".join(map(_status, RUNS))
 
+
+def _drift(name: str, before: str, after: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {before}) AS rows_before, count(*) AS rows_after,
+       (SELECT count(*) FROM (FROM {after} EXCEPT ALL FROM {before})) AS n_added,
+       (SELECT count(*) FROM (FROM {before} EXCEPT ALL FROM {after})) AS n_removed FROM {after}"""
+
+
+def _first_shown(key: str, time: str) -> str:
+    """The wide rows of the runs, and those of the rebuild that show a version of ``key`` that no run showed."""
+    seen = f"FROM shown_3 s WHERE s.{key} = w.{key} AND s.{time} IS NOT DISTINCT FROM w.{time}"
+    return f"(FROM shown_3 UNION ALL FROM wide w WHERE NOT EXISTS ({seen}))"
+
+
+_REBUILT = f"""{REPLAYED}, {layers()},
+dim_bookings AS ({booking_snapshots(_first_shown("booking_id", "created_at"))}),
+dim_listings AS ({listing_snapshots(_first_shown("listing_id", "listing_created_at"))}),
+dim_hosts AS ({host_snapshots(_first_shown("host_id", "host_created_at"))}),
+fact AS ({fact("wide", "FROM dim_listings", "FROM dim_hosts")})"""
+
+WAREHOUSE_REBUILD = _REBUILT + " UNION ALL ".join(
+    [
+        *(
+            _drift(f"bronze_{name}", f"(SELECT * EXCLUDE (run_year) FROM bronze_{name}_3)", f"raw_{name}")
+            for name in SOURCES
+        ),
+        *(_drift(f"silver_{name}", f"{name}_3", name) for name in SOURCES),
+        *(_drift(f"dim_{name}", f"dim_{name}_3", f"dim_{name}") for name in SOURCES),
+        _drift("obt", "wide_3", "wide"),
+        _drift("fact", "fact_3", "fact"),
+    ]
+)
+
 REVENUE_RESTATEMENT = f"""{REPLAYED},
 totals AS (
     SELECT run_no, country, date_trunc('month', booking_date)::DATE AS month_start, count(*) AS bookings,

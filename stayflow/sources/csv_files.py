@@ -12,6 +12,9 @@ from stayflow.operators.ranking import number_runs
 from stayflow.scratch import materialize
 from stayflow.session import configure
 
+# What says which file a line is from. Lines that were not read from storage have no path.
+FILE_COLUMNS = ("file_path", "file_name")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -31,18 +34,24 @@ _SPELLINGS = {
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a batch or streaming text source with its file and the split of the file that it lies in."""
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return text.selectExpr(file_name, "_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    version = "concat(_metadata.file_size, ' bytes of ', _metadata.file_modification_time) AS file_version"
+    split = "_metadata.file_path", "_metadata.file_block_start"
+    return text.selectExpr(file_name, version, *split, "value AS line_text")
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Turn freshly scanned ``locate_lines`` rows into ``file_name``, ``line_no`` and ``line_text``."""
+    """Turn freshly scanned ``locate_lines`` rows into ``line_no`` and ``line_text``, with their file and version."""
     numbered = number_runs(located, ["file_path"], "file_block_start", "line_no")
-    return numbered.select("file_name", "line_no", "line_text")
+    return numbered.select(*FILE_COLUMNS, "file_version", "line_no", "line_text")
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The numbered lines of files, or of the files in folders. A large file is read by many tasks."""
+    return number_lines(locate_lines(configure(spark).read.schema("value string").text(list(paths))))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, or of the files in a folder. A large file is read by many tasks."""
-    return number_lines(locate_lines(configure(spark).read.text(path)))
+def _file_columns(lines: DataFrame) -> list[str]:
+    return [name for name in FILE_COLUMNS if name in lines.columns]
 
 
 def _split(line: Column) -> Column:
@@ -80,19 +89,20 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = F.when(fields.isNull(), "quoting").when(~complete, "field_count").when(F.isnotnull("bad_column"), "value")
     judged = parsed.withColumn("bad_column", F.when(complete, F.coalesce(*misfits))).withColumn("reason", reason)
     rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    return judged.select("file_name", "line_no", "reason", "bad_column", rejected_text, *names)
+    return judged.select(*_file_columns(lines), "line_no", "reason", "bad_column", rejected_text, *names)
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
-    """The typed records of the sound lines, each with its ``file_name``."""
+    """The typed records of the sound lines, each with its file."""
     return checked.where(F.isnull("reason")).drop("line_no", "reason", "bad_column", "line_text")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The damaged lines, with their place, the reason and their text."""
-    return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "bad_column", "line_text")
+    damaged = checked.where(F.isnotnull("reason"))
+    return damaged.select(*_file_columns(checked), "line_no", "reason", "bad_column", "line_text")
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The sound records of CSV files, for a look at them. ``plans.loading`` also stores them and keeps the rest."""
-    return accepted_records(materialize(check_lines(read_lines(spark, path), schema))).drop("file_name")
+    return accepted_records(materialize(check_lines(read_lines(spark, path), schema))).drop(*FILE_COLUMNS)

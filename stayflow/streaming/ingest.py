@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.scratch import cached
 from stayflow.session import configure
-from stayflow.sources.csv_files import accepted_records, check_lines, locate_lines, number_lines, rejected_lines
+from stayflow.sources.csv_files import (
+    FILE_COLUMNS,
+    accepted_records,
+    check_lines,
+    locate_lines,
+    number_lines,
+    rejected_lines,
+)
 from stayflow.sources.schemas import file_schema
 from stayflow.sources.tables import Table
 from stayflow.streaming.base import StreamJob
@@ -27,6 +34,9 @@ class CsvIngest(StreamJob):
         self._schema = file_schema(source)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
+    def tables(self) -> list[Table]:
+        return [self.quarantine, self.output]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return locate_lines(stream)
 
@@ -38,4 +48,4 @@ class CsvIngest(StreamJob):
     def result(self) -> DataFrame:
         if not self.output.exists():
             return self.spark.createDataFrame([], self._schema)
-        return self.output.read().drop("file_name")
+        return self.output.read().drop(*FILE_COLUMNS)

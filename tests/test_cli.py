@@ -47,6 +47,23 @@ def test_a_lookup_takes_its_parameters_as_options(warehouse, tmp_path):
     assert [row["rank"] for row in answer] == [1, 2]
 
 
+def test_a_vertex_is_fetched_with_its_edges(warehouse, tmp_path):
+    edges = saved(tmp_path, "vertex", warehouse, "Listing", "7")
+    assert {(row["vertex_id"], row["neighbour_label"]) for row in edges} == {("7", "Guest"), ("7", "Host")}
+
+
+def test_a_second_delivery_may_reuse_a_file_name(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day{day}").mkdir()
+        (tmp_path / f"day{day}" / "hosts.csv").write_text(f"header\n{day},Ana,,,,2024-01-0{day} 00:00:00\ndamaged\n")
+        main(["refresh", f"{tmp_path}/warehouse", "--files", *map(str, tmp_path.glob("day*"))])
+    accounts = saved(tmp_path, "files", f"{tmp_path}/warehouse")
+    assert sorted((row["file_name"][-14:], row["run_no"], row["n_rejected"], row["n_current"]) for row in accounts) == [
+        ("day1/hosts.csv", 1, 1, 1),
+        ("day2/hosts.csv", 2, 1, 1),
+    ]
+
+
 def test_a_report_takes_flags(warehouse, tmp_path):
     tiers = {row["host_tier"] for row in saved(tmp_path, "report", warehouse, "dice", "--no-superhost")}
     assert tiers and tiers <= {"PROFESSIONAL", "STANDARD"}

@@ -3,9 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import StructType
 
-from stayflow.plans.loading import FileLoad
+from stayflow.plans.loading import ChangedFileError, FileLoad
 from stayflow.sources.csv_files import accepted_records, check_lines, load_csv, read_lines, rejected_lines
 from stayflow.sources.schemas import LINES
 from tests.comparison import assert_same_rows, rows_of
@@ -72,7 +73,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, setting,
     setting("spark.sql.files.maxPartitionBytes", "300")
     setting("spark.sql.files.openCostInBytes", "0")
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert_same_rows(rows_of(read_lines(spark, str(tmp_path))), expected)
+    assert_same_rows(rows_of(read_lines(spark, str(tmp_path)).select(*LINES.fieldNames())), expected)
 
 
 def test_the_first_line_of_a_file_is_skipped_whatever_it_holds(spark, tmp_path):
@@ -88,3 +89,14 @@ def test_every_line_is_accounted_for_and_no_file_is_loaded_twice(spark, tmp_path
         load.load(frame(spark, delivered, LINES))
         skipped = sum(number == 1 or text == "" for _, number, text in delivered)
         assert load.records().count() + load.quarantine.read().count() + skipped == len(delivered)
+
+
+def test_a_file_that_changed_in_place_is_reported_and_not_loaded(spark, tmp_path):
+    file, load = tmp_path / "hosts.csv", FileLoad(spark, f"{tmp_path}/warehouse", "hosts")
+    file.write_text("header\n1,Ana,,,,\n")
+    for _ in range(2):
+        load.load(read_lines(spark, str(file)))
+    file.write_text("header\n1,Ana,,,,\n2,Bo,,,,\n")
+    with pytest.raises(ChangedFileError, match="hosts.csv was loaded with 17 bytes"):
+        load.load(read_lines(spark, str(file)))
+    assert load.records().count() == load.register.read().count() == 1

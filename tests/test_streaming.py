@@ -9,9 +9,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayflow.graph.model import Graph
 from stayflow.operators.history import with_text_ends
+from stayflow.plans.gold import wide_table
+from stayflow.plans.silver import silver_layer
 from stayflow.queries import files_sql, inputs, layers_sql, recommendations_sql, reports_sql, streams_sql
 from stayflow.recommend.requests import RequestDesk
+from stayflow.scratch import materialize
 from stayflow.sources.schemas import REQUESTS, SOURCES, staging_schema
 from stayflow.streaming.activity import DailyActivity, TrendingListings
 from stayflow.streaming.answers import RequestAnswers
@@ -20,7 +24,7 @@ from stayflow.streaming.entities import HostHistoryStream, SilverStream, WideTab
 from stayflow.streaming.ingest import CsvIngest, watch_lines
 from stayflow.streaming.totals import CoBookingCounts, ConfirmedRevenue
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.samples import frame, messy_lines, messy_records, messy_requests
+from tests.samples import boundary_market, frame, messy_lines, messy_records, messy_requests, utc
 
 
 def _fail(*arguments, **options):
@@ -119,20 +123,28 @@ def test_csv_files_are_taken_in_once(spark, messy_dir, tmp_path):
     for arrivals in (list(files)[2:], list(files)[:2], []):
         for name in arrivals:
             (tmp_path / "landing" / name).write_text("".join(files[name]), encoding="utf-8")
+        lines = watch_lines(spark, f"{tmp_path}/landing", max_files_per_batch=1)
+        if len(arrivals) == 2:
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                _stopping(CsvIngest(spark, f"{tmp_path}/job"), before_output=True).catch_up(lines)
         job = CsvIngest(spark, f"{tmp_path}/job")
-        job.catch_up(watch_lines(spark, f"{tmp_path}/landing", max_files_per_batch=1))
+        job.catch_up(lines)
     assert len(job.output.writes()) == 3
     assert_matches_sql(job.result(), files_sql.LOAD_BOOKINGS_CSV, messy_dir)
     rejected = f"SELECT * EXCLUDE (source) FROM ({files_sql.CSV_REJECTED_LINES}) WHERE source = 'bookings'"
-    assert_matches_sql(job.quarantine.read(), rejected, messy_dir)
+    assert_matches_sql(job.quarantine.read().drop("file_path"), rejected, messy_dir)
 
 
 def test_requests_are_answered_in_full_and_once(spark, messy_dir, tmp_path):
     desk, requests = RequestDesk(inputs.walkable_graph(spark, messy_dir, hosts=True)), messy_requests()
     for delivery, rows in enumerate([requests[60:], requests[:100]]):
         frame(spark, rows, REQUESTS).coalesce(1).write.parquet(f"{tmp_path}/landing/{delivery}")
+        stream = watch(spark, f"{tmp_path}/landing", REQUESTS)
+        if delivery == 1:
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                _stopping(RequestAnswers(spark, f"{tmp_path}/job", desk), before_output=False).catch_up(stream)
         job = RequestAnswers(spark, f"{tmp_path}/job", desk)
-        job.catch_up(watch(spark, f"{tmp_path}/landing", REQUESTS))
+        job.catch_up(stream)
 
     stated = {
         "recommend": recommendations_sql.RECOMMEND_FOR_REQUESTS,
@@ -157,6 +169,29 @@ def test_requests_are_answered_in_full_and_once(spark, messy_dir, tmp_path):
             assert outcome == ("ok" if n_results or route == "hosts" else "not_found")
 
 
+def test_requests_of_any_size_get_their_whole_answers(spark, tmp_path):
+    wide = materialize(wide_table(silver_layer(boundary_market(spark), inputs.RUN_DATE)))
+    desk = RequestDesk(Graph.from_wide_table(wide))
+    sizes = (1000, 10**6, 10**9, 2**31 - 1)
+    calls = [(route, top_n) for route in ("recommend", "city", "hosts", "listing", "stats") for top_n in sizes]
+    requests = [(number, utc("2025-01-01"), route, 11, "paris", top_n) for number, (route, top_n) in enumerate(calls)]
+    frame(spark, requests, REQUESTS).write.parquet(f"{tmp_path}/landing")
+    job = RequestAnswers(spark, f"{tmp_path}/job", desk)
+    job.catch_up(watch(spark, f"{tmp_path}/landing", REQUESTS))
+
+    expected = {
+        "recommend": {"listing_id": ["10", "12", "14", "16"], "shared_guests": [1, 1, 1, 1]},
+        "city": {"listing_id": ["10", "11", "12"], "total_bookings": [2, 2, 2]},
+        "hosts": {"host_name": ["Ana_de_Lis", "Bo_Ek", "Cy_Oh", None], "total_bookings": [4, 2, 2, 1]},
+        "listing": {"price_per_night": [99.5], "price_tag": ["medium"], "host_tier": ["ELITE"]},
+        "stats": {"guests": [3], "listings": [7], "hosts": [5], "bookings": [10]},
+    }
+    responses = sorted(rows_of(job.output.read()))
+    for number, (route, _) in enumerate(calls):
+        results = [json.loads(result) for request, *_, result in responses if request == number]
+        assert {field: [result[field] for result in results] for field in expected[route]} == expected[route]
+
+
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
     frame(spark, messy_records("bookings"), staging_schema("bookings")).write.parquet(f"{tmp_path}/landing")
     job = DailyActivity(spark, f"{tmp_path}/job")

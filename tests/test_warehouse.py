@@ -1,12 +1,14 @@
 """The refresh job over several runs, through real writes."""
 
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from stayflow.graph.model import DuplicateVertexError, Graph, GraphStore
+from stayflow.graph.model import DuplicateVertexError, Graph
 from stayflow.plans import gold, silver
+from stayflow.plans.accounting import drift
 from stayflow.plans.warehouse import Warehouse
 from stayflow.reports.revenue import RevenueSummary
 from stayflow.scratch import materialize
@@ -120,6 +122,15 @@ def test_a_backfill_equals_a_rebuild_and_is_needed_once(spark, deliveries, tmp_p
     assert warehouse.backfill_silver("hosts", hosts, RUN_DATE).isEmpty()
 
 
+def test_a_rebuild_takes_in_late_rows_keeps_the_histories_and_can_be_built_on(spark, warehouse, deliveries, tmp_path):
+    rebuilt = Warehouse(spark, shutil.copytree(warehouse.root, f"{tmp_path}/warehouse"))
+    before = rebuilt.contents()
+    for step in (rebuilt.rebuild, rebuilt.rebuild, rebuilt.refresh):
+        step(deliveries[-1], RUN_DATE, with_graph=False)
+    changed = drift(before, rebuilt.contents()).where("n_added + n_removed > 0")
+    assert_same_rows(rows_of(changed), [("bronze_hosts", 12, 15, 3, 0), ("silver_hosts", 8, 11, 3, 0)])
+
+
 def test_booking_history_catches_up_on_missed_runs_and_backfills(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     arrivals = [f"{booking},10,G,,,,,,confirmed,2024-01-0{day}" for booking, day in ("A2", "A3", "B4", "A5", "C1")]
@@ -153,7 +164,7 @@ def test_an_empty_bronze_table_takes_no_undated_rows(spark, tmp_path):
 
 
 def test_readers_never_see_a_refused_or_half_replaced_graph(spark, wide_tables, tmp_path):
-    wide, store = wide_tables[0], GraphStore(spark, str(tmp_path))
+    wide, store = wide_tables[0], Warehouse(spark, str(tmp_path)).graph
     store.replace(Graph.from_wide_table(wide))
     with pytest.raises(DuplicateVertexError, match="Listing"):
         store.replace(Graph.from_wide_table(wide.withColumn("city", F.col("booking_id"))))
@@ -162,8 +173,11 @@ def test_readers_never_see_a_refused_or_half_replaced_graph(spark, wide_tables,
     store.tables["booked_edges"].replace = stop
     with pytest.raises(Stopped):
         store.replace(smaller)
-    store = GraphStore(spark, str(tmp_path))
+    store = Warehouse(spark, str(tmp_path)).graph
     assert [rows.count() for rows in store.read()] == [3, 7, 5, 10, 6]
+    reader = Warehouse(spark, str(tmp_path))
+    assert [reader.scan_model(name).count() for name in store.tables] == [3, 7, 5, 10, 6]
+    assert dict(rows_of(reader.status().drop("high_water_mark"))) == dict(zip(store.tables, [3, 7, 5, 10, 6]))
     store.replace(smaller)
     assert [rows.count() for rows in store.read()] == [1] * 5
 
