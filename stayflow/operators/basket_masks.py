@@ -55,26 +55,34 @@ class BasketMasks:
         lower_score = F.lit(0) if score is None else -score
         distance = F.struct(lower_score.alias("score"), F.expr("-shared AS fewer"), "partner")
         items = self._items if targets is None else self._items.join(targets, "item", "left_semi")
-        members = self._items.selectExpr("item AS partner", "signature AS partner_signature", "inline(baskets)")
+        members = self._items.selectExpr("item AS partner", *self._flat_words("other_"), "inline(baskets)")
+        shared = F.expr(" + ".join(f"bit_count(own_{word} & other_{word})" for word in self._words))
 
         def best(askers: DataFrame, partners: DataFrame) -> DataFrame:
+            askers = askers.selectExpr("*", *self._flat_words("own_")).drop("signature")
             pairs = tiled_join(askers, partners.drop("count"), ["bit"], _TILE_ROWS)
-            scored = pairs.withColumn("shared", self.in_common("signature", "partner_signature"))
+            # Through a generator, or Spark would count the bits anew for every mention in the filter.
+            scored = pairs.withColumn("shared", F.stack(F.lit(1), shared))
             if "bar" in askers.columns:
-                may_reach = F.expr("-shared <= bar.fewer") if score is None else -score <= F.col("bar.score")
-                scored = scored.where(F.isnull("bar") | (may_reach & (distance <= F.col("bar"))))
-            ranked = scored.where("item != partner").select("item", "bit", distance.alias("distance"))
-            return top_k_per_group(ranked, ["item", "bit"], ["distance"], depth)
+                may_reach = F.expr("-shared <= bar.fewer") if score is None else lower_score <= F.col("bar.score")
+                scored = scored.where(F.when(F.isnull("bar"), True).when(may_reach, distance <= F.col("bar")))
+            ranked = scored.select("item", "bit", distance.alias("distance"))
+            # One more than asked for, because an item meets itself too.
+            return top_k_per_group(ranked, ["item", "bit"], ["distance"], depth + 1)
 
         barred, partners_tried = items, 1
         while partners_tried < self._largest:
             partners_tried *= _GROWTH
             share = members.where(F.pmod(F.xxhash64("partner"), F.col("count")) < partners_tried)
             found = best(barred.withColumn("bit", F.expr("baskets[0].bit")).drop("baskets"), share)
-            bars = found.where(F.col("rank") >= depth).selectExpr("item", "distance AS bar")
+            bars = found.where(F.col("rank") > depth).selectExpr("item", "distance AS bar")
             barred = materialize(items.join(bars, "item", "left"))
         found = best(self._from_each_basket(barred, by_count=score is None), members)
-        return found.selectExpr("item", "distance.partner", "-distance.fewer AS shared")
+        return found.selectExpr("item", "distance.partner", "-distance.fewer AS shared").where("item != partner")
+
+    def _flat_words(self, prefix: str) -> list[str]:
+        """The words of ``signature`` as columns that cannot be null, for which Spark generates the tightest code."""
+        return [f"coalesce(signature.{word}, 0L) AS {prefix}{word}" for word in self._words]
 
     def _from_each_basket(self, items: DataFrame, by_count: bool) -> DataFrame:
         """Each item once per basket, with the earlier baskets cleared from its mask.
