@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -50,6 +50,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         spark.conf.set(name, original)
 
 
+def long_expressions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block for plans that evaluate a long expression very often.
+
+    The JVM never compiles a method of over 8,000 bytes, so Spark must not fuse such an expression into its stage.
+    """
+    return temporary_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
