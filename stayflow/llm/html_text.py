@@ -24,10 +24,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright disqus footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Furniture of these kinds may hold the page's main heading without being a wrapper around the whole page.
 _HEADER_WORDS = frozenset({"banner", "header", "masthead", "menu", "nav", "navbar", "navigation"})
@@ -44,6 +44,8 @@ _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "html", "ma
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 5
+_SIBLING_CHARS = 80
 _ARTICLE_BONUS = 3
 _CONTENT_BONUS = 1.5
 
@@ -100,6 +102,8 @@ class _Scores:
             container[element] = element if element.tag in _CONTAINERS else container[element.parent]
             self._article[element] = element if element.tag == "article" else self._article[element.parent]
 
+        self._blocks = {paragraph.block for paragraph in paragraphs}
+        self._titled = {container[block] for block in self._blocks if block.tag == "h1"}
         for paragraph in paragraphs:
             self._chars[paragraph.block] += len(paragraph.text)
             self._link_chars[paragraph.block] += paragraph.link_chars
@@ -137,18 +141,28 @@ class _Scores:
         if self._link_density(sibling) > 0.5:
             return False
         is_twin = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-        is_weighty = self._own_points[sibling] >= max(_SIBLING_SHARE * self._points[best], 5)
+        is_weighty = self._own_points[sibling] >= max(_SIBLING_SHARE * self._points[best], _SIBLING_POINTS)
+        is_wrapped = best.parent.tag not in ("body", "html")
+        is_long = self._chars[sibling] >= _SIBLING_CHARS
+        if sibling.tag == "h1":
+            return best not in self._titled
         if best.tag in ("article", "main"):
-            return sibling.tag == "h1" or (is_twin and is_weighty)
-        if sibling.tag in _CONTAINERS:
-            return is_weighty or (is_twin and (best.tag == "section" or "class" in best.attributes))
-        return sibling.tag in _HEADINGS or self._link_density(sibling) < 0.25
+            return is_twin and is_weighty
+        if sibling.tag not in _CONTAINERS:
+            return sibling.tag in _HEADINGS or ((is_wrapped or is_long) and self._link_density(sibling) < 0.25)
+        if is_weighty or (is_twin and (best.tag == "section" or "class" in best.attributes)):
+            return True
+        # Bare <div>s are parts of one article only inside a common wrapper, and if they hold text as the best one does.
+        is_alike = sibling in self._blocks if best in self._blocks else is_long
+        return best.tag == "div" and is_twin and is_wrapped and is_alike and sibling in self._own_points
 
     def _link_density(self, element: Element) -> float:
         return min(self._link_chars[element] / self._chars[element], 1)
 
     def _score(self, element: Element) -> float:
-        score = self._points[element] * (1 - self._link_density(element))
+        # Paragraphs that stand right beside a title count twice.
+        points = self._points[element] + (self._own_points[element] if element in self._titled else 0)
+        score = points * (1 - self._link_density(element))
         if self._article[element]:
             return score * _ARTICLE_BONUS
         return score * (_CONTENT_BONUS if element.tag == "main" or _names(element) & _CONTENT_WORDS else 1)

@@ -28,6 +28,7 @@ LAYOUTS = {
     f"<form><p>{NOISE}</p></form>{LINKS}<p hidden>x</p><p style='display: none'>x</p><p>{TWO}</p></article>",
     "a form around it all": f"<body class=sidebar><form><div class='has-sidebar'><h1>{ONE}</h1><p>{TWO}</div></form>",
     "sibling parts": f"<div class=part><p>{ONE}</p></div><div>{LINKS}</div><div class=part><p>{TWO}</p></div>",
+    "bare parts": f"<div><div><p>{ONE}</p></div><div class=ad>Buy</div><div><p>{TWO}</p></div></div><div>Contact</div>",
     "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article>",
     "a table": f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td>Contact</table>",
     "unclosed tags": f"<DIV><P><B>{ONE}<P><i>{TWO}",
@@ -36,6 +37,8 @@ LAYOUTS = {
     "an anchor left open": f"<a name=top><article><p>{ONE}</p><p><a href=/x></a>{TWO}</p></article><div>Contact</div>",
     "unnamed comments": f"<div><div class=a>{BODY}</div><div class=b>"
     + "<div><a href=/u>A reader's name</a><p>Nice one, thanks.</p></div>" * 5,
+    "longer comments": f"<h1>Site</h1><div class=a><h1>{ONE}</h1><p>{TWO}</p></div><p>Contact</p><div class=b>"
+    + "<div><b>A reader</b><p>Well, I liked it, on the whole, and will come back.</p></div>" * 5,
 }
 
 
