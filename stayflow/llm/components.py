@@ -1,7 +1,7 @@
 """Connected components of the links between duplicates.
 
 Small-star and large-star steps alternate (Kiveris et al., 2014). In the small-star step a task contracts all the links
-that it holds, not only those of one vertex, so the shallow graphs that duplicates form settle in a round or two.
+that it holds, not only those of one vertex, so the shallow graphs that duplicates form settle in a pass or two.
 """
 
 from collections.abc import Iterator

@@ -57,9 +57,9 @@ def repeated_substring_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each page, by ``URL_RULES`` or else by the templates learned from reviewed pages."""
+    """Allow or block each page, by ``URL_RULES`` or else by the templates learned from labelled pages."""
     tables = (read_table(spark, sf_dir, name) for name in ("pages", "documents", "labels"))
-    judged = filter_urls(reviewed_pages(*tables), URL_RULES)
+    judged = filter_urls(labelled_pages(*tables), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_purity")
 
 
@@ -90,15 +90,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_text(on_all_cores(read_table(spark, sf_dir, "pages"))).select("page_id", "url", "text", "n_chars")
 
 
-def reviewed_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``is_bad``: whether the page shows a document labelled as toxic or of low quality.
 
     Labels belong to documents, and no id ties these to pages. A page shows a document if its main text, below the
     title line, has the same words. ``is_bad`` is null for the other pages.
     """
     verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS is_bad"))
-    reviewed = documents.select("doc_id", _wording(whole_text()).alias("wording")).join(verdicts, "doc_id")
-    known = reviewed.groupBy("wording").agg(F.bool_or("is_bad").alias("is_bad"))
+    labelled = documents.select("doc_id", _wording(whole_text()).alias("wording")).join(verdicts, "doc_id")
+    known = labelled.groupBy("wording").agg(F.bool_or("is_bad").alias("is_bad"))
     body = F.expr(r"substring(text, instr(text, '\n') + 1)")
     shown = materialize(extract_text(on_all_cores(pages)).select("page_id", "url", _wording(body).alias("wording")))
     return lookup(shown, known, ["wording"]).drop("wording")

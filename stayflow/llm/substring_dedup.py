@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.columns import TEXT_KEY, annotate, named, text_key, whole_text
-from stayflow.llm.difference_cover import suffix_array
+from stayflow.llm.difference_cover import MAX_SYMBOLS, suffix_array
 from stayflow.llm.groups import group_bounds, map_groups, offsets_of
 from stayflow.llm.suffix_shards import PLACE, shared_segments, split_crowded
 from stayflow.scratch import frees_scratch
@@ -37,8 +37,8 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_anchor_bytes
     Every row and every other column is kept. Null, empty and short texts have no spans, and a row without an id is not
     compared. A repeated row is one text, and so no repeat of itself; different texts with one id are ordered by hash.
     """
-    if min_length < 1:
-        raise ValueError(f"min_length must be positive, got {min_length}")
+    if min_length < 1 or max_anchor_bytes > MAX_SYMBOLS - _SHARD_BYTES:
+        raise ValueError(f"min_length must be positive, and max_anchor_bytes at most {MAX_SYMBOLS - _SHARD_BYTES}")
     marked = annotate(docs, _repeated_spans(docs, min_length, max_anchor_bytes), text_key())
     return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
 
