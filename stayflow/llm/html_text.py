@@ -38,6 +38,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_WHOLE_PAGE = frozenset({"body", "html"})
 _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "html", "main", "section", "td"})
 
 # The shares of a paragraph's points that go to its container, to the container around that, and so on.
@@ -87,7 +88,9 @@ class _Paragraph:
     @property
     def points(self) -> float:
         commas = sum(map(self.text.count, ",，、،"))
-        return min(len(self.text) / _FULL_PARAGRAPH_CHARS, 1) * (1 + commas) + min(len(self.text) // 100, 3)
+        size = len(self.text)
+        earned = min(size / _FULL_PARAGRAPH_CHARS, 1) * (1 + commas) + min(size // 100, 3)
+        return earned * max(1 - self.link_chars / size, 0)
 
 
 class _Scores:
@@ -103,7 +106,8 @@ class _Scores:
             self._article[element] = element if element.tag == "article" else self._article[element.parent]
 
         self._blocks = {paragraph.block for paragraph in paragraphs}
-        self._titled = {container[block] for block in self._blocks if block.tag == "h1"}
+        titled = (container[block] for block in self._blocks if block.tag == "h1")
+        self._titled = {element for element in titled if element.tag not in _WHOLE_PAGE}
         for paragraph in paragraphs:
             self._chars[paragraph.block] += len(paragraph.text)
             self._link_chars[paragraph.block] += paragraph.link_chars
@@ -142,7 +146,7 @@ class _Scores:
             return False
         is_twin = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
         is_weighty = self._own_points[sibling] >= max(_SIBLING_SHARE * self._points[best], _SIBLING_POINTS)
-        is_wrapped = best.parent.tag not in ("body", "html")
+        is_wrapped = best.parent.tag not in _WHOLE_PAGE
         is_long = self._chars[sibling] >= _SIBLING_CHARS
         if sibling.tag == "h1":
             return best not in self._titled

@@ -29,6 +29,7 @@ LAYOUTS = {
     "a form around it all": f"<body class=sidebar><form><div class='has-sidebar'><h1>{ONE}</h1><p>{TWO}</div></form>",
     "sibling parts": f"<div class=part><p>{ONE}</p></div><div>{LINKS}</div><div class=part><p>{TWO}</p></div>",
     "bare parts": f"<div><div><p>{ONE}</p></div><div class=ad>Buy</div><div><p>{TWO}</p></div></div><div>Contact</div>",
+    "a loose footer": f"<body>{LINKS}<div>{BODY}</div><p>Written in 2020</p></body>",
     "sections": f"<article><section><div><p>{ONE}</p></div></section><section><p>{TWO}</p></section></article>",
     "a table": f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td>Contact</table>",
     "unclosed tags": f"<DIV><P><B>{ONE}<P><i>{TWO}",
