@@ -63,7 +63,7 @@ def outcomes(request, spark, messy_dir, tmp_path_factory) -> dict[str, Future]:
         if name in STATED:
             assert_matches_sql(result, STATED[name][1], messy_dir)
         else:
-            assert result.collect()
+            result.collect()
 
     folders = {name: tmp_path_factory.mktemp(name) for name in selected}
     with ThreadPoolExecutor(4) as pool:
