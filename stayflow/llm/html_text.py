@@ -71,7 +71,7 @@ def main_text(html: str) -> str:
     if not paragraphs:
         return ""
     scores = _Scores(page, paragraphs)
-    kept = set(scores.with_siblings(scores.best()))
+    kept = {element for element in scores.with_siblings(scores.best()) if not scores.is_link_list(element)}
     for element in page.elements:
         if element.parent in kept and not scores.is_link_list(element):
             kept.add(element)

@@ -68,6 +68,7 @@ def test_odd_rows(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
+        (LINKS, ""),
         *[("plain text", "plain text")] * 2,
         ("<div><b>" * 50_000 + "deep", "deep"),
         (f"<p>{ONE}" * 20_000, "\n".join([ONE] * 20_000)),
