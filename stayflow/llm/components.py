@@ -29,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         return (pa.record_batch(_contract(batch)) for batch in batches)
 
     # Contracting before the first shuffle leaves even the hottest vertex with one link to a smaller one per batch.
-    links = links.toDF("vertex", "component").where("vertex != component").mapInArrow(contract_batches, LINKS)
+    # The result depends on how the batches fall, so it is stored: a retried shuffle must not mix two contractions.
+    links = links.toDF("vertex", "component").where("vertex != component")
+    links = materialize(links.mapInArrow(contract_batches, LINKS))
     while True:
         links = materialize(map_groups(links, ["vertex"], _contract, LINKS, min_rows=_LINKS_PER_CONTRACTION))
         parents = materialize(_parents(links))
