@@ -31,7 +31,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Furniture of these kinds may hold the page's main heading without being a wrapper around the whole page.
 _HEADER_WORDS = frozenset({"banner", "header", "masthead", "menu", "nav", "navbar", "navigation"})
-_CONTENT_WORDS = frozenset({"article", "body", "content", "entry", "main", "post", "story", "text"})
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -148,7 +149,7 @@ class _Scores:
         is_weighty = self._own_points[sibling] >= max(_SIBLING_SHARE * self._points[best], _SIBLING_POINTS)
         is_wrapped = best.parent.tag not in _WHOLE_PAGE
         is_long = self._chars[sibling] >= _SIBLING_CHARS
-        if sibling.tag == "h1":
+        if sibling.tag == "h1" or (is_wrapped and sibling in self._titled):
             return best not in self._titled
         if best.tag in ("article", "main"):
             return is_twin and is_weighty
@@ -196,8 +197,9 @@ def _furniture(page: Page) -> set[Element]:
             continue
         if element.parent in furniture or _is_marked_as_furniture(element) or is_named_as_furniture(element):
             furniture.add(element)
-            is_header = element.parent in in_article and "header" in {element.tag, *_names(element)}
-            if is_header or element.parent in in_own_header:
+            names = {element.tag, *_names(element)}
+            is_own = element.parent in in_article or bool(names & _ARTICLE_WORDS)
+            if (is_own and "header" in names) or element.parent in in_own_header:
                 in_own_header.add(element)
         elif element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)

@@ -48,6 +48,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>{NOISE}</title></head>{LAYOUTS[layout]}") == f"{ONE}\n{TWO}"
 
 
+def test_a_title_is_taken_from_the_header_beside_the_text():
+    page = f"<div><div class=post-header><h1>Tides</h1>Today</div><div>{BODY}</div><div>Contact</div></div>"
+    assert main_text(page) == f"Tides\n{ONE}\n{TWO}"
+
+
 def test_nothing_of_an_article_is_lost_or_reordered():
     page = (
         "<article><h1>Tides</h1><p>Ok.</p><p>Ok.</p><p> a &lt; b &amp;amp;\n\t c<b>d</b> &#233;&#xE8; 1 < 2 </p>"
