@@ -35,17 +35,21 @@ class TokenAutomaton:
         single_bytes = [token for token, label in labels.items() if len(label) == 1]
         if len(single_bytes) != 256:
             raise ValueError("A byte-level vocabulary needs one token for each of the 256 bytes")
-        self._labels = dict(labels)
-        self._arc, family_end = _number_arcs(single_bytes, merges)
-        # For the state that each token's arcs enter: the sorted bounds of the ranges of arcs that it lacks.
-        self._gaps = dict.fromkeys(single_bytes, array("H" if len(self._arc) < 2**16 else "I"))
+        ids = range(max(labels) + 1)
+        numbers, family_end = _number_arcs(single_bytes, merges)
+        self._arc = array("i", (numbers.get(token, 0) for token in ids))
+        self._length = array("i", (len(labels.get(token, b"")) for token in ids))
+        # For the state that each token's arcs enter: the sorted bounds of the ranges of arcs that it lacks. A token
+        # that has no arcs has None.
+        start_state = array("I")
+        self._gaps = [start_state if length == 1 else None for length in self._length]
         for merge in merges:
             self._add_gadget(merge, family_end)
-        self._longest, self._shorter = self._prefix_tables()
+        self._longest, self._shorter = self._prefix_tables(labels)
 
     def has_arc(self, previous: int, token: int) -> bool:
         """Whether the state entered by ``previous`` has an arc for ``token``."""
-        return bisect_right(self._gaps[previous], self._arc[token]) % 2 == 0
+        return not bisect_right(self._gaps[previous], self._arc[token]) & 1
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens on the one path from the start state whose labels spell ``word``.
@@ -53,40 +57,38 @@ class TokenAutomaton:
         The longest label is tried first. Each prefix of the word is spelt by one path only, so stepping back from a
         dead end never visits a position twice, and the time is linear in the length of the word.
         """
+        longest, size = self._longest.get, len(word)
         path: list[int] = []
         position = 0
-        while position < len(word):
-            token = self._longest_label(word, position)
+        while position < size:
+            end = position + 1
+            while end <= size and (longer := longest(word[position:end])) is not None:
+                token, end = longer, end + 1
             while token == _NO_TOKEN or (path and not self.has_arc(path[-1], token)):
                 if token == _NO_TOKEN:
                     token = path.pop()
-                    position -= len(self._labels[token])
+                    position -= self._length[token]
                 token = self._shorter[token]
             path.append(token)
-            position += len(self._labels[token])
+            position += self._length[token]
         return path
 
-    def _longest_label(self, word: bytes, start: int) -> int:
-        longest, end = self._longest, start + 1
-        while end < len(word) and word[start : end + 1] in longest:
-            end += 1
-        return longest[word[start:end]]
-
     def _add_gadget(self, merge: Merge, family_end: dict[int, int]) -> None:
         left, right, merged = merge
-        if left in self._gaps and right in self._gaps and self.has_arc(left, right):
+        if None not in (self._gaps[left], self._gaps[right]) and self.has_arc(left, right):
             self._gaps[merged] = self._gaps[right]
             self._gaps[left] = _with_range(self._gaps[left], self._arc[right], family_end[right])
         family_end[left] = self._arc[merged]
 
-    def _prefix_tables(self) -> tuple[dict[bytes, int], dict[int, int]]:
+    def _prefix_tables(self, labels: Mapping[int, bytes]) -> tuple[dict[bytes, int], array]:
         """The longest token that starts each prefix of a label, and the next shorter one that starts each token."""
-        tokens = {self._labels[token]: token for token in self._gaps}
-        longest = {b"": _NO_TOKEN}
-        for label in tokens:
+        tokens = {label: token for token, label in labels.items() if self._gaps[token] is not None}
+        longest, shorter = {b"": _NO_TOKEN}, array("i", [_NO_TOKEN]) * len(self._gaps)
+        for label, token in tokens.items():
             for end in range(1, len(label) + 1):
                 longest[label[:end]] = tokens.get(label[:end], longest[label[: end - 1]])
-        return longest, {token: longest[label[:-1]] for label, token in tokens.items()}
+            shorter[token] = longest[label[:-1]]
+        return longest, shorter
 
 
 def _number_arcs(single_bytes: Sequence[int], merges: Sequence[Merge]) -> tuple[dict[int, int], dict[int, int]]:

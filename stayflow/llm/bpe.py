@@ -6,8 +6,8 @@ The automaton is compiled once and broadcast; its size depends on the vocabulary
 import json
 import os
 from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -25,9 +25,8 @@ from stayflow.llm.pretokens import PretokenSplitter
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers the paths of this many words, if they are short enough to be likely to recur.
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+# A worker remembers the paths of the words that it saw last, up to this many bytes of words.
+_REMEMBERED_BYTES = 5 << 20
 
 # Bytes that a vocabulary file writes as the character of the same number. The others become U+0100 onwards, in order.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -66,19 +65,15 @@ class Tokenizer:
         labels |= {token: text.encode() for text, token in special.items()}
         # The last entry is the empty label of every unknown id.
         self._labels = pa.array([labels.get(token, b"") for token in range(max(labels) + 2)], pa.large_binary())
+        self._remembered = pa.record_batch(dict.fromkeys(["word", "path"], pa.array([], pa.large_binary())))
 
     def encode(self, texts: Sequence[str]) -> Encoding:
         """Split the texts into pre-tokens, and run each distinct one through the automaton."""
         boundaries = self.splitter.boundaries(texts)
-        content = "".join(texts).encode()
-        starts_character = np.frombuffer(content + b"\0", np.uint8) & 0xC0 != 0x80
-        buffers = [None, pa.py_buffer(np.flatnonzero(starts_character)[boundaries]), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(boundaries) - 1, buffers).dictionary_encode()
-
-        recall, walk = self._remembered_path, self._packed_path
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        paths = [recall(word) if len(word) <= _LONGEST_REMEMBERED_WORD else walk(word) for word in distinct]
-        packed, offsets = _laid_end_to_end(pa.array(paths, pa.large_binary()).take(words.indices))
+        words = _cut_at_characters("".join(texts).encode(), boundaries).dictionary_encode()
+        packed, offsets = _laid_end_to_end(self._paths(words.dictionary).take(words.indices))
+        # Arrow would otherwise keep the hash tables' memory in every worker, idle ones included.
+        pa.default_memory_pool().release_unused()
         ids = np.frombuffer(packed, np.intc)
         text_pretokens = np.searchsorted(boundaries, offsets_of([len(text) for text in texts]))
         return Encoding(ids, text_pretokens, boundaries, offsets // ids.itemsize)
@@ -91,12 +86,23 @@ class Tokenizer:
         bounds = offsets[offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
         return [str(content[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
 
-    def _packed_path(self, word: bytes) -> bytes:
-        return array("i", self._special.get(word) or self.automaton.encode(word)).tobytes()
-
-    @cached_property
-    def _remembered_path(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._packed_path)
+    def _paths(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each of some distinct words, packed as bytes."""
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null()] = False
+        walked = [
+            array("i", self._special.get(word) or self.automaton.encode(word)).tobytes()
+            for word in words.filter(is_new).to_numpy(zero_copy_only=False)
+        ]
+        found = pa.concat_arrays([self._remembered["path"].filter(places.is_valid()), pa.array(walked, words.type)])
+        paths = found.take(np.argsort(np.concatenate([places.drop_null(), np.flatnonzero(is_new)])))
+
+        recent = pa.record_batch({"word": words, "path": paths})
+        newest_first = pa.concat_batches([recent, self._remembered.filter(places.is_null())])
+        n_kept = np.searchsorted(np.cumsum(pc.binary_length(newest_first["word"])), _REMEMBERED_BYTES)
+        self._remembered = newest_first[:n_kept]
+        return paths
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[Tokenizer]:
@@ -157,6 +163,14 @@ def _check_supported(description: Mapping) -> None:
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, prefix space, affixes or dropout")
 
 
+def _cut_at_characters(content: bytes, boundaries: np.ndarray) -> pa.LargeBinaryArray:
+    """The pieces of UTF-8 text between offsets that count characters. Nothing is copied."""
+    continuations = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 == 0x80)
+    offsets = boundaries + np.searchsorted(continuations - np.arange(len(continuations)), boundaries, side="right")
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(boundaries) - 1, buffers)
+
+
 def _laid_end_to_end(values: pa.LargeBinaryArray) -> tuple[memoryview, np.ndarray]:
     """The bytes of a freshly built array, and the offsets of its values in them."""
     _, offsets, content = values.buffers()

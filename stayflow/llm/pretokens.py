@@ -44,7 +44,7 @@ class PretokenSplitter:
         is_edge = np.zeros(len(points), bool)
         is_edge[text_starts] = is_edge[special_spans] = True
 
-        kinds = self._kinds.take(points)
+        kinds = self._kinds[points]
         is_space = kinds == _WHITE_SPACE
         starts = is_edge.copy()
         # A run of one kind starts a pre-token, unless a blank before it does: the last of any white space splits off.
