@@ -120,7 +120,8 @@ def encode(docs: DataFrame, tokenizer: Broadcast[Tokenizer]) -> DataFrame:
         encoding = tokenizer.value.encode(texts.to_pylist())
         return pa.ListArray.from_arrays(encoding.text_ids, encoding.ids)
 
-    return docs.withColumn("token_ids", F.arrow_udf(token_ids, "array<int>")(whole_text()))
+    # The ids are deterministic, but if Spark knows, it encodes the text again for each Python function that uses them.
+    return docs.withColumn("token_ids", F.arrow_udf(token_ids, "array<int>").asNondeterministic()(whole_text()))
 
 
 def count_tokens(docs: DataFrame, tokenizer: Broadcast[Tokenizer]) -> DataFrame:
