@@ -14,6 +14,8 @@ MAX_LENGTH = 4096
 N_BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
+_SEQUENCE = ("doc_id", "token_start", "n_tokens")
+
 
 @frees_scratch
 def plan_batches(
@@ -29,21 +31,44 @@ def plan_batches(
     ``batch_id`` and ``slot``, all counted from 0. A document whose count is null or not positive gets one row with
     0 tokens and nulls after it. Repeated rows and rows without an id are placed like any other.
     """
-    if not 0 < max_length <= token_budget or n_buckets < 1:
-        raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget")
+    _check_limits(max_length, n_buckets, token_budget)
     sizes = docs.selectExpr("CAST(doc_id AS long)", "greatest(CAST(n_tokens AS long), 0) AS total")
     starts = sizes.selectExpr("*", f"explode(sequence(0, greatest(total - 1, 0), {max_length})) AS token_start")
     length = f"least(total - token_start, {max_length}) AS n_tokens"
     cut = materialize(starts.selectExpr("doc_id", "token_start", length))
-    sequences = cut.where("n_tokens > 0")
-
-    # At most max_length rows, however large the corpus is.
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, n_buckets) or [max_length]
-    placed = _fill_batches(sequences, histogram, boundaries, token_budget)
+    placed = _fill_batches(cut.where("n_tokens > 0"), n_buckets, token_budget)
     return placed.unionByName(cut.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+@frees_scratch
+def padded_batches(
+    encoded: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    n_buckets: int = N_BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """The batches that ``plan_batches`` lays out for rows of ``doc_id`` and ``token_ids``, filled with their tokens.
+
+    Returns one row per batch, no larger than the token budget: ``batch_id``, and ``input_ids``, ``lengths`` and
+    ``doc_ids`` in slot order. Tokens travel with their sequence and are never looked up by id, so repeated rows and
+    rows that share an id, or have none, are each packed once. A null or empty list is in no batch.
+    """
+    _check_limits(max_length, n_buckets, token_budget)
+    starts = f"sequence(0L, greatest(size(token_ids) - 1, 0), {max_length})"
+    piece = f"struct(start AS token_start, slice(token_ids, start + 1, {max_length}) AS ids)"
+    cut = materialize(encoded.selectExpr("CAST(doc_id AS long)", f"inline(transform({starts}, start -> {piece}))"))
+    sequences = cut.selectExpr("doc_id", "token_start", "CAST(size(ids) AS long) AS n_tokens", "ids")
+    placed = _fill_batches(sequences.where("n_tokens > 0"), n_buckets, token_budget)
+
+    padding = F.array_repeat(F.lit(pad_id), F.expr("CAST(padded_length - n_tokens AS int)"))
+    member = F.struct("slot", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
+    batches = placed.groupBy("batch_id").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    return batches.selectExpr(
+        "batch_id", "members.ids AS input_ids", "members.n_tokens AS lengths", "members.doc_id AS doc_ids"
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """At most ``n_buckets`` lengths such that padding each sequence up to the next of them adds the fewest tokens.
 
@@ -74,25 +99,17 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return boundaries[::-1]
 
 
-def padded_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """One row per batch of a plan, with ``input_ids``, ``lengths`` and ``doc_ids`` in slot order.
-
-    ``encoded`` holds one ``token_ids`` for each ``doc_id``. A row is no larger than the token budget.
-    """
-    tokens = plan.where("batch_id IS NOT NULL").join(encoded.select("doc_id", "token_ids"), "doc_id")
-    padding = F.array_repeat(F.lit(pad_id), F.expr("CAST(padded_length - n_tokens AS int)"))
-    sequence = F.concat(F.expr("slice(token_ids, token_start + 1, n_tokens)"), padding).alias("ids")
-    members = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", sequence))).alias("members")
-    batches = tokens.groupBy("batch_id").agg(members)
-    return batches.selectExpr(
-        "batch_id", "members.ids AS input_ids", "members.n_tokens AS lengths", "members.doc_id AS doc_ids"
-    )
+def _check_limits(max_length: int, n_buckets: int, token_budget: int) -> None:
+    if not 0 < max_length <= token_budget or n_buckets < 1:
+        raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget")
 
 
-def _fill_batches(
-    sequences: DataFrame, histogram: Mapping[int, int], boundaries: list[int], token_budget: int
-) -> DataFrame:
+def _fill_batches(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
     """Number all sequences by a distributed sort; the histogram tells where each bucket's numbers and batches start."""
+    # One row for each length that a sequence may have, however large the corpus is.
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, n_buckets) or [token_budget]
+
     buckets, first_number, first_batch = [], 1, 0
     for below, boundary in pairwise([0, *boundaries]):
         n_sequences = sum(count for length, count in histogram.items() if below < length <= boundary)
@@ -103,7 +120,7 @@ def _fill_batches(
         first_batch += -(-n_sequences // capacity)
 
     bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    order = ["bucket", F.xxhash64(*sequences.columns), *sequences.columns]
+    order = ["bucket", F.xxhash64(*_SEQUENCE), *sequences.columns]
     numbered = number_rows(sequences.withColumn("bucket", bucket), order, "number")
     return numbered.withColumn("layout", F.array(*buckets)[F.col("bucket")]).selectExpr(
         *sequences.columns,

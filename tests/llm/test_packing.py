@@ -20,6 +20,10 @@ def sized(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, n_tokens long"))
 
 
+def tokenized(spark, rows):
+    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"))
+
+
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=11), st.integers(1, 5))
 @settings(max_examples=300, deadline=None)
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
@@ -63,12 +67,28 @@ def test_odd_rows(spark):
         plan_batches(sized(spark, []), max_length=10, token_budget=9)
 
 
-def test_a_plan_becomes_padded_batches(spark):
-    encoded = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [6])], "doc_id long, token_ids array<int>")
-    plan = plan_batches(encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens"), 3, 1, 9)
-    (batch,) = padded_batches(plan, encoded, pad_id=0).collect()
+def test_tokens_become_padded_batches(spark):
+    (batch,) = padded_batches(tokenized(spark, [(1, [1, 2, 3, 4, 5]), (2, [6])]), 0, 3, 1, 9).collect()
     members = sorted(zip(batch.input_ids, batch.lengths, batch.doc_ids))
     assert members == [([1, 2, 3], 3, 1), ([4, 5, 0], 2, 1), ([6, 0, 0], 1, 2)]
+    assert padded_batches(tokenized(spark, []), pad_id=0).isEmpty()
+
+
+def test_padded_batches_follow_the_plan_and_hold_each_odd_row_once(spark):
+    rows = [(1, [1, 2, 3]), (1, [1, 2, 3]), (1, [4, 5, 6]), (None, [7, 8]), (2, None), (3, []), (4, [*range(9, 5000)])]
+    encoded = tokenized(spark, rows)
+    batches = padded_batches(encoded, 0, 4, 2, 8).collect()
+    packed = Counter(token for batch in batches for ids in batch.input_ids for token in ids if token)
+    assert packed == Counter(token for _, ids in rows for token in ids or ())
+    assert max(sum(map(len, batch.input_ids)) for batch in batches) <= 8
+
+    plan = plan_batches(encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens"), 4, 2, 8).where("n_tokens > 0")
+    filled = [
+        (batch.batch_id, slot, doc_id, length, len(ids))
+        for batch in batches
+        for slot, (doc_id, length, ids) in enumerate(zip(batch.doc_ids, batch.lengths, batch.input_ids))
+    ]
+    assert_same_rows(filled, rows_of(plan.select("batch_id", "slot", "doc_id", "n_tokens", "padded_length")))
 
 
 def test_the_whole_table_is_packed_with_little_padding(spark, medium_dir, library_tokenizer):
