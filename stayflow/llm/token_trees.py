@@ -47,6 +47,10 @@ class SegmentTree:
         """The tree over leaves of these sizes."""
         return cls(_heap_of_sums(leaf_chars), _heap_of_sums(leaf_tokens))
 
+    def spans(self, n_chars: int) -> bool:
+        """Whether this is a whole tree over a text of this length."""
+        return len(self.char_sums) == len(self.token_sums) > 1 and self.char_sums[1] == n_chars
+
     def locate(self, position: int) -> tuple[int, int]:
         """The leaf node that holds a character, and the offset at which that leaf starts."""
         node, start = 1, 0
@@ -114,15 +118,19 @@ def apply_edits(trees: DataFrame, tokenizer: Broadcast[Tokenizer]) -> DataFrame:
     All edits of a row refer to its text before any of them, and apply in the order of their fields. Offsets are
     clipped to the text and to the end of the edit before, so a repeated edit inserts its replacement again. An edit
     without a start is skipped, one without an end inserts, and one without a replacement deletes. A null list
-    changes nothing. The result can be edited again.
+    changes nothing. A row whose tree is null, or is that of a text of another length, is encoded whole and gets a new
+    tree. The result can be edited again.
     """
 
     def edited(texts: pa.Array, char_sums: pa.Array, token_sums: pa.Array, edit_lists: pa.Array) -> pa.Array:
         before = texts.to_pylist()
         grown = [SegmentTree(*sums) for sums in zip(_as_lists(char_sums), _as_lists(token_sums))]
         edits = [_in_order(listed or (), len(text)) for listed, text in zip(edit_lists.to_pylist(), before)]
-        n_encoded = _update_trees(grown, before, edits, tokenizer.value)
         after = [_rewrite(text, 0, len(text), own) for text, own in zip(before, edits)]
+        for row, text in enumerate(after):
+            if not grown[row].spans(len(before[row])):
+                grown[row], before[row], edits[row] = SegmentTree.over([0], [0]), "", [Edit(0, 0, text)]
+        n_encoded = _update_trees(grown, before, edits, tokenizer.value)
         columns = {"text": pa.array(after, pa.string()), **_tree_columns(grown), "n_encoded_chars": n_encoded}
         return pa.record_batch(columns).to_struct_array()
 

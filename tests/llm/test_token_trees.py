@@ -64,3 +64,15 @@ def test_odd_rows_and_odd_edits(spark, tokenizer, library_tokenizer):
     expected = [(doc_id, text, len(library_tokenizer.encode(text))) for (doc_id, _), text in zip(rows, texts)]
     assert_same_rows(rows_of(edited.select("doc_id", "text", "n_tokens")), expected)
     assert edit(spark, build_trees(documents(spark, []), tokenizer), log, tokenizer).isEmpty()
+
+
+def test_a_missing_or_stale_tree_is_built_anew(spark, tokenizer, library_tokenizer):
+    text = prose(1, 500)
+    rows = [(1, text, None, None), (2, text, [0, 3], [0, 1]), (3, text, [0, len(text)], None), (4, None, None, None)]
+    trees = spark.createDataFrame(rows, "doc_id long, text string, char_sums array<int>, token_sums array<int>")
+    for _ in range(2):
+        trees = edit(spark, trees, [(1, 0, 0, "So ")], tokenizer)
+    texts = {1: f"So So {text}", 2: text, 3: text, 4: ""}
+    expected = [(doc_id, own, len(library_tokenizer.encode(own))) for doc_id, own in texts.items()]
+    assert_same_rows(rows_of(trees.select("doc_id", "text", "n_tokens")), expected)
+    assert max(row.n_encoded_chars for row in trees.collect()) < 400
