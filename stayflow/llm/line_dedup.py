@@ -23,6 +23,8 @@ from stayflow.scratch import frees_scratch, materialize
 MIN_KEY_CHARS = 10
 _SHARED = 2
 _TABLES = ("references", "counts", "filters")
+# A change is a join that every later read repeats, so the exact tables are stored anew after this many.
+CHANGES_PER_COMPACTION = 4
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,13 @@ class LineIndex:
         references: The distinct pairs of ``digest`` and ``doc_id``.
         counts: For each ``digest``, its ``n_docs`` and the smallest of them, its ``owner``.
         filters: The sharded cuckoo filters.
+        n_pending: The changes since the exact tables were last stored whole.
     """
 
     references: DataFrame
     counts: DataFrame
     filters: ShardedFilter
+    n_pending: int = 0
 
     @classmethod
     def build(cls, docs: DataFrame) -> Self:
@@ -104,11 +108,14 @@ class LineIndex:
     def _changed(self, references: DataFrame, before: DataFrame, after: DataFrame) -> Self:
         """The index in which the counts ``before`` give way to those ``after``."""
         counts = self.counts.join(before, "digest", "left_anti").unionByName(after)
+        n_pending = (self.n_pending + 1) % CHANGES_PER_COMPACTION
+        if not n_pending:
+            references, counts = materialize(references), materialize(counts)
         steps = _filter_entries(after).union(_filter_entries(before).selectExpr("digest", "-copies"))
         filters = self.filters.changed(steps.groupBy("digest").agg(F.sum("copies").alias("copies")))
         if filters is None:
             filters = ShardedFilter.build(_filter_entries(counts), least_shards=2 * self.filters.n_shards)
-        return type(self)(references, counts, filters)
+        return type(self)(references, counts, filters, n_pending)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

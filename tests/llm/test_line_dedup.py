@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from stayflow.llm import queries, queries_sql
 from stayflow.llm.cuckoo import BUCKET_SLOTS, SHARD_BUCKETS, CuckooFilter, ShardedFilter
-from stayflow.llm.line_dedup import LineIndex, dedup_lines
+from stayflow.llm.line_dedup import CHANGES_PER_COMPACTION, LineIndex, dedup_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose
 
@@ -84,5 +84,16 @@ def test_adding_and_removing_documents_is_reversible(spark, tmp_path, nothing_fi
     assert texts(undone.add(documents(spark, [(1, "only in five")])), old[:1]) == {5: "the common line"}
 
 
+def test_changes_do_not_pile_up_in_the_plans_of_an_index(spark):
+    rows = [(doc_id, f"the common line\nonly in number {doc_id}") for doc_id in range(CHANGES_PER_COMPACTION)]
+    index = LineIndex.build(documents(spark, rows[:1]))
+    for row in rows[1:]:
+        index = index.add(documents(spark, [row]))
+    index = index.remove(documents(spark, rows[:1]))
+    for table in (index.references, index.counts):
+        assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 1
+    assert_same_rows(rows_of(index.counts), rows_of(LineIndex.build(documents(spark, rows[1:])).counts))
+
+
 def test_the_report_matches_sql(spark, medium_dir):
     assert_matches_sql(queries.shared_line_report(spark, medium_dir), queries_sql.SHARED_LINE_REPORT, medium_dir)
