@@ -5,7 +5,6 @@ container's points are discounted by the share of its text that lies in links. T
 with the siblings that continue it.
 """
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -14,31 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.columns import whole_text
-from stayflow.llm.html_tree import Element, Page, read_page
-
-# Page furniture, by tag, by role, and by a word of the class or id.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disqus footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Furniture of these kinds may hold the page's main heading without being a wrapper around the whole page.
-_HEADER_WORDS = frozenset({"banner", "header", "masthead", "menu", "nav", "navbar", "navigation"})
-_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
-_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
-# Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+from stayflow.llm.html_furniture import CONTENT_WORDS, find_furniture, is_advert, name_words
+from stayflow.llm.html_tree import HEADINGS, Element, Page, read_page
+
 _WHOLE_PAGE = frozenset({"body", "html"})
 _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "html", "main", "section", "td"})
 
@@ -68,11 +45,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with each run of white space as one space."""
     page = read_page(html)
-    paragraphs = _paragraphs(page, _furniture(page))
+    paragraphs = _paragraphs(page, find_furniture(page))
     if not paragraphs:
         return ""
     scores = _Scores(page, paragraphs)
-    kept = {element for element in scores.with_siblings(scores.best()) if not scores.is_link_list(element)}
+    parts = scores.with_siblings(scores.best())
+    kept = {part for part in parts if part.tag == "article" or not scores.is_link_list(part)}
     for element in page.elements:
         if element.parent in kept and not scores.is_link_list(element):
             kept.add(element)
@@ -100,7 +78,7 @@ class _Scores:
     def __init__(self, page: Page, paragraphs: list[_Paragraph]) -> None:
         self._elements = page.elements
         self._chars, self._link_chars, self._links = Counter(), Counter(), Counter()
-        self._points, self._own_points = Counter(), Counter()
+        self._subheading_chars, self._points, self._own_points = Counter(), Counter(), Counter()
         container, self._article = {None: None}, {None: None}
         for element in page.elements:
             container[element] = element if element.tag in _CONTAINERS else container[element.parent]
@@ -113,6 +91,8 @@ class _Scores:
             self._chars[paragraph.block] += len(paragraph.text)
             self._link_chars[paragraph.block] += paragraph.link_chars
             self._links[paragraph.block] += paragraph.n_links
+            if paragraph.block.tag in HEADINGS[1:]:
+                self._subheading_chars[paragraph.block] += len(paragraph.text) - paragraph.link_chars
             ancestor, points = container[paragraph.block], paragraph.points
             self._own_points[ancestor] += points
             for share in _ANCESTOR_SHARES:
@@ -121,7 +101,7 @@ class _Scores:
                     ancestor = container[ancestor.parent]
         for element in reversed(page.elements):
             if element in self._chars:
-                for totals in (self._chars, self._link_chars, self._links):
+                for totals in (self._chars, self._link_chars, self._links, self._subheading_chars):
                     totals[element.parent] += totals[element]
 
     def best(self) -> Element:
@@ -139,8 +119,9 @@ class _Scores:
         return [sibling for sibling in siblings if sibling is best or self._continues(best, sibling)]
 
     def is_link_list(self, element: Element) -> bool:
-        """Whether an element is an unmarked menu: several links and next to nothing else."""
-        return self._links[element] >= 3 and self._link_density(element) > 0.8
+        """Whether an element is an unmarked menu: several links and, but for a subheading, next to nothing else."""
+        listed_chars = self._chars[element] - self._subheading_chars[element]
+        return self._links[element] >= 3 and self._link_chars[element] > 0.8 * listed_chars
 
     def _continues(self, best: Element, sibling: Element) -> bool:
         if self._link_density(sibling) > 0.5:
@@ -154,7 +135,7 @@ class _Scores:
         if best.tag in ("article", "main"):
             return is_twin and is_weighty
         if sibling.tag not in _CONTAINERS:
-            return sibling.tag in _HEADINGS or ((is_wrapped or is_long) and self._link_density(sibling) < 0.25)
+            return sibling.tag in HEADINGS or ((is_wrapped or is_long) and self._link_density(sibling) < 0.25)
         if is_weighty or (is_twin and (best.tag == "section" or "class" in best.attributes)):
             return True
         # Bare <div>s are parts of one article only inside a common wrapper, and if they hold text as the best one does.
@@ -170,73 +151,15 @@ class _Scores:
         score = points * (1 - self._link_density(element))
         if self._article[element]:
             return score * _ARTICLE_BONUS
-        return score * (_CONTENT_BONUS if element.tag == "main" or _names(element) & _CONTENT_WORDS else 1)
-
-
-def _names(element: Element) -> set[str]:
-    """The words of an element's class and id."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))} if names != " " else set()
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are, or lie in, furniture. The title in an article's own header is not among them."""
-    around_main, around_title = _around_first(page, "main") | _around_first(page, "body"), _around_first(page, "h1")
-
-    def is_named_as_furniture(element: Element) -> bool:
-        # A form or a class name may wrap the whole page, which its holding the main part or the title gives away.
-        if element in around_main:
-            return False
-        if element in around_title:
-            return bool(_names(element) & _HEADER_WORDS)
-        return element.tag == "form" or bool(_names(element) & _FURNITURE_WORDS)
-
-    furniture, in_article, in_own_header = set(), set(), set()
-    for element in page.elements:
-        if element.parent in in_own_header and element.tag == "h1":
-            continue
-        if element.parent in furniture or _is_marked_as_furniture(element) or is_named_as_furniture(element):
-            furniture.add(element)
-            names = {element.tag, *_names(element)}
-            is_own = element.parent in in_article or bool(names & _ARTICLE_WORDS)
-            if (is_own and "header" in names) or element.parent in in_own_header:
-                in_own_header.add(element)
-        elif element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-    return furniture
-
-
-def _around_first(page: Page, tag: str) -> set[Element]:
-    """The first element with this tag outside all marked furniture, and its ancestors."""
-    marked, ancestors = set(), set()
-    for element in page.elements:
-        if element.parent in marked or _is_marked_as_furniture(element):
-            marked.add(element)
-        elif element.tag == tag:
-            while element:
-                ancestors.add(element)
-                element = element.parent
-            break
-    return ancestors
-
-
-def _is_marked_as_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    attributes = element.attributes
-    return bool(attributes) and (
-        attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    )
+        return score * (_CONTENT_BONUS if element.tag == "main" or name_words(element) & CONTENT_WORDS else 1)
 
 
 def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
     paragraphs = []
     for runs in page.blocks:
         visible = [(text, element) for text, element in runs if element not in furniture]
-        if text := " ".join("".join(text for text, _ in visible).split()):
+        text = " ".join("".join(run for run, _ in visible).split())
+        if text and not is_advert(text, visible):
             links = [size for run, element in visible if element.in_link and (size := len(run.strip()))]
             paragraphs.append(_Paragraph(text, visible[0][1].block, sum(links), len(links)))
     return paragraphs

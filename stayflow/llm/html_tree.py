@@ -11,6 +11,7 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are often left open around blocks, so that their end tag must not end those.
@@ -50,12 +51,16 @@ class Element:
     in_link: bool = False
 
 
+# A piece of text, and the element that holds it.
+Run = tuple[str, Element]
+
+
 @dataclass(slots=True)
 class Page:
-    """All elements, each after its parent, and the runs of text of each block, with the element that holds them."""
+    """All elements, each after its parent, and the runs of text of each block."""
 
     elements: list[Element]
-    blocks: list[list[tuple[str, Element]]]
+    blocks: list[list[Run]]
 
 
 def read_page(html: str) -> Page:

@@ -40,6 +40,17 @@ LAYOUTS = {
     + "<div><a href=/u>A reader's name</a><p>Nice one, thanks.</p></div>" * 5,
     "longer comments": f"<h1>Site</h1><div class=a><h1>{ONE}</h1><p>{TWO}</p></div><p>Contact</p><div class=b>"
     + "<div><b>A reader</b><p>Well, I liked it, on the whole, and will come back.</p></div>" * 5,
+    "comments under a heading": f"<div><div class=a>{BODY}</div><div class=b><h3>1 Comment</h3><p>{NOISE}</div></div>",
+    "comments in the article": f"<article>{BODY}<h2>Comments (2)</h2><p>{NOISE}</p><div>{NOISE}</div></article>",
+    "comments as microdata": f"<article>{BODY}<div itemprop=comment><p>{NOISE}</p></div></article>",
+    "a wrapper named after the sidebar": f"<div class=content-sidebar-wrap><article>{BODY}</article>"
+    "<div class=sidebar><p>About us</p></div></div><div>All rights reserved</div>",
+    "a form around it, and no title": f"<form>{LINKS}<div class=content>{BODY}</div></form>",
+    "a post in a widget": f"<div><h1><a href=/x>Site</a></h1></div><div class=widget><div class=post>{BODY}</div>",
+    "unnamed adverts": f"<article><p>{ONE}</p><div><b>Advertisement</b></div>"
+    f"<div><a rel=sponsored href=/x>Buy boots</a></div><p>{TWO}</p></article>",
+    "links under a heading": f"<article>{BODY}<div><h3>More stories, picked for you</h3>"
+    + "<p><a href=/x>A story</a>" * 3,
 }
 
 
@@ -53,6 +64,29 @@ def test_a_title_is_taken_from_the_header_beside_the_text():
     assert main_text(page) == f"Tides\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<h2 id=side-effects>Side effects</h2>", "Side effects"),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<table><tr class=header><th>Year<tr><td>1900</table>", "Year\n1900"),
+        ("<p>Go<h2>Comments</h2><p>Use two slashes.<h2>Loops</h2>", "Go\nComments\nUse two slashes.\nLoops"),
+        (f"<h4>3 comments</h4><p>{ONE}", f"3 comments\n{ONE}"),
+        ("<p>We wore <a rel=sponsored href=/x>boots</a>.</p>", "We wore boots."),
+        (f"<p>Ok.</p>{LINKS}", "Ok."),
+    ],
+)
+def test_content_that_resembles_furniture_stays(markup, text):
+    assert main_text(f"<article><h1>Tides</h1>{markup}</article>") == f"Tides\n{text}"
+
+
+def test_a_sidebar_does_not_stand_in_for_a_short_or_missing_article():
+    sidebar = f"<div class=sidebar><div class=content><p>{NOISE}</p></div></div>"
+    assert main_text(f"<div><h1>Tides</h1><p>Ok.</p></div>{sidebar}") == "Tides\nOk."
+    assert main_text(f"<article></article>{sidebar}") == ""
+    assert main_text(f"<div class=sidebar><p>{NOISE}</p></div>") == ""
+
+
 def test_nothing_of_an_article_is_lost_or_reordered():
     page = (
         "<article><h1>Tides</h1><p>Ok.</p><p>Ok.</p><p> a &lt; b &amp;amp;\n\t c<b>d</b> &#233;&#xE8; 1 < 2 </p>"
