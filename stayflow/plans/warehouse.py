@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from stayflow.files import has_matches
 from stayflow.graph.model import BOOKED, Graph, GraphStore
 from stayflow.operators.history import is_open
 from stayflow.operators.incremental import differences, newer_rows
+from stayflow.operators.joins import fits_broadcast, lookup
 from stayflow.operators.ranking import latest_per_key
 from stayflow.operators.stacking import summarize_each
 from stayflow.plans import gold
@@ -18,6 +19,7 @@ from stayflow.plans.loading import FileLoad
 from stayflow.plans.silver import BOOKINGS, ENTITIES
 from stayflow.scratch import materialize
 from stayflow.session import configure, in_parallel
+from stayflow.sources.bookmarks import Bookmark
 from stayflow.sources.csv_files import read_lines
 from stayflow.sources.tables import KeyedTable, Table
 
@@ -66,7 +68,7 @@ class Warehouse:
         inventory = materialize(gold.inventory_of(wide))
 
         def replace_fact_on_new_histories() -> None:
-            self.snapshot_inventory(inventory)
+            self.snapshot_inventory(inventory=inventory)
             self.replace_fact()
 
         steps = [self.snapshot_bookings, replace_fact_on_new_histories]
@@ -139,14 +141,45 @@ class Warehouse:
             held = latest_per_key(versions, [dimension.key], ["updated_at"])
         history.merge(dimension.changes(changed, held), version=silver.next_version() - 1)
 
-    def snapshot_inventory(self, inventory: DataFrame, *dimensions: gold.Dimension) -> None:
-        """Extend the histories of the booked listings and of their owners, or only those of ``dimensions``."""
+    def snapshot_inventory(self, *dimensions: gold.Dimension, inventory: DataFrame | None = None) -> None:
+        """Extend the histories of the booked listings and of their owners, or only those of ``dimensions``.
 
-        def snapshot(dimension: gold.Dimension) -> None:
-            history, rows = self.history[dimension], dimension.project(inventory).distinct()
-            history.merge(dimension.changes(rows, history.read() if history.exists() else None))
-
-        self._together(*(partial(snapshot, each) for each in dimensions or (gold.DIM_LISTINGS, gold.DIM_HOSTS)))
+        A history too large to broadcast is compared only in the keys that silver's changes since its last snapshot
+        touch. A caller that has stored the whole current ``inventory`` may pass it, which saves joining it again.
+        """
+        dimensions = dimensions or (gold.DIM_LISTINGS, gold.DIM_HOSTS)
+        self._together(*(partial(self._snapshot, dimension, inventory) for dimension in dimensions))
+
+    def _snapshot(self, dimension: gold.Dimension, inventory: DataFrame | None) -> None:
+        history, bookmark = self.history[dimension], Bookmark(self.spark, f"{self.root}/bookmarks/{dimension.name}")
+        sources = tuple(self.silver) if dimension == gold.DIM_HOSTS else ("bookings", "listings")
+        reached = {name: self.silver[name].next_version() for name in sources}
+        held = history.read() if history.exists() else None
+        if held is None or fits_broadcast(held):
+            whole = gold.booked_inventory(self.read_silver(*sources)) if inventory is None else inventory
+            rows = dimension.project(whole).distinct()
+        else:
+            touched = self._touched_listings(dict.fromkeys(sources, 0) | bookmark.versions())
+            part = self._inventory_of(touched, sources) if inventory is None else _among(touched)(inventory)
+            rows = materialize(dimension.project(part).distinct())
+            held = history.read(keep=_among(rows.select(dimension.key)))
+        history.merge(dimension.changes(rows, held))
+        bookmark.move(reached)
+
+    def _touched_listings(self, since: Mapping[str, int]) -> DataFrame:
+        """The ids of the listings that changed since these silver versions, or whose bookings or host did."""
+        changed = {name: self.silver[name].read(since=version) for name, version in since.items()}
+        if "hosts" in changed:
+            changed["hosts"] = self.silver["listings"].read(keep=_among(changed["hosts"].select("host_id")))
+        return materialize(reduce(DataFrame.union, (rows.select("listing_id") for rows in changed.values())).distinct())
+
+    def _inventory_of(self, listing_ids: DataFrame, sources: Sequence[str]) -> DataFrame:
+        """The rows of ``gold.booked_inventory`` for some listings. Other silver rows are dropped at the scan."""
+        silver = {name: self.silver[name].read(keep=_among(listing_ids)) for name in ("bookings", "listings")}
+        if "hosts" in sources:
+            owners = materialize(silver["listings"].select("host_id").distinct())
+            silver["hosts"] = self.silver["hosts"].read(keep=_among(owners))
+        return gold.booked_inventory(silver)
 
     def replace_fact(self) -> DataFrame:
         """Rebuild the fact table from the wide table and the listing and host histories."""
@@ -207,3 +240,8 @@ class Warehouse:
 
     def _together(self, *steps: Callable) -> None:
         in_parallel(self.spark, *steps)
+
+
+def _among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that have one of ``keys``. Hot keys are spread by the first column, which is the row id."""
+    return lambda rows: lookup(rows, keys, keys.columns, "left_semi", rows.columns[:1]).select(*rows.columns)

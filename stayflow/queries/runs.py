@@ -12,7 +12,6 @@ from stayflow.plans.accounting import drift
 from stayflow.plans.warehouse import Warehouse
 from stayflow.queries import inputs
 from stayflow.reports.revenue import RevenueSummary
-from stayflow.scratch import materialize
 from stayflow.sources.staging import Staging
 
 
@@ -85,9 +84,9 @@ def dim_bookings_history(spark: SparkSession, data_dir: str, output: str | None
 
 def dim_listings_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the booked listings after each run, which keeps their earlier prices, sizes and owners."""
-    warehouse, sources = inputs.warehouse(spark, output), ("bookings", "listings")
-    for _ in _ingesting(warehouse, data_dir, *sources):
-        warehouse.snapshot_inventory(gold.booked_inventory(warehouse.read_silver(*sources)), gold.DIM_LISTINGS)
+    warehouse = inputs.warehouse(spark, output)
+    for _ in _ingesting(warehouse, data_dir, "bookings", "listings"):
+        warehouse.snapshot_inventory(gold.DIM_LISTINGS)
     return with_text_ends(warehouse.scan_model("dim_listings"))
 
 
@@ -95,7 +94,7 @@ def dim_hosts_history(spark: SparkSession, data_dir: str, output: str | None = N
     """Snapshot the owners of booked listings after each run, which keeps their earlier tiers and profiles."""
     warehouse = inputs.warehouse(spark, output)
     for _ in _ingesting(warehouse, data_dir):
-        warehouse.snapshot_inventory(gold.booked_inventory(warehouse.read_silver()), gold.DIM_HOSTS)
+        warehouse.snapshot_inventory(gold.DIM_HOSTS)
     return with_text_ends(warehouse.scan_model("dim_hosts"))
 
 
@@ -103,7 +102,7 @@ def gold_fact(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Store the fact table of the last run, on the listing and host histories of all runs."""
     warehouse = inputs.warehouse(spark, output)
     for _ in _ingesting(warehouse, data_dir):
-        warehouse.snapshot_inventory(materialize(gold.booked_inventory(warehouse.read_silver())))
+        warehouse.snapshot_inventory()
     warehouse.replace_wide_table()
     return with_text_ends(warehouse.replace_fact())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayflow.scratch import Steps, frees_scratch, materialize, short_lived_scratch
 from stayflow.session import in_parallel
 from stayflow.sources import tables
+from stayflow.sources.bookmarks import Bookmark
 from stayflow.sources.tables import KeyedTable, Table
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -121,3 +122,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert urlparse(file).path.startswith(urlparse(shared).path)
+
+
+def test_a_bookmark_shows_the_furthest_version_of_each_table(spark, tmp_path):
+    bookmark = Bookmark(spark, f"{tmp_path}/bookmark")
+    assert bookmark.versions() == {}
+    for version in (9, 10, 10):
+        bookmark.move({"hosts": 1, "bookings": version})
+    assert bookmark.versions() == {"bookings": 10, "hosts": 1}

@@ -147,6 +147,33 @@ def test_booking_history_catches_up_on_missed_runs_and_backfills(spark, tmp_path
     assert warehouse.scan_model("bronze_bookings").count() == 4
 
 
+def test_large_histories_compare_only_changed_keys(spark, warehouse, tmp_path, nothing_fits_broadcast, monkeypatch):
+    copy = Warehouse(spark, shutil.copytree(warehouse.root, f"{tmp_path}/warehouse"))
+    dimensions = gold.DIM_LISTINGS, gold.DIM_HOSTS
+    before = {dimension: copy.history[dimension].read() for dimension in dimensions}
+    # A booking of an unknown listing, a listing that changes hands, and a host who changes alone.
+    arrivals = {
+        "bookings": "B99,77,G1,2024-06-01,1,100.00,10.00,5.00,confirmed,2024-06-01",
+        "listings": "12,10,House,Entire home,Austin,USA,4,5,4,210.00,2024-06-01",
+        "hosts": "3,Cy Oh,2020-01-01,true,99,2024-06-01",
+    }
+    copy.ingest({name: records(spark, name, text) for name, text in arrivals.items()}, RUN_DATE)
+
+    compared, changes = {}, gold.Dimension.changes
+
+    def watched(dimension, rows, history):
+        compared[dimension.name] = {key for side in (rows, history) for (key,) in side.select(dimension.key).collect()}
+        return changes(dimension, rows, history)
+
+    monkeypatch.setattr(gold.Dimension, "changes", watched)
+    for listings, hosts in (({12, 77}, {3, 10}), (set(), set())):
+        copy.snapshot_inventory()
+        assert (compared["dim_listings"], compared["dim_hosts"] - {None}) == (listings, hosts)
+    wide = materialize(gold.wide_table(copy.read_silver()))
+    for dimension, history in before.items():
+        assert_same_rows(rows_of(copy.scan_model(dimension.name)), rows_of(dimension.snapshot(wide, history)))
+
+
 def test_no_folder_in_use_is_offered_for_expiry(warehouse):
     in_use = [file for name in warehouse.tables() for file in warehouse.scan_model(name).inputFiles()]
     expirable = warehouse.superseded_paths()
