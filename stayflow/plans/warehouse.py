@@ -28,7 +28,8 @@ class Warehouse:
     """All tables under one root, with a folder for each layer: staging, quarantine, bronze, silver, gold and graph.
 
     Every step works out what to do from stored tables alone. A run that stopped anywhere is therefore finished by
-    starting it again, and a run on unchanged input changes nothing.
+    starting it again, and a run on unchanged input changes nothing. The folder ``bookmarks`` only saves work: without
+    it, the next snapshot compares all keys.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
