@@ -58,19 +58,23 @@ def is_advert(text: str, runs: Sequence[Run]) -> bool:
     return all("sponsored" in element.attributes.get("rel", "") for run, element in runs if not run.isspace())
 
 
-def name_words(element: Element) -> set[str]:
-    """The words of an element's class, id and item property. The id of a heading only repeats its text."""
+def name_words(element: Element, is_chapter: bool = False) -> set[str]:
+    """The words of an element's class, id and item property. The id of a heading or chapter only repeats its title."""
     if not element.attributes:
         return set()
-    attributes = ("class", "itemprop") if element.tag in HEADINGS else ("class", "itemprop", "id")
+    attributes = ("class", "itemprop") if is_chapter or element.tag in HEADINGS else ("class", "itemprop", "id")
     names = " ".join(element.attributes.get(attribute, "") for attribute in attributes)
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+    return _words(_DESCRIPTIVE_CLASS.sub("", names))
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
 def _furniture(page: Page, layout: Container[Element]) -> set[Element]:
     """The furniture, if the elements of ``layout`` may be forms or be named with ``_LAYOUT_WORDS``."""
     around_main, around_title = _around_first(page, "main") | _around_first(page, "body"), _around_first(page, "h1")
-    comments = _headed_as_comments(page)
+    comments, chapters = _headed_as_comments(page), _chapters(page)
     furniture, in_article, in_own_header, in_code = set(), set(), set(), set()
 
     def is_named_as_furniture(element: Element) -> bool:
@@ -80,7 +84,7 @@ def _furniture(page: Page, layout: Container[Element]) -> set[Element]:
         # A form or a class name may wrap the whole page, which its holding the main part or the title gives away.
         if element in around_main:
             return False
-        words = name_words(element) & _FURNITURE_WORDS
+        words = name_words(element, element in chapters) & _FURNITURE_WORDS
         if element in around_title:
             return bool(words & _HEADER_WORDS)
         if element in comments:
@@ -103,6 +107,22 @@ def _furniture(page: Page, layout: Container[Element]) -> set[Element]:
     return furniture
 
 
+def _chapters(page: Page) -> set[Element]:
+    """Sections whose id was made from their heading, as "social-history" is.
+
+    Furniture can be named so too, so one of the sections with that parent must have no word of furniture in its id.
+    """
+    titles = {}
+    for runs in page.blocks:
+        heading = runs[0][1].block
+        if heading.tag in HEADINGS and heading.parent.tag == "section":
+            words = _words(heading.parent.attributes.get("id", ""))
+            if words - _FURNITURE_WORDS and words == _words("".join(text for text, _ in runs)):
+                titles[heading.parent] = words
+    parents = {section.parent for section, words in titles.items() if not words & _FURNITURE_WORDS}
+    return {section for section in titles if section.parent in parents}
+
+
 def _headed_as_comments(page: Page) -> set[Element]:
     """Subheadings that announce comments, and the siblings after them.
 

@@ -80,6 +80,30 @@ def test_content_that_resembles_furniture_stays(markup, text):
     assert main_text(f"<article><h1>Tides</h1>{markup}</article>") == f"Tides\n{text}"
 
 
+@pytest.mark.parametrize(
+    ("attributes", "heading", "stays"),
+    [
+        ("id=social-history", "Social history", True),
+        ("id=Side_effects", "2. Side effects", True),
+        ("id=social-history class=promo", "Social history", False),
+        ("id=social-links", "Follow us", False),
+        ("id=newsletter", "Newsletter", False),
+    ],
+)
+def test_a_chapter_stays_if_its_id_only_repeats_its_heading(attributes, heading, stays):
+    first = f"<section id=early-years><h2>Early years</h2><p>{ONE}</p></section>"
+    page = f"<article>{first}<section {attributes}><h2>{heading}</h2><p>{TWO}</p></section></article>"
+    assert main_text(page).split("\n") == ["Early years", ONE, *([heading, TWO] if stays else [])]
+
+
+def test_furniture_named_after_its_heading_is_no_chapter():
+    notice = f"<section id=cookie-settings><h2>Cookie settings</h2><p>{NOISE}</p></section>"
+    assert main_text(f"<article>{BODY}{notice}</article>") == f"{ONE}\n{TWO}"
+    comments = f"<section id=reader-comments><h2>Reader comments</h2><p>{NOISE}</p></section>"
+    chapter = f"<section id=tides><h2>Tides</h2>{BODY}</section>"
+    assert main_text(f"<article>{chapter}{comments}</article>") == f"Tides\n{ONE}\n{TWO}"
+
+
 def test_a_sidebar_does_not_stand_in_for_a_short_or_missing_article():
     sidebar = f"<div class=sidebar><div class=content><p>{NOISE}</p></div></div>"
     assert main_text(f"<div><h1>Tides</h1><p>Ok.</p></div>{sidebar}") == "Tides\nOk."
