@@ -19,6 +19,7 @@ def _host_at_handover(role: str) -> JoinStep:
         alias=f"{role}_host",
         where=(
             Match("host_id", "=", "handovers", f"{role}_host_id"),
+            Match("day", "=", "handovers", "day"),
             Match("since", "<=", "handovers", "instant"),
             Match("until", ">", "handovers", "instant"),
         ),
@@ -90,6 +91,7 @@ def handovers(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame)
     tenures = timeline(materialize(changes), "listing_id", "changed_at").select(
         F.unix_micros("changed_at").alias("instant"),
         *changes.columns,
+        F.to_date("changed_at").alias("day"),
         F.when(~is_open(), F.col("valid_to")).alias("held_until"),
     )
     tenures = materialize(tenures)
@@ -100,12 +102,10 @@ def handovers(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame)
     placed = as_of_join(days, tenures.select("listing_id", "changed_at"), "listing_id", "booking_date", "changed_at")
     totals = F.sum("n").alias("total_bookings"), F.sum("revenue").alias("confirmed_revenue")
 
-    profiles = _enriched_versions(HOSTS, hosts).select("host_id", "created_at", "host_name", "host_tier")
-    # An undated version has held from the beginning of time.
-    spans = f"coalesce(unix_micros(valid_from), {-(2**63)}) AS since", "unix_micros(valid_to) AS until"
+    host_days = tenures.selectExpr("explode(array(old_host_id, new_host_id)) AS host_id", "day").distinct()
     tables = {
         "handovers": tenures,
-        "host_versions": materialize(timeline(profiles, "host_id", "created_at").selectExpr(*profiles.columns, *spans)),
+        "host_versions": materialize(_host_versions_by_day(hosts, host_days)),
         "takings": placed.groupBy("listing_id", "changed_at").agg(*totals),
     }
     return left_join_chain(tables, HANDOVER_JOINS).selectExpr(
@@ -118,6 +118,21 @@ def handovers(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame)
     )
 
 
+def _host_versions_by_day(hosts: DataFrame, host_days: DataFrame) -> DataFrame:
+    """For each ``host_id`` and ``day``, the versions that held during it, from microsecond ``since`` to ``until``.
+
+    These are the version that the day began with and those written on it, so a join on the day meets only them,
+    however long the host's history is.
+    """
+    profiles = _enriched_versions(HOSTS, hosts).select("host_id", "created_at", "host_name", "host_tier")
+    # An undated version has held from the beginning of time.
+    spans = f"coalesce(unix_micros(valid_from), {-(2**63)}) AS since", "unix_micros(valid_to) AS until"
+    versions = materialize(timeline(profiles, "host_id", "created_at").selectExpr(*profiles.columns, *spans))
+    written = lookup(versions.withColumn("day", F.to_date("created_at")), host_days, ["host_id", "day"], "left_semi")
+    carried = as_of_join(host_days.withColumn("eve", F.date_sub("day", 1)), versions, "host_id", "eve", "created_at")
+    return written.unionByName(carried.where("since IS NOT NULL").drop("eve"))
+
+
 def bookings_as_of(silver_bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each booking with the price, owner and host tier that held on its booking date, from the delivered versions.
 
