@@ -39,11 +39,11 @@ def judge_quality(
     ``MAX_REPEAT_PERCENT`` of them are in repeats. The others give a minimum-covariance-determinant estimate of
     ``FEATURES`` per language and source, and are rejected if a normally distributed vector would be as far from it
     with less than ``outlier_probability``. A source with under ``min_group_docs`` such texts is judged by its whole
-    language, and the texts of a language with fewer are kept. Null is a language or source like any other. Repeated
-    rows each count, and ids may be null.
+    language, and a language with fewer by the whole corpus, however small that is. Null is a language or source like
+    any other. Repeated rows each count, and ids may be null.
 
-    Returns ``doc_id``, ``STATISTICS``, ``base_failed``, ``kept``, the Mahalanobis ``distance`` (null if there was no
-    estimate to judge by), ``lang``, ``source`` and ``text_hash``.
+    Returns ``doc_id``, ``STATISTICS``, ``base_failed``, ``kept``, the Mahalanobis ``distance`` (null only if the text
+    fails the base rules), ``lang``, ``source`` and ``text_hash``.
     """
     identity = _identity()
     described = on_all_cores(docs).select(*named(identity), F.inline(F.array(let(whole_text(), text_statistics))))
@@ -66,7 +66,7 @@ def judge_quality(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        f"NOT base_failed AND coalesce(squared_distance <= {limit}D, true) AS kept",
+        f"NOT base_failed AND squared_distance <= {limit}D AS kept",
         "sqrt(squared_distance) AS distance",
         *(name for name in identity if name != "doc_id"),
     )
@@ -90,9 +90,12 @@ def _strata(points: DataFrame, min_group_docs: int) -> DataFrame:
     sources = points.where("NOT base_failed").groupBy("origin").agg(F.count("*").alias("n_docs"))
     sources = sources.withColumn("language", F.struct("origin.lang"))
     languages = sources.groupBy("language").agg(
-        F.expr(f"sum(n_docs) >= {min_group_docs} AND min(n_docs) < {min_group_docs} AS is_pooled")
+        F.expr(f"sum(n_docs) >= {min_group_docs} AND min(n_docs) < {min_group_docs} AS is_pooled"),
+        F.expr(f"sum(n_docs) < {min_group_docs} AS is_rare"),
     )
+    any_rare = languages.agg(F.bool_or("is_rare")).scalar()
     own = F.when(F.col("n_docs") >= min_group_docs, F.to_json(F.array("origin.lang", "origin.source")))
     pooled = F.when(F.col("is_pooled"), F.to_json(F.array("origin.lang")))
-    strata = F.array_compact(F.array(own, pooled)).alias("strata")
+    corpus = F.when(any_rare, F.lit("[]"))
+    strata = F.array_compact(F.array(own, pooled, corpus)).alias("strata")
     return materialize(lookup(sources, languages, ["language"]).select("origin", strata))

@@ -64,13 +64,24 @@ def test_each_language_and_source_has_its_own_norm_and_odd_rows_have_verdicts(sp
     usual = [(n, prose(n), "en", "web") for n in range(60)] + [(n, table(n), None, None) for n in range(60, 100)]
     copies = [(n, prose(1000), "de", "mirror") for n in range(100, 140)]
     kept = [(None, prose(200)), (201, prose(201)), (201, prose(201)), (202, prose(202, 100_000))]
-    kept += [(203, prose(203), "en", "rare"), (204, table(204), "rare", "web"), (205, prose(205), "de", "mirror")]
+    kept += [(203, prose(203), "en", "rare"), (206, prose(206), "rare", "web"), (205, prose(205), "de", "mirror")]
     rejected = [(300, table(300)), (301, prose(301).upper()), (302, table(302), "en", "rare"), (None, table(303))]
     rejected += [(304, prose(304), None, None), (305, None), (306, ""), (307, "too short"), (308, prose(308) * 2)]
+    rejected += [(204, table(204), "rare", "web")]
     survivors = drop_outliers(documents(spark, usual + copies + kept + rejected))
     assert_same_rows(rows_of(survivors.select("doc_id", "text")), [row[:2] for row in usual + copies + kept])
 
 
+@pytest.mark.parametrize("n_usual", [8, 60])
+def test_rare_languages_are_judged_by_the_whole_corpus_of_any_size(spark, n_usual):
+    clean = [(n, prose(n)) for n in range(n_usual)] + [(100, prose(100), "fr", "web"), (101, prose(101), None, None)]
+    # The symbol junk is made up for the test. In one language it is the only text.
+    junk = [(n, prose(n).replace(" ", " #$ "), lang, "web") for n, lang in enumerate(["fr", "enn", None], start=200)]
+    verdicts = judge_quality(documents(spark, clean + junk)).collect()
+    assert all(row.distance is not None for row in verdicts)
+    assert {row.doc_id: row.kept for row in verdicts} == {row[0]: row in clean for row in clean + junk}
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
