@@ -42,10 +42,11 @@ def shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
 
 
 def split_crowded(segments: DataFrame, min_length: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Segments with at most ``max_bytes`` under each anchor, and the rest, which are exact copies of earlier segments.
+    """Segments with at most ``max_bytes`` under each anchor, and the rest, which are exact copies of earlier bytes.
 
     Of a crowded anchor's equal segments only the first goes on. Those are cut again by longer anchors, which tell more
-    windows apart. The longest is the window itself, so no anchor stays crowded.
+    windows apart. The longest is the window itself, and leaves several windows in a segment only if it is a run of one
+    byte. Such runs are cut down to their first window, which makes them equal, so no anchor stays crowded.
     """
     settled, copies = segments.limit(0), segments.limit(0)
     for anchor_length in (max(min_length * 5 // 6, 1), min_length, None):
@@ -55,6 +56,9 @@ def split_crowded(segments: DataFrame, min_length: int, max_bytes: int) -> tuple
             break
         settled = settled.unionByName(lookup(segments, crowded, ["anchor"], "left_anti", PLACE, "n_rows"))
         crowd = materialize(lookup(segments, crowded, ["anchor"], "left_semi", PLACE, "n_rows"))
+        if not anchor_length:
+            crowd, tails = _shorten_runs(crowd, min_length)
+            copies = copies.unionByName(tails)
         earliest = crowd.groupBy("anchor", "content").agg(F.min(F.struct(*PLACE)).alias("place"))
         segments = materialize(earliest.select("anchor", "place.*", "content"))
         copies = copies.unionByName(crowd.join(segments, list(PLACE), "left_anti"))
@@ -64,6 +68,17 @@ def split_crowded(segments: DataFrame, min_length: int, max_bytes: int) -> tuple
     return settled.unionByName(segments), copies
 
 
+def _shorten_runs(segments: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
+    """The segments with each run of one byte cut down to its first window, and those runs from their second byte on.
+
+    Every later window of a run repeats the one before it. Runs are told by their bytes, since anchors may collide.
+    """
+    tail = "substring(content, 2)"
+    is_run = f"length(content) > {min_length} AND {tail} = substring(content, 1, length(content) - 1)"
+    heads = segments.withColumn("content", F.expr(f"IF({is_run}, substring(content, 1, {min_length}), content)"))
+    return heads, segments.where(is_run).selectExpr("anchor", *TEXT_KEY, "start + 1 AS start", f"{tail} AS content")
+
+
 def _cut_out(cuts: DataFrame) -> DataFrame:
     return cuts.selectExpr(
         "anchor", *TEXT_KEY, "start + offset AS start", "substring(content, offset + 1, size) AS content"

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stayflow.llm import queries
-from stayflow.llm.difference_cover import suffix_array
+from stayflow.llm.difference_cover import MAX_SYMBOLS, suffix_array
 from stayflow.llm.substring_dedup import mark_repeats, remaining_text
 from stayflow.llm.suffix_shards import shared_segments, split_crowded
 from tests.comparison import assert_same_rows, rows_of
@@ -86,6 +86,23 @@ def test_no_anchor_stays_crowded_when_every_document_shares_a_passage(spark):
     assert largest(split_crowded(segments, 100, 5000)[0]) <= 5000 < largest(segments)
 
 
+def test_runs_of_one_byte_whose_different_lengths_add_up_to_more_than_a_shard(spark):
+    lengths = random.Random(0).sample(range(7800, 8200), 400)
+    assert sum(lengths) > MAX_SYMBOLS
+    rows = [(n, f"{prose(n, 3)}{'=' * length}{prose(n + 500, 3)}") for n, length in enumerate(lengths)]
+    rows += [(400, "=" * 99), (401, "=" * 100), (402, "=" * 101), (403, "=" * 40_000)]
+    marked = mark_repeats(documents(spark, rows)).select("doc_id", "repeated_spans")
+    assert dict(marked.collect()) == plain_spans(rows, 100)
+
+
+def test_crowded_runs_of_one_byte_leave_only_their_earliest_window(spark):
+    rows = [(n, byte, bytes([byte]) * (300 - n)) for byte in (0, 32, 255) for n in range(201)]
+    texts = spark.createDataFrame(rows, "doc_id long, text_hash long, content binary")
+    segments, _ = split_crowded(shared_segments(texts, 100), 100, 5000)
+    left = sorted((row.doc_id, row.start, bytes(row.content)) for row in segments.collect())
+    assert left == [(0, 0, bytes([byte]) * 100) for byte in (0, 32, 255)]
+
+
 def test_the_report_on_the_whole_table(spark, medium_dir):
     rows = table_rows(medium_dir, "documents", "doc_id", "text")
     spans, expected = plain_spans(rows, 100), []
