@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayflow.graph.model import Graph
 from stayflow.learning import embeddings
-from stayflow.learning.neighbours import nearest_neighbours
+from stayflow.learning.neighbours import _circles, nearest_neighbours
 from stayflow.learning.tastes import TasteModel
 from stayflow.queries import inputs, models
 from stayflow.queries.inputs_sql import CURRENT
@@ -173,6 +173,27 @@ def test_neighbour_lists_end_when_the_vectors_run_out(spark):
     assert rows_of(nearest_neighbours(vectors.where("id = 1"))) == [(1, [1.0, 0.0], [])]
 
 
+def test_the_search_goes_on_until_no_neighbour_of_a_neighbour_is_closer(spark):
+    cloud = np.random.default_rng(0).normal(size=(1500, 24))
+    cloud /= np.linalg.norm(cloud, axis=1, keepdims=True)
+    vectors = materialize(frame(spark, list(enumerate(cloud.tolist())), "id long, vector array<double>"))
+    lists = dict(rows_of(nearest_neighbours(vectors).drop("vector")))
+    cosines = cloud @ cloud.T
+    for item, own in lists.items():
+        further = {other for neighbour in own for other in lists[neighbour]} - {item, *own}
+        assert all(cosines[item, other] <= cosines[item, own[-1]] + 1e-9 for other in further)
+
+
+def test_every_admirer_of_a_popular_vector_meets_its_list_in_a_small_circle(spark, nothing_fits_broadcast):
+    entries = [(0, 1), (0, 2), *((item, 0) for item in range(1, 300))]
+    lists = frame(spark, entries, "item long, partner long").selectExpr("*", "0.5D AS cosine", "true AS is_new")
+    points = spark.range(300).selectExpr("id AS item", "array(1D) AS vector")
+    members = _circles(lists, points, 15).groupBy("circle").agg(F.collect_set("item"))
+    circles = [set(items) for _, items in members.collect()]
+    assert set().union(*(circle for circle in circles if {1, 2} <= circle)) == set(range(1, 300))
+    assert max(map(len, circles)) < 60
+
+
 @pytest.mark.parametrize("job", [models.guest_taste_model, models.cancellation_risk_model, models.nightly_price_model])
 def test_held_out_rows_do_not_influence_a_model(spark, messy_dir, tmp_path, job):
     late = F.lit("2024-12-01")
