@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayflow.graph.model import Graph
-from stayflow.learning import embeddings
+from stayflow.learning import embeddings, neighbours
 from stayflow.learning.neighbours import _circles, nearest_neighbours
 from stayflow.learning.tastes import TasteModel
 from stayflow.queries import inputs, models
@@ -184,6 +184,28 @@ def test_the_search_goes_on_until_no_neighbour_of_a_neighbour_is_closer(spark):
         assert all(cosines[item, other] <= cosines[item, own[-1]] + 1e-9 for other in further)
 
 
+def test_later_passes_visit_only_changed_circles_and_crowds_of_copies_get_lists(spark, monkeypatch):
+    cloud = np.random.default_rng(1).normal(size=(3000, 16))
+    cloud[:600] = cloud[0]
+    cloud /= np.linalg.norm(cloud, axis=1, keepdims=True)
+    vectors = materialize(frame(spark, list(enumerate(cloud.tolist())), "id long, vector array<double>"))
+    visited = []
+
+    def watched(lists, centres, width):
+        visited.append(centres.count())
+        return _circles(lists, centres, width)
+
+    monkeypatch.setattr(neighbours, "_circles", watched)
+    lists = np.array([own for _, own in sorted(rows_of(nearest_neighbours(vectors, cell_size=30).drop("vector")))])
+    cosines = cloud @ cloud.T
+    np.fill_diagonal(cosines, -2)
+    listed = np.take_along_axis(cosines, lists, axis=1)
+    assert all(len(set(own)) == 5 for own in lists) and (np.diff(listed) < 1e-9).all()
+    assert (listed >= np.sort(cosines)[:, [-5]] - 1e-9).mean() > 0.99
+    assert (np.take_along_axis(cosines, lists[lists].reshape(3000, -1), axis=1) > listed[:, [0]] + 1e-9).sum() == 0
+    assert 1 < len(visited) <= 5 and visited[-1] < 1500
+
+
 def test_every_admirer_of_a_popular_vector_meets_its_list_in_a_small_circle(spark, nothing_fits_broadcast):
     entries = [(0, 1), (0, 2), *((item, 0) for item in range(1, 300))]
     lists = frame(spark, entries, "item long, partner long").selectExpr("*", "0.5D AS cosine", "true AS is_new")
