@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayflow.plans.accounting import drift
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
+from stayflow.sources.tables import KeyedTable
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -70,3 +72,18 @@ def test_a_setting_returns_when_overlapping_blocks_end_out_of_order(spark):
     for block, left in zip(blocks, ("5", original)):
         block.__exit__(None, None, None)
         assert spark.conf.get(name) == left
+
+
+def test_a_table_in_buckets_is_read_without_a_shuffle_whatever_the_session_prefers(spark, setting, tmp_path):
+    expected = {}
+    merges = {"a": 1, None: 2, "z": 0}, {"b": 3, None: 4}, {"a": 0}, {"a": 5, "b": 0}, {}, {None: 0, "c": 6}
+    for n_partitions, changes in enumerate(merges, start=2):
+        setting("spark.sql.shuffle.partitions", str(n_partitions))
+        table = KeyedTable(spark, f"{tmp_path}/a host's 100%", ["key"], max_parts=3, bucket_by=["key"])
+        table.merge(frame(spark, changes.items(), "key string, value int"), delete_where=F.col("value") == 0)
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        with measured(spark) as moved:
+            assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert moved["rows"] == 0
+        assert len(table.read().union(table.read()).groupBy("key").count().collect()) == len(expected)
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("stayflow_")]
