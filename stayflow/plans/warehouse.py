@@ -232,13 +232,17 @@ class Warehouse:
 
         def keys(name: str, table: Table) -> DataFrame:
             entity = ENTITIES.get(name.rpartition("_")[2], BOOKINGS)
-            ends = ["valid_to"] if name.startswith("dim_") else []
-            return table.read().selectExpr(f"string({entity.key}) AS key", *ends)
+            n_open = [F.count_if(is_open()).alias("n_open")] if name.startswith("dim_") else []
+            counts = table.read().groupBy(entity.key).agg(F.count("*").alias("n_rows"), *n_open)
+            return counts.withColumn("has_key", F.isnotnull(entity.key)).drop(entity.key)
 
         audited = {name: keys(name, table) for name, table in self.tables().items() if name not in self.graph.tables}
-        key_count = F.count_distinct("key").alias("key_count")
-        open_versions = F.when(F.col("table_name").startswith("dim_"), F.count_if(is_open())).alias("open_versions")
-        return summarize_each(audited, "table_name", "row_count", key_count, open_versions)
+        totals = (
+            "coalesce(sum(n_rows), 0) AS row_count",
+            "count_if(has_key) AS key_count",
+            "IF(startswith(table_name, 'dim_'), coalesce(sum(n_open), 0), NULL) AS open_versions",
+        )
+        return summarize_each(audited, "table_name", "_keys", *map(F.expr, totals)).drop("_keys")
 
     def superseded_paths(self) -> list[str]:
         """The folders of all ``tables()`` that a retention job may expire."""

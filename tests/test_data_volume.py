@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.plans.accounting import drift
+from stayflow.plans.warehouse import Warehouse
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
@@ -87,3 +88,17 @@ def test_a_table_in_buckets_is_read_without_a_shuffle_whatever_the_session_prefe
         assert moved["rows"] == 0
         assert len(table.read().union(table.read()).groupBy("key").count().collect()) == len(expected)
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("stayflow_")]
+
+
+def test_the_key_audit_shuffles_no_key_of_a_table_in_buckets(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    ids = [f"nullif(id DIV 2, 0) AS {key}" for key in ("booking_id", "listing_id", "host_id")]
+    rows = spark.range(0, 2000, 1, 1).selectExpr(*ids, "id AS scd_id", "TIMESTAMP '9999-12-31' AS valid_to")
+    for table in (*warehouse.silver.values(), *warehouse.history.values()):
+        table.replace(rows)
+    for table in (*warehouse.bronze.values(), warehouse.wide, warehouse.fact):
+        table.replace(rows.limit(0))
+    with measured(spark) as moved:
+        audit = set(rows_of(warehouse.key_audit()))
+    assert {("dim_hosts", 2000, 999, 2000), ("silver_bookings", 2000, 999, None), ("fact", 0, 0, None)} <= audit
+    assert moved["rows"] < 200
