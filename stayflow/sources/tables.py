@@ -212,6 +212,12 @@ class KeyedTable(Table):
         untouched = join_null_safe(candidates, changed_keys, self.key, "left_anti", also="_changed_in > _version")
         return untouched.drop("_version").unionByName(rows)
 
+    def read_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows of some ``keys``, to be joined to them. Buckets meet many keys in place, unfiltered."""
+        if self._required(before)[0].n_buckets and has_large_input(keys):
+            return self.read(before)
+        return self.read(before, keep=lambda rows: rows.join(keys.select(*self.key), self.key, "left_semi"))
+
     def every_written_row(self) -> DataFrame:
         """Current and overridden rows alike: a plain scan, for maxima that overridden rows cannot raise."""
         return self._scan(self._required(None))

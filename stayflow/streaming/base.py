@@ -102,7 +102,7 @@ def version_changes(table: KeyedTable, latest: DataFrame, batch_id: int) -> Data
     """
     if not table.exists(before=batch_id):
         return latest.withColumn("weight", F.lit(1))
-    stored = table.read(batch_id, keep=lambda rows: rows.join(latest.select(*table.key), table.key, "left_semi"))
+    stored = table.read_for(latest, batch_id)
     version = F.struct("created_at", *(name for name in latest.columns if name not in (*table.key, "created_at")))
     return (
         latest.select(*table.key, version.alias("new"))

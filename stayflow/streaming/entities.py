@@ -52,9 +52,12 @@ class WideTableStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None) -> None:
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/obt", ["booking_id"]))
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/obt", ["booking_id"], bucket_by=["booking_id"]))
         self._as_of = as_of
-        self.latest = {name: KeyedTable(spark, f"{folder}/latest_{name}", [ENTITIES[name].key]) for name in ENTITIES}
+        self.latest = {
+            name: KeyedTable(spark, f"{folder}/latest_{name}", [entity.key], bucket_by=[entity.key])
+            for name, entity in ENTITIES.items()
+        }
 
     def tables(self) -> list[Table]:
         return [*self.latest.values(), self.output]

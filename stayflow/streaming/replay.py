@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.files import finished_folders
+from stayflow.files import PARQUET_CODEC, finished_folders
 from stayflow.session import in_parallel
 from stayflow.streaming.base import StreamJob, watch
 
@@ -38,7 +38,7 @@ def replay(
 
     def land(name: str, rows: DataFrame, delivery: str) -> DataFrame:
         if delivery not in finished_folders(job.spark, folders[name]):
-            rows.write.parquet(f"{folders[name]}/{delivery}", mode="append")
+            rows.write.parquet(f"{folders[name]}/{delivery}", mode="append", compression=PARQUET_CODEC)
         return watch(job.spark, folders[name], rows.schema)
 
     for number, arrivals in enumerate(zip(*sources.values(), strict=True)):

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.plans.accounting import drift
+from stayflow.plans.silver import BOOKINGS
 from stayflow.plans.warehouse import Warehouse
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
+from stayflow.streaming.entities import WideTableStream, interleave
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -102,3 +104,13 @@ def test_the_key_audit_shuffles_no_key_of_a_table_in_buckets(spark, tmp_path):
         audit = set(rows_of(warehouse.key_audit()))
     assert {("dim_hosts", 2000, 999, 2000), ("silver_bookings", 2000, 999, None), ("fact", 0, 0, None)} <= audit
     assert moved["rows"] < 200
+
+
+def test_a_batch_of_the_wide_table_shuffles_no_stored_version(spark, tmp_path):
+    job = WideTableStream(spark, str(tmp_path))
+    for batch_id in range(3):
+        batch = interleave({"bookings": bookings(spark, batch_id * 1500, batch_id * 1500 + 2000, batch_id + 1)})
+        with measured(spark) as moved:
+            job._advance(BOOKINGS, batch, batch_id)
+        assert moved["rows"] == 2000
+    assert dict(job.latest["bookings"].read().groupBy("nights_booked").count().collect()) == {1: 1500, 2: 1500, 3: 2000}
