@@ -19,7 +19,14 @@ _LEAST_ROWS_PER_SALT = 16
 # Rows of one key, on either side, that meet in one tile of a many-to-many join.
 TILE_ROWS = 512
 
-_COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge, "!=": operator.ne}
+_COMPARISONS = {
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "!=": operator.ne,
+    "<=>": F.equal_null,
+}
 
 
 def quoted(name: str) -> str:
@@ -155,7 +162,7 @@ class Match(NamedTuple):
     """A condition of a ``JoinStep``: its table's ``column`` compares so with a column of an earlier step."""
 
     column: str
-    comparison: Literal["=", "<", "<=", ">", ">=", "!="]
+    comparison: Literal["=", "<", "<=", ">", ">=", "!=", "<=>"]
     step: str
     step_column: str
 
@@ -192,11 +199,14 @@ class JoinStep:
         return [*(Match(name, "=", self.to, name) for name in self.on), *self.where]
 
 
-def left_join_chain(tables: Mapping[str, DataFrame], steps: Sequence[JoinStep]) -> DataFrame:
+def left_join_chain(
+    tables: Mapping[str, DataFrame], steps: Sequence[JoinStep], gathering: Sequence[str] = ()
+) -> DataFrame:
     """Left-join every later step to the first, and return the steps' columns in order.
 
     Hot keys are spread by the first column of each table, which should be its row id. A table too large to broadcast
     takes in the tables matched to it alone before it meets the base, so the base is shuffled once for all of them.
+    The steps named in ``gathering`` do that whatever their size.
     """
     needs = {step.name: {match.step for match in step.matches} for step in steps}
     for position, step in enumerate(steps[1:], start=1):
@@ -210,7 +220,8 @@ def left_join_chain(tables: Mapping[str, DataFrame], steps: Sequence[JoinStep])
         rows, joined = table.toDF(*(_qualified(first.name, name) for name in table.columns)), {first.name}
         for position, step in enumerate(waiting, start=1):
             if step.name not in joined and needs[step.name] <= joined:
-                other, names = chain(step, [] if fits_broadcast(tables[step.table]) else waiting[position:])
+                gathers = step.name in gathering or not fits_broadcast(tables[step.table])
+                other, names = chain(step, waiting[position:] if gathers else [])
                 rows, joined = _join_step(rows, other, step), joined | names
         return rows, joined
 

@@ -1,14 +1,15 @@
 """The gold layer: the wide table of bookings with their listing and host, the dimensions and the fact table."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.history import scd2_snapshot, snapshot_changes
-from stayflow.operators.joins import JoinStep, left_join_chain
+from stayflow.operators.joins import JoinStep, Match, fits_broadcast, left_join_chain
 from stayflow.operators.ranking import latest_per_key
+from stayflow.scratch import materialize
 
 # What the wide table says about a booking's listing and host, in column order.
 LISTING_ATTRIBUTES = (
@@ -129,7 +130,15 @@ def fact_table(wide: DataFrame, listing_history: DataFrame, host_history: DataFr
         "listings": latest_per_key(listing_history, ["listing_id"], ["updated_at"]),
         "hosts": latest_per_key(host_history, ["host_id"], ["updated_at"]),
     }
-    return left_join_chain(tables, FACT_JOINS)
+    if fits_broadcast(tables["listings"]) or fits_broadcast(tables["hosts"]):
+        return left_join_chain(tables, FACT_JOINS)
+    # Both histories first meet the distinct pairs of a listing and its host, so the bookings are shuffled only once.
+    base, *histories = FACT_JOINS
+    same_host = [Match("host_id", "<=>", base.name, "host_id")]
+    owners = JoinStep("owners", ["host_id"], base.name, ["listing_id"], {"host_id": "_owner"}, same_host)
+    tables["owners"] = materialize(wide.select("listing_id", "host_id").distinct())
+    steps = [base, owners, *(replace(step, to=owners.name) for step in histories)]
+    return left_join_chain(tables, steps, gathering=[owners.name]).drop("_owner")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.operators.joins import left_join_chain
+from stayflow.plans import gold
 from stayflow.plans.accounting import drift
 from stayflow.plans.silver import BOOKINGS
 from stayflow.plans.warehouse import Warehouse
@@ -16,7 +18,7 @@ from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
 from stayflow.streaming.entities import WideTableStream, interleave
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_broadcast")
@@ -114,3 +116,20 @@ def test_a_batch_of_the_wide_table_shuffles_no_stored_version(spark, tmp_path):
             job._advance(BOOKINGS, batch, batch_id)
         assert moved["rows"] == 2000
     assert dict(job.latest["bookings"].read().groupBy("nights_booked").count().collect()) == {1: 1500, 2: 1500, 3: 2000}
+
+
+def test_the_fact_table_shuffles_the_bookings_once_for_both_histories(spark):
+    def table(step, size: int, **keys: str) -> DataFrame:
+        columns = dict.fromkeys((*step.columns, "updated_at"), "id") | keys
+        return spark.range(0, size, 1, 2).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+
+    wide, listings, hosts = gold.FACT_JOINS
+    tables = {
+        "wide": table(wide, 20_000, listing_id="id % 20", host_id="nullif(id % 8, 0)"),
+        "listings": table(listings, 15, listing_id="id"),
+        "hosts": table(hosts, 6, host_id="id"),
+    }
+    with measured(spark) as moved:
+        fact = rows_of(gold.fact_table(*tables.values()))
+    assert_same_rows(fact, rows_of(left_join_chain(tables, gold.FACT_JOINS)))
+    assert moved["rows"] < 22_000
