@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.joins import left_join_chain
+from stayflow.operators.propagation import both_sides
 from stayflow.plans import gold
 from stayflow.plans.accounting import drift
 from stayflow.plans.silver import BOOKINGS
@@ -133,3 +134,17 @@ def test_the_fact_table_shuffles_the_bookings_once_for_both_histories(spark):
         fact = rows_of(gold.fact_table(*tables.values()))
     assert_same_rows(fact, rows_of(left_join_chain(tables, gold.FACT_JOINS)))
     assert moved["rows"] < 22_000
+
+
+@pytest.mark.parametrize("edges_per_slice", [100, 10_000])
+def test_values_that_follow_from_ids_are_gathered_without_being_shuffled(spark, edges_per_slice):
+    def with_values(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"xxhash64({axis}, listing, degree) DIV 9999 AS x{axis}" for axis in range(32)))
+
+    pairs = spark.range(8000).selectExpr("id DIV 2 AS listing", "greatest(pmod(hash(id), 300), 20) AS guest")
+    with both_sides(materialize(pairs.distinct()), edges_per_slice) as (listings, guests):
+        with measured(spark) as sending:
+            sent = rows_of(listings.send(with_values(listings.degrees)))
+        with measured(spark) as gathering:
+            assert_same_rows(rows_of(guests.gather(listings, with_values)), sent)
+    assert gathering["bytes"] < sending["bytes"] / 2
