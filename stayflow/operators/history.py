@@ -53,9 +53,10 @@ def snapshot_changes(
         opened.select(key, version.alias("new"))
         .join(held, key, "left")
         .where(F.isnull("held") | supersedes)
-        .select(F.explode(F.array("new", closed)).alias("version"))
+        .select(key, F.explode(F.array("new", closed)).alias("version"))
         .where(F.isnotnull("version"))
-        .select("version.*")
+        # The key is taken from the join, so that Spark still knows how the rows are partitioned.
+        .select(*(key if name == key else F.col("version")[name].alias(name) for name in opened.columns))
     )
 
 

@@ -220,7 +220,8 @@ class KeyedTable(Table):
 
     def every_written_row(self) -> DataFrame:
         """Current and overridden rows alike: a plain scan, for maxima that overridden rows cannot raise."""
-        return self._scan(self._required(None))
+        writes = self._required(None)
+        return self._by_bucket(writes).drop("_version", "_deleted") if writes[0].n_buckets else self._scan(writes)
 
     def merge(self, changes: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key. Those that meet ``delete_where`` remove their key."""

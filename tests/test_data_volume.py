@@ -148,3 +148,15 @@ def test_values_that_follow_from_ids_are_gathered_without_being_shuffled(spark,
         with measured(spark) as gathering:
             assert_same_rows(rows_of(guests.gather(listings, with_values)), sent)
     assert gathering["bytes"] < sending["bytes"] / 2
+
+
+def test_snapshots_of_bookings_shuffle_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for day in (1, 2, 3):
+        warehouse.ingest({"bookings": bookings(spark, day * 1500, day * 1500 + 2000, day)})
+        with measured(spark) as moved:
+            warehouse.snapshot_bookings()
+        assert moved["rows"] == 0
+    ends = warehouse.scan_model("dim_bookings").groupBy(F.day("valid_to")).count()
+    assert dict(ends.collect()) == {2: 500, 3: 500, 31: 5000}
+    assert warehouse.silver["bookings"].every_written_row().select("booking_id").distinct().count() == 5000
