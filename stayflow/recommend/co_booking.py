@@ -9,6 +9,7 @@ from stayflow.graph.model import Graph
 from stayflow.operators.joins import lookup
 from stayflow.operators.overlap import Overlaps
 from stayflow.operators.ranking import DEFAULT_TOP_N, top_k_per_group
+from stayflow.operators.sizing import in_small_tasks
 from stayflow.scratch import materialize
 
 
@@ -93,6 +94,7 @@ def without_booked(candidates: DataFrame, links: DataFrame) -> DataFrame:
     return candidates.join(links, ["guest_id", "listing_id"], "left_anti")
 
 
+@in_small_tasks
 def recommend_with_fallback(booked: DataFrame, listings: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Recommendations for every silver listing: co-booked ones first, then the most booked ones of its city."""
     stays = materialize(booked.groupBy("guest_id", "listing_id").count())

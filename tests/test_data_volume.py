@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.operators.joins import left_join_chain
+from stayflow.operators import sizing
+from stayflow.operators.joins import input_bytes, left_join_chain
 from stayflow.operators.propagation import both_sides
 from stayflow.plans import gold
 from stayflow.plans.accounting import drift
 from stayflow.plans.silver import BOOKINGS
 from stayflow.plans.warehouse import Warehouse
+from stayflow.recommend.co_booking import recommend_with_fallback
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
@@ -160,3 +162,13 @@ def test_snapshots_of_bookings_shuffle_nothing(spark, tmp_path):
     ends = warehouse.scan_model("dim_bookings").groupBy(F.day("valid_to")).count()
     assert dict(ends.collect()) == {2: 500, 3: 500, 31: 5000}
     assert warehouse.silver["bookings"].every_written_row().select("booking_id").distinct().count() == 5000
+
+
+def test_recommendations_with_fallback_get_more_tasks_for_more_input(spark, monkeypatch):
+    booked = materialize(bookings(spark, 0, 3000, 1))
+    listings = spark.range(100).selectExpr("id AS listing_id", "'Norway' AS country", "'Oslo' AS city")
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", input_bytes(booked) // 30)
+    with measured(spark) as moved:
+        assert recommend_with_fallback(booked, listings).count() == 500
+    assert moved["most_tasks"] >= 30
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
