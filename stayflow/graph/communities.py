@@ -17,8 +17,8 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, number: int)
     All vertices move at once. So that two cannot just swap places, moves go only down a pseudo-random order of the
     communities in an even sweep, and only up the same order in the sweep after it.
     """
-    partners = members.selectExpr("item AS partner", "community")
-    neighbours = lookup(edges.where("item != partner"), partners, ["partner"], "inner")
+    partners = members.selectExpr("item AS partner", "community", "degree")
+    neighbours = lookup(edges.where("item != partner"), partners, ["partner"], "inner", frequency="degree")
     options = (
         neighbours.selectExpr("item", "community", "weight")
         .union(members.selectExpr("item", "community", "0"))
@@ -26,8 +26,8 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: int, number: int)
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = lookup(options, volumes, ["community"], "inner")
-    options = lookup(options, members.withColumnRenamed("community", "own"), ["item"], "inner")
+    options = lookup(options, volumes, ["community"], "inner", frequency="volume")
+    options = lookup(options, members.withColumnRenamed("community", "own"), ["item"], "inner", frequency="degree")
 
     stays = F.col("community") == F.col("own")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
@@ -45,7 +45,9 @@ def _alone(edges: DataFrame) -> DataFrame:
 
 def _modularity(edges: DataFrame, members: DataFrame, total_weight: int) -> float:
     """Summed in whole numbers, so that the order of the rows cannot decide when a loop ends."""
-    inside = relabel(edges, members.select("item", "community")).where("item = partner")
+    # Every link is stored in both directions, so one of them can stand for both.
+    one_way = edges.where("item <= partner").withColumn("weight", F.expr("IF(item = partner, 1, 2) * weight"))
+    inside = relabel(one_way, members.select("item", "community", "degree"), "degree").where("item = partner")
     volumes = members.groupBy("community").agg(F.sum("degree").cast("decimal(18, 0)").alias("volume"))
     terms = inside.selectExpr("weight", "0 AS square").union(volumes.selectExpr("0", "volume * volume"))
     weight, squares = terms.agg(F.sum("weight"), F.sum("square")).first()
@@ -85,7 +87,7 @@ def listing_communities(links: DataFrame, min_shared: int = 2, tolerance: float
         moves = members.selectExpr("item AS community", "community AS moved_to")
         moved = lookup(listings, moves, ["community"], "inner")
         listings = splits.store(moved.selectExpr("item", "degree", "moved_to AS community"))
-        merged = relabel(edges, members.select("item", "community")).groupBy("item", "partner")
+        merged = relabel(edges, members.select("item", "community", "degree"), "degree").groupBy("item", "partner")
         edges = graphs.store(merged.agg(F.sum("weight").alias("weight")))
 
     names = listings.groupBy("community").agg(F.min("item").alias("community_id"), F.count("*").alias("community_size"))

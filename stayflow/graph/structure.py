@@ -27,11 +27,15 @@ def _is_time_to_prune(step: int) -> bool:
     return step >= _FIRST_PRUNING and step.bit_count() == 1
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of ``(item, partner, ...)`` edges by their entry in ``(vertex, label)`` rows."""
+def relabel(edges: DataFrame, labels: DataFrame, frequency: str | None = None) -> DataFrame:
+    """Replace both ends of ``(item, partner, ...)`` edges by their entry in ``(vertex, label)`` rows.
+
+    If a third column of ``labels`` shows which vertices have many edges, naming it as ``frequency`` saves counting.
+    """
     labelled = edges
     for end in ("item", "partner"):
-        labelled = lookup(labelled, labels.toDF(end, f"new_{end}"), [end], "inner")
+        named = labels.toDF(end, f"new_{end}", *labels.columns[2:])
+        labelled = lookup(labelled, named, [end], "inner", frequency=frequency).drop(*labels.columns[2:])
     return labelled.selectExpr("new_item AS item", "new_partner AS partner", *edges.columns[2:])
 
 

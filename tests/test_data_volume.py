@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.graph import communities
 from stayflow.operators import sizing
 from stayflow.operators.joins import input_bytes, left_join_chain
 from stayflow.operators.propagation import both_sides
@@ -172,3 +173,12 @@ def test_recommendations_with_fallback_get_more_tasks_for_more_input(spark, monk
         assert recommend_with_fallback(booked, listings).count() == 500
     assert moved["most_tasks"] >= 30
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_modularity_shuffles_each_link_once_for_each_end(spark):
+    ends = spark.range(6400).selectExpr("id DIV 80 AS item", "id % 80 AS partner", "1L AS weight")
+    edges = materialize(ends.where("item % 2 = partner % 2"))
+    members = materialize(communities._alone(edges).withColumn("community", F.col("item") % 2))
+    with measured(spark) as moved:
+        assert communities._modularity(edges, members, 3200) == 0.5
+    assert moved["rows"] < 4500
