@@ -41,13 +41,15 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"xxhash64(1, {values}) AS _high", f"xxhash64(2, {values}) AS _low")
 
 
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str], null_keys: bool = True) -> DataFrame:
     """The keys at which two states of a keyed table differ.
 
     Columns: the key, ``change_type`` (``insert``, ``update`` or ``delete``), and the structs ``old`` and ``new`` with
-    the other columns, null where the state lacks the key.
+    the other columns, null where the state lacks the key. If there are no ``null_keys``, saying so lets Spark keep
+    states that are partitioned by the key where they are.
     """
     values = F.struct(*(name for name in new.columns if name not in key))
-    both = join_null_safe(old.select(*key, values.alias("old")), new.select(*key, values.alias("new")), key, "full")
+    join = join_null_safe if null_keys else DataFrame.join
+    both = join(old.select(*key, values.alias("old")), new.select(*key, values.alias("new")), list(key), "full")
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return both.where(~F.equal_null("old", "new")).select(*key, change_type.alias("change_type"), "old", "new")

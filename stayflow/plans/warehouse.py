@@ -126,7 +126,7 @@ class Warehouse:
         """Make silver equal to a rebuild from all of ``source``, late rows included, and return the ``differences``."""
         table = self.silver[name]
         rebuilt = ENTITIES[name].silver(source, run_date)
-        changes = materialize(differences(table.read(), rebuilt, table.key).where(F.isnotnull("new")))
+        changes = materialize(differences(table.read(), rebuilt, table.key, null_keys=False).where(F.isnotnull("new")))
         table.merge(changes.select(*table.key, "new.*"))
         return changes
 

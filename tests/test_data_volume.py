@@ -182,3 +182,12 @@ def test_modularity_shuffles_each_link_once_for_each_end(spark):
     with measured(spark) as moved:
         assert communities._modularity(edges, members, 3200) == 0.5
     assert moved["rows"] < 4500
+
+
+def test_a_backfill_shuffles_only_its_source_and_its_changes(spark, tmp_path):
+    warehouse, on_time = Warehouse(spark, str(tmp_path)), bookings(spark, 0, 3000, 2)
+    warehouse.ingest({"bookings": on_time})
+    with measured(spark) as moved:
+        changes = warehouse.backfill_silver("bookings", on_time.union(bookings(spark, 2950, 3050, 1)))
+    assert rows_of(changes.groupBy("change_type").count()) == [("insert", 50)]
+    assert moved["rows"] <= 3100 + 50
