@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from stayflow.files import PARQUET_CODEC, finished_folders
 from stayflow.operators.joins import estimated_bytes, fits_broadcast, has_large_input, join_null_safe, quoted
+from stayflow.scratch import materialize, scratch_path
 from stayflow.session import shuffle_partitions
 from stayflow.sources.buckets import read_buckets, write_buckets
 
@@ -223,6 +224,14 @@ class KeyedTable(Table):
         writes = self._required(None)
         return self._by_bucket(writes).drop("_version", "_deleted") if writes[0].n_buckets else self._scan(writes)
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` rows in the table's buckets, from where they can be merged without another shuffle."""
+        if not (n_buckets := self._buckets_for(rows, self.live_writes())):
+            return materialize(rows)
+        path = scratch_path(self.spark, "staged")
+        write_buckets(rows, path, self._bucket_by, n_buckets, compression=PARQUET_CODEC)
+        return read_buckets(rows.sparkSession, path, rows.schema, self._bucket_by, n_buckets)
+
     def merge(self, changes: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key. Those that meet ``delete_where`` remove their key."""
         version = self.next_version() if version is None else version

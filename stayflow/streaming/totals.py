@@ -21,7 +21,7 @@ class ConfirmedRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame) -> None:
         super().__init__(spark, folder, KeyedTable(spark, f"{folder}/revenue", ["city", "property_type"]))
-        self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
+        self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"], bucket_by=["booking_id"])
         self._groups = materialize(listings.select("listing_id", *self.output.key))
 
     def tables(self) -> list[Table]:
@@ -33,7 +33,7 @@ class ConfirmedRevenue(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         grouped = lookup(BOOKINGS.latest(batch), self._groups, ["listing_id"], spread_by=["booking_id"])
         versions = grouped.select(*BOOKINGS.fields, *self.output.key)
-        changes = materialize(version_changes(self.bookings, versions, batch_id))
+        changes = self.bookings.stage(version_changes(self.bookings, versions, batch_id))
         self.bookings.merge(current_versions(changes), batch_id)
 
         amount, weight = total_amount("nights_booked", "booking_amount"), F.col("weight")

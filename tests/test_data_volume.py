@@ -22,6 +22,7 @@ from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
 from stayflow.streaming.entities import WideTableStream, interleave
+from stayflow.streaming.totals import ConfirmedRevenue
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -191,3 +192,13 @@ def test_a_backfill_shuffles_only_its_source_and_its_changes(spark, tmp_path):
         changes = warehouse.backfill_silver("bookings", on_time.union(bookings(spark, 2950, 3050, 1)))
     assert rows_of(changes.groupBy("change_type").count()) == [("insert", 50)]
     assert moved["rows"] <= 3100 + 50
+
+
+def test_a_batch_of_revenue_shuffles_no_stored_booking(spark, tmp_path):
+    listings = spark.range(100).selectExpr("id AS listing_id", "'Oslo' AS city", "'House' AS property_type")
+    job = ConfirmedRevenue(spark, str(tmp_path), listings)
+    job.store(bookings(spark, 0, 10_000, 1), 0)
+    with measured(spark) as moved:
+        job.store(bookings(spark, 9900, 10_100, 2), 1)
+    assert rows_of(job.result()) == [("Oslo", "House", 10_100, sum(range(9900)) + 2 * sum(range(9900, 10_100)))]
+    assert moved["rows"] < 2000
