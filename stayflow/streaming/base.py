@@ -120,11 +120,19 @@ def current_versions(changes: DataFrame) -> DataFrame:
     return changes.where("weight = 1").drop("weight")
 
 
-def add_to_totals(table: KeyedTable, deltas: DataFrame, count: str, batch_id: int) -> None:
-    """Add ``deltas`` to the stored sums of their keys. A key whose ``count`` falls to 0 is removed."""
-    if table.exists(before=batch_id):
+def add_to_totals(table: KeyedTable, deltas: DataFrame, count: str, batch_id: int, null_keys: bool = True) -> None:
+    """Add ``deltas`` to the stored sums of their keys. A key whose ``count`` falls to 0 is removed.
+
+    If there are no ``null_keys``, saying so lets a table in buckets meet the deltas without being shuffled.
+    """
+    if null_keys and table.exists(before=batch_id):
         touched = deltas.select(*table.key)
         stored = table.read(batch_id, keep=lambda rows: join_null_safe(rows, touched, table.key, "left_semi"))
         deltas = deltas.unionByName(stored)
-    sums = [F.sum(name).alias(name) for name in deltas.columns if name not in table.key]
-    table.merge(deltas.groupBy(*table.key).agg(*sums), batch_id, delete_where=F.col(count) == 0)
+    measures = [name for name in deltas.columns if name not in table.key]
+    totals = deltas.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
+    if not null_keys and table.exists(before=batch_id):
+        held = table.read_for(totals, batch_id).select(*table.key, F.struct(*measures).alias("_held"))
+        sums = (f"coalesce({name} + _held.{name}, {name}, _held.{name}) AS {name}" for name in measures)
+        totals = totals.join(held, table.key, "left").selectExpr(*table.key, *sums)
+    table.merge(totals, batch_id, delete_where=F.col(count) == 0)

@@ -61,8 +61,9 @@ class CoBookingCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/pairs", ["listing_a", "listing_b"]))
-        self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"])
+        pair = ["listing_a", "listing_b"]
+        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/pairs", pair, bucket_by=pair))
+        self.bookings = KeyedTable(spark, f"{folder}/bookings", ["booking_id"], bucket_by=["booking_id"])
 
     def tables(self) -> list[Table]:
         return [self.bookings, self.output]
@@ -72,7 +73,7 @@ class CoBookingCounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["booking_id"], ["created_at"])
-        changes = materialize(version_changes(self.bookings, latest, batch_id))
+        changes = self.bookings.stage(version_changes(self.bookings, latest, batch_id))
         self.bookings.merge(current_versions(changes), batch_id)
 
         links = materialize(self._links_before_and_after(changes, batch_id))
@@ -86,7 +87,7 @@ class CoBookingCounts(StreamJob):
             )
             .agg(F.sum(F.expr("int(after AND other_after) - int(before AND other_before)")).alias("shared_guests"))
         )
-        add_to_totals(self.output, deltas.where("shared_guests != 0"), "shared_guests", batch_id)
+        add_to_totals(self.output, deltas.where("shared_guests != 0"), "shared_guests", batch_id, null_keys=False)
 
     def _links_before_and_after(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Every link of the guests that ``changes`` touch, and whether a booking backs it ``before`` and ``after``."""

@@ -22,7 +22,7 @@ from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
 from stayflow.streaming.entities import WideTableStream, interleave
-from stayflow.streaming.totals import ConfirmedRevenue
+from stayflow.streaming.totals import CoBookingCounts, ConfirmedRevenue
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -202,3 +202,16 @@ def test_a_batch_of_revenue_shuffles_no_stored_booking(spark, tmp_path):
         job.store(bookings(spark, 9900, 10_100, 2), 1)
     assert rows_of(job.result()) == [("Oslo", "House", 10_100, sum(range(9900)) + 2 * sum(range(9900, 10_100)))]
     assert moved["rows"] < 2000
+
+
+def test_a_batch_of_co_bookings_shuffles_no_stored_pair(spark, tmp_path):
+    def stays(guest: str, n_listings: int) -> DataFrame:
+        ids = f"'{guest}' || id AS booking_id", "id AS listing_id", f"'{guest}' AS guest_id"
+        return spark.range(0, n_listings, 1, 1).selectExpr(*ids, "TIMESTAMP '2024-01-01' AS created_at")
+
+    job = CoBookingCounts(spark, str(tmp_path))
+    job.store(stays("agency", 200), 0)
+    with measured(spark) as moved:
+        job.store(stays("family", 3), 1)
+    assert dict(job.result().groupBy("shared_guests").count().collect()) == {1: 19_897, 2: 3}
+    assert moved["rows"] < 1000
