@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.bookings import CONFIRMED, has_status, revenue
 from stayflow.operators.ranking import rank_by_count
+from stayflow.operators.sizing import in_small_tasks
 from stayflow.scratch import materialize
 
 
@@ -37,6 +38,7 @@ def host_scorecard(wide: DataFrame) -> DataFrame:
     return rank_by_count(materialize(hosts), "total_bookings").select(*hosts.columns, "rank")
 
 
+@in_small_tasks
 def guest_profiles(wide: DataFrame) -> DataFrame:
     """Each guest's volume, confirmed spend, first and last booking, and most booked city and property type."""
     facets = ["listing_id", "host_id", "city", "property_type"]

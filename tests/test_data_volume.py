@@ -19,6 +19,7 @@ from stayflow.plans.accounting import drift
 from stayflow.plans.silver import BOOKINGS
 from stayflow.plans.warehouse import Warehouse
 from stayflow.recommend.co_booking import recommend_with_fallback
+from stayflow.reports.people import guest_profiles
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
@@ -224,3 +225,14 @@ def test_graphs_are_compared_without_shuffling_the_ids_of_their_bookings(spark):
     with measured(spark) as moved:
         assert ("BOOKED", 20_000, 20_000, 0, 100, 100) in rows_of(compare_graphs(old, new))
     assert moved["bytes"] < 40 * 40_000
+
+
+def test_guest_profiles_get_more_tasks_for_more_input(spark, setting, monkeypatch):
+    places = "0 AS host_id", "'Oslo' AS city", "'House' AS property_type"
+    wide = materialize(bookings(spark, 0, 3000, 1).selectExpr("*", "booking_amount AS total_amount", *places))
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    for name in ("PARTITION_BYTES", "TASK_BYTES"):
+        monkeypatch.setattr(sizing, name, input_bytes(wide) // 30)
+    with measured(spark) as moved:
+        assert rows_of(guest_profiles(wide).groupBy("total_bookings", "top_city").count()) == [(3, "Oslo", 1000)]
+    assert moved["most_tasks"] >= 30
