@@ -1,15 +1,15 @@
-"""Live counts of booking events. Repeats and counts live in Spark's state store, so a batch costs only its own size.
+"""Live counts of booking events, in which a repeated event counts once.
 
 There is no watermark: a delivery counts on its own day however late it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.operators.ranking import DEFAULT_TOP_N, top_k_per_group
 from stayflow.plans.silver import BOOKINGS
 from stayflow.sources.tables import KeyedTable, Table
-from stayflow.streaming.base import StreamJob
+from stayflow.streaming.base import StreamJob, add_to_totals
 
 
 def _events(stream: DataFrame) -> DataFrame:
@@ -17,7 +17,10 @@ def _events(stream: DataFrame) -> DataFrame:
 
 
 class DailyActivity(StreamJob):
-    """Distinct booking events by day and status. Every version of a booking is an event."""
+    """Distinct booking events by day and status. Every version of a booking is an event.
+
+    Repeats and counts live in Spark's state store, so a batch costs only its own size.
+    """
 
     output_mode = "update"
 
@@ -37,24 +40,53 @@ class DailyActivity(StreamJob):
 
 
 class TrendingListings(StreamJob):
-    """The listings with the most distinct active bookings in periods of ``weeks`` weeks that start every Monday."""
+    """The listings with the most distinct active bookings in periods of ``weeks`` weeks that start every Monday.
 
-    output_mode = "update"
+    One table holds the periods in which each booking has counted for a listing, and another holds the counts. A batch
+    scans both once, and writes only what it changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, weeks: int = 4, top_n: int = DEFAULT_TOP_N) -> None:
         super().__init__(spark, folder, Table(spark, f"{folder}/leaderboard"))
         self._weeks = weeks
         self._top_n = top_n
+        booking, period = ["booking_id", "listing_id"], ["period_start", "listing_id"]
+        self.counted = KeyedTable(spark, f"{folder}/counted", booking, bucket_by=booking)
+        self.counts = KeyedTable(spark, f"{folder}/counts", period, bucket_by=period)
+
+    def tables(self) -> list[Table]:
+        return [self.counted, self.counts, self.output]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        starts = F.array(*(F.date_sub(F.trunc("created_at", "week"), 7 * week) for week in range(self._weeks)))
-        active = _events(stream).select(F.explode(starts).alias("period_start"), "listing_id", "booking_id")
-        return active.dropDuplicates().groupBy("period_start", "listing_id").agg(F.count("*").alias("active_bookings"))
+        return _events(stream).select(*self.counted.key, F.trunc("created_at", "week").alias("week"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so the new leaders are among the old leaders and the listings that this batch raised.
+        entered = self._count_once(batch, batch_id).select(F.explode("entered").alias("period_start"), "listing_id")
+        deltas = entered.withColumn("active_bookings", F.lit(1))
+        add_to_totals(self.counts, deltas, "active_bookings", batch_id, null_keys=False)
+
+        # Counts only grow, so the new leaders are among the old leaders and the best of those that this batch raised.
+        order = [F.desc("active_bookings"), "listing_id"]
+        best = top_k_per_group(self.counts.read(since=batch_id), ["period_start"], order, self._top_n)
         if self.output.exists(before=batch_id):
-            batch = batch.unionByName(self.output.read(before=batch_id).drop("rank"))
-        counts = batch.groupBy("period_start", "listing_id").agg(F.max("active_bookings").alias("active_bookings"))
-        leaders = top_k_per_group(counts, ["period_start"], [F.desc("active_bookings"), "listing_id"], self._top_n)
+            best = best.unionByName(self.output.read(before=batch_id))
+        counts = best.groupBy("period_start", "listing_id").agg(F.max("active_bookings").alias("active_bookings"))
+        leaders = top_k_per_group(counts, ["period_start"], order, self._top_n)
         self.output.replace(leaders.select("period_start", "rank", "listing_id", "active_bookings"), batch_id)
+
+    def _count_once(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the ``periods`` of each booking, and return those that it has ``entered`` only with this batch."""
+        key = self.counted.key
+
+        def starts(monday: Column) -> Column:
+            return F.array(*(F.date_sub(monday, 7 * week) for week in range(self._weeks)))
+
+        arrived = batch.groupBy(*key).agg(F.flatten(F.transform(F.collect_set("week"), starts)).alias("arrived"))
+        known = F.array().cast("array<date>")
+        if self.counted.exists(before=batch_id):
+            arrived = arrived.join(self.counted.read_for(batch, batch_id).select(*key, "periods"), key, "left")
+            known = F.coalesce("periods", known)
+        changes = arrived.select(*key, known.alias("periods"), F.array_except("arrived", known).alias("entered"))
+        changes = changes.where(F.size("entered") > 0).withColumn("periods", F.concat("periods", "entered"))
+        self.counted.merge(changes, batch_id)
+        return self.counted.read(since=batch_id)

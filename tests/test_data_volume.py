@@ -23,6 +23,8 @@ from stayflow.reports.people import guest_profiles
 from stayflow.scratch import materialize
 from stayflow.session import temporary_setting
 from stayflow.sources.tables import KeyedTable
+from stayflow.streaming.activity import TrendingListings
+from stayflow.streaming.base import watch
 from stayflow.streaming.entities import WideTableStream, interleave
 from stayflow.streaming.totals import CoBookingCounts, ConfirmedRevenue
 from tests.comparison import assert_same_rows, rows_of
@@ -236,3 +238,15 @@ def test_guest_profiles_get_more_tasks_for_more_input(spark, setting, monkeypatc
     with measured(spark) as moved:
         assert rows_of(guest_profiles(wide).groupBy("total_bookings", "top_city").count()) == [(3, "Oslo", 1000)]
     assert moved["most_tasks"] >= 30
+
+
+def test_trending_listings_count_a_booking_once_without_state_for_each_period(spark, tmp_path):
+    job = TrendingListings(spark, f"{tmp_path}/job", top_n=1)
+    for day in (1, 8):
+        arrivals = bookings(spark, 0, 970, day)
+        arrivals.write.parquet(f"{tmp_path}/landing/{day}")
+        query = job.start(watch(spark, f"{tmp_path}/landing", arrivals.schema))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert rows_of(job.result().drop("period_start")) == [(1, 0, 10)] * 5
+    assert job.counted.read().count() == 970
