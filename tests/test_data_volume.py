@@ -250,3 +250,13 @@ def test_trending_listings_count_a_booking_once_without_state_for_each_period(sp
         assert not query.lastProgress.stateOperators
     assert rows_of(job.result().drop("period_start")) == [(1, 0, 10)] * 5
     assert job.counted.read().count() == 970
+
+
+def test_runs_neither_shuffle_nor_rewrite_the_bookings_that_silver_holds(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with measured(spark) as moved:
+        for day in (1, 2, 3):
+            warehouse.ingest({"bookings": bookings(spark, day * 1500, day * 1500 + 2000, day)})
+            assert len(rows_of(warehouse.read_silver("bookings")["bookings"])) == 500 + day * 1500
+    assert moved["rows"] < 6100
+    assert len(warehouse.silver["bookings"].writes()) == 3
