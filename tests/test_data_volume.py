@@ -35,7 +35,7 @@ pytestmark = pytest.mark.usefixtures("nothing_fits_broadcast")
 
 @contextmanager
 def measured(spark) -> Iterator[Counter]:
-    """Once the block has ended: the ``rows`` and ``bytes`` that its jobs shuffled, and the ``most_tasks`` of a stage."""
+    """After the block: the ``rows`` and ``bytes`` that its jobs shuffled, and the ``most_tasks`` of a stage."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
