@@ -35,7 +35,7 @@ pytestmark = pytest.mark.usefixtures("nothing_fits_broadcast")
 
 @contextmanager
 def measured(spark) -> Iterator[Counter]:
-    """After the block: the ``rows`` and ``bytes`` that its jobs shuffled, and the ``most_tasks`` of a stage."""
+    """After the block: the ``rows`` and ``bytes`` shuffled, the rows ``written``, and a stage's ``most_tasks``."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -47,7 +47,7 @@ def measured(spark) -> Iterator[Counter]:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
     for stage in stages:
-        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes(), written=stage.outputRecords())
     totals["most_tasks"] = max(stage.numCompleteTasks() for stage in stages)
 
 
