@@ -18,9 +18,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stayflow.operators.basket_masks import BasketMasks
 from stayflow.operators.joins import lookup, spread, tiled_join
+from stayflow.operators.partner_lists import first_partners
 from stayflow.operators.ranking import top_k_per_group
 from stayflow.scratch import materialize
 
@@ -33,12 +35,14 @@ class Limits(NamedTuple):
         signature: The most large baskets in a signature; an item in more is a hub.
         negligible_pairs: If all large baskets together hold no more pairs, listing them is the cheapest way.
         mask_bits: The most large baskets that a bit mask may stand for.
+        busy_item: The most baskets of an item whose partners are all counted in one task.
     """
 
     small_basket: int = 64
     signature: int = 6
     negligible_pairs: int = 1_000_000
     mask_bits: int = 1024
+    busy_item: int = 1024
 
 
 # Shuffling a pair costs about as much as scoring this many by their masks.
@@ -97,16 +101,14 @@ class Overlaps:
             closest = masks.closest(depth, targets, score).selectExpr("item", "partner", "0", "shared")
             return _add_up(self._small_meetings(targets, masks.masks, masks.in_common).union(closest))
 
+        if targets is None and score is None and isinstance(self._links.schema["item"].dataType, IntegralType):
+            return self._nearest_from_lists(depth)
+
         meetings = self._listed_meetings(targets)
         meetings = meetings.where("item < partner") if targets is None else meetings
         if self._large_baskets is not None:
-            subsets = self._subsets()
-            # One more than asked for, because an item may be among the first itself.
-            leaders = top_k_per_group(subsets, ["subset"], ["item"], depth + 1).selectExpr("subset", "item AS partner")
-            found = lookup(self._only(subsets, targets), leaders, ["subset"], "inner", ["item"])
-            # A leader of one common subset also leads every larger one, so the largest is the whole intersection.
             ends = ["least(item, partner)", "greatest(item, partner)"] if targets is None else ["item", "partner"]
-            meetings = meetings.union(found.where("item != partner").selectExpr(*ends, "0", "size(subset)"))
+            meetings = meetings.union(self._leader_meetings(depth, targets).selectExpr(*ends, "listed", "signed"))
         return both_directions(_add_up(meetings)) if targets is None else _add_up(meetings)
 
     def at_least(self, min_shared: int) -> DataFrame:
@@ -120,14 +122,36 @@ class Overlaps:
             meetings = meetings.union(found.select("item", "partner", F.lit(0), signed))
         return _add_up(meetings.where("item < partner")).where(F.col("shared") >= min_shared)
 
+    def _nearest_from_lists(self, depth: int) -> DataFrame:
+        """``nearest`` for all items by ``shared`` alone. A small basket goes whole to each of its items."""
+        small = self._links if self._large_baskets is None else self._large(self._links, "left_anti")
+        baskets = spread(small, ["basket"]).groupBy("basket").agg(F.collect_set("item").alias("partners"))
+        lists = baskets.where(F.size("partners") > 1).selectExpr("explode(partners) AS item", "partners", "0 AS signed")
+        crowded = self._links.groupBy("item").count().where(F.col("count") > self._limits.busy_item).select("item")
+        most_pairs = self._links.count() * self._limits.small_basket
+        if self._large_baskets is not None:
+            signed_seats = lookup(small, self._signatures, ["item"], "inner")
+            signed = _meetings(signed_seats, None, _in_common("one.signature", "other.signature"))
+            in_large = self._hub_meetings(None).union(self._leader_meetings(depth, None))
+            lists = lists.union(signed.where("signed > 0").union(in_large).select("item", F.array("partner"), "signed"))
+            crowded = crowded.union(self._large_links.where("is_hub").select("item")).distinct()
+            *_, n_hub_pairs = self._large_sizes
+            most_pairs += 2 * int(n_hub_pairs)
+        return first_partners(lists, materialize(crowded), depth, most_pairs)
+
+    @cached_property
+    def _large_sizes(self) -> tuple[int, float, float]:
+        """The number of large baskets, of their pairs, and of those pairs whose first item is a hub."""
+        sizes = F.expr("double(count(*)) AS n"), F.expr("count_if(is_hub) AS hubs")
+        baskets = self._large_links.groupBy("basket").agg(*sizes)
+        return baskets.selectExpr("count(*)", "sum(n * n)", "sum(n * hubs)").first()
+
     @cached_property
     def _masks(self) -> BasketMasks | None:
         """Masks of the large baskets, if scoring all their pairs is cheaper than listing those of the hubs."""
         if self._large_baskets is None:
             return None
-        sizes = F.expr("double(count(*)) AS n"), F.expr("count_if(is_hub) AS hubs")
-        baskets = self._large_links.groupBy("basket").agg(*sizes)
-        n_baskets, n_pairs, n_hub_pairs = baskets.selectExpr("count(*)", "sum(n * n)", "sum(n * hubs)").first()
+        n_baskets, n_pairs, n_hub_pairs = self._large_sizes
         if n_baskets > self._limits.mask_bits or n_hub_pairs * _LISTING_COST < n_pairs:
             return None
         return BasketMasks(self._large_links, self._large_baskets)
@@ -147,12 +171,23 @@ class Overlaps:
         """One row for each small basket that a pair is in, and for each large one if either item is a hub."""
         if self._large_baskets is None:
             return _meetings(self._links, targets, signed=F.lit(0))
-        # A hub meets every item of its basket; any other item meets only the hubs.
+        return self._small_meetings(targets, self._signatures, _in_common).union(self._hub_meetings(targets))
+
+    def _hub_meetings(self, targets: DataFrame | None) -> DataFrame:
+        """In a large basket a hub meets every item, and any other item meets only the hubs."""
         meets = "explode(if(is_hub, array(true, false), array(true))) AS is_hub"
         partners = self._large_links.selectExpr("basket", "item AS partner", meets)
         with_hubs = tiled_join(self._only(self._large_links, targets), partners, ["basket", "is_hub"])
-        in_large = with_hubs.where("item != partner").selectExpr("item", "partner", "1", "0")
-        return self._small_meetings(targets, self._signatures, _in_common).union(in_large)
+        return with_hubs.where("item != partner").selectExpr("item", "partner", "1", "0")
+
+    def _leader_meetings(self, depth: int, targets: DataFrame | None) -> DataFrame:
+        """Each item meets the first items under every subset of its signature."""
+        subsets = self._subsets()
+        # One more than asked for, because an item may be among the first itself.
+        leaders = top_k_per_group(subsets, ["subset"], ["item"], depth + 1).selectExpr("subset", "item AS partner")
+        found = lookup(self._only(subsets, targets), leaders, ["subset"], "inner", ["item"])
+        # A leader of one common subset also leads every larger one, so the largest is the whole intersection.
+        return found.where("item != partner").selectExpr("item", "partner", "0 AS listed", "size(subset) AS signed")
 
     def _small_meetings(
         self, targets: DataFrame | None, signatures: DataFrame, in_common: Callable[[str, str], Column]

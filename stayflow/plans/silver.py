@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions import bookings, hosts, listings
@@ -149,6 +149,19 @@ def stays(rows: DataFrame) -> DataFrame:
     return with_guest(latest_per_key(leading, ["booking_id"], ["created_at"])).drop("created_at")
 
 
+def stays_before_and_now(rows: DataFrame, was_loaded: Column) -> DataFrame:
+    """The guests and listings of ``stays`` in two states, from one shuffle of the bookings.
+
+    A stay held ``before`` if it follows from the rows that meet ``was_loaded``, and holds ``now`` if from all rows.
+    """
+    version = F.struct("created_at", "listing_id", "guest_id")
+    states = F.max(F.when(was_loaded, version)).alias("old"), F.max(version).alias("new")
+    latest = BOOKINGS.valid(rows).groupBy("booking_id").agg(*states)
+    both = latest.selectExpr("*", "explode(IF(old != new, array(true, false), array(true))) AS now")
+    ends = (f"IF(now, new.{name}, old.{name}) AS {name}" for name in ("guest_id", "listing_id"))
+    return with_guest(both.selectExpr("booking_id", *ends, "NOT now OR old <=> new AS before", "now"))
+
+
 def filter_by_nights(rows: DataFrame, flag: int = 1) -> DataFrame:
     """Stays of several nights for flag 1, stays of one night for any other flag."""
     nights = F.col("nights_booked")

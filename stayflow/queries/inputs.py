@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayflow.graph.lookups import ListingId, busiest_listing
 from stayflow.graph.model import Graph
@@ -59,6 +60,14 @@ def links(spark: SparkSession, data_dir: str, loaded_by: date | None = None) ->
     return guest_links(stays(spark, data_dir, loaded_by))
 
 
+def links_before_and_now(spark: SparkSession, data_dir: str, loaded_by: date) -> list[DataFrame]:
+    """The ``links`` of the rows loaded by a day and those of all rows, from one pass over staging."""
+    bookings, states = Staging(spark, data_dir).scan_source("bookings"), ("before", "now")
+    both = silver.stays_before_and_now(bookings, F.col("load_date") <= loaded_by)
+    stored = materialize(both.groupBy("guest_id", "listing_id").agg(*(F.max(state).alias(state) for state in states)))
+    return [stored.where(F.col(state)).drop(*states) for state in states]
+
+
 def _graph(booked: DataFrame, data_dir: str, hosts: bool) -> Graph:
     records = _silver(Staging(booked.sparkSession, data_dir), "listings", hosts=hosts)
     return Graph.from_edges(booked, materialize(gold.booked_inventory({"bookings": booked, **records})))

@@ -11,6 +11,7 @@ from stayflow.recommend import co_booking, patterns, requests
 from stayflow.recommend.evaluation import holdout_metrics
 from stayflow.recommend.publishing import RecommendationTable, index_documents, to_documents
 from stayflow.recommend.requests import RequestDesk
+from stayflow.session import in_parallel
 from stayflow.sources.staging import Staging
 from stayflow.sources.tables import Table
 
@@ -42,8 +43,13 @@ def recommend_for_guests(spark: SparkSession, data_dir: str, output: str | None
 def recommend_refresh_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored recommendations from the previous run up to today, and list the places that changed."""
     table = RecommendationTable(spark, _serving(spark, output, "ranked"))
-    table.replace(co_booking.top_co_booked(Overlaps(inputs.links(spark, data_dir, loaded_by=inputs.PREVIOUS_RUN_DATE))))
-    return table.refresh(co_booking.top_co_booked(Overlaps(inputs.links(spark, data_dir))))
+    before, now = inputs.links_before_and_now(spark, data_dir, inputs.PREVIOUS_RUN_DATE)
+    _, ranked = in_parallel(
+        spark,
+        lambda: table.replace(co_booking.top_co_booked(Overlaps(before))),
+        lambda: co_booking.top_co_booked(Overlaps(now)),
+    )
+    return table.refresh(ranked)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
